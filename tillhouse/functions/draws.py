@@ -1,0 +1,18 @@
+"""Random-looking values that follow from a row's key, so that they don't depend on partitioning or on retries."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STEPS = 2**40
+
+
+def whole_between(key: Column, purpose: str, low: int, high: int) -> Column:
+    """A whole number from `low` to `high`, both included. Draws for different purposes are independent."""
+    return F.pmod(F.xxhash64(F.lit(purpose), key), F.lit(high - low + 1)) + low
+
+
+def uniform(key: Column, purpose: str, low: float, high: float) -> Column:
+    """A number from `low` to `high`."""
+    return whole_between(key, purpose, 0, _STEPS) / _STEPS * (high - low) + low
