@@ -1,0 +1,130 @@
+"""Synthetic orders and shelf readings that refer to real stores, customers and products, for load-testing the topics."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.draws import whole_between
+from tillhouse.functions.json_text import json_object
+from tillhouse.functions.times import midnight, plain_instant, utc_date
+from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.payloads import with_json_fields
+from tillhouse.operators.stacking import stack
+from tillhouse.plans import bronze
+from tillhouse.plans.model import Tables, open_tables
+from tillhouse.sources.scratch import materialize
+
+# What the synthetic messages look like: the price of a product that has none, the reorder level of every shelf,
+# and the lowest and highest hour, quantity, days on the shelf and stock level.
+DEFAULT_PRICE = 2.5
+REORDER_LEVEL = 20
+OPENING_HOURS = (8, 21)
+QUANTITIES = (1, 6)
+SHELF_DAYS = (1, 5)
+STOCK_LEVELS = (5, 120)
+
+_KINDS = ("store", "customer", "product", "date")
+
+
+def reference_keys(tables: Tables) -> DataFrame:
+    """The distinct store ids, dates, customer ids and priced product ids of the raw master data.
+
+    A document without a business id is known by its field `id` or, failing that, by the database's own id.
+    """
+
+    def keys(rows: DataFrame, value: str, price: str = "NULL") -> DataFrame:
+        return rows.selectExpr(f"trim({value}) AS key_value", f"double({price}) AS unit_price")
+
+    def documents(collection: str, id_field: str, price: str = "NULL") -> DataFrame:
+        fields = {id_field: "string", "id": "string", "product_retail_price": "double"}
+        typed = with_json_fields(bronze.newest_export(tables[f"{collection}_exports"]), "doc_json", fields)
+        return keys(typed, f"coalesce(nullif({id_field}, ''), nullif(id, ''), doc_id)", price)
+
+    kinds = {
+        "store": keys(tables["bronze_stores"], "store_id"),
+        "date": keys(tables["bronze_calendar"], "calendar_date"),
+        "customer": documents("customers", "customer_id"),
+        "product": documents("products", "product_id", f"coalesce(nullif(product_retail_price, 0), {DEFAULT_PRICE})"),
+    }
+    return stack("key_kind", kinds).where("key_value IS NOT NULL").distinct()
+
+
+def synthetic_sales(keys: DataFrame, count: int | None = None, seed: int = 0) -> DataFrame:
+    """`count` sales, by default one per customer, each of a store, customer, product and day drawn from the keys."""
+    usable = keys.where((F.col("key_kind") != "date") | plain_instant(F.col("key_value")).isNotNull())
+    pools = OrderedGroups.of(usable, ["key_kind"], ["key_value", "unit_price"]).with_row_number("place")
+    pools = materialize(pools.rows)
+    sizes = dict(pools.groupBy("key_kind").count().collect())
+
+    numbers = keys.sparkSession.range(sizes.get("customer", 0) if count is None else count)
+    sales = numbers.select(F.col("id").alias("number"), F.xxhash64("id", F.lit(seed)).alias("lot"))
+    for kind in _KINDS:
+        price = ["unit_price"] if kind == "product" else []
+        pool = pools.where(F.col("key_kind") == kind).select("place", F.col("key_value").alias(kind), *price)
+        sales = sales.withColumn("place", _draw(kind, 1, sizes.get(kind, 1))).join(pool, "place").drop("place")
+    first_hour, last_hour = OPENING_HOURS
+    return sales.withColumns(
+        {
+            "date": utc_date(plain_instant(F.col("date"))),
+            "second": _draw("second", first_hour * 3600, last_hour * 3600 + 3599),
+        }
+    )
+
+
+def order_messages(sales: DataFrame, sent_at: datetime | None = None) -> DataFrame:
+    """The order message of each synthetic sale, stamped `sent_at` or else with the time of the sale."""
+    order_id = F.concat(F.lit("ORD-"), "number")
+    clock = "format_string('%02d:%02d:%02d', second DIV 3600, second DIV 60 % 60, second % 60)"
+    payload = json_object(
+        order_id.alias("order_id"),
+        F.expr(f"concat(date, 'T', {clock}, 'Z') AS transaction_date"),
+        F.date_sub("date", _draw("shelf_days", *SHELF_DAYS).cast("int")).alias("stock_date"),
+        F.col("product").alias("product_id"),
+        F.col("customer").alias("customer_id"),
+        F.col("store").alias("store_id"),
+        _draw("quantity", *QUANTITIES).alias("quantity"),
+        "unit_price",
+        _event_time(sent_at),
+    )
+    return sales.select(order_id.alias("msg_key"), payload.alias("msg_value"))
+
+
+def inventory_messages(sales: DataFrame, sent_at: datetime | None = None) -> DataFrame:
+    """The shelf reading that goes with each synthetic sale."""
+    level = _draw("stock_level", *STOCK_LEVELS)
+    payload = json_object(
+        F.concat(F.lit("INV-"), "number").alias("event_id"),
+        F.col("store").alias("store_id"),
+        F.col("product").alias("product_id"),
+        level.alias("stock_level"),
+        F.lit(REORDER_LEVEL).alias("reorder_threshold"),
+        (level <= REORDER_LEVEL).alias("restock_flag"),
+        _event_time(sent_at),
+    )
+    return sales.select(F.concat_ws("-", "store", "product").alias("msg_key"), payload.alias("msg_value"))
+
+
+def _draw(purpose: str, low: int, high: int) -> Column:
+    return whole_between(F.col("lot"), purpose, low, high)
+
+
+def _event_time(sent_at: datetime | None) -> Column:
+    sold_at = F.timestamp_seconds(F.unix_seconds(midnight("date")) + F.col("second"))
+    return (F.lit(sent_at) if sent_at else sold_at).alias("event_timestamp")
+
+
+def run_reference_keys(spark: SparkSession, location: str) -> DataFrame:
+    return reference_keys(open_tables(spark, location))
+
+
+def run_generate_orders(spark: SparkSession, location: str) -> DataFrame:
+    """As many synthetic order messages as there are customers."""
+    return order_messages(synthetic_sales(run_reference_keys(spark, location)))
+
+
+def run_generate_inventory(spark: SparkSession, location: str) -> DataFrame:
+    """The shelf readings that go with `run_generate_orders`."""
+    return inventory_messages(synthetic_sales(run_reference_keys(spark, location)))
