@@ -16,7 +16,8 @@ def json_object(*fields: Column | str) -> Column:
 def with_default_field(text: Column, name: str, value: str) -> Column:
     """The object with its keys sorted and `name` added if it lacks it. Text that is no object counts as `{}`."""
     members = "map<string,variant>"
-    fields = F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", members), F.create_map().cast(members))
+    one_value = F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.try_parse_json(text))
+    fields = F.coalesce(F.try_variant_get(one_value, "$", members), F.create_map().cast(members))
     default = F.create_map(F.lit(name), F.lit(value).cast("variant"))
     completed = F.when(F.map_contains_key(fields, name), fields).otherwise(F.map_concat(fields, default))
     # A variant keeps the members of every object in key order.

@@ -42,12 +42,12 @@ def taste_groups(bought: DataFrame, groups: int = TASTE_GROUPS) -> DataFrame:
     customers = bought.groupBy("customer_id").agg(F.count("*").alias("products_bought"))
     if bought.isEmpty():
         return customers.withColumn("taste_group", F.lit(0))
-    blocks = bought.sparkSession.sparkContext.defaultParallelism
-    ratings = bought.select(_number("customer_id").alias("user"), _number("product_id").alias("item"))
-    factorisation = ALS(rank=10, maxIter=4, regParam=0.05, implicitPrefs=True, ratingCol="", seed=1).setNumBlocks(blocks)
-    factors = factorisation.fit(ratings).userFactors.select("id", array_to_vector("features").alias("taste"))
+    pairs = bought.select(_number("customer_id"), _number("product_id"), F.lit(1.0)).toDF("user", "item", "rating")
+    factorisation = ALS(rank=10, maxIter=4, regParam=0.05, implicitPrefs=True, seed=1)
+    model = factorisation.setNumBlocks(bought.sparkSession.sparkContext.defaultParallelism).fit(pairs)
+    factors = model.userFactors.select("id", array_to_vector("features").alias("taste"))
     directions = Normalizer(inputCol="taste", outputCol="features").transform(materialize(factors))
-    clusters = KMeans(k=groups, maxIter=8, predictionCol="taste_group", seed=1).fit(directions)
+    clusters = KMeans(k=groups, maxIter=8, solver="row", predictionCol="taste_group", seed=1).fit(directions)
     assigned = clusters.transform(directions).select("id", "taste_group")
     return customers.join(assigned, _number("customer_id") == F.col("id")).drop("id")
 

@@ -40,7 +40,8 @@ def customer_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
         return habits.withColumn("segment", F.lit(0))
     point = F.array(*((log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)))
     points = habits.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=1).fit(points)
+    # Only the row solver copes with fewer distinct points than segments.
+    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, solver="row", seed=1).fit(points)
     return model.transform(points).drop("features")
 
 

@@ -44,7 +44,10 @@ def approx_best_sellers(lines: DataFrame, share: float = 0.001) -> DataFrame:
     sketches = lines.withColumn("merger", F.spark_partition_id() % _MERGERS).groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"), F.count("*").alias("lines")
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(lines) AS total_lines")
+    # The constant key keeps Spark from combining an empty set of sketches, which it cannot do.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("lines").alias("total_lines")
+    )
     top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {places}))", "total_lines")
     return top.toDF("product_id", "approx_lines", "total_lines").where(f"approx_lines >= {share:f} * total_lines")
 
