@@ -10,7 +10,8 @@ _GUARD_DIGITS = 7
 
 def whole_number(text: Column, sql_type: str = "int") -> Column:
     """Read an optional sign and digits, with any spaces around them; null for other text or if they don't fit."""
-    return F.when(text.rlike(r"\A *[+-]?\d+ *\z"), text.try_cast(sql_type))
+    # Most cells are one digit. The cast judges a single character rightly, and is far cheaper than the pattern.
+    return F.when((F.octet_length(text) == 1) | text.rlike(r"\A *[+-]?\d+ *\z"), text.try_cast(sql_type))
 
 
 def rounded(value: Column | str, places: int = 2) -> Column:

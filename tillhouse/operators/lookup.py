@@ -2,46 +2,64 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import materialize
+
 BROADCAST_LIMIT = "spark.tillhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-SALTS = 32
 
-_SALT = "_salt"
+# Hot keys are looked for in this fraction of the rows, and split until each piece has about 1 / SHARES of them.
+SAMPLE_FRACTION = 0.01
+SHARES = 1000
+
 _BYTES_PER_VALUE = 16
 
 
 class Lookup:
-    """A table to look rows up in. It is measured once, however many joins use it.
+    """A table to look rows up in. It is computed and measured once, however many joins and batches use it.
 
     A table within `spark.tillhouse.broadcastLimitBytes` is broadcast, and the rows are not shuffled at all. A larger
-    one is copied `SALTS` times and the rows of each key are dealt out among the copies, so a best seller or a null
-    key doesn't end up in one task. Adaptive execution splits whatever is still too large after that.
+    one is joined in a shuffle in which the hot keys are salted. They are found in `sample`, a batch of rows like those
+    to be joined, or else in a sample of the rows themselves. It only decides which task a row goes to, never what
+    comes out, and a hot key that it misses is left to adaptive execution to split.
     """
 
-    def __init__(self, table: DataFrame, *keys: str) -> None:
-        self.table = table
+    def __init__(self, table: DataFrame, *keys: str, sample: DataFrame | None = None) -> None:
+        row_bytes = F.octet_length(F.to_csv(F.struct("*"))) + _BYTES_PER_VALUE * len(table.columns)
+        measured = Observation()
+        self.table = materialize(table.observe(measured, F.sum(row_bytes).alias("bytes")))
+        self.size_in_bytes = measured.get["bytes"] or 0
         self.keys = list(keys)
+        self.sample = sample
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is within the limit, in a session that hasn't switched broadcasts off."""
+        conf = self.table.sparkSession.conf
+        switched_off = conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return not switched_off and self.size_in_bytes <= int(conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of `rows`, which may be a stream, with the table."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        # The number of the input partition is the same when a lost task runs again, which a random salt is not,
-        # and it also spreads identical rows, which a hash of the row does not.
-        dealt = rows.withColumn(_SALT, F.spark_partition_id() % SALTS)
-        return dealt.join(copies, [*self.keys, _SALT], how).drop(_SALT)
+        hot = F.broadcast(self._hot_keys(rows))
+        copies = self.table.join(hot, self.keys, "left").withColumn(
+            "_salt", F.expr("explode(sequence(0, coalesce(_copies, 1) - 1))")
+        )
+        # Rows with a null key match nothing, so they can go anywhere. The number of the input partition is the same
+        # when a lost task runs again, unlike a random salt, and it spreads identical rows, unlike a hash of the row.
+        pieces = F.coalesce("_copies", *(F.when(F.isnull(key), SHARES) for key in self.keys), F.lit(1))
+        dealt = rows.join(hot, self.keys, "left").withColumn("_salt", F.spark_partition_id() % pieces)
+        return dealt.drop("_copies").join(copies.drop("_copies"), [*self.keys, "_salt"], how).drop("_salt")
 
-    @cached_property
-    def fits_broadcast(self) -> bool:
-        conf = self.table.sparkSession.conf
-        if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-            return False
-        row_bytes = F.octet_length(F.to_csv(F.struct("*"))) + _BYTES_PER_VALUE * len(self.table.columns)
-        size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
-        return size <= int(conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys that need more than one copy. Each has over 1 / SHARES of the sample, so they are under SHARES."""
+        sample = self.sample
+        if sample is None:
+            sample = self.table.limit(0) if rows.isStreaming else rows.sample(SAMPLE_FRACTION, seed=0)
+        counts = sample.groupBy(*self.keys).count()
+        copies = F.ceil(F.col("count") * SHARES / counts.select(F.sum("count")).scalar())
+        return materialize(counts.select(*self.keys, copies.alias("_copies")).where("_copies > 1"))

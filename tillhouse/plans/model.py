@@ -30,19 +30,34 @@ class Tables(ABC):
     settings: Settings
 
     @abstractmethod
-    def __getitem__(self, name: str) -> DataFrame: ...
+    def __getitem__(self, name: str) -> DataFrame:
+        """The rows of one of the tables in `warehouse.LAYERS`."""
 
     @abstractmethod
     def sales(self) -> DataFrame:
         """Rows with the keys and sums of `fact_sales`, perhaps several per key: enough for a report that adds up."""
 
+    def for_parsing(self, name: str) -> DataFrame:
+        """The rows of a raw table or a log, in enough tasks for a report that parses every one of them."""
+        return self[name]
+
     def current(self, entity: str) -> DataFrame:
         """The current "customers", "products" or "stores", for a report that doesn't ask since when they hold."""
         return self[f"dim_{entity}"].drop("effective_from")
 
     @cached_property
     def catalog(self) -> Lookup:
-        return silver.catalog(self["silver_products"])
+        """The cleansed products that sales are priced from."""
+        return silver.catalog(self["silver_products"], self._sales_sample)
+
+    @cached_property
+    def unique_catalog(self) -> Lookup:
+        """The same with one entry per product."""
+        return silver.unique_catalog(self["silver_products"], self._sales_sample)
+
+    @cached_property
+    def _sales_sample(self) -> DataFrame:
+        return silver.sales_sample(self["bronze_transactions"], self["bronze_orders"])
 
     def unchecked(self, name: str) -> DataFrame:
         """The rows that a silver table would hold without its own quality rules."""
@@ -52,11 +67,11 @@ class Tables(ABC):
             case "silver_products":
                 return silver.products(self["bronze_products"])
             case "silver_orders":
-                return silver.orders(self["bronze_orders"], self.catalog)
+                return silver.orders(self.for_parsing("bronze_orders"), self.catalog)
             case "silver_inventory":
-                return silver.inventory(self["bronze_inventory"])
+                return silver.inventory(self.for_parsing("bronze_inventory"))
             case "silver_transactions":
-                return silver.transactions(self["bronze_transactions"], self.catalog)
+                return silver.transactions(self.for_parsing("bronze_transactions"), self.catalog)
         raise KeyError(name)
 
 
@@ -91,6 +106,9 @@ class DerivedTables(Tables):
         # The fact has nearly as many rows as there are lines, so grouping them first would be a shuffle for nothing.
         return gold.sale_lines(self["silver_transactions"], self["silver_orders"])
 
+    def for_parsing(self, name: str) -> DataFrame:
+        return self.archive.read_spread(FEED_TABLES.get(name.removeprefix("bronze_"), name))
+
     def current(self, entity: str) -> DataFrame:
         # The newest delivery has all the attributes, so the history behind the dimension needn't be worked out.
         if entity == "stores":

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import whole_number
 from tillhouse.functions.times import cell_instant, till_instant, utc_date
-from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.lookup import SAMPLE_FRACTION, Lookup
 from tillhouse.operators.payloads import READABLE
 from tillhouse.operators.quality import broken_rules, meets
 from tillhouse.plans import bronze
@@ -36,9 +37,24 @@ def products(typed_products: DataFrame) -> DataFrame:
     return typed_products.select("doc_id", *schemas.PRODUCT, "snapshot_at")
 
 
-def catalog(cleansed_products: DataFrame) -> Lookup:
-    """The cleansed products, ready for sales to be looked up in."""
-    return Lookup(cleansed_products.select("product_id", *_CATALOG_COLUMNS), "product_id")
+def catalog(cleansed_products: DataFrame, sales_sample: DataFrame | None = None) -> Lookup:
+    """The cleansed products, ready for sales to be looked up in.
+
+    `sales_sample` shows which products sell most. It is read only if the catalog is too large to broadcast.
+    """
+    entries = cleansed_products.selectExpr("product_id", *_CATALOG_COLUMNS, "true AS is_known")
+    return Lookup(entries, "product_id", sample=sales_sample)
+
+
+def unique_catalog(cleansed_products: DataFrame, sales_sample: DataFrame | None = None) -> Lookup:
+    """Like `catalog`, with only the last entry of a product that has several, so that no sale is doubled."""
+    return catalog(latest_per_key(cleansed_products, ["product_id"], ["doc_id"]), sales_sample)
+
+
+def sales_sample(till_lines: DataFrame, order_messages: DataFrame) -> DataFrame:
+    """The `product_id` of a few raw sales of both channels. Messages are sampled before they are parsed."""
+    lines, messages = (rows.sample(SAMPLE_FRACTION, seed=0) for rows in (till_lines, order_messages))
+    return lines.select("product_id").union(bronze.with_payload(messages, "orders").select("product_id"))
 
 
 def transactions(till_lines: DataFrame, catalog: Lookup) -> DataFrame:
@@ -89,14 +105,13 @@ def orders(messages: DataFrame, catalog: Lookup) -> DataFrame:
     )
 
 
-def rejected_orders(messages: DataFrame, cleansed_products: DataFrame, rules: Rules) -> DataFrame:
+def rejected_orders(messages: DataFrame, unique_catalog: Lookup, rules: Rules) -> DataFrame:
     """The order messages that cleansing turns away, with their bytes and all reasons, for repair and replay.
 
-    A message is judged once, so `rules` may use the fields of the order but not the attributes of its product.
+    A message is judged once, so a rule about its product is applied to the product's last catalog entry.
     """
-    known = Lookup(cleansed_products.select("product_id", F.lit(True).alias("is_known")).distinct(), "product_id")
-    lines = known.join(_order_lines(messages), "left")
-    faults = F.concat_ws(",", F.when(F.col("is_known").isNull(), "unknown_product"), broken_rules(rules))
+    lines = unique_catalog.join(_order_lines(messages), "left")
+    faults = F.concat_ws(",", F.when(F.isnull("is_known"), "unknown_product"), broken_rules(rules))
     return lines.where(~(F.col("is_known") & meets(rules)).eqNullSafe(True)).select(
         "msg_partition",
         "msg_offset",

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources import schemas
-from tillhouse.sources.files import ANY_FILE_AGE, StoragePath
+from tillhouse.sources.files import FILE_STREAM, StoragePath
 
 EXPORT_TABLES = {"customers": "customer_docs", "products": "product_docs"}
 
@@ -27,6 +31,10 @@ FEED_TABLES = {
     "inventory": "inventory_messages",
 }
 
+# By default Spark cuts no file into pieces below 4 MiB. Under half a MiB, a shuffle costs more than it saves.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_WORTH_SPREADING_BYTES = 512 * 1024
+
 
 class Archive:
     """Reads the archived feeds and logs with their declared schemas, as batches or as streams."""
@@ -36,16 +44,39 @@ class Archive:
         self.folder = StoragePath(spark, path)
 
     def read(self, table: str) -> DataFrame:
+        """All rows of one of `TABLES`."""
         path = self.folder / f"{table}.parquet"
         return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(path.as_pattern())
 
+    def read_spread(self, table: str) -> DataFrame:
+        """The same rows for work that parses each one: dealt out to all cores if the files would leave most idle."""
+        rows = self.read(table)
+        return self._spread(rows) if self._has_few_splits(rows) else rows
+
     def stream(self, feed: str) -> DataFrame:
         """The rows of a CSV feed or topic as a stream, which also picks up files that are added later."""
         table = FEED_TABLES[feed]
+        so_far = self.read(table)
         # A stream refuses the plain path of a file, but takes a pattern that matches a file or a folder.
         pattern = f"{self.folder.as_pattern()}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(schemas.ddl(TABLES[table])).options(**ANY_FILE_AGE).parquet(pattern)
+        rows = self.spark.readStream.schema(so_far.schema).options(**FILE_STREAM).parquet(pattern)
+        return self._spread(rows) if self._has_few_splits(so_far) else rows
 
     def exports(self, collection: str) -> DataFrame:
         """Every export of a document collection."""
-        return self.read(EXPORT_TABLES[collection])
+        return self.read_spread(EXPORT_TABLES[collection])
+
+    def _has_few_splits(self, rows: DataFrame) -> bool:
+        """Whether a scan would use under half the cores. A row group, however large, is read by one task."""
+        enough = self.spark.sparkContext.defaultParallelism / 2
+        uris = rows.inputFiles()
+        if len(uris) >= enough:
+            return False
+        files = [StoragePath(self.spark, unquote(uri)) for uri in uris]
+        splits = (min(file.row_groups(), math.ceil(file.size() / _SMALLEST_SPLIT_BYTES)) for file in files)
+        return sum(file.size() for file in files) >= _WORTH_SPREADING_BYTES and sum(splits) < enough
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Neighbouring rows stay together, because they compress well and often add up to the same groups."""
+        stretch = F.expr("int(_metadata.row_index DIV 1024)")
+        return rows.repartitionById(self.spark.sparkContext.defaultParallelism, stretch)

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources import schemas
-from tillhouse.sources.files import ANY_FILE_AGE, StoragePath
+from tillhouse.sources.files import FILE_STREAM, StoragePath
 from tillhouse.sources.tables import LogTable
 
+# Holds the whole text of a line that has more or fewer cells than its header, and is null for any other line.
+MALFORMED = "malformed_line"
+
 _HEADER_READERS = 16
 
 
@@ -33,11 +36,10 @@ class CsvFeed:
     folder: str
     columns: Sequence[str] = ()
     line_breaks: bool = True
-    files_per_batch: int = 10_000
 
     @property
     def dialect(self) -> dict[str, object]:
-        return {"header": True, "escape": '"', "multiLine": self.line_breaks}
+        return {"header": True, "escape": '"', "multiLine": self.line_breaks, "columnNameOfCorruptRecord": MALFORMED}
 
 
 def standard_feeds(landing: object) -> list[CsvFeed]:
@@ -50,22 +52,22 @@ def read_csv_stream(spark: SparkSession, feed: CsvFeed) -> DataFrame:
 
     Stopping is better than loading cells into the wrong columns; `load_evolving_feed` is for layouts that change.
     """
-    reader = spark.readStream.schema(_text_schema(feed.columns)).options(**feed.dialect, **ANY_FILE_AGE)
-    lines = reader.options(enforceSchema=False, maxFilesPerTrigger=feed.files_per_batch).csv(feed.folder)
-    return _with_origin(lines)
+    reader = spark.readStream.schema(_text_schema(feed.columns)).options(**feed.dialect, **FILE_STREAM)
+    return _with_origin(reader.option("enforceSchema", False).csv(feed.folder))
 
 
 def load_evolving_feed(feed: CsvFeed, table: LogTable, every: str | None = None) -> StreamingQuery:
     """Start loading a feed whose files may add, drop or reorder columns.
 
-    The stream carries only the names of new files. Files with the same header are then read together, so every cell
-    lands in the column that its own file names. The table gains new columns without rewriting earlier rows.
+    The stream carries only the names of new files, a bounded number per batch. Files with the same header are then
+    read together, so every cell lands in the column that its own file names. The table gains new columns without
+    rewriting earlier rows.
     """
     spark = table.spark
     new_files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(maxFilesPerTrigger=feed.files_per_batch, **ANY_FILE_AGE)
+        .options(**FILE_STREAM)
         .load(feed.folder)
         .select(_decoded("_metadata.file_path").alias("path"))
     )
@@ -98,7 +100,7 @@ def _header(file: StoragePath) -> tuple[str, ...]:
 
 
 def _text_schema(columns: Sequence[str]) -> str:
-    return schemas.ddl(schemas.text_fields(*columns))
+    return schemas.ddl(schemas.text_fields(*columns, MALFORMED))
 
 
 def _with_origin(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.settings import Broker
 from tillhouse.sources import schemas
 from tillhouse.sources.csv_feeds import read_csv_stream, standard_feeds
-from tillhouse.sources.files import ANY_FILE_AGE
+from tillhouse.sources.files import FILE_STREAM
 from tillhouse.sources.topics import read_topic
 
 
@@ -43,7 +43,7 @@ class Deliveries:
             return read_csv_stream(self.spark, self.csv_feeds[feed])
         if self.broker:
             return read_topic(self.spark, self.broker, feed)
-        reader = self.spark.readStream.schema(schemas.ddl(schemas.ENVELOPE)).options(**ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(schemas.ddl(schemas.ENVELOPE)).options(**FILE_STREAM)
         return reader.parquet(f"{self.landing}/{feed}")
 
     def exports(self, collection: str) -> DataFrame:

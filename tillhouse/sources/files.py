@@ -9,8 +9,12 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-# A file stream silently skips a new file that was modified a week before the newest one. Deliveries can be later.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+FILE_STREAM = {
+    # By default a stream silently skips a new file that is a week older than the newest one. Deliveries can be later.
+    "maxFileAge": "36500d",
+    # A backlog is committed in steps, so a stop during a first load loses one step and not the whole load.
+    "maxFilesPerTrigger": 10_000,
+}
 
 
 class StoragePath:
@@ -47,6 +51,15 @@ class StoragePath:
         names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
+    def row_groups(self) -> int:
+        """The number of row groups in a Parquet file, from its footer."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._system.getConf(), self._path).getBlocks().size()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -56,6 +69,7 @@ class StoragePath:
             raise OSError(f"could not rename {self} to {target}")
 
     def remove(self) -> None:
+        """Delete with everything inside. Only for what the caller has itself written in this run."""
         self._system.delete(self._path, True)
 
     def remove_on_exit(self) -> None:

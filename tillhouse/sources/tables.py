@@ -1,39 +1,44 @@
 """Parquet folders that can be appended to, replaced or merged into without a reader seeing half a write.
 
-Every batch write goes to a hidden folder, which one rename then publishes. That asks of the storage what streaming
-checkpoints already do, an atomic rename. Nothing is overwritten in place, so a job may read the table that it is
-replacing, and a failed write leaves the table as it was.
+Plain Parquet has no transactions, so every write goes to a new folder and becomes visible by one rename. That asks
+of the storage what streaming checkpoints already do. Nothing is overwritten in place: a job may read the table that
+it is replacing, and a failed write leaves the table as it was.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.sources.files import StoragePath
+from tillhouse.sources.files import FILE_STREAM, StoragePath
 
 BATCH = "batch"
 PART = "part"
 
 
-class Table:
+class Table(ABC):
     """A folder of rows. The progress of the stream that feeds it lies inside, so the two are never separated."""
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         self.spark = spark
         self.folder = StoragePath(spark, path)
 
+    @abstractmethod
     def exists(self) -> bool:
-        raise NotImplementedError
+        """Whether the table has been written, if only without rows."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        raise NotImplementedError
+        """The rows of all finished writes. Raises `FileNotFoundError` if the table doesn't exist."""
 
     def feed(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], object], every: str | None = None
@@ -48,17 +53,14 @@ class Table:
         writer = stream.writeStream.option("checkpointLocation", str(self.folder / "_checkpoint"))
         return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
-    def _new_staging(self) -> StoragePath:
-        return self.folder / f"_staged-{uuid.uuid4().hex}"
-
-    def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoragePath:
-        staged = self._new_staging()
+    def _write_new_folder(self, prefix: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
         try:
-            self._write(rows, str(staged), partition_by)
+            self._write(rows, str(self.folder / name), partition_by)
         except BaseException:
-            staged.remove()
+            (self.folder / name).remove()
             raise
-        return staged
+        return name
 
     def _write(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
         rows.write.partitionBy(*partition_by).parquet(path)
@@ -108,7 +110,8 @@ class StreamTable(GrowingTable):
         return self.spark.read.schema(self._declared_schema()).parquet(str(self.folder))
 
     def read_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self._declared_schema()).parquet(str(self.folder))
+        """The rows as a stream, from the first on."""
+        return self.spark.readStream.schema(self._declared_schema()).options(**FILE_STREAM).parquet(str(self.folder))
 
 
 class LogTable(GrowingTable):
@@ -123,9 +126,10 @@ class LogTable(GrowingTable):
         target = self.folder / f"{BATCH}={uuid.uuid4().hex if label is None else label}"
         if not target.exists():
             self.declare(rows.schema)
-            self._stage(rows, self.partition_by).rename(target)
+            (self.folder / self._write_new_folder("_staged", rows, self.partition_by)).rename(target)
 
     def holds(self, label: object) -> bool:
+        """Whether an append under this label has been finished."""
         return (self.folder / f"{BATCH}={label}").exists()
 
     def read(self, label: object | None = None) -> DataFrame:
@@ -136,14 +140,25 @@ class LogTable(GrowingTable):
     def read_labelled(self) -> DataFrame:
         """The rows with the label of their append, as text, in a further column `batch`."""
         schema = self._declared_schema().add(BATCH, StringType())
-        return self.spark.read.schema(schema).parquet(str(self.folder)).to(schema)
+        return self.spark.read.schema(schema).parquet(self.folder.as_pattern()).to(schema)
+
+
+@dataclass(frozen=True)
+class _Version:
+    """One state of a versioned table: the folder of each of its parts, relative to the table."""
+
+    number: int = 0
+    mark: int | None = None
+    schema: dict | None = None
+    folders: dict[str, str] = field(default_factory=dict)
 
 
 class VersionedTable(Table):
-    """A table with one writer, whose newest `version=<n>` folder says which folders hold its rows.
+    """A table whose newest file in `_versions` says which folders hold its rows, so that rows are never moved.
 
     A write may carry a `mark`, a number that grows with the input, such as a batch id. It is published together
-    with the rows, so a writer that was stopped can tell whether its last write happened.
+    with the rows, so a writer that was stopped can tell whether its last write happened. Of two writers that start
+    from the same version, the slower one fails.
     """
 
     # A replaced folder is kept for this many further writes, for the readers that are still on it.
@@ -151,60 +166,59 @@ class VersionedTable(Table):
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         super().__init__(spark, path)
-        self._last_used: dict[str, int] = {}
+        self._own: set[str] = set()
+        self._own_replaced: deque[set[str]] = deque()
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool((self.folder / "_versions").names())
 
     @property
     def mark(self) -> int | None:
-        return self._manifest().get("mark")
+        return self._newest().mark
 
     def has_reached(self, mark: int) -> bool:
+        """Whether the write with this mark, or a later one, has been finished."""
         reached = self.mark
         return reached is not None and reached >= mark
 
     def read(self) -> DataFrame:
-        if not (manifest := self._manifest()):
+        version = self._newest()
+        if version.schema is None:
             raise self._missing()
-        return self._read(manifest, list(manifest["folders"]))
+        return self._read(StructType.fromJson(version.schema), version.folders.values())
 
     def current_folders(self) -> list[str]:
-        """Where the rows lie. Every other folder of rows under the table is free to be expired."""
-        return [str(self.folder / folder) for folder in self._manifest().get("folders", {}).values()]
+        """Where the rows lie."""
+        return [str(self.folder / name) for name in self._newest().folders.values()]
 
-    def _versions(self) -> list[str]:
-        return [name for name in self.folder.names() if name.startswith("version=")]
+    def unused_folders(self) -> list[str]:
+        """The folders of rows that have been replaced, for an operator to remove while no job is running."""
+        used = {name.partition("/")[0] for name in self._newest().folders.values()}
+        return [str(self.folder / name) for name in self.folder.names() if name not in used]
 
-    def _manifest(self) -> dict:
-        versions = self._versions()
-        return json.loads((self.folder / versions[-1] / "_manifest.json").read_text()) if versions else {}
+    def _newest(self) -> _Version:
+        names = (self.folder / "_versions").names()
+        return _Version(**json.loads((self.folder / "_versions" / names[-1]).read_text())) if names else _Version()
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
-    def _read(self, manifest: dict, parts: Sequence[str]) -> DataFrame:
-        paths = [(self.folder / manifest["folders"][part]).as_pattern() for part in parts]
-        return self._reader().schema(StructType.fromJson(manifest["schema"])).load(paths)
-
-    def _publish(
-        self, staged: StoragePath, schema: StructType, mark: int | None, parts: Sequence[str], previous: dict
-    ) -> None:
-        number = previous.get("version", 0) + 1
-        version = f"version={number:010}"
-        written = {part: f"{version}/{part}" for part in parts}
-        folders = {**previous.get("folders", {}), **written}
-        manifest = {"version": number, "mark": mark, "schema": schema.jsonValue(), "folders": folders}
-        (staged / "_manifest.json").write_text(json.dumps(manifest))
-        staged.rename(self.folder / version)
-        self._expire_own_folders(number, set(written.values()), set(folders.values()))
-
-    def _expire_own_folders(self, version: int, written: set[str], current: set[str]) -> None:
-        """Remove what this object wrote and has since replaced. Folders of earlier runs are never touched."""
-        self._last_used.update(dict.fromkeys(written | (current & self._last_used.keys()), version))
-        for folder in [name for name, used in self._last_used.items() if used < version - self.GRACE_VERSIONS]:
-            (self.folder / folder).remove()
-            del self._last_used[folder]
+    def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return self._reader().schema(schema).load([(self.folder / name).as_pattern() for name in folders])
+
+    def _publish(self, previous: _Version, schema: StructType, mark: int | None, written: dict[str, str]) -> None:
+        version = _Version(previous.number + 1, mark, schema.jsonValue(), previous.folders | written)
+        pointer = f"_versions/{version.number:010}.json"
+        (self.folder / pointer).write_text(json.dumps(asdict(version)))
+        self._expire_own({pointer, *written.values()}, still_used=set(version.folders.values()))
+
+    def _expire_own(self, written: set[str], still_used: set[str]) -> None:
+        """Remove what this object wrote and has since replaced. What earlier runs wrote is never touched."""
+        self._own_replaced.append(self._own - still_used)
+        self._own = (self._own & still_used) | written
+        if len(self._own_replaced) > self.GRACE_VERSIONS:
+            for name in self._own_replaced.popleft():
+                (self.folder / name).remove()
 
 
 class SnapshotTable(VersionedTable):
@@ -212,9 +226,10 @@ class SnapshotTable(VersionedTable):
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Make `rows` the content of the table, and return the table as written."""
-        previous = self._manifest()
-        self._publish(self._stage(rows), rows.schema, mark, [""], previous)
-        return self.read()
+        previous = self._newest()
+        written = self._write_new_folder("rows", rows)
+        self._publish(previous, rows.schema, mark, {"all": written})
+        return self._read(rows.schema, [written])
 
 
 class CsvExport(SnapshotTable):
@@ -234,28 +249,29 @@ class MergedTable(VersionedTable):
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, so that it can be read before the first merge."""
-        self._publish(self._new_staging(), schema, None, [], {})
+        self._publish(_Version(), schema, None, {})
 
     def merge(self, changes: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame], mark: int) -> None:
         """Fold `changes`, one row per key, into the table, unless it has reached `mark` already.
 
         `part` must follow from the key of a row and stay the same for the life of the table. `combine` takes stored
-        and changed rows together and gives one row per key, with the same columns.
+        and changed rows together and gives one row per key, with the same columns. The changes are written first:
+        their folders show which stored parts they touch, and a part that is new is finished with that.
         """
         if self.has_reached(mark):
             return
-        previous = self._manifest()
-        label = part_label(part)
-        try:
-            rows = changes
-            if previous.get("folders"):
-                touched = {f"{PART}={row[0]}" for row in changes.persist().select(label).distinct().collect()}
-                if stored := sorted(touched & previous["folders"].keys()):
-                    rows = combine(changes.unionByName(self._read(previous, stored)))
-            staged = self._stage(by_part(rows, label), [PART])
-        finally:
-            changes.unpersist()
-        self._publish(staged, changes.schema, mark, staged.names(), previous)
+        previous = self._newest()
+        written = self._write_parts(changes, part)
+        if touched := sorted(written.keys() & previous.folders.keys()):
+            stored, incoming = [previous.folders[name] for name in touched], [written[name] for name in touched]
+            written |= self._write_parts(combine(self._read(changes.schema, stored + incoming)), part)
+            for name in incoming:
+                (self.folder / name).remove()
+        self._publish(previous, changes.schema, mark, written)
+
+    def _write_parts(self, rows: DataFrame, part: Column) -> dict[str, str]:
+        folder = self._write_new_folder("rows", by_part(rows, part_label(part)), [PART])
+        return {name: f"{folder}/{name}" for name in (self.folder / folder).names()}
 
 
 def part_label(part: Column) -> Column:
