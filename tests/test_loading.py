@@ -15,7 +15,7 @@ from tillhouse.plans import bronze
 from tillhouse.settings import Broker
 from tillhouse.sources import schemas, topics
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.csv_feeds import CsvFeed, load_evolving_feed, read_csv_stream
+from tillhouse.sources.csv_feeds import MALFORMED, CsvFeed, load_evolving_feed, read_csv_stream
 from tillhouse.sources.feeds import Deliveries
 from tillhouse.sources.tables import LogTable
 from tillhouse.streaming.running import finish
@@ -63,6 +63,20 @@ def test_each_file_is_loaded_once_with_its_exact_cells(warehouse, feed):
     assert bag(audit.table.read(), "status") == {("STARTED",): 3, ("SUCCESS",): 3}
 
 
+def test_wildcards_in_file_names_do_not_repeat_a_file(warehouse, feed):
+    names = "plain.csv", "again [1].csv", "again {2}.csv"
+    for name in names:
+        send(feed, name, REGION, ("1", "D1", "Coast"))
+    bronze.ingest_csv_feeds([feed], warehouse, AuditLog(warehouse["audit_logs"]))
+    assert bag(warehouse.read("bronze_regions"), "source_file_name") == bag([(name,) for name in names])
+
+
+def test_a_line_with_too_many_cells_keeps_its_whole_text(warehouse, feed):
+    send(feed, "ragged.csv", REGION, ("1", "D1", "Coast"), ("2", "D2", "Plains", "extra"))
+    bronze.ingest_csv_feeds([feed], warehouse, AuditLog(warehouse["audit_logs"]))
+    assert bag(warehouse.read("bronze_regions"), "region_id", MALFORMED) == bag([("1", None), ("2", "2,D2,Plains,extra")])
+
+
 def test_a_file_with_another_header_stops_the_load_and_is_audited(warehouse, feed):
     audit = AuditLog(warehouse["audit_logs"])
     send(feed, "swapped.csv", REGION[::-1], ("Coast", "D1", "1"))

@@ -53,7 +53,8 @@ def test_only_versions_of_the_same_run_are_expired(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path)
     for size in range(2, 8):
         table.replace(spark.range(size))
-    assert [int(name.removeprefix("version=")) for name in table.folder.names()] == [1, 4, 5, 6, 7]
+    assert sorted(spark.read.parquet(folder).count() for folder in table.unused_folders()) == [1, 4, 5, 6]
+    assert table.read().count() == 7
 
 
 def test_an_append_under_a_used_label_does_nothing(spark, tmp_path):

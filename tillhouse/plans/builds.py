@@ -78,7 +78,7 @@ def run_order_quarantine(spark: SparkSession, archive_path: str) -> DataFrame:
     messages, rules = tables.archive.stream("orders"), DEFAULTS.rules["silver_orders"]
     finish(
         warehouse["silver_orders"].append_stream(silver.orders(messages, tables.catalog).where(meets(rules))),
-        warehouse["order_quarantine"].append_stream(silver.rejected_orders(messages, tables["silver_products"], rules)),
+        warehouse["order_quarantine"].append_stream(silver.rejected_orders(messages, tables.unique_catalog, rules)),
     )
     return warehouse.read("order_quarantine")
 

@@ -10,7 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.history import current_versions
+from tillhouse.operators.lookup import Lookup
 from tillhouse.plans import bronze, gold, history, silver
+from tillhouse.plans.model import StoredTables
 from tillhouse.plans.writing import write_table
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources import schemas
@@ -44,7 +46,8 @@ def refresh_sales(
     with UpdateLog(warehouse["flow_events"], refresh_job_id(warehouse)) as log:
         update = _Update(warehouse, settings, log)
         update.write("silver_products", lambda: silver.products(bronze.typed_documents(product_export, "products")))
-        update.together(*update.sales_steps(till_lines, order_messages))
+        catalog = silver.catalog(warehouse.read("silver_products"))
+        update.together(*update.sales_steps(till_lines, order_messages, catalog))
         update.fact_sales()
 
 
@@ -112,8 +115,7 @@ class _Update:
     def fact_sales(self) -> None:
         self._rebuild("fact_sales", gold.fact_sales)
 
-    def sales_steps(self, till_lines: DataFrame, order_messages: DataFrame) -> list[Step]:
-        catalog = silver.catalog(self.warehouse.read("silver_products"))
+    def sales_steps(self, till_lines: DataFrame, order_messages: DataFrame, catalog: Lookup) -> list[Step]:
         return [
             partial(self.write, "silver_transactions", lambda: silver.transactions(till_lines, catalog)),
             partial(self.write, "silver_orders", lambda: silver.orders(order_messages, catalog)),
@@ -141,11 +143,11 @@ class _Update:
 
     def _products_and_sales(self) -> None:
         self._rebuild("silver_products", silver.products)
-        messages, products = self._follow("bronze_orders"), self.warehouse.read("silver_products")
-        rejected = partial(silver.rejected_orders, messages, products, self.settings.rules["silver_orders"])
+        tables, messages = StoredTables(self.warehouse, self.settings), self._follow("bronze_orders")
+        rules = self.settings.rules["silver_orders"]
         self.together(
-            *self.sales_steps(self._follow("bronze_transactions"), messages),
-            partial(self.write, "order_quarantine", rejected),
+            *self.sales_steps(self._follow("bronze_transactions"), messages, tables.catalog),
+            partial(self.write, "order_quarantine", lambda: silver.rejected_orders(messages, tables.unique_catalog, rules)),
         )
 
     def _merge_exports(self, collection: str) -> None:

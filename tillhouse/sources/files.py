@@ -14,6 +14,8 @@ FILE_STREAM = {
     "maxFileAge": "36500d",
     # A backlog is committed in steps, so a stop during a first load loses one step and not the whole load.
     "maxFilesPerTrigger": 10_000,
+    # Otherwise Spark reads every file of a batch once more for each path in it that has a bracket, brace or star.
+    "recursiveFileLookup": True,
 }
 
 
