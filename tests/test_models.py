@@ -33,11 +33,15 @@ def test_frequent_sets_are_those_that_counting_every_subset_finds(spark):
     assert {size for _, size, _, _ in found} == {2, 3}
 
 
-def test_the_forecast_beats_the_yearly_mean_on_the_held_out_weeks(spark, medium_archive):
-    tested = demand.run_store_demand_forecast(spark, medium_archive)
-    assert_matches_sql(tested.drop("forecast_units"), medium_archive, statement("demand_baseline"))
+# In the medium archive a store sells about one unit a day, so the error is nearly all chance: even knowing the chain's
+# true total for each day leaves 0.976 of it.
+@pytest.mark.parametrize(("archive", "share_of_error"), [("large_archive", 0.95), ("medium_archive", 0.99)])
+def test_the_forecast_beats_the_yearly_mean_on_the_held_out_weeks(spark, request, archive, share_of_error):
+    path = request.getfixturevalue(archive)
+    tested = demand.run_store_demand_forecast(spark, path)
+    assert_matches_sql(tested.drop("forecast_units"), path, statement("demand_baseline"))
     actual, baseline, forecast = np.array(listed(tested, "actual_units", "baseline_units", "forecast_units")).T
-    assert forecast.min() >= 0 and ((forecast - actual) ** 2).sum() < 0.95 * ((baseline - actual) ** 2).sum()
+    assert forecast.min() >= 0 and ((forecast - actual) ** 2).sum() < share_of_error * ((baseline - actual) ** 2).sum()
 
 
 def test_the_forecast_learns_the_week_and_never_sees_the_future(spark):
@@ -82,21 +86,32 @@ def test_equal_customers_share_a_segment_when_there_are_too_few_for_five(spark):
     assert found["a"] == found["b"] != found["c"] == found["d"]
 
 
-def test_suggestions_find_more_held_out_purchases_than_best_sellers_do(spark, medium_archive):
-    tables = open_tables(spark, medium_archive)
-    bought, hidden = recommendations.purchases(tables.sales()), F.pmod(F.xxhash64("customer_id", "product_id"), F.lit(5)) == 0
-    current = {row.product_id for row in tables.current("products").collect()}
-    known, held_out = (set(listed(bought.where(part), "customer_id", "product_id")) for part in (~hidden, hidden))
+def lift_over_best_sellers(known_sales, held_out_sales, products) -> float:
+    """How many times more of the held-out purchases the suggestions find than the unbought best sellers do."""
+    bought = recommendations.purchases(known_sales)
+    known, held_out = (set(listed(rows, "customer_id", "product_id")) for rows in (bought, held_out_sales))
+    current, customers = {row.product_id for row in products.collect()}, {customer for customer, _ in known}
 
-    suggested = recommendations.product_recommendations(bought.where(~hidden), tables.current("products"))
-    offers = listed(suggested, "customer_id", "product_id")
-    customers = {customer for customer, _ in known}
+    offers = listed(recommendations.product_recommendations(bought, products), "customer_id", "product_id")
     assert Counter(customer for customer, _ in set(offers)) == dict.fromkeys(customers, 10)
     assert known.isdisjoint(offers) and {product for _, product in offers} <= current
 
-    best_sellers = [product for product, _ in Counter(product for _, product in sorted(known)).most_common() if product in current]
+    buyers = Counter(product for _, product in sorted(known) if product in current)
+    best_sellers = [product for product, _ in buyers.most_common()]
     plain = [pair for who in customers for pair in [(who, p) for p in best_sellers if (who, p) not in known][:10]]
-    assert len(held_out.intersection(offers)) > 1.2 * len(held_out.intersection(plain))
+    return len(held_out.intersection(offers)) / len(held_out.intersection(plain))
+
+
+def test_suggestions_find_more_held_out_purchases_than_best_sellers_do(spark, medium_archive):
+    tables = open_tables(spark, medium_archive)
+    sales, hidden = tables.sales(), F.pmod(F.xxhash64("customer_id", "product_id"), F.lit(5)) == 0
+    assert lift_over_best_sellers(sales.where(~hidden), sales.where(hidden), tables.current("products")) > 1.2
+
+
+def test_suggestions_find_more_of_the_next_quarter_than_best_sellers_do(spark, medium_archive):
+    tables = open_tables(spark, medium_archive)
+    sales, later = tables.sales(), F.col("order_date") >= date(2024, 10, 1)
+    assert lift_over_best_sellers(sales.where(~later), sales.where(later), tables.current("products")) > 1
 
 
 def test_with_few_products_everything_not_yet_bought_is_suggested(spark, awkward_archive):

@@ -1,8 +1,8 @@
 """Products to suggest to each customer, without scoring every customer against every product.
 
-Customers are grouped by taste, and the current products are ranked within each group by how much its members buy
-them. A customer is offered the best-ranked products of the group that they haven't bought yet. The work grows with
-the number of purchases, not with customers times products.
+Customers are grouped by taste, and the current products are ranked once for each group. A customer is offered the
+best-ranked products of the group that they haven't bought yet. The work grows with the number of purchases, not with
+customers times products.
 """
 
 from __future__ import annotations
@@ -22,9 +22,7 @@ from tillhouse.sources.scratch import materialize
 SUGGESTIONS = 10
 TASTE_GROUPS = 24
 
-# The group of all customers, whose ranking fills up the suggestions when a taste group has too few products.
-WHOLE_CHAIN = -1
-
+_PURCHASES_PER_BLOCK = 10_000_000
 _PLACES_PER_ROW = 10_000
 
 
@@ -34,20 +32,22 @@ def purchases(sales: DataFrame) -> DataFrame:
     return bought.agg(F.log1p(F.sum("total_units_sold")).alias("weight"))
 
 
-def taste_groups(bought: DataFrame, groups: int = TASTE_GROUPS) -> DataFrame:
-    """Each customer's `taste_group` and number of `products_bought`.
+def taste_groups(bought: DataFrame) -> DataFrame:
+    """Each customer's `taste_group`, number of `products_bought` and their `total_weight`.
 
     Tastes are the factors of an implicit-feedback matrix factorisation, and groups are clusters of their directions.
     """
-    customers = bought.groupBy("customer_id").agg(F.count("*").alias("products_bought"))
-    if bought.isEmpty():
+    customers = bought.groupBy("customer_id").agg(
+        F.count("*").alias("products_bought"), F.sum("weight").alias("total_weight")
+    )
+    if not (purchase_count := bought.count()):
         return customers.withColumn("taste_group", F.lit(0))
-    pairs = bought.select(_number("customer_id"), _number("product_id"), F.lit(1.0)).toDF("user", "item", "rating")
-    factorisation = ALS(rank=10, maxIter=4, regParam=0.05, implicitPrefs=True, seed=1)
-    model = factorisation.setNumBlocks(bought.sparkSession.sparkContext.defaultParallelism).fit(pairs)
+    blocks = max(bought.sparkSession.sparkContext.defaultParallelism, purchase_count // _PURCHASES_PER_BLOCK)
+    pairs = bought.select(_number("customer_id"), _number("product_id"), "weight").toDF("user", "item", "rating")
+    model = ALS(rank=10, maxIter=4, regParam=0.3, implicitPrefs=True, seed=1).setNumBlocks(blocks).fit(pairs)
     factors = model.userFactors.select("id", array_to_vector("features").alias("taste"))
     directions = Normalizer(inputCol="taste", outputCol="features").transform(materialize(factors))
-    clusters = KMeans(k=groups, maxIter=8, solver="row", predictionCol="taste_group", seed=1).fit(directions)
+    clusters = KMeans(k=TASTE_GROUPS, maxIter=8, solver="row", predictionCol="taste_group", seed=1).fit(directions)
     assigned = clusters.transform(directions).select("id", "taste_group")
     return customers.join(assigned, _number("customer_id") == F.col("id")).drop("id")
 
@@ -60,45 +60,43 @@ def product_recommendations(bought: DataFrame, products: DataFrame, suggestions:
     """
     bought = materialize(bought)
     customers = materialize(taste_groups(bought))
-    rankings = materialize(_rankings(bought, customers, products))
-    lengths = Lookup(rankings.groupBy("taste_group").agg(F.max("place").alias("length")), "taste_group")
+    scores = materialize(_scores(bought, customers, products)).withColumn("shortfall", -F.col("score"))
+    rankings = OrderedGroups.of(scores, ["taste_group"], ["shortfall", "product_id"]).with_row_number("place").rows
+
+    consulted = _with_places(customers.withColumn("reach", F.col("products_bought") + suggestions))
+    new = Lookup(rankings, "taste_group", "place").join(consulted).join(bought, ["customer_id", "product_id"], "anti")
+    ranked = new.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("place")))
+    return ranked.where(F.col("rank") <= suggestions).select("customer_id", "rank", "product_id", "score")
 
-    reach = F.col("products_bought") + suggestions
-    lists = F.when(F.col("length") >= reach, F.array("taste_group")).otherwise(F.array("taste_group", F.lit(WHOLE_CHAIN)))
-    consulted = lengths.join(customers, "left").select(
-        "customer_id", F.explode(lists).alias("taste_group"), reach.alias("reach")
-    )
-    offers = Lookup(rankings, "taste_group", "place").join(_with_places(consulted))
-    preference = F.struct((F.col("taste_group") == WHOLE_CHAIN).alias("is_filler"), "place", "taste_group")
-    new = (
-        offers.join(bought, ["customer_id", "product_id"], "anti")
-        .groupBy("customer_id", "product_id")
-        .agg(F.min(preference).alias("preference"))
-    )
-    ranked = new.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("preference")))
-    return ranked.where(F.col("rank") <= suggestions).select("customer_id", "rank", "product_id", "preference.taste_group")
 
+def _scores(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The `score` of every current product for each group: the mean of its shares of the group's and the chain's sales.
 
-def _rankings(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The `place` of each current product within each group that has bought it, and within the whole chain."""
-    current = products.select("product_id")
-    in_groups = bought.join(customers, "customer_id").groupBy("taste_group", "product_id").agg(F.sum("weight").alias("weight"))
-    # The join keeps products that nobody has bought, which only the chain's ranking lists, at its end.
-    offered = current.join(in_groups, "product_id", "left").withColumn(
-        "taste_group", F.explode(F.array("taste_group", F.lit(WHOLE_CHAIN)))
+    A group is partly made of what its members happen not to have bought, so its own shares alone would underrate
+    just the best sellers that they are likely to try next.
+    """
+    totals = dict(customers.groupBy("taste_group").agg(F.sum("total_weight")).collect())
+    in_groups = F.array(*(F.expr(f"sum(if(taste_group = {group}, weight, 0))") for group in range(TASTE_GROUPS)))
+    sold = (
+        bought.join(customers, "customer_id")
+        .groupBy("product_id")
+        .agg(F.sum("weight").alias("in_chain"), in_groups.alias("in_groups"))
     )
-    scores = offered.dropna(subset=["taste_group"]).groupBy("taste_group", "product_id").agg(
-        F.expr("-round(coalesce(sum(weight), 0), 6) AS shortfall")
+    groups = F.array(*(F.struct(F.lit(group), F.lit(total)) for group, total in totals.items()))
+    per_group = products.select("product_id").join(sold, "product_id", "left").select(
+        "*", F.inline(groups.cast("array<struct<taste_group: int, group_total: double>>"))
     )
-    ranked = OrderedGroups.of(scores, ["taste_group"], ["shortfall", "product_id"]).with_row_number("place")
-    return ranked.rows.drop("shortfall")
+    shares = F.expr("in_groups[taste_group] / group_total") + F.col("in_chain") / sum(totals.values())
+    return per_group.select("taste_group", "product_id", F.zeroifnull(shares / 2).alias("score"))
 
 
-def _with_places(consulted: DataFrame) -> DataFrame:
+def _with_places(customers: DataFrame) -> DataFrame:
     """One row per `place` up to `reach`, made in stretches so that a walk-in account's is spread over many tasks."""
-    stretches = consulted.withColumn("first", F.explode(F.sequence(F.lit(1), "reach", F.lit(_PLACES_PER_ROW))))
+    stretches = customers.withColumn("first", F.explode(F.sequence(F.lit(1), "reach", F.lit(_PLACES_PER_ROW))))
+    # Left to choose, Spark would size the tasks by these few rows and not by the many that they become.
+    spread = stretches.repartition(customers.sparkSession.sparkContext.defaultParallelism, "customer_id", "first")
     places = F.sequence("first", F.least("reach", F.col("first") + _PLACES_PER_ROW - 1))
-    return stretches.repartition("customer_id", "first").select("customer_id", "taste_group", F.explode(places).alias("place"))
+    return spread.select("customer_id", "taste_group", F.explode(places).alias("place"))
 
 
 def _number(identifier: str) -> Column:
@@ -107,5 +105,6 @@ def _number(identifier: str) -> Column:
 
 
 def run_product_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """Ten current products to suggest to each customer, among those not yet bought."""
     tables = open_tables(spark, location)
     return product_recommendations(purchases(tables.sales()), tables.current("products"))
