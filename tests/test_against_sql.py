@@ -9,11 +9,12 @@ from tillhouse.crosscheck import statement
 from tillhouse.exchange import traffic
 from tillhouse.governance import masking, territories
 from tillhouse.models import baskets, step_durations
-from tillhouse.plans import builds
+from tillhouse.plans import backfill, builds
 from tillhouse.reports import ingestion, operations, quality, sales, stores
 from tillhouse.telemetry import capture, flows, health, steps, views
 
 JOBS = [
+    backfill.run_incremental_refresh,
     builds.run_bronze_customers,
     builds.run_bronze_products,
     builds.run_bronze_orders_parsed,
@@ -40,17 +41,21 @@ JOBS = [
     sales.run_return_rates,
     sales.run_sales_at_historic_prices,
     sales.run_sales_by_customer_profile,
+    sales.run_price_change_effects,
     stores.run_regional_store_sales,
     stores.run_top_stores,
     stores.run_top_stores_by_region,
     stores.run_sales_rollup,
     stores.run_store_daily_trend,
     operations.run_order_velocity,
+    operations.run_latest_readings,
     operations.run_low_inventory_alerts,
     operations.run_stock_cover_days,
     operations.run_low_stock_episodes,
     ingestion.run_table_row_counts,
     ingestion.run_ingest_file_profile,
+    ingestion.run_redelivered_lines,
+    ingestion.run_arrival_delays,
     ingestion.run_message_offset_audit,
     quality.run_expectation_metrics,
     quality.run_layer_reconciliation,
@@ -65,6 +70,7 @@ JOBS = [
     flows.run_audit_failure_rows,
     flows.run_flow_summary,
     flows.run_expectation_drop_rates,
+    flows.run_stale_captures,
     flows.run_dataset_lineage,
     views.run_health_summary,
     views.run_error_tracebacks,
@@ -75,6 +81,7 @@ JOBS = [
     health.run_recent_captured_flows,
     health.run_benchmark_throughput,
     health.run_failure_recovery_times,
+    health.run_unfinished_runs,
     baskets.run_frequent_product_sets,
     step_durations.run_step_duration_model,
     traffic.run_reference_keys,

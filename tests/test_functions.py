@@ -16,7 +16,7 @@ from tillhouse.functions.times import cell_instant, iso_instant, till_instant, u
 
 def applied(spark, function, values, sql_type="string") -> dict:
     rows = frame(spark, f"value {sql_type}", [(value,) for value in values])
-    return dict(listed(rows.select("value", function(F.col("value")))))
+    return dict(listed(rows.select("value", function("value"))))
 
 
 def test_whole_numbers_are_a_sign_and_digits_that_fit(spark):

@@ -11,7 +11,7 @@ from tests.restarting import forget_last_commit
 from tillhouse.crosscheck import statement
 from tillhouse.plans import history
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.tables import SnapshotTable
+from tillhouse.sources.tables import LogTable, SnapshotTable
 from tillhouse.streaming.running import finish
 from tillhouse.warehouse import Warehouse
 
@@ -39,9 +39,12 @@ def test_versions_start_on_a_tracked_change_or_a_return(spark):
     )
 
 
-def test_the_change_feed_also_reports_untracked_changes(spark):
+@pytest.mark.parametrize("runs", [[5], [1, 3, 3, 4, 5]], ids=["at once", "in steps"])
+def test_the_change_feed_also_reports_untracked_changes(spark, tmp_path, runs):
     exports = product_exports(spark, ("Tea", 3), ("Tea", 3.0), (None, 4), None, ("Tea", 4))
-    assert bag(history.change_feed(exports, "products").drop("product_id")) == bag(
+    for last in runs:
+        history.append_changes(exports.where(F.col("snapshot_at") <= day(last)), "products", LogTable(spark, tmp_path))
+    assert bag(LogTable(spark, tmp_path).read().drop("product_id")) == bag(
         [
             (day(1), "insert", ""),
             (day(3), "update", "product_name,product_retail_price"),

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import csv
 import json
+import shutil
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tests import awkward
-from tests.building import bag, deliver, document, frame, listed, message, order, till_line, write_archive
+from tests.building import bag, deliver, frame, listed, message, order, till_line
 from tests.comparing import assert_matches_sql
 from tests.restarting import forget_last_commit
 from tillhouse import cli
 from tillhouse.crosscheck import statement
-from tillhouse.plans.refresh import refresh_sales
 from tillhouse.plans.workflow import daily_workflow, run_daily_workflow, warehouse_contents
 from tillhouse.settings import DEFAULTS
 from tillhouse.sources import schemas
@@ -23,7 +23,8 @@ from tillhouse.sources.archive import Archive
 from tillhouse.telemetry import flows
 from tillhouse.warehouse import LAYERS, Warehouse
 
-STATED_TABLES = ["bronze_customers", "bronze_products", *LAYERS["gold"], *(LAYERS["silver"].keys() - {"store_changes"})]
+MODEL_TABLES = [name for name, spec in (LAYERS["silver"] | LAYERS["gold"]).items() if not spec.supporting]
+STATED_TABLES = ["bronze_customers", "bronze_products", "order_quarantine", *MODEL_TABLES]
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +78,24 @@ def test_published_tables_and_views_answer_sql_and_follow_the_warehouse(spark, w
     assert spark.table("qa_gold.dim_calendar").inputFiles() == calendar.read().inputFiles()
 
 
+def test_sql_runs_on_tables_that_describe_themselves(spark, tmp_path, warehouse):
+    query = "SELECT count(*) AS customers FROM uat_gold.dim_customers"
+    command(warehouse, "--environment", "uat", "sql", query, "--output", tmp_path / "out")
+    assert listed(spark.read.parquet(str(tmp_path / "out"))) == [(warehouse.read("dim_customers").count(),)]
+    assert spark.catalog.getTable("uat_gold.dim_customers").description == "The current customers."
+    personal = [column.name for column in spark.catalog.listColumns("uat_gold.dim_customers") if column[1] == "PII"]
+    assert personal == ["customer_email", "customer_phone"]
+
+
+def test_replaced_versions_are_listed_for_removal(warehouse, capsys):
+    stores = warehouse["dim_stores"]
+    (replaced,) = stores.current_folders()
+    stores.replace(stores.read())
+    command(warehouse, "unused")
+    unused = capsys.readouterr().out.split()
+    assert replaced in unused and stores.current_folders()[0] not in unused
+
+
 def test_a_manager_is_shown_only_the_own_territory(spark, tmp_path, warehouse):
     (tmp_path / "users.csv").write_text("user_email,mapped_region\nann@staff.example,Coast\n")
     command(warehouse, "grant", tmp_path / "users.csv")
@@ -98,7 +117,10 @@ def test_exports_are_written_beside_the_layers(spark, warehouse, capsys):
 
 def test_two_days_a_crash_and_an_idle_run_give_the_tables_of_one_run(spark, tmp_path):
     def day_of(table: str, number: int, row: tuple) -> int:
-        return int(row[1].year == 2024) if table.endswith("_docs") else number % 2
+        # Sales are priced with the catalog of their day, so only with one catalog can two days equal one run.
+        if table == "product_docs":
+            return 0
+        return int(row[1].year == 2024) if table == "customer_docs" else number % 2
 
     for day in range(3):
         for table, rows in awkward.TABLE_ROWS.items():
@@ -120,8 +142,8 @@ def test_a_failed_refresh_is_captured_raised_and_can_be_resumed(spark, tmp_path)
     for topic in schemas.PAYLOADS:
         frame(spark, "order_messages", [message(0, order())]).write.parquet(str(landing / topic))
 
-    def export(collection: str, body: dict) -> None:
-        folder = landing / collection / "export=20240101T000000Z"
+    def export(collection: str, body: dict, day: str = "20240101") -> None:
+        folder = landing / collection / f"export={day}T000000Z"
         folder.mkdir(parents=True)
         (folder / "all.json").write_text(json.dumps({"_id": "a"} | body))
 
@@ -137,19 +159,7 @@ def test_a_failed_refresh_is_captured_raised_and_can_be_resumed(spark, tmp_path)
     command(warehouse, "--landing", landing, "daily")
     assert listed(warehouse.read("fact_sales")) == [("s1", "1", "c1", date(2024, 3, 1), 12.0, 3, 2, 3.5)]
 
-
-def test_an_update_prices_only_its_own_input(spark, tmp_path):
-    archive = Archive(spark, write_archive(tmp_path, {}))
-
-    def update(prices: dict, lines: list, orders: list) -> dict:
-        deliver(tmp_path, "pos_transactions", lines)
-        deliver(tmp_path, "order_messages", [message(0, body) for body in orders])
-        documents = [document(key, "2024-01-01", {"product_id": key, "product_retail_price": price}) for key, price in prices.items()]
-        warehouse = Warehouse(spark, tmp_path / "lake")
-        refresh_sales(archive.stream("transactions"), archive.stream("orders"), frame(spark, "product_docs", documents), warehouse)
-        forget_last_commit(warehouse["silver_transactions"])
-        return dict(listed(warehouse.read("fact_sales"), "product_id", "daily_revenue"))
-
-    assert update({"1": 10}, [till_line(), till_line(product="2")], [order(product_id="2")]) == {"1": 10, "2": 0}
-    assert update({"1": 100, "2": 7}, [], []) == {"1": 10, "2": 0}
-    assert update({"1": 100, "2": 7}, [till_line()], [order(product_id="2")]) == {"1": 110, "2": 2}
+    export("products", {"product_id": 1, "product_retail_price": 50}, day="20240201")
+    shutil.copy(landing / "transactions" / "first.csv", landing / "transactions" / "second.csv")
+    command(warehouse, "--landing", landing, "daily")
+    assert listed(warehouse.read("fact_sales"), "daily_revenue", "total_units_sold") == [(112.0, 5)]

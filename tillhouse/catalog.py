@@ -2,36 +2,47 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructField, StructType
+
+from tillhouse.settings import Settings
 from tillhouse.sources.schemas import quoted
 from tillhouse.sources.tables import SnapshotTable
 from tillhouse.telemetry.views import replace_views
-from tillhouse.warehouse import LAYERS, Warehouse
+from tillhouse.warehouse import LAYER_OF, LAYERS, SPECS, Warehouse
 
 
-def publish(warehouse: Warehouse, environment: str) -> None:
+def publish(warehouse: Warehouse, settings: Settings) -> None:
     """Register each written table as `<environment>_<layer>.<table>`, and the two audit views beside the audit log.
 
-    The tables are external, so dropping one never touches its files. Publishing again after a refresh points every
-    replaced table at its new version.
+    A table's comment is its description and a column's is its classification. The tables are external, so dropping
+    one never touches its files. Publishing again after a refresh points every replaced table at its new version.
     """
     spark = warehouse.spark
     for layer, tables in LAYERS.items():
-        schema = quoted(f"{environment}_{layer}")
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(warehouse.folder / layer)}")
-        for name in tables:
-            if warehouse[name].exists():
-                _register(warehouse, name, f"{schema}.{name}")
-                if name == "audit_logs":
-                    replace_views(spark, f"{schema}.{name}", schema)
+        schema = quoted(f"{settings.environment}_{layer}")
+        if written := [name for name in tables if warehouse[name].exists()]:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(warehouse.folder / layer)}")
+        for name in written:
+            _register(warehouse, name, f"{schema}.{name}", settings)
+        if "audit_logs" in written:
+            replace_views(spark, f"{schema}.audit_logs", schema)
 
 
-def _register(warehouse: Warehouse, name: str, known_as: str) -> None:
+def _register(warehouse: Warehouse, name: str, known_as: str, settings: Settings) -> None:
     spark, table = warehouse.spark, warehouse[name]
     location = _literal(table.current_folders()[0] if isinstance(table, SnapshotTable) else table.folder)
-    columns = table.read().schema.toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {known_as} ({columns}) USING parquet LOCATION {location}")
+    columns = StructType([_classified(column, settings) for column in table.read().schema])
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {known_as} ({columns.toDDL()}) USING parquet LOCATION {location}
+        COMMENT {_literal(SPECS[name].description)} TBLPROPERTIES (layer = {_literal(LAYER_OF[name])})"""
+    )
     spark.sql(f"ALTER TABLE {known_as} SET LOCATION {location}")
 
 
-def _literal(path: object) -> str:
-    return "'" + str(path).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _classified(column: StructField, settings: Settings) -> StructField:
+    kind = settings.classifications.get(column.name)
+    return StructField(column.name, column.dataType, metadata=kind and {"comment": kind})
+
+
+def _literal(text: object) -> str:
+    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from tillhouse import catalog
 from tillhouse.exchange import product_export, traffic
 from tillhouse.governance import masking, territories
 from tillhouse.models import baskets, demand, recommendations, segments, step_durations, stock_risk
-from tillhouse.plans import bronze
+from tillhouse.plans import backfill, bronze, builds
 from tillhouse.plans.model import StoredTables, open_tables
 from tillhouse.plans.workflow import daily_workflow, warehouse_contents
 from tillhouse.reports import estimates, ingestion, operations, quality, sales, stores
@@ -23,8 +24,9 @@ from tillhouse.session import build_session
 from tillhouse.settings import DEFAULTS, Settings, load_settings
 from tillhouse.sources import schemas, topics
 from tillhouse.sources.archive import FEED_TABLES, Archive
+from tillhouse.sources.csv_feeds import CsvFeed, load_evolving_feed
 from tillhouse.sources.feeds import Deliveries, Feeds
-from tillhouse.sources.tables import CsvExport
+from tillhouse.sources.tables import CsvExport, LogTable, VersionedTable
 from tillhouse.streaming.dedup import UniqueOrders
 from tillhouse.streaming.merges import LiveOrderVelocity, LiveSales, LiveStock
 from tillhouse.streaming.running import finish
@@ -34,19 +36,22 @@ from tillhouse.telemetry.audit import AuditLog
 from tillhouse.telemetry.steps import time_query
 from tillhouse.warehouse import LAYER_OF, Warehouse
 
-_REPORT_MODULES = (
-    *(sales, stores, operations, ingestion, quality, estimates),
-    *(flows, health, views, masking, territories, product_export, traffic),
-    *(baskets, demand, recommendations, segments, step_durations, stock_risk),
-)
-
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    name.removeprefix("run_"): function
-    for module in _REPORT_MODULES
-    for name, function in vars(module).items()
-    if name.startswith("run_")
-}
+Job = Callable[..., DataFrame]
+
+
+def _jobs(*modules: ModuleType) -> dict[str, Job]:
+    """The functions `run_<name>(spark, location)` of the modules, by name."""
+    functions = (item for module in modules for item in vars(module).items())
+    return {name.removeprefix("run_"): function for name, function in functions if name.startswith("run_")}
 
+
+BUILDS = _jobs(builds, backfill)
+REPORTS = {
+    **_jobs(sales, stores, operations, ingestion, quality, estimates),
+    **_jobs(flows, health, views, masking, territories, product_export, traffic),
+    **_jobs(baskets, demand, recommendations, segments, step_durations, stock_risk),
+    "capture_watermark": capture.run_capture_watermark,
+}
 LIVE_TABLES = ("sales", "order_velocity", "stock", "unique_orders", "stock_matches")
 
 
@@ -56,9 +61,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     settings = load_settings(args.settings, args.environment) if args.settings else DEFAULTS
     overrides = {name: getattr(args, name) for name in ("environment", "location", "landing")}
     settings = replace(settings, **{name: value for name, value in overrides.items() if value})
-    if not settings.location:
+    if args.command is _list:
+        _list()
+    elif settings.location or (args.command in (_report, _build) and args.archive):
+        args.command(args, Warehouse.of(spark or build_session(), settings), settings)
+    else:
         parser.error("give --location, or a settings file that has one")
-    args.command(args, Warehouse(spark or build_session(), settings.location), settings)
+
+
+def _list() -> None:
+    """Say what each report and each build gives."""
+    for kind, jobs in (("report", REPORTS), ("build", BUILDS)):
+        for name, job in jobs.items():
+            print(f"{kind:6} {name:26} {job.__doc__.splitlines()[0]}")
 
 
 def _daily(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
@@ -68,12 +83,25 @@ def _daily(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -
 
 
 def _ingest(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
-    """Only load new files and messages into the raw tables. Not while the daily job runs: they share their progress."""
+    """Only load new files and messages into the raw tables. Not while the daily job runs: they share progress."""
     feeds = _feeds(args, warehouse, settings)
     with _audit(warehouse, settings).step("bronze_ingestion", "load_feeds", feeds=args.feed):
         bronze.land_streams({feed: feeds.stream(feed) for feed in args.feed or FEED_TABLES}, warehouse, args.every)
 
 
+def _load(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Load the new files of any CSV feed, whose columns may change from file to file, into `feeds/<name>`."""
+    table = LogTable(warehouse.spark, warehouse.folder / "feeds" / args.name)
+    with _audit(warehouse, settings).step("bronze_ingestion", f"load_{args.name}"):
+        finish(load_evolving_feed(CsvFeed(args.name, args.folder), table, args.every))
+
+
+def _build(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Build one table by itself from an archive of feeds, into `builds` or, without a location, into scratch space."""
+    with _audit(warehouse, settings).step("builds", args.name):
+        _deliver(BUILDS[args.name](warehouse.spark, args.archive, settings), args)
+
+
 def _follow(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Bring a live table up to date with the raw tables, using the product catalog as it is at the start."""
     place = warehouse.spark, warehouse.folder / "live" / args.table, settings
@@ -104,19 +132,21 @@ def _capture(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
     appended = capture.capture_flows(events, _audit(warehouse, settings), args.job_id)
     print(f"captured {appended.count()} flows")
     if args.replace_views:
-        catalog.publish(warehouse, settings.environment)
+        catalog.publish(warehouse, settings)
 
 
 def _report(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
-    """Run a report or a model. The location may also be an archive of feeds."""
-    report = partial(REPORTS[args.name], warehouse.spark, settings.location)
+    """Run a report or a model on the warehouse, or straight on an archive of feeds."""
+    report = partial(REPORTS[args.name], warehouse.spark, args.archive or settings.location)
     if "settings" in inspect.signature(report).parameters:
         report = partial(report, settings=settings)
-    if args.timed:
-        rows, seconds = time_query(_audit(warehouse, settings), args.name, report)
-        print(f"{args.name}: {rows} rows in {seconds:.2f} s")
-    else:
-        _deliver(report(), args)
+    _answer(report, args, _audit(warehouse, settings))
+
+
+def _sql(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Run a SQL query on the tables, which are named like dev_gold.fact_sales."""
+    catalog.publish(warehouse, settings)
+    _answer(partial(warehouse.spark.sql, args.query), args, _audit(warehouse, settings))
 
 
 def _show(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
@@ -132,12 +162,13 @@ def _grant(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -
     """Replace the mapping of users to territories with a CSV file of user_email and mapped_region."""
     reader = warehouse.spark.read.schema(schemas.ddl(schemas.USER_REGION))
     with _audit(warehouse, settings).step("governance", "replace_user_mapping", file=args.file):
-        warehouse["user_region_mapping"].replace(reader.csv(args.file, header=True, enforceSchema=False, mode="FAILFAST"))
+        mapping = reader.csv(args.file, header=True, enforceSchema=False, mode="FAILFAST")
+        warehouse["user_region_mapping"].replace(mapping)
 
 
 def _publish(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Register the tables and the audit views in the session's catalog."""
-    catalog.publish(warehouse, settings.environment)
+    catalog.publish(warehouse, settings)
 
 
 def _export(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
@@ -154,6 +185,14 @@ def _export(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
         print(*export.current_folders())
 
 
+def _unused(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    """Print the folders of replaced table versions, which may be removed while no job is running."""
+    for name in LAYER_OF:
+        if isinstance(warehouse[name], VersionedTable):
+            for folder in warehouse[name].unused_folders():
+                print(folder)
+
+
 def _traffic(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Send synthetic orders and shelf readings to the topics."""
     if not settings.broker:
@@ -168,13 +207,21 @@ def _feeds(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -
         return Archive(warehouse.spark, args.archive)
     if not settings.landing:
         raise SystemExit("give --archive or --landing, or a settings file that has a landing folder")
-    return Deliveries(warehouse.spark, settings.landing, settings.broker)
+    return Deliveries(warehouse.spark, settings.landing, settings)
 
 
 def _audit(warehouse: Warehouse, settings: Settings) -> AuditLog:
     return AuditLog(warehouse["audit_logs"], settings.environment)
 
 
+def _answer(query: Callable[[], DataFrame], args: argparse.Namespace, audit: AuditLog) -> None:
+    if args.timed:
+        rows, seconds = time_query(audit, args.name, query)
+        print(f"{args.name}: {rows} rows in {seconds:.2f} s")
+    else:
+        _deliver(query(), args)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -190,11 +237,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--landing", help="the folder that files are delivered to")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    source, running, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source, running, output, timing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--archive", help="read the feeds from this folder of Parquet tables")
     running.add_argument("--every", help='keep running, with a batch at this interval, such as "30 seconds"')
     output.add_argument("--output", help="write the whole result as Parquet to this new folder")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print without --output")
+    timing.add_argument("--timed", action="store_true", help="only time it, and log that to the audit table")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=shared)
@@ -203,14 +251,23 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_daily, source)
     command(_ingest, source, running).add_argument("--feed", action="append", choices=FEED_TABLES)
+    loading = command(_load, running)
+    loading.add_argument("name")
+    loading.add_argument("folder")
+    building = command(_build, output)
+    building.add_argument("name", choices=BUILDS, metavar="name", help="one of those that `list` shows")
+    building.add_argument("--archive", required=True, help="the folder of Parquet tables to build from")
     command(_follow, running, output).add_argument("table", choices=LIVE_TABLES)
     capturing = command(_capture)
     capturing.add_argument("--events", help="a Parquet event log, by default the warehouse's own")
     capturing.add_argument("--job-id", action="append", help="capture only this job; may be repeated")
     capturing.add_argument("--replace-views", action="store_true", help="publish the tables and audit views afterwards")
-    reporting = command(_report, output)
-    reporting.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
-    reporting.add_argument("--timed", action="store_true", help="only time it, and log that to the audit table")
+    command(_list)
+    reporting = command(_report, source, output, timing)
+    reporting.add_argument("name", choices=REPORTS, metavar="name", help="one of those that `list` shows")
+    asking = command(_sql, output, timing)
+    asking.add_argument("query")
+    asking.add_argument("--name", default="ad_hoc", help="what --timed logs the query as")
     showing = command(_show, output)
     showing.add_argument("table", choices=[name for name in LAYER_OF if name.startswith(("fact_", "dim_", "scd2_"))])
     showing.add_argument("--user", required=True)
@@ -218,6 +275,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_grant).add_argument("file")
     command(_publish)
     command(_export)
+    command(_unused)
     sending = command(_traffic)
     sending.add_argument("--count", type=int, help="how many sales, by default one per customer")
     sending.add_argument("--seed", type=int, default=0)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.draws import uniform
 from tillhouse.plans.model import open_tables
 from tillhouse.reports.sales import product_totals
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import CsvExport
+from tillhouse.warehouse import Warehouse
 
 FIGURES = ("product_retail_price", "product_cost", "revenue")
 
@@ -71,12 +72,14 @@ def column_profile(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_0
     return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
 
 
-def run_product_export_profile(spark: SparkSession, location: str) -> DataFrame:
+def run_product_export_profile(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the chain's own figures, and profile the file as its recipient will read it."""
-    tables = open_tables(spark, location)
-    products, export = tables.current("products"), CsvExport(spark, scratch_folder(spark))
+    tables = open_tables(spark, location, settings)
+    export = CsvExport(spark, Warehouse.of(spark, settings).folder / "exports" / "product_figures")
+    products = tables.current("products")
     return column_profile(export_per_product(product_figures(products, tables.sales()), products, export), FIGURES)
 
 
 def run_external_benchmarks(spark: SparkSession, location: str) -> DataFrame:
+    """Stand-in market figures for every current product."""
     return market_benchmarks(open_tables(spark, location).current("products"))

@@ -54,7 +54,7 @@ def reference_keys(tables: Tables) -> DataFrame:
 
 def synthetic_sales(keys: DataFrame, count: int | None = None, seed: int = 0) -> DataFrame:
     """`count` sales, by default one per customer, each of a store, customer, product and day drawn from the keys."""
-    usable = keys.where((F.col("key_kind") != "date") | plain_instant(F.col("key_value")).isNotNull())
+    usable = keys.where((F.col("key_kind") != "date") | plain_instant("key_value").isNotNull())
     pools = OrderedGroups.of(usable, ["key_kind"], ["key_value", "unit_price"]).with_row_number("place")
     pools = materialize(pools.rows)
     sizes = dict(pools.groupBy("key_kind").count().collect())
@@ -68,7 +68,7 @@ def synthetic_sales(keys: DataFrame, count: int | None = None, seed: int = 0) ->
     first_hour, last_hour = OPENING_HOURS
     return sales.withColumns(
         {
-            "date": utc_date(plain_instant(F.col("date"))),
+            "date": utc_date(plain_instant("date")),
             "second": _draw("second", first_hour * 3600, last_hour * 3600 + 3599),
         }
     )
@@ -117,6 +117,7 @@ def _event_time(sent_at: datetime | None) -> Column:
 
 
 def run_reference_keys(spark: SparkSession, location: str) -> DataFrame:
+    """The distinct store, date, customer and product keys of the raw master data."""
     return reference_keys(open_tables(spark, location))
 
 

@@ -13,7 +13,7 @@ def json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), _WRITING)
 
 
-def with_default_field(text: Column, name: str, value: str) -> Column:
+def with_default_field(text: Column | str, name: str, value: str) -> Column:
     """The object with its keys sorted and `name` added if it lacks it. Text that is no object counts as `{}`."""
     members = "map<string,variant>"
     one_value = F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.try_parse_json(text))

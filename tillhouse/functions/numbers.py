@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 _GUARD_DIGITS = 7
 
 
-def whole_number(text: Column, sql_type: str = "int") -> Column:
+def whole_number(column: str, sql_type: str = "int") -> Column:
     """Read an optional sign and digits, with any spaces around them; null for other text or if they don't fit."""
     # Most cells are one digit. The cast judges a single character rightly, and is far cheaper than the pattern.
-    return F.when((F.octet_length(text) == 1) | text.rlike(r"\A *[+-]?\d+ *\z"), text.try_cast(sql_type))
+    spelled = rf"octet_length({column}) = 1 OR {column} RLIKE r'\A *[+-]?\d+ *\z'"
+    return F.expr(f"CASE WHEN {spelled} THEN try_cast({column} AS {sql_type}) END")
 
 
 def rounded(value: Column | str, places: int = 2) -> Column:

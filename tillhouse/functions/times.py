@@ -6,6 +6,7 @@ here first checks the spelling and only then lets the cast decide whether the da
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -14,11 +15,29 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_US_DATE = r"(\d\d?)/(\d\d?)/(\d{4})"
+_US_DATE = r"\d\d?/\d\d?/\d{4}"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _FRACTION = r"(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
 
+_AT_MIDNIGHT = f"timestamp_seconds(unix_date(try_cast({{}} AS date)) * {SECONDS_PER_DAY}L)"
+_IN_UTC = "try_cast({} || 'Z' AS timestamp)"
+_IN_ITS_ZONE = "try_cast({} AS timestamp)"
+_MONTH_FIRST = r"try_cast(regexp_replace({}, r'\A(\d+)/(\d+)/(\d+)', '$3-$1-$2') AS timestamp)"
+
+# The patterns that each kind of input may match, the most common first, and the SQL that reads each.
+_PLAIN_SPELLINGS = {_DATE: _AT_MIDNIGHT, f"{_DATE} {_CLOCK}": _IN_UTC}
+_ISO_SPELLINGS = {
+    f"{_DATE}[T ]{_CLOCK}{_FRACTION}{_ZONE}": _IN_ITS_ZONE,
+    f"{_DATE}[T ]{_CLOCK}{_FRACTION}": _IN_UTC,
+    _DATE: _AT_MIDNIGHT,
+}
+_TILL_SPELLINGS = {
+    f"{_DATE}T{_CLOCK}{_ZONE}": _IN_ITS_ZONE,
+    f"{_US_DATE}T{_CLOCK}{_ZONE}": _MONTH_FIRST,
+    **_PLAIN_SPELLINGS,
+}
+
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC day that an instant falls on."""
@@ -49,46 +68,36 @@ def midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
+def from_micros(micros: int) -> Column:
+    """An instant given in microseconds, as a constant that a filter can take down to the Parquet scan."""
+    return F.expr(f"timestamp_micros({micros:d})")
+
+
 def since_day_before(instant: str, as_of: datetime | None) -> Column:
     """True from 24 hours before `as_of` on."""
     return F.col(instant) >= F.lit(as_of and as_of - timedelta(hours=24))
 
 
-def plain_instant(text: Column) -> Column:
+def plain_instant(column: str) -> Column:
     """Read `2024-07-05` or `2024-07-05 11:34:33` as UTC; anything else is null."""
-    return F.when(_spelled(text, _DATE), midnight(text.try_cast("date"))).when(
-        _spelled(text, f"{_DATE} {_CLOCK}"), _in_utc(text)
-    )
+    return _read(column, _PLAIN_SPELLINGS)
 
 
-def cell_instant(cell: Column) -> Column:
+def cell_instant(column: str) -> Column:
     """Read a CSV cell as a plain instant, whatever spaces stand around it."""
-    return plain_instant(F.trim(cell))
+    return _read(f"trim({column})", _PLAIN_SPELLINGS)
 
 
-def iso_instant(text: Column) -> Column:
+def iso_instant(column: str) -> Column:
     """Read ISO 8601 text, which is in UTC unless it names an offset; anything else is null."""
-    local = f"{_DATE}[T ]{_CLOCK}{_FRACTION}"
-    return (
-        F.when(_spelled(text, local + _ZONE), text.try_cast("timestamp"))
-        .when(_spelled(text, local), _in_utc(text))
-        .when(_spelled(text, _DATE), midnight(text.try_cast("date")))
-    )
+    return _read(column, _ISO_SPELLINGS)
 
 
-def till_instant(text: Column) -> Column:
+def till_instant(column: str) -> Column:
     """Read the time of a streamed order: `2024-07-05T11:34:33Z`, `7/5/2024T17:04:33+05:30` or a plain instant."""
-    clock = f"T{_CLOCK}{_ZONE}"
-    return (
-        F.when(_spelled(text, _DATE + clock), text.try_cast("timestamp"))
-        .when(_spelled(text, _US_DATE + clock), F.regexp_replace(text, _US_DATE, "$3-$1-$2").try_cast("timestamp"))
-        .otherwise(plain_instant(text))
-    )
-
-
-def _spelled(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+    return _read(column, _TILL_SPELLINGS)
 
 
-def _in_utc(text: Column) -> Column:
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+def _read(text: str, spellings: Mapping[str, str]) -> Column:
+    cases = (rf"WHEN {text} RLIKE r'\A{pattern}\z' THEN {sql.format(text)}" for pattern, sql in spellings.items())
+    return F.expr(f"CASE {' '.join(cases)} END")

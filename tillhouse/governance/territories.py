@@ -12,7 +12,6 @@ from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.payloads import with_json_fields
 from tillhouse.plans.model import Tables, open_tables
 from tillhouse.reports.stores import regional_report, store_territories
-from tillhouse.sources.scratch import materialize
 
 # How the scope of a user without a territory is shown.
 UNRESTRICTED = "ALL_REGIONS (ADMIN)"
@@ -39,7 +38,7 @@ def rows_per_user(rows: DataFrame, region_column: str, territories: DataFrame) -
     """
     readers = territories.selectExpr("logged_in_user", "territory IS NULL AS _to_all", "nvl(territory, '') AS _to")
     addressed = rows.select("*", F.stack(F.lit(2), F.lit(False), region_column, F.lit(True), F.lit("")).alias("_to_all", "_to"))
-    return Lookup(materialize(readers), "_to_all", "_to").join(addressed).select("logged_in_user", *rows.columns)
+    return Lookup(readers, "_to_all", "_to").join(addressed).select("logged_in_user", *rows.columns)
 
 
 def rows_for_viewer(rows: DataFrame, tables: Tables, user: str, groups: Collection[str] = ()) -> DataFrame:
@@ -55,10 +54,11 @@ def rows_for_viewer(rows: DataFrame, tables: Tables, user: str, groups: Collecti
 
 
 def _all_users(tables: Tables) -> DataFrame:
-    return user_territories(tables["user_region_mapping"], tables["audit_logs"])
+    return user_territories(tables["user_region_mapping"], tables.for_parsing("audit_logs"))
 
 
 def run_governance_scope(spark: SparkSession, location: str) -> DataFrame:
+    """The territories that each known user may see."""
     return governance_scope(_all_users(open_tables(spark, location)))
 
 

@@ -45,4 +45,5 @@ def frequent_product_sets(
 
 
 def run_frequent_product_sets(spark: SparkSession, location: str) -> DataFrame:
+    """The sets of products that are often bought together."""
     return frequent_product_sets(open_tables(spark, location).sales())

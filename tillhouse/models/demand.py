@@ -78,4 +78,5 @@ def _damped_ratio(seen: float, expected: float) -> float:
 
 
 def run_store_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Each store's forecast till units for the latest four weeks, beside what it really sold."""
     return backtest(open_tables(spark, location)["silver_transactions"])

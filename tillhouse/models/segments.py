@@ -46,4 +46,5 @@ def customer_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def run_customer_segments(spark: SparkSession, location: str) -> DataFrame:
+    """Five segments of customers by how recently, how often and how much they buy."""
     return customer_segments(buying_habits(open_tables(spark, location).sales()))

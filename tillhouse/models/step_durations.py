@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.model import open_tables
-from tillhouse.sources.scratch import materialize
 from tillhouse.telemetry.audit import SUCCEEDED
 
 MIN_RUNS = 5
@@ -31,7 +30,7 @@ def step_duration_model(audit_rows: DataFrame) -> DataFrame:
         F.expr("regr_slope(seconds, records) AS seconds_per_record"),
         F.expr("var_pop(seconds) - regr_slope(seconds, records) * covar_pop(seconds, records) AS unexplained"),
     )
-    lines = Lookup(materialize(fitted.where(f"run_count >= {MIN_RUNS} AND sizes_differ")), "step_name")
+    lines = Lookup(fitted.where(f"run_count >= {MIN_RUNS} AND sizes_differ"), "step_name")
     residual = F.expr("seconds - (fixed_seconds + seconds_per_record * records)")
     limit = SLOW_FACTOR * F.sqrt(F.greatest("unexplained", F.lit(0.0))) + _NOISE_SECONDS
     return (
@@ -42,4 +41,5 @@ def step_duration_model(audit_rows: DataFrame) -> DataFrame:
 
 
 def run_step_duration_model(spark: SparkSession, location: str) -> DataFrame:
+    """How each step's duration grows with its rows, and how many runs were much slower than that."""
     return step_duration_model(open_tables(spark, location)["audit_logs"])

@@ -60,4 +60,5 @@ def _with_features(readings: DataFrame) -> DataFrame:
 
 
 def run_low_stock_risk(spark: SparkSession, location: str) -> DataFrame:
-    return backtest(open_tables(spark, location)["silver_inventory"])
+    """For the readings of the latest week, the predicted chance that the next one is low."""
+    return backtest(open_tables(spark, location).for_rereading("silver_inventory"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -16,17 +19,19 @@ SHARES = 1000
 
 _BYTES_PER_VALUE = 16
 
+Sample = Callable[[], DataFrame]
+
 
 class Lookup:
     """A table to look rows up in. It is computed and measured once, however many joins and batches use it.
 
     A table within `spark.tillhouse.broadcastLimitBytes` is broadcast, and the rows are not shuffled at all. A larger
-    one is joined in a shuffle in which the hot keys are salted. They are found in `sample`, a batch of rows like those
-    to be joined, or else in a sample of the rows themselves. It only decides which task a row goes to, never what
-    comes out, and a hot key that it misses is left to adaptive execution to split.
+    one is joined in a shuffle in which the hot keys are salted. They are found in the batch that `sample` gives, which
+    a stream needs, or else in a sample of the rows themselves. A sample only decides which task a row goes to, never
+    what comes out, and a hot key that it misses is left to adaptive execution to split.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, sample: DataFrame | None = None) -> None:
+    def __init__(self, table: DataFrame, *keys: str, sample: Sample | None = None) -> None:
         row_bytes = F.octet_length(F.to_csv(F.struct("*"))) + _BYTES_PER_VALUE * len(table.columns)
         measured = Observation()
         self.table = materialize(table.observe(measured, F.sum(row_bytes).alias("bytes")))
@@ -56,10 +61,16 @@ class Lookup:
         return dealt.drop("_copies").join(copies.drop("_copies"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        if self.sample:
+            return self._expected_hot_keys
+        return self._hot_keys_in(self.table.limit(0) if rows.isStreaming else rows.sample(SAMPLE_FRACTION, seed=0))
+
+    @cached_property
+    def _expected_hot_keys(self) -> DataFrame:
+        return self._hot_keys_in(self.sample())
+
+    def _hot_keys_in(self, sample: DataFrame) -> DataFrame:
         """The keys that need more than one copy. Each has over 1 / SHARES of the sample, so they are under SHARES."""
-        sample = self.sample
-        if sample is None:
-            sample = self.table.limit(0) if rows.isStreaming else rows.sample(SAMPLE_FRACTION, seed=0)
         counts = sample.groupBy(*self.keys).count()
         copies = F.ceil(F.col("count") * SHARES / counts.select(F.sum("count")).scalar())
         return materialize(counts.select(*self.keys, copies.alias("_copies")).where("_copies > 1"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import iso_instant
-from tillhouse.sources.schemas import Fields, ddl
+from tillhouse.sources.schemas import Fields, ddl, quoted
 
 READABLE = "is_readable"
 
@@ -27,7 +27,8 @@ def with_json_fields(rows: DataFrame, text: Column | str, fields: Fields) -> Dat
     wrapped = F.concat(F.lit('{"_body":'), text, F.lit(',"_closed":true}'))
     parsed = F.from_json(wrapped, f"_body struct<{body}>, _closed boolean", _STRICT)
     # Filters cannot be pushed through a generator. Pushed down, each of them would parse the text again.
-    rows = rows.select("*", F.inline(F.array(parsed)))
-    payload = F.when(F.col("_closed"), F.col("_body"))
-    columns = {name: iso_instant(payload[name]) if name in times else payload[name] for name in fields}
-    return rows.withColumns({**columns, READABLE: payload.isNotNull()}).drop("_body", "_closed")
+    opened = rows.select("*", F.inline(F.array(parsed)))
+    values = {name: f"if(_closed, _body.{quoted(name)}, NULL)" for name in fields}
+    columns = {name: iso_instant(sql) if name in times else F.expr(sql) for name, sql in values.items()}
+    readable = F.expr("_closed IS TRUE AND _body IS NOT NULL")
+    return opened.withColumns({**columns, READABLE: readable}).drop("_body", "_closed")

@@ -24,7 +24,7 @@ from tillhouse.warehouse import Warehouse
 # The tag of the document database, which the name of the collection follows in `source_system`.
 DOCUMENT_SYSTEM = "MongoDB_Atlas"
 
-CellParsers = Mapping[str, Callable[[Column], Column]]
+CellParsers = Mapping[str, Callable[[str], Column]]
 
 TILL_CELLS: CellParsers = {"transaction_date": cell_instant, "stock_date": cell_instant, "quantity": whole_number}
 
@@ -103,7 +103,7 @@ def typed_with_rescue(lines: DataFrame, parsers: CellParsers = TILL_CELLS) -> Da
 
     `rescued_data` has a field for each typed column, and is null for a row that fits throughout.
     """
-    typed = lines.withColumns({f"_{name}": parse(F.col(name)) for name, parse in parsers.items()})
+    typed = lines.withColumns({f"_{name}": parse(name) for name, parse in parsers.items()})
     misfits = {name: F.when(F.col(f"_{name}").isNull(), F.col(name)) for name in parsers}
     rescued = F.struct(*(text.alias(name) for name, text in misfits.items()))
     return typed.select(

@@ -1,163 +1,163 @@
-"""Build one table by itself from archived feeds, into scratch space, and return it as written.
+"""Build one table by itself from archived feeds, with the same code as the daily job, and return it as written.
 
-These run the same code as the refresh. They are for trying out a change or looking at a table without a warehouse.
+A table goes under `builds` at the location in the settings, where a second run replaces it or, if it is fed by a
+stream or a merge, takes only what is new. Without a location it goes to scratch space.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.quality import meets
 from tillhouse.plans import bronze, history, silver
 from tillhouse.plans.model import DerivedTables
 from tillhouse.plans.writing import write_table
-from tillhouse.settings import DEFAULTS
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import SnapshotTable, StreamTable
-from tillhouse.streaming.running import finish
+from tillhouse.threads import together
 from tillhouse.warehouse import Warehouse
 
 
-def run_bronze_customers(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_bronze_customers(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newest export of the customer collection, typed."""
-    return _collection(Archive(spark, archive_path), "customers")
+    return _Build(spark, archive_path, settings).load_collection("customers")
 
 
-def run_bronze_products(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_bronze_products(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newest export of the product collection, typed."""
-    return _collection(Archive(spark, archive_path), "products")
+    return _Build(spark, archive_path, settings).load_collection("products")
 
 
-def run_bronze_orders_parsed(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_bronze_orders_parsed(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every message of the order topic as typed columns, uncleansed."""
-    return _parsed_topic(Archive(spark, archive_path), "orders")
+    build = _Build(spark, archive_path, settings)
+    return build.write("parsed_orders", bronze.parsed_messages(build.archive.stream("orders"), "orders"))
 
 
-def run_bronze_inventory_parsed(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_bronze_inventory_parsed(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every message of the inventory topic as typed columns, uncleansed."""
-    return _parsed_topic(Archive(spark, archive_path), "inventory")
+    build = _Build(spark, archive_path, settings)
+    return build.write("parsed_inventory", bronze.parsed_messages(build.archive.stream("inventory"), "inventory"))
 
 
-def run_csv_rescued_cells(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_csv_rescued_cells(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the till feed as a typed table, and count the cells that had to be rescued."""
-    typed = bronze.typed_with_rescue(Archive(spark, archive_path).read("pos_transactions"))
-    return bronze.rescued_cells(SnapshotTable(spark, scratch_folder(spark)).replace(typed))
+    build = _Build(spark, archive_path, settings)
+    typed = bronze.typed_with_rescue(build.tables.for_parsing("bronze_transactions"))
+    return bronze.rescued_cells(build.write("typed_transactions", typed))
 
 
-def run_silver_stores(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_silver_stores(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store rows that have an id, with their district and territory."""
-    return _written("silver_stores", _derived(spark, archive_path).unchecked("silver_stores"))
+    build = _Build(spark, archive_path, settings)
+    return build.write("silver_stores", build.tables.unchecked("silver_stores"))
 
 
-def run_silver_products(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_silver_products(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The current products that have an id and a positive price."""
-    return _written("silver_products", _derived(spark, archive_path).unchecked("silver_products"))
+    build = _Build(spark, archive_path, settings)
+    return build.write("silver_products", build.tables.unchecked("silver_products"))
 
 
-def run_silver_orders(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_silver_orders(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The order stream, cleansed and joined to the catalog."""
-    tables = _derived(spark, archive_path)
-    return _written("silver_orders", silver.orders(tables.archive.stream("orders"), tables.catalog))
+    build = _Build(spark, archive_path, settings)
+    return build.write("silver_orders", silver.orders(build.archive.stream("orders"), build.tables.catalog))
 
 
-def run_silver_inventory(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_silver_inventory(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stream of shelf readings, without those that have no usable stock level."""
-    return _written("silver_inventory", silver.inventory(Archive(spark, archive_path).stream("inventory")))
+    build = _Build(spark, archive_path, settings)
+    return build.write("silver_inventory", silver.inventory(build.archive.stream("inventory")))
 
 
-def run_silver_transactions(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_silver_transactions(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stream of till lines, cleansed and priced from the catalog."""
-    tables = _derived(spark, archive_path)
-    return _written("silver_transactions", silver.transactions(tables.archive.stream("transactions"), tables.catalog))
+    build = _Build(spark, archive_path, settings)
+    lines = build.archive.stream("transactions")
+    return build.write("silver_transactions", silver.transactions(lines, build.tables.catalog))
 
 
-def run_order_quarantine(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_order_quarantine(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the order stream into the cleansed table and the quarantine, and return the quarantine."""
-    tables, warehouse = _derived(spark, archive_path), Warehouse.scratch(spark)
-    messages, rules = tables.archive.stream("orders"), DEFAULTS.rules["silver_orders"]
-    finish(
-        warehouse["silver_orders"].append_stream(silver.orders(messages, tables.catalog).where(meets(rules))),
-        warehouse["order_quarantine"].append_stream(silver.rejected_orders(messages, tables.unique_catalog, rules)),
+    build = _Build(spark, archive_path, settings)
+    tables, messages, rules = build.tables, build.archive.stream("orders"), settings.rules["silver_orders"]
+    _, quarantine = together(
+        spark,
+        lambda: build.write("silver_orders", silver.orders(messages, tables.catalog)),
+        lambda: build.write("order_quarantine", silver.rejected_orders(messages, tables.unique_catalog, rules)),
     )
-    return warehouse.read("order_quarantine")
+    return quarantine
 
 
-def run_scd2_customers(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_scd2_customers(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The history of customers: the earlier exports backfilled, then the newest merged in."""
-    return _history(Archive(spark, archive_path), "customers")
+    return _Build(spark, archive_path, settings).merge_history("customers")
 
 
-def run_scd2_products(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_scd2_products(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The history of prices, costs and brands: the earlier exports backfilled, then the newest merged in."""
-    return _history(Archive(spark, archive_path), "products")
+    return _Build(spark, archive_path, settings).merge_history("products")
 
 
-def run_customer_change_feed(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_customer_change_feed(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The inserts, updates and deletes between successive customer exports."""
-    changes = history.change_feed(Archive(spark, archive_path).exports("customers"), "customers")
-    return SnapshotTable(spark, scratch_folder(spark)).replace(changes)
+    build = _Build(spark, archive_path, settings)
+    return history.append_changes(build.archive.exports("customers"), "customers", build.warehouse["customer_changes"])
 
 
-def run_fact_sales(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_fact_sales(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily sales per store, product and customer."""
-    return _gold(spark, archive_path, "fact_sales")
+    return _Build(spark, archive_path, settings).replace("fact_sales")
 
 
-def run_fact_inventory(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_fact_inventory(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summed readings per store and product, with a low-stock flag."""
-    return _gold(spark, archive_path, "fact_inventory")
+    return _Build(spark, archive_path, settings).replace("fact_inventory")
 
 
-def run_dim_customers(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_dim_customers(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The current version of every customer."""
-    return _gold(spark, archive_path, "dim_customers")
+    return _Build(spark, archive_path, settings).replace("dim_customers")
 
 
-def run_dim_products(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_dim_products(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The current version of every product, whatever its price."""
-    return _gold(spark, archive_path, "dim_products")
+    return _Build(spark, archive_path, settings).replace("dim_products")
 
 
-def run_dim_stores(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_dim_stores(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The current version of every store."""
-    return _gold(spark, archive_path, "dim_stores")
+    return _Build(spark, archive_path, settings).replace("dim_stores")
 
 
-def run_dim_calendar(spark: SparkSession, archive_path: str) -> DataFrame:
+def run_dim_calendar(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The calendar feed, exactly as delivered."""
-    return _gold(spark, archive_path, "dim_calendar")
+    return _Build(spark, archive_path, settings).replace("dim_calendar")
 
 
-def _derived(spark: SparkSession, archive_path: str) -> DerivedTables:
-    return DerivedTables(Archive(spark, archive_path))
+class _Build:
+    """The input and the target of one build."""
 
+    def __init__(self, spark: SparkSession, archive_path: str, settings: Settings) -> None:
+        self.archive = Archive(spark, archive_path)
+        self.tables = DerivedTables(self.archive, settings)
+        self.warehouse = Warehouse.beside(spark, settings)
 
-def _written(name: str, rows: DataFrame) -> DataFrame:
-    table = Warehouse.scratch(rows.sparkSession)[name]
-    write_table(rows, table, DEFAULTS.rules[name])
-    return table.read()
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        write_table(rows, self.warehouse[name], self.tables.settings.rules.get(name))
+        return self.warehouse.read(name)
 
+    def replace(self, name: str) -> DataFrame:
+        return self.warehouse[name].replace(self.tables[name])
 
-def _gold(spark: SparkSession, archive_path: str, name: str) -> DataFrame:
-    return Warehouse.scratch(spark)[name].replace(_derived(spark, archive_path)[name])
+    def load_collection(self, collection: str) -> DataFrame:
+        table = self.warehouse[f"bronze_{collection}"]
+        bronze.load_collection(self.archive.exports(collection), collection, table)
+        return table.read().drop("ingested_at")
 
-
-def _collection(archive: Archive, collection: str) -> DataFrame:
-    table = Warehouse.scratch(archive.spark)[f"bronze_{collection}"]
-    bronze.load_collection(archive.exports(collection), collection, table)
-    return table.read().drop("ingested_at")
-
-
-def _parsed_topic(archive: Archive, feed: str) -> DataFrame:
-    table = StreamTable(archive.spark, scratch_folder(archive.spark))
-    finish(table.append_stream(bronze.parsed_messages(archive.stream(feed), feed)))
-    return table.read()
-
-
-def _history(archive: Archive, collection: str) -> DataFrame:
-    exports, table = archive.exports(collection), Warehouse.scratch(archive.spark)[f"scd2_{collection}"]
-    times = history.export_times(exports)
-    history.merge_exports(exports, times[:-1], collection, table)
-    history.merge_exports(exports, times, collection, table)
-    return table.read()
+    def merge_history(self, collection: str) -> DataFrame:
+        exports, table = self.archive.exports(collection), self.warehouse[f"scd2_{collection}"]
+        times = history.export_times(exports)
+        history.merge_exports(exports, times[:-1], collection, table)
+        history.merge_exports(exports, times, collection, table)
+        return table.read()

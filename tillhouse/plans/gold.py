@@ -1,4 +1,4 @@
-"""The facts of the star schema. Its dimensions are the current versions of the histories, and the calendar."""
+"""The facts and the calendar of the star schema. Its other dimensions are the current versions of the histories."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_date
+from tillhouse.sources import schemas
 
 SALES_GRAIN = ("store_id", "product_id", "customer_id", "order_date")
 SHELF = ("store_id", "product_id")
@@ -40,7 +41,8 @@ def add_up_sales(lines: DataFrame) -> DataFrame:
 
 def sales_from_totals(totals: DataFrame) -> DataFrame:
     """Turn the running sum and count of prices into their mean."""
-    return totals.withColumn("avg_unit_price", F.try_divide("price_sum", "price_count")).drop("price_sum", "price_count")
+    prices = "price_sum", "price_count"
+    return totals.withColumn("avg_unit_price", F.try_divide(*prices)).drop(*prices)
 
 
 def fact_inventory(readings: DataFrame) -> DataFrame:
@@ -52,3 +54,8 @@ def fact_inventory(readings: DataFrame) -> DataFrame:
         F.sum("stock_on_hand").alias("current_stock"), F.max("reorder_level").alias("reorder_threshold")
     )
     return totals.selectExpr("*", "current_stock <= reorder_threshold AS is_low_stock")
+
+
+def dim_calendar(calendar_rows: DataFrame) -> DataFrame:
+    """The trading days exactly as delivered. Reports that need real dates parse them and skip the rest."""
+    return calendar_rows.select("calendar_date", *schemas.DELIVERY)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.times import from_micros
 from tillhouse.operators.history import Entity, apply_snapshots, history_from_changes, snapshot_changes
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans import bronze
@@ -67,15 +68,25 @@ def merge_exports(exports: DataFrame, times: Sequence[int], collection: str, tab
         table.replace(_merged(stored, exports, pending, collection), mark=max(pending, default=None))
 
 
-def change_feed(exports: DataFrame, collection: str) -> DataFrame:
-    """What each export inserted, updated or deleted, for consumers that want changes instead of snapshots."""
-    return snapshot_changes(_snapshots(exports, collection), export_times(exports), ENTITIES[collection])
+def append_changes(exports: DataFrame, collection: str, table: LogTable) -> DataFrame:
+    """Append what each new export inserted, updated or deleted to a change table, and return the table.
+
+    `exports` must still hold the last export that the table has seen, because the next one is compared with it.
+    """
+    seen = table.mark
+    new = export_times(exports, after=seen)
+    compared = new if seen is None else [seen, *new]
+    changes = snapshot_changes(_snapshots(exports, compared, collection), compared, ENTITIES[collection])
+    table.declare(changes.schema)
+    if new:
+        table.append(changes.where(F.col("snapshot_at") >= from_micros(new[0])), label=new[-1])
+    return table.read()
 
 
 def export_times(exports: DataFrame, after: int | None = None) -> list[int]:
     """When the exports were taken, oldest first, in microseconds."""
     if after is not None:
-        exports = exports.where(F.col("snapshot_at") > F.timestamp_micros(F.lit(after)))
+        exports = exports.where(F.col("snapshot_at") > from_micros(after))
     return sorted(row[0] for row in exports.select(F.unix_micros("snapshot_at")).distinct().collect())
 
 
@@ -120,12 +131,12 @@ def follow_store_changes(
 
 
 def _merged(history: DataFrame | None, exports: DataFrame, times: Sequence[int], collection: str) -> DataFrame:
-    taken = F.col("snapshot_at").isin([F.timestamp_micros(F.lit(time)) for time in times])
-    return apply_snapshots(history, _snapshots(exports.where(taken), collection), times, ENTITIES[collection])
+    return apply_snapshots(history, _snapshots(exports, times, collection), times, ENTITIES[collection])
 
 
-def _snapshots(exports: DataFrame, collection: str) -> DataFrame:
-    return one_per_id(bronze.typed_documents(exports, collection), collection)
+def _snapshots(exports: DataFrame, times: Sequence[int], collection: str) -> DataFrame:
+    taken = exports.where(F.col("snapshot_at").isin([from_micros(time) for time in times]))
+    return one_per_id(bronze.typed_documents(taken, collection), collection)
 
 
 def _one_per_load(store_rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tillhouse.operators.quality import meets
 from tillhouse.plans import bronze, gold, history, silver
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.archive import FEED_TABLES, Archive
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import LAYERS, Warehouse
 
 
@@ -41,6 +42,10 @@ class Tables(ABC):
         """The rows of a raw table or a log, in enough tasks for a report that parses every one of them."""
         return self[name]
 
+    def for_rereading(self, name: str) -> DataFrame:
+        """The rows of a table, stored, for a report that passes over them more than once."""
+        return self[name]
+
     def current(self, entity: str) -> DataFrame:
         """The current "customers", "products" or "stores", for a report that doesn't ask since when they hold."""
         return self[f"dim_{entity}"].drop("effective_from")
@@ -55,10 +60,6 @@ class Tables(ABC):
         """The same with one entry per product."""
         return silver.unique_catalog(self["silver_products"], self._sales_sample)
 
-    @cached_property
-    def _sales_sample(self) -> DataFrame:
-        return silver.sales_sample(self["bronze_transactions"], self["bronze_orders"])
-
     def unchecked(self, name: str) -> DataFrame:
         """The rows that a silver table would hold without its own quality rules."""
         match name:
@@ -74,6 +75,9 @@ class Tables(ABC):
                 return silver.transactions(self.for_parsing("bronze_transactions"), self.catalog)
         raise KeyError(name)
 
+    def _sales_sample(self) -> DataFrame:
+        return silver.sales_sample(self["bronze_transactions"], self["bronze_orders"])
+
 
 class StoredTables(Tables):
     """The tables as the last refresh left them."""
@@ -104,11 +108,15 @@ class DerivedTables(Tables):
 
     def sales(self) -> DataFrame:
         # The fact has nearly as many rows as there are lines, so grouping them first would be a shuffle for nothing.
-        return gold.sale_lines(self["silver_transactions"], self["silver_orders"])
+        lines = silver.transactions(self["bronze_transactions"], self.catalog)
+        return gold.sale_lines(lines.where(meets(self.settings.rules["silver_transactions"])), self["silver_orders"])
 
     def for_parsing(self, name: str) -> DataFrame:
         return self.archive.read_spread(FEED_TABLES.get(name.removeprefix("bronze_"), name))
 
+    def for_rereading(self, name: str) -> DataFrame:
+        return materialize(self[name])
+
     def current(self, entity: str) -> DataFrame:
         # The newest delivery has all the attributes, so the history behind the dimension needn't be worked out.
         if entity == "stores":
@@ -130,7 +138,7 @@ class DerivedTables(Tables):
             case ["scd2", collection]:
                 return history.history_of(self.archive.exports(collection), collection)
             case ["dim", "calendar"]:
-                return self["bronze_calendar"]
+                return gold.dim_calendar(self["bronze_calendar"])
             case ["dim", entity]:
                 return current_versions(self[f"scd2_{entity}"])
             case ["fact", "sales"]:

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.history import current_versions
-from tillhouse.operators.lookup import Lookup
 from tillhouse.plans import bronze, gold, history, silver
 from tillhouse.plans.model import StoredTables
 from tillhouse.plans.writing import write_table
@@ -19,11 +16,15 @@ from tillhouse.sources import schemas
 from tillhouse.sources.feeds import Feeds
 from tillhouse.streaming.running import finish
 from tillhouse.telemetry.events import Outcome, UpdateLog, job_id
-from tillhouse.warehouse import LAYER_OF, Warehouse
+from tillhouse.threads import together
+from tillhouse.warehouse import LAYER_OF, SPECS, Warehouse
 
 
 def refresh_all(feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
-    """Bring every bronze, silver and gold table up to date with the feeds."""
+    """Bring every bronze, silver and gold table up to date with the feeds.
+
+    Only input that earlier updates haven't taken is cleansed, and it is priced with this update's catalog.
+    """
     with UpdateLog(warehouse["flow_events"], refresh_job_id(warehouse)) as log:
         update = _Update(warehouse, settings, log)
         update.bronze(feeds)
@@ -31,56 +32,14 @@ def refresh_all(feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULT
         update.gold()
 
 
-def refresh_sales(
-    till_lines: DataFrame,
-    order_messages: DataFrame,
-    product_export: DataFrame,
-    warehouse: Warehouse,
-    settings: Settings = DEFAULTS,
-) -> None:
-    """One update of the sales tables alone, from two streams and the product export of the moment.
-
-    Only input that earlier updates haven't taken is cleansed, and it is priced with this update's catalog. Rows once
-    appended keep their price, and an order dropped for an unknown product stays dropped.
-    """
-    with UpdateLog(warehouse["flow_events"], refresh_job_id(warehouse)) as log:
-        update = _Update(warehouse, settings, log)
-        update.write("silver_products", lambda: silver.products(bronze.typed_documents(product_export, "products")))
-        catalog = silver.catalog(warehouse.read("silver_products"))
-        update.together(*update.sales_steps(till_lines, order_messages, catalog))
-        update.fact_sales()
-
-
 def refresh_job_id(warehouse: Warehouse) -> str:
     """The id under which the updates of a warehouse appear in the event log."""
     return job_id(str(warehouse.folder))
 
 
-# What each table is built from, as the event log reports it for lineage.
-INPUTS = {
-    "bronze_customers": ["customers_exports"],
-    "bronze_products": ["products_exports"],
-    "silver_stores": ["bronze_stores", "bronze_regions"],
-    "silver_products": ["bronze_products"],
-    "silver_inventory": ["bronze_inventory"],
-    "silver_orders": ["bronze_orders", "silver_products"],
-    "order_quarantine": ["bronze_orders", "silver_products"],
-    "silver_transactions": ["bronze_transactions", "silver_products"],
-    "scd2_customers": ["customers_exports"],
-    "scd2_products": ["products_exports"],
-    "scd2_stores": ["bronze_stores"],
-    "fact_sales": ["silver_transactions", "silver_orders"],
-    "fact_inventory": ["silver_inventory"],
-    "dim_customers": ["scd2_customers"],
-    "dim_products": ["scd2_products"],
-    "dim_stores": ["scd2_stores"],
-    "dim_calendar": ["bronze_calendar"],
-}
-
-Step = Callable[[], object]
-
-
 class _Update:
+    """The tables of a layer are built side by side, and each build is recorded as a flow in the event log."""
+
     def __init__(self, warehouse: Warehouse, settings: Settings, log: UpdateLog) -> None:
         self.warehouse = warehouse
         self.settings = settings
@@ -88,50 +47,33 @@ class _Update:
 
     def bronze(self, feeds: Feeds) -> None:
         streamed = [*schemas.CSV_COLUMNS, *schemas.PAYLOADS]
-        self.together(
-            *(partial(self.write, f"bronze_{feed}", partial(feeds.stream, feed)) for feed in streamed),
+        together(
+            self.warehouse.spark,
+            *(partial(self._write, f"bronze_{feed}", partial(feeds.stream, feed)) for feed in streamed),
             *(partial(self._load_collection, feeds, collection) for collection in schemas.COLLECTIONS),
         )
 
     def silver(self) -> None:
-        self.together(
+        together(
+            self.warehouse.spark,
             self._products_and_sales,
             partial(self._rebuild, "silver_stores", silver.stores),
-            partial(self.write, "silver_inventory", lambda: silver.inventory(self._follow("bronze_inventory"))),
+            partial(self._append, "silver_inventory", silver.inventory),
             *(partial(self._merge_exports, collection) for collection in schemas.COLLECTIONS),
             self._merge_store_changes,
         )
 
     def gold(self) -> None:
-        self.together(
-            self.fact_sales,
+        together(
+            self.warehouse.spark,
+            partial(self._rebuild, "fact_sales", gold.fact_sales),
             partial(self._rebuild, "fact_inventory", gold.fact_inventory),
             partial(self._rebuild, "dim_customers", current_versions),
             partial(self._rebuild, "dim_products", current_versions),
             partial(self._rebuild, "dim_stores", current_versions),
-            partial(self._rebuild, "dim_calendar", lambda days: days.select("calendar_date", *schemas.DELIVERY)),
+            partial(self._rebuild, "dim_calendar", gold.dim_calendar),
         )
 
-    def fact_sales(self) -> None:
-        self._rebuild("fact_sales", gold.fact_sales)
-
-    def sales_steps(self, till_lines: DataFrame, order_messages: DataFrame, catalog: Lookup) -> list[Step]:
-        return [
-            partial(self.write, "silver_transactions", lambda: silver.transactions(till_lines, catalog)),
-            partial(self.write, "silver_orders", lambda: silver.orders(order_messages, catalog)),
-        ]
-
-    def write(self, name: str, plan: Callable[[], DataFrame]) -> None:
-        self._flow(name, lambda: write_table(plan(), self.warehouse[name], self.settings.rules.get(name)))
-
-    def together(self, *steps: Step) -> None:
-        """Run independent steps at once, so that small tables don't leave the cluster idle. All run to their end."""
-        in_thread = inheritable_thread_target(self.warehouse.spark)
-        with ThreadPoolExecutor(len(steps)) as pool:
-            started = [pool.submit(in_thread(step)) for step in steps]
-        for step in started:
-            step.result()
-
     def _load_collection(self, feeds: Feeds, collection: str) -> None:
         name, landed = f"bronze_{collection}", self.warehouse[f"{collection}_exports"]
 
@@ -143,11 +85,13 @@ class _Update:
 
     def _products_and_sales(self) -> None:
         self._rebuild("silver_products", silver.products)
-        tables, messages = StoredTables(self.warehouse, self.settings), self._follow("bronze_orders")
-        rules = self.settings.rules["silver_orders"]
-        self.together(
-            *self.sales_steps(self._follow("bronze_transactions"), messages, tables.catalog),
-            partial(self.write, "order_quarantine", lambda: silver.rejected_orders(messages, tables.unique_catalog, rules)),
+        tables, rules = StoredTables(self.warehouse, self.settings), self.settings.rules["silver_orders"]
+        catalog = tables.catalog
+        together(
+            self.warehouse.spark,
+            lambda: self._append("silver_transactions", silver.transactions, catalog),
+            lambda: self._append("silver_orders", silver.orders, catalog),
+            lambda: self._append("order_quarantine", silver.rejected_orders, tables.unique_catalog, rules),
         )
 
     def _merge_exports(self, collection: str) -> None:
@@ -156,20 +100,25 @@ class _Update:
         self._flow(name, lambda: Outcome(history.update_history(landed.read(), collection, table).count()))
 
     def _merge_store_changes(self) -> None:
-        table = self.warehouse["scd2_stores"]
+        table, changes = self.warehouse["scd2_stores"], self.warehouse["store_changes"]
 
         def merge() -> Outcome:
-            finish(history.follow_store_changes(self._follow("bronze_stores"), self.warehouse["store_changes"], table))
+            finish(history.follow_store_changes(self.warehouse["bronze_stores"].read_stream(), changes, table))
             return Outcome(table.read().count())
 
         self._flow("scd2_stores", merge)
 
+    def _append(self, name: str, cleanse: Callable[..., DataFrame], *arguments: object) -> None:
+        """Append to a table what `cleanse` makes of the new rows of its first input."""
+        self._write(name, lambda: cleanse(self.warehouse[SPECS[name].inputs[0]].read_stream(), *arguments))
+
     def _rebuild(self, name: str, build: Callable[..., DataFrame]) -> None:
-        self.write(name, lambda: build(*map(self.warehouse.read, INPUTS[name])))
+        """Replace a table with what `build` makes of all rows of its inputs."""
+        self._write(name, lambda: build(*map(self.warehouse.read, SPECS[name].inputs)))
 
-    def _follow(self, name: str) -> DataFrame:
-        return self.warehouse[name].read_stream()
+    def _write(self, name: str, plan: Callable[[], DataFrame]) -> None:
+        self._flow(name, lambda: write_table(plan(), self.warehouse[name], self.settings.rules.get(name)))
 
     def _flow(self, name: str, run: Callable[[], Outcome]) -> None:
-        dataset, *inputs = (f"{LAYER_OF[table]}.{table}" for table in [name, *INPUTS.get(name, [])])
+        dataset, *inputs = (f"{LAYER_OF[table]}.{table}" for table in [name, *SPECS[name].inputs])
         self.log.run_flow(dataset, inputs, run)

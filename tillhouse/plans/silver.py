@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import whole_number
 from tillhouse.functions.times import cell_instant, till_instant, utc_date
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.lookup import SAMPLE_FRACTION, Lookup
+from tillhouse.operators.lookup import SAMPLE_FRACTION, Lookup, Sample
 from tillhouse.operators.payloads import READABLE
 from tillhouse.operators.quality import broken_rules, meets
 from tillhouse.plans import bronze
 from tillhouse.settings import Rules
 from tillhouse.sources import schemas
 
-TILL_CHANNEL = "POS_STORE"
-STREAM_CHANNEL = "STREAM"
+# The `order_channel` of each of the two feeds that bring sales.
+CHANNELS = {"transactions": "POS_STORE", "orders": "STREAM"}
 
 _CATALOG_COLUMNS = ("product_name", "product_brand", "product_retail_price")
 
@@ -37,16 +37,16 @@ def products(typed_products: DataFrame) -> DataFrame:
     return typed_products.select("doc_id", *schemas.PRODUCT, "snapshot_at")
 
 
-def catalog(cleansed_products: DataFrame, sales_sample: DataFrame | None = None) -> Lookup:
+def catalog(cleansed_products: DataFrame, sales_sample: Sample | None = None) -> Lookup:
     """The cleansed products, ready for sales to be looked up in.
 
-    `sales_sample` shows which products sell most. It is read only if the catalog is too large to broadcast.
+    `sales_sample` shows which products sell most. It is called only if the catalog is too large to broadcast.
     """
     entries = cleansed_products.selectExpr("product_id", *_CATALOG_COLUMNS, "true AS is_known")
     return Lookup(entries, "product_id", sample=sales_sample)
 
 
-def unique_catalog(cleansed_products: DataFrame, sales_sample: DataFrame | None = None) -> Lookup:
+def unique_catalog(cleansed_products: DataFrame, sales_sample: Sample | None = None) -> Lookup:
     """Like `catalog`, with only the last entry of a product that has several, so that no sale is doubled."""
     return catalog(latest_per_key(cleansed_products, ["product_id"], ["doc_id"]), sales_sample)
 
@@ -75,7 +75,7 @@ def transactions(till_lines: DataFrame, catalog: Lookup) -> DataFrame:
         "quantity",
         F.col("product_retail_price").alias("unit_price"),
         F.expr("quantity * coalesce(product_retail_price, 0) AS total_amount"),
-        F.lit(TILL_CHANNEL).alias("order_channel"),
+        F.lit(CHANNELS["transactions"]).alias("order_channel"),
         "product_name",
         "product_brand",
         "ingested_at",
@@ -129,13 +129,12 @@ def inventory(messages: DataFrame) -> DataFrame:
 
 
 def _typed_lines(till_lines: DataFrame) -> DataFrame:
-    return till_lines.withColumns(
-        {"order_date": cell_instant(F.col("transaction_date")), "quantity": whole_number(F.col("quantity"))}
-    )
+    typed = {"order_date": cell_instant("transaction_date"), "quantity": whole_number("quantity")}
+    return till_lines.withColumns(typed)
 
 
 def _order_lines(messages: DataFrame) -> DataFrame:
     """An order counts at the till's time or, if that is unreadable, at the time it was sent or else received."""
-    order_date = F.coalesce(till_instant(F.col("transaction_date")), "event_timestamp", "ingested_at")
-    amount = F.col("quantity") * F.col("unit_price")
+    order_date = F.coalesce(till_instant("transaction_date"), "event_timestamp", "ingested_at")
+    amount = F.expr("quantity * unit_price")
     return bronze.with_payload(messages, "orders").withColumns({"order_date": order_date, "total_amount": amount})

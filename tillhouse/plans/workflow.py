@@ -15,9 +15,6 @@ from tillhouse.telemetry.capture import WORKFLOW, capture_flows
 from tillhouse.telemetry.flows import job_name
 from tillhouse.warehouse import LAYERS, Warehouse
 
-# Tables that the refresh keeps for its own use or for repairs.
-_SUPPORTING_TABLES = {"customers_exports", "products_exports", "store_changes", "order_quarantine"}
-
 
 def daily_workflow(
     feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULTS, other_events: DataFrame | None = None
@@ -42,7 +39,7 @@ def warehouse_contents(warehouse: Warehouse) -> DataFrame:
         return rows.selectExpr("count(*) AS row_count")
 
     layers = {
-        layer: {name: counted(warehouse.read(name)) for name in LAYERS[layer] if name not in _SUPPORTING_TABLES}
+        layer: {name: counted(warehouse.read(name)) for name, spec in LAYERS[layer].items() if not spec.supporting}
         for layer in ("bronze", "silver", "gold")
     }
     of_other_jobs = F.col("pipeline_name") != job_name(F.lit(refresh_job_id(warehouse)))
@@ -57,5 +54,5 @@ def run_daily_workflow(spark: SparkSession, archive_path: str, settings: Setting
     """
     archive, warehouse = Archive(spark, archive_path), Warehouse.of(spark, settings)
     warehouse["audit_logs"].create(starting_from=archive.read("audit_logs"))
-    daily_workflow(archive, warehouse, settings, other_events=archive.read("flow_events"))
+    daily_workflow(archive, warehouse, settings, other_events=archive.read_spread("flow_events"))
     return warehouse_contents(warehouse)

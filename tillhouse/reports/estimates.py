@@ -11,8 +11,8 @@ from tillhouse.functions.sketches import distinct_sketch, estimate, merged_sketc
 from tillhouse.functions.times import month_start
 from tillhouse.plans import silver
 from tillhouse.plans.model import open_tables
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import SnapshotTable
+from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.warehouse import Warehouse
 
 _MERGERS = 256
 
@@ -52,12 +52,12 @@ def approx_best_sellers(lines: DataFrame, share: float = 0.001) -> DataFrame:
     return top.toDF("product_id", "approx_lines", "total_lines").where(f"approx_lines >= {share:f} * total_lines")
 
 
-def run_approx_distinct_customers(spark: SparkSession, location: str) -> DataFrame:
-    """Store the monthly sketches, and answer from the stored sketches alone."""
-    sketches = monthly_customer_sketches(open_tables(spark, location)["fact_sales"])
-    return approx_distinct_customers(SnapshotTable(spark, scratch_folder(spark)).replace(sketches))
+def run_approx_distinct_customers(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store a sketch of each store's customers per month, and estimate their numbers from the stored sketches alone."""
+    sketches = monthly_customer_sketches(open_tables(spark, location, settings)["fact_sales"])
+    return approx_distinct_customers(Warehouse.beside(spark, settings)["customer_sketches"].replace(sketches))
 
 
 def run_approx_best_sellers(spark: SparkSession, location: str) -> DataFrame:
-    """The best sellers among the till lines."""
+    """The products with at least a thousandth of all till lines, and estimates of their lines."""
     return approx_best_sellers(silver.sold_lines(open_tables(spark, location)["bronze_transactions"]))

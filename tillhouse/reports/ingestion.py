@@ -1,13 +1,17 @@
-"""Checks on what has arrived: the size of the raw tables, the files behind them and holes in the topics."""
+"""Checks on what has arrived: the size of the raw tables, the files behind them, delays and holes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import percent, total
+from tillhouse.functions.times import utc_date
 from tillhouse.operators.payloads import READABLE
 from tillhouse.operators.stacking import stack
-from tillhouse.plans import bronze
+from tillhouse.plans import bronze, silver
 from tillhouse.plans.model import Tables, open_tables
 from tillhouse.sources import schemas
 from tillhouse.sources.archive import EXPORT_TABLES, FEED_TABLES
@@ -30,6 +34,37 @@ def ingest_file_profile(raw_rows: DataFrame) -> DataFrame:
     return raw_rows.groupBy("source_file_name", "ingested_at").agg(F.count("*").alias("file_record_count"))
 
 
+def redelivered_lines(raw_rows: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Per file and load, how many of its lines an earlier one had already brought, the highest share first.
+
+    Lines have no id, so a file that is sent again under a new name doubles its sales unnoticed. It stands out here.
+    The copies of a line are counted per file first, so the window of a line holds one row for each file that has it.
+    """
+    delivery = "ingested_at", "source_file_name"
+    copies = raw_rows.groupBy(*cells, *delivery).agg(F.count("*").alias("lines"))
+    seen_before = F.row_number().over(Window.partitionBy(*cells).orderBy(*delivery)) > 1
+    files = copies.withColumn("seen_before", seen_before).groupBy("source_file_name", "ingested_at").agg(
+        F.expr("sum(lines) AS line_count"), F.expr("sum(if(seen_before, lines, 0)) AS redelivered_lines")
+    )
+    share = percent(F.col("redelivered_lines"), F.col("line_count"))
+    return files.withColumn("redelivered_pct", share).orderBy(F.desc("redelivered_pct"))
+
+
+def arrival_delays(cleansed_sales: Mapping[str, DataFrame]) -> DataFrame:
+    """Per channel, how many dated lines arrived so many days after their sale, and what share had arrived by then.
+
+    That says how long the figures of a day keep changing. A negative delay means that a till's clock is wrong.
+    """
+    delay = F.datediff(utc_date("ingested_at"), utc_date("order_date")).alias("delay_days")
+    lines = stack("order_channel", {name: rows.select(delay, "total_amount") for name, rows in cleansed_sales.items()})
+    delays = lines.groupBy("order_channel", "delay_days").agg(
+        F.count("*").alias("line_count"), total("total_amount").alias("revenue")
+    )
+    channel = Window.partitionBy("order_channel")
+    arrived = percent(F.sum("line_count").over(channel.orderBy("delay_days")), F.sum("line_count").over(channel))
+    return delays.where("delay_days IS NOT NULL").withColumn("arrived_pct", arrived)
+
+
 def message_offset_audit(messages: DataFrame, feed: str) -> DataFrame:
     """Per partition of a topic: its volume, the offsets that never arrived and the payloads that can't be read."""
     volumes = bronze.with_payload(messages, feed).groupBy("msg_partition").agg(
@@ -67,15 +102,28 @@ def _offsets_with_successors(messages: DataFrame) -> DataFrame:
 
 
 def run_table_row_counts(spark: SparkSession, location: str) -> DataFrame:
+    """The size and freshness of every raw table."""
     return table_row_counts(open_tables(spark, location))
 
 
 def run_ingest_file_profile(spark: SparkSession, location: str) -> DataFrame:
-    """The profile of the till feed."""
+    """The number of till lines that each file brought in each load."""
     return ingest_file_profile(open_tables(spark, location)["bronze_transactions"])
 
 
+def run_redelivered_lines(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each till file had been delivered before, to find files that were sent twice."""
+    return redelivered_lines(open_tables(spark, location)["bronze_transactions"], schemas.CSV_COLUMNS["transactions"])
+
+
+def run_arrival_delays(spark: SparkSession, location: str) -> DataFrame:
+    """How many days after a sale its line arrives, per channel."""
+    tables = open_tables(spark, location)
+    return arrival_delays({channel: tables[f"silver_{feed}"] for feed, channel in silver.CHANNELS.items()})
+
+
 def run_message_offset_audit(spark: SparkSession, location: str) -> DataFrame:
-    """The audit of both topics."""
+    """Volume, missing offsets and corrupt payloads of each partition of both topics."""
     tables = open_tables(spark, location)
-    return stack("feed", {feed: message_offset_audit(tables[f"bronze_{feed}"], feed) for feed in schemas.PAYLOADS})
+    topics = {feed: tables.for_parsing(f"bronze_{feed}") for feed in schemas.PAYLOADS}
+    return stack("feed", {feed: message_offset_audit(messages, feed) for feed, messages in topics.items()})

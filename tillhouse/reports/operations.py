@@ -38,6 +38,12 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings, SHELF, READING_ORDER)
 
 
+def shelf_states(latest: DataFrame) -> DataFrame:
+    """`latest_readings` as they are shown: without their envelope, and with `is_low`."""
+    reading = "event_id", "stock_on_hand", "reorder_level", "restock_flag", "last_updated"
+    return latest.select(*SHELF, *reading, is_low().alias("is_low"))
+
+
 def low_inventory_alerts(readings: DataFrame) -> DataFrame:
     """The shelves that are low now, emptiest first. A shelf that was low and has been refilled raises no alert."""
     low = latest_readings(readings.drop("event_id")).where(is_low())
@@ -87,19 +93,27 @@ def low_stock_episodes(readings: DataFrame) -> DataFrame:
 
 
 def run_order_velocity(spark: SparkSession, location: str) -> DataFrame:
-    """The velocity over the 24 hours up to the last message received."""
+    """Streamed orders and units per minute over the 24 hours up to the last message received."""
     tables = open_tables(spark, location)
     return order_velocity(tables["silver_orders"], latest_instant(tables["bronze_orders"], "ingested_at"))
 
 
+def run_latest_readings(spark: SparkSession, location: str) -> DataFrame:
+    """What is on every shelf now, by its latest reading."""
+    return shelf_states(latest_readings(open_tables(spark, location)["silver_inventory"]))
+
+
 def run_low_inventory_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """The shelves whose latest reading calls for restocking."""
     return low_inventory_alerts(open_tables(spark, location)["silver_inventory"])
 
 
 def run_stock_cover_days(spark: SparkSession, location: str) -> DataFrame:
+    """How many days the stock of each shelf lasts at its recent rate of sale."""
     tables = open_tables(spark, location)
     return stock_cover_days(tables["silver_inventory"], tables.sales())
 
 
 def run_low_stock_episodes(spark: SparkSession, location: str) -> DataFrame:
-    return low_stock_episodes(open_tables(spark, location)["silver_inventory"])
+    """Each period in which a shelf stayed low, and when it was refilled."""
+    return low_stock_episodes(open_tables(spark, location).for_rereading("silver_inventory"))

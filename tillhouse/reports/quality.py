@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from tillhouse.functions.numbers import percent, total
 from tillhouse.functions.times import utc_month
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.groups import with_group_minimum, with_group_size
-from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quality import count_rules, meets
 from tillhouse.operators.stacking import stack
@@ -36,17 +35,15 @@ def layer_reconciliation(tables: Tables) -> DataFrame:
     `dropped_rows` is what today's rules and catalog turn away, and `silver_rows` is what the cleansed table holds,
     so a table that lost rows, or was priced with another catalog, shows in `extra_rows`.
     """
-    single = silver.catalog(latest_per_key(tables["silver_products"], ["product_id"], ["doc_id"]))
-    channels = {
-        silver.TILL_CHANNEL: _reconciled(tables, "transactions", silver.transactions, single),
-        silver.STREAM_CHANNEL: _reconciled(tables, "orders", silver.orders, single),
-    }
+    cleansing = {"transactions": silver.transactions, "orders": silver.orders}
+    channels = {silver.CHANNELS[feed]: _reconciled(tables, feed, cleanse) for feed, cleanse in cleansing.items()}
     return stack("order_channel", channels)
 
 
-def _reconciled(tables: Tables, feed: str, cleanse, single_catalog: Lookup) -> DataFrame:
+def _reconciled(tables: Tables, feed: str, cleanse: Callable[[DataFrame, Lookup], DataFrame]) -> DataFrame:
     raw, name = tables[f"bronze_{feed}"], f"silver_{feed}"
-    kept_once = cleanse(raw, single_catalog).where(meets(tables.settings.rules[name]))
+    judged_once = cleanse(tables.for_parsing(f"bronze_{feed}"), tables.unique_catalog)
+    kept_once = judged_once.where(meets(tables.settings.rules[name]))
     stages = (
         tables[name]
         .selectExpr("ingested_at", "'silver' AS stage", "quantity", "total_amount")
@@ -98,18 +95,22 @@ def duplicate_customer_groups(customers: DataFrame) -> DataFrame:
 
 
 def run_expectation_metrics(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many rows each quality rule passes and drops."""
     return expectation_metrics(open_tables(spark, location, settings))
 
 
 def run_layer_reconciliation(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Where every raw sales row went on its way to the cleansed tables, per channel and month."""
     return layer_reconciliation(open_tables(spark, location, settings))
 
 
 def run_orphan_fact_keys(spark: SparkSession, location: str) -> DataFrame:
+    """The ids in the sales fact that no current dimension row explains, with their revenue."""
     tables = open_tables(spark, location)
     dimensions = {name: tables.current(f"{name}s") for name in ("store", "product", "customer")}
     return orphan_fact_keys(tables["fact_sales"], dimensions)
 
 
 def run_duplicate_customer_groups(spark: SparkSession, location: str) -> DataFrame:
+    """The groups of accounts that share an email address or a phone number."""
     return duplicate_customer_groups(open_tables(spark, location).current("customers"))

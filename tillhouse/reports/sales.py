@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import percent, rounded, total, whole_number
-from tillhouse.functions.times import midnight, utc_month
+from tillhouse.functions.times import midnight, utc_date, utc_month
 from tillhouse.operators.history import with_version_at
 from tillhouse.plans import silver
 from tillhouse.plans.model import open_tables
 
-# A product without a recorded cost is taken to cost this share of its price.
+# What stands in for missing product data: the share of its price that a product is taken to cost, and its brand.
 ASSUMED_COST_SHARE = 0.6
 NO_BRAND = "Unbranded"
 
+PRICE_EFFECT_DAYS = 14
+
 
 def profit_margins(fact_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and margin of the whole chain. A sale of an unknown product adds revenue but no profit."""
@@ -68,7 +70,7 @@ def product_totals(sales: DataFrame) -> DataFrame:
 def return_rates(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Units returned against units sold, per product. Returns aren't linked to sales, so a rate may pass 100."""
     returned = (
-        returns.select("product_id", whole_number(F.col("quantity")).alias("quantity"))
+        returns.select("product_id", whole_number("quantity").alias("quantity"))
         .where("product_id IS NOT NULL AND quantity > 0")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units_returned"))
@@ -117,6 +119,30 @@ def sales_by_customer_profile(sales: DataFrame, customer_history: DataFrame) ->
     )
 
 
+def price_change_effects(sales: DataFrame, product_history: DataFrame, days: int = PRICE_EFFECT_DAYS) -> DataFrame:
+    """For each change of a product's price, the units sold in the `days` before and after the day of the change.
+
+    `elasticity` is the relative change in units over the relative change in price. A product that comes back to the
+    catalog at another price has not changed it. A change that is not yet `days` old has only part of its sales after.
+    """
+    in_order = Window.partitionBy("product_id").orderBy("start_at")
+    follows_directly = F.lag("end_at").over(in_order) == F.col("start_at")
+    changes = product_history.select(
+        "product_id",
+        F.col("start_at").alias("changed_at"),
+        F.when(follows_directly, F.lag("product_retail_price").over(in_order)).alias("old_price"),
+        F.col("product_retail_price").alias("new_price"),
+    ).where("old_price > 0 AND new_price > 0 AND old_price <> new_price")
+    daily = sales.groupBy("product_id", "order_date").agg(F.sum("total_units_sold").alias("units"))
+    age = F.datediff("order_date", utc_date("changed_at"))
+    around = changes.join(daily, "product_id", "left").groupBy(*changes.columns).agg(
+        total(F.when(age.between(-days, -1), F.col("units"))).alias("units_before"),
+        total(F.when(age.between(1, days), F.col("units"))).alias("units_after"),
+    )
+    elasticity = F.expr("try_divide(try_divide(units_after, units_before) - 1, new_price / old_price - 1)")
+    return around.withColumn("elasticity", elasticity)
+
+
 def _unit_cost() -> Column:
     return F.coalesce("product_cost", F.col("product_retail_price") * ASSUMED_COST_SHARE)
 
@@ -126,29 +152,41 @@ def _brand() -> Column:
 
 
 def run_profit_margins(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, profit and margin of the whole chain."""
     tables = open_tables(spark, location)
     return profit_margins(tables["fact_sales"], tables.current("products"))
 
 
 def run_yoy_growth(spark: SparkSession, location: str) -> DataFrame:
+    """Each month's revenue against the same month a year before."""
     return yoy_growth(open_tables(spark, location).sales())
 
 
 def run_brand_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue and units sold by brand."""
     tables = open_tables(spark, location)
     return brand_breakdown(tables.sales(), tables.current("products"))
 
 
 def run_return_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Units returned against units sold, per product."""
     tables = open_tables(spark, location)
     return return_rates(tables.sales(), tables["bronze_returns"])
 
 
 def run_sales_at_historic_prices(spark: SparkSession, location: str) -> DataFrame:
+    """Till revenue and cost per month and brand, at the price and cost that held at each sale."""
     tables = open_tables(spark, location)
     return sales_at_historic_prices(silver.sold_lines(tables["bronze_transactions"]), tables["scd2_products"])
 
 
 def run_sales_by_customer_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Yearly sales by the country, income band and education that customers had when they bought."""
     tables = open_tables(spark, location)
     return sales_by_customer_profile(tables.sales(), tables["scd2_customers"])
+
+
+def run_price_change_effects(spark: SparkSession, location: str) -> DataFrame:
+    """Units sold in the two weeks before and after each change of price."""
+    tables = open_tables(spark, location)
+    return price_change_effects(tables.sales(), tables["scd2_products"])

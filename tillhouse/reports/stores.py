@@ -84,7 +84,7 @@ def store_daily_trend(sales: DataFrame, stores: DataFrame, calendar: DataFrame)
     The totals include sales on days that the calendar lacks. The window of a store holds one row per day.
     """
     # However often it is delivered, a calendar has no more than 366 distinct days a year.
-    days = calendar.select(F.collect_set(utc_date(cell_instant(F.col("calendar_date"))))).scalar()
+    days = calendar.select(F.collect_set(utc_date(cell_instant("calendar_date")))).scalar()
     listed = stores.select("store_id", F.explode(days).alias("sales_date"), F.lit(True).alias("is_listed"))
     sold = sales.where("order_date IS NOT NULL").selectExpr("store_id", "order_date AS sales_date", "daily_revenue")
     daily = (
@@ -110,23 +110,28 @@ def _store_totals(sales: DataFrame) -> DataFrame:
 
 
 def run_regional_store_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue and transactions of each store, with its territory."""
     return regional_report(open_tables(spark, location))
 
 
 def run_top_stores(spark: SparkSession, location: str) -> DataFrame:
+    """The ten stores with the highest revenue."""
     tables = open_tables(spark, location)
     return top_stores(tables.sales(), tables.current("stores"))
 
 
 def run_top_stores_by_region(spark: SparkSession, location: str) -> DataFrame:
+    """The ten stores with the highest revenue in each territory."""
     return top_stores_by_region(run_regional_store_sales(spark, location))
 
 
 def run_sales_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Sales and distinct customers of the chain and of each state, city and store."""
     tables = open_tables(spark, location)
     return sales_rollup(tables.sales(), tables.current("stores"))
 
 
 def run_store_daily_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Every store's revenue on every calendar day, with seven-day and year-to-date totals."""
     tables = open_tables(spark, location)
     return store_daily_trend(tables.sales(), tables.current("stores"), tables["dim_calendar"])

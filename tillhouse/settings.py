@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from tillhouse.sources.schemas import COLLECTIONS, CSV_COLUMNS, PAYLOADS
+
 Rules = Mapping[str, str]
 
 # The named quality rules of each cleansed table, as SQL conditions that a row must meet to stay.
@@ -44,13 +46,15 @@ class Broker:
 class Settings:
     """One environment of the lakehouse.
 
-    `location` is the folder of the stored tables and `landing` the folder that files are delivered to.
+    `location` is the folder of the stored tables and `landing` the folder that files are delivered to. `folders`
+    gives the subfolder of `landing` for each feed or collection that isn't delivered under its own name.
     `period`, "day" or "month", is how much of a table a streaming merge rewrites around a changed row.
     """
 
     environment: str = "dev"
     location: str | None = None
     landing: str | None = None
+    folders: Mapping[str, str] = field(default_factory=dict)
     broker: Broker | None = None
     period: str = "month"
     rules: Mapping[str, Rules] = field(default_factory=lambda: DEFAULT_RULES)
@@ -62,6 +66,8 @@ class Settings:
             raise ValueError(f"period must be 'day' or 'month', not {self.period!r}")
         if unknown := self.rules.keys() - DEFAULT_RULES.keys():
             raise ValueError(f"rules are given for unknown tables: {sorted(unknown)}")
+        if unknown := self.folders.keys() - {*CSV_COLUMNS, *COLLECTIONS, *PAYLOADS}:
+            raise ValueError(f"folders are given for unknown feeds: {sorted(unknown)}")
 
 
 DEFAULTS = Settings()

@@ -7,9 +7,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.settings import Broker
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources import schemas
-from tillhouse.sources.csv_feeds import read_csv_stream, standard_feeds
+from tillhouse.sources.csv_feeds import CsvFeed, read_csv_stream
 from tillhouse.sources.files import FILE_STREAM
 from tillhouse.sources.topics import read_topic
 
@@ -30,24 +30,28 @@ class Deliveries:
     - `<landing>/<feed>/` holds the CSV files of each till feed.
     - `<landing>/<collection>/export=20240805T030000Z/` holds one full export as JSON lines. It must appear whole.
     - Topics come from the broker or, without one, from Parquet files of envelopes in `<landing>/<topic>/`.
+
+    The settings name the broker and may give any feed another subfolder.
     """
 
-    def __init__(self, spark: SparkSession, landing: object, broker: Broker | None = None) -> None:
+    def __init__(self, spark: SparkSession, landing: object, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.landing = landing
-        self.broker = broker
-        self.csv_feeds = {feed.name: feed for feed in standard_feeds(landing)}
+        self.settings = settings
+
+    def folder(self, feed: str) -> str:
+        return f"{self.landing}/{self.settings.folders.get(feed, feed)}"
 
     def stream(self, feed: str) -> DataFrame:
-        if feed in self.csv_feeds:
-            return read_csv_stream(self.spark, self.csv_feeds[feed])
-        if self.broker:
-            return read_topic(self.spark, self.broker, feed)
+        if feed in schemas.CSV_COLUMNS:
+            return read_csv_stream(self.spark, CsvFeed(feed, self.folder(feed), schemas.CSV_COLUMNS[feed]))
+        if self.settings.broker:
+            return read_topic(self.spark, self.settings.broker, feed)
         reader = self.spark.readStream.schema(schemas.ddl(schemas.ENVELOPE)).options(**FILE_STREAM)
-        return reader.parquet(f"{self.landing}/{feed}")
+        return reader.parquet(self.folder(feed))
 
     def exports(self, collection: str) -> DataFrame:
-        lines = self.spark.read.schema("value string, export string").text(f"{self.landing}/{collection}")
+        lines = self.spark.read.schema("value string, export string").text(self.folder(collection))
         taken_at = F.try_to_timestamp("export", F.lit("yyyyMMdd'T'HHmmssX"))
         misnamed = F.raise_error(F.concat_ws(" ", F.lit("an export folder is not named for its time:"), "export"))
         # The database writes its id as text or as {"$oid": ...}. A line that is cut short is known by its hash.

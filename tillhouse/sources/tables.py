@@ -132,6 +132,11 @@ class LogTable(GrowingTable):
         """Whether an append under this label has been finished."""
         return (self.folder / f"{BATCH}={label}").exists()
 
+    @property
+    def mark(self) -> int | None:
+        """The greatest label, for a table whose appends are labelled with how far into the input they reach."""
+        return max((int(name.removeprefix(f"{BATCH}=")) for name in self.folder.names()), default=None)
+
     def read(self, label: object | None = None) -> DataFrame:
         """All rows, or those of one append."""
         rows = self.read_labelled()
@@ -222,12 +227,16 @@ class VersionedTable(Table):
 
 
 class SnapshotTable(VersionedTable):
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole. With `sort_by`, a filter on that column skips most pages of each file."""
+
+    def __init__(self, spark: SparkSession, path: object, sort_by: str | None = None) -> None:
+        super().__init__(spark, path)
+        self.sort_by = sort_by
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Make `rows` the content of the table, and return the table as written."""
         previous = self._newest()
-        written = self._write_new_folder("rows", rows)
+        written = self._write_new_folder("rows", rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows)
         self._publish(previous, rows.schema, mark, {"all": written})
         return self._read(rows.schema, [written])
 

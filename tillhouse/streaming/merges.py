@@ -17,7 +17,7 @@ from tillhouse.functions.times import period_start, utc_date, utc_minute
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quality import meets
 from tillhouse.plans import gold, silver
-from tillhouse.reports.operations import is_low, latest_readings
+from tillhouse.reports.operations import latest_readings, shelf_states
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.literal import no_rows
 from tillhouse.sources.tables import MergedTable
@@ -122,8 +122,7 @@ class LiveStock(MergedAggregate):
         return self._start(self._cleansed("silver_inventory", silver.inventory(inventory_messages)), every)
 
     def read(self) -> DataFrame:
-        reading = "event_id", "stock_on_hand", "reorder_level", "restock_flag", "last_updated"
-        return self.table.read().select(*gold.SHELF, *reading, is_low().alias("is_low"))
+        return shelf_states(self.table.read())
 
     def _summarise(self, batch: DataFrame) -> DataFrame:
         return latest_readings(batch)

@@ -14,7 +14,6 @@ from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.payloads import with_json_fields
 from tillhouse.plans.model import open_tables
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sources.scratch import materialize
 from tillhouse.telemetry.audit import CAPTURED, FAILED, IMPORTED, AuditLog, AuditTable, new_label
 from tillhouse.telemetry.flows import flow_summary, job_name
 from tillhouse.telemetry.views import replace_session_views
@@ -54,7 +53,7 @@ def capture_watermark(audit_rows: DataFrame) -> DataFrame:
 def _since_last_capture(events: DataFrame, audit_rows: DataFrame) -> DataFrame:
     """Events at the mark are read again, because another flow may have ended at that same instant."""
     of_jobs = audit_rows.where(F.col("pipeline_name").startswith(job_name(F.lit(""))))
-    marks = Lookup(materialize(capture_watermark(of_jobs)), "pipeline_name")
+    marks = Lookup(capture_watermark(of_jobs), "pipeline_name")
     named = events.withColumn("pipeline_name", job_name(F.col("origin.pipeline_id")))
     return marks.join(named, "left").where("last_event_timestamp IS NULL OR event_timestamp >= last_event_timestamp")
 
@@ -93,7 +92,8 @@ def _audit_rows(summaries: DataFrame, environment: str) -> DataFrame:
 
 
 def run_capture_watermark(spark: SparkSession, location: str) -> DataFrame:
-    return capture_watermark(open_tables(spark, location)["audit_logs"])
+    """For each job, the newest event time that the audit log has captured."""
+    return capture_watermark(open_tables(spark, location).for_parsing("audit_logs"))
 
 
 def run_telemetry_capture(
@@ -106,5 +106,5 @@ def run_telemetry_capture(
     tables = open_tables(spark, location)
     table = Warehouse.of(spark, settings)["audit_logs"]
     table.create(starting_from=tables["audit_logs"])
-    appended = capture_flows(tables["flow_events"], AuditLog(table, settings.environment), job_ids)
+    appended = capture_flows(tables.for_parsing("flow_events"), AuditLog(table, settings.environment), job_ids)
     return appended.select(F.get_json_object("metadata", "$.event_key").alias("event_key"), "*")

@@ -9,6 +9,7 @@ from tillhouse.functions.json_text import json_object
 from tillhouse.functions.numbers import percent, total, whole_number
 from tillhouse.functions.times import utc_date
 from tillhouse.operators.graphs import shortest_paths
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.payloads import with_json_fields
 from tillhouse.plans.model import open_tables
 from tillhouse.settings import DEFAULTS
@@ -54,7 +55,7 @@ def flow_summary(events: DataFrame) -> DataFrame:
         "event_id",
         "flow_progress.status",
         F.coalesce("error.message", "message", F.lit("")).alias("text"),
-        whole_number(F.col("flow_progress.metrics.num_output_rows"), "bigint").alias("output_rows"),
+        whole_number("flow_progress.metrics.num_output_rows", "bigint").alias("output_rows"),
         # Asked for an array, from_json also takes a lone object, as a list of one.
         F.from_json("flow_progress.data_quality.expectations", _EXPECTATIONS).alias("expectations"),
     )
@@ -112,6 +113,26 @@ def failure_rows(events: DataFrame, environment: str) -> DataFrame:
     )
 
 
+def stale_captures(summaries: DataFrame, audit_rows: DataFrame) -> DataFrame:
+    """The flows that went on after they were last captured, with what the audit log says and what became of them.
+
+    A capture counts a running flow as a success and doesn't come back to it, so a later failure would go unseen.
+    Flows that share an event key are left out, because their one audit row cannot be told to belong to either.
+    """
+    of_jobs = audit_rows.where(F.col("pipeline_name").startswith(JOB_PREFIX))
+    stamped = with_json_fields(of_jobs, "metadata", {"event_key": "string", "event_timestamp": "timestamp"}).selectExpr(
+        "event_key",
+        "event_timestamp AS captured_up_to",
+        "status AS captured_status",
+        "records_processed AS captured_records",
+    )
+    captured = latest_per_key(stamped, ["event_key"], ["captured_up_to"])
+    outcome = F.struct("pipeline_id", "update_id", "flow_name", "end_time", "status", "records_processed")
+    per_key = summaries.groupBy("event_key").agg(F.max(outcome).alias("flow"), F.count("*").alias("flows"))
+    unambiguous = per_key.where("flows = 1").select("event_key", "flow.*")
+    return unambiguous.join(captured, "event_key").where("end_time > captured_up_to")
+
+
 def dataset_lineage(events: DataFrame) -> DataFrame:
     """Every table that a table feeds, across jobs and at any depth, with the fewest `hops` between the two."""
     definitions = with_json_fields(events.where("event_type = 'flow_definition'"), "details", _DEFINITION)
@@ -125,20 +146,29 @@ def _progress_events(events: DataFrame) -> DataFrame:
 
 
 def run_flow_summary(spark: SparkSession, location: str) -> DataFrame:
-    return flow_summary(open_tables(spark, location)["flow_events"])
+    """One row per table and update with its outcome, rows, duration and quality results."""
+    return flow_summary(open_tables(spark, location).for_parsing("flow_events"))
 
 
 def run_expectation_drop_rates(spark: SparkSession, location: str) -> DataFrame:
+    """The daily drop rate of each quality rule, from the results that the runs logged."""
     return expectation_drop_rates(run_flow_summary(spark, location))
 
 
+def run_stale_captures(spark: SparkSession, location: str) -> DataFrame:
+    """The flows whose audit row was captured before they had ended."""
+    tables = open_tables(spark, location)
+    return stale_captures(flow_summary(tables.for_parsing("flow_events")), tables["audit_logs"])
+
+
 def run_dataset_lineage(spark: SparkSession, location: str) -> DataFrame:
+    """Every table that a table feeds, directly or not, to show how far a failure reaches."""
     return dataset_lineage(open_tables(spark, location)["flow_events"])
 
 
 def run_audit_failure_rows(spark: SparkSession, location: str) -> DataFrame:
     """Append the errors of the event log to a new audit table, and return its rows with their event ids."""
     table = Warehouse.scratch(spark)["audit_logs"]
-    table.append(failure_rows(open_tables(spark, location)["flow_events"], DEFAULTS.environment))
+    table.append(failure_rows(open_tables(spark, location).for_parsing("flow_events"), DEFAULTS.environment))
     event_id = F.get_json_object("metadata", "$.event_id").cast("bigint").alias("event_id")
     return table.read().select(event_id, "*").drop("execution_time_seconds", "metadata")

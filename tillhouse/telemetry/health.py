@@ -13,7 +13,7 @@ from tillhouse.operators.latest import latest_instant
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans.model import open_tables
 from tillhouse.sources import schemas
-from tillhouse.telemetry.audit import BENCHMARK, FAILED, SUCCEEDED, SUCCESS
+from tillhouse.telemetry.audit import BENCHMARK, FAILED, STARTED, SUCCEEDED, SUCCESS
 from tillhouse.telemetry.flows import JOB_PREFIX
 
 _STEP = ("environment", "pipeline_name", "step_name")
@@ -63,7 +63,8 @@ def error_log(audit_rows: DataFrame, limit: int = 50, skip_empty_messages: bool
     Jobs log an empty message when all is well, and that counts as a message unless `skip_empty_messages` is set.
     """
     message = F.col("error_message")
-    rows = audit_rows.where((F.col("status") == FAILED) | (message != "" if skip_empty_messages else message.isNotNull()))
+    has_message = message != "" if skip_empty_messages else message.isNotNull()
+    rows = audit_rows.where((F.col("status") == FAILED) | has_message)
     shown = "log_timestamp", "pipeline_name", "step_name", "error_message", "execution_time_seconds", "metadata"
     return _newest(rows.select(*shown), limit)
 
@@ -104,6 +105,25 @@ def failure_recovery_times(audit_rows: DataFrame) -> DataFrame:
     )
 
 
+def unfinished_runs(audit_rows: DataFrame) -> DataFrame:
+    """The starts that no outcome follows before their step starts again, with that next start if there is one.
+
+    A job that is killed cannot log its failure, so no success rate shows it. Statuses count in any case here, and an
+    outcome that is logged at the very instant of a start ends both that run and the one before it.
+    """
+    status = F.upper("status")
+    instants = (
+        audit_rows.where(status.isin(STARTED, FAILED, *SUCCEEDED))
+        .groupBy(*_STEP, "log_timestamp")
+        .agg(F.bool_or(status != STARTED).alias("ended"))
+    )
+    timeline = OrderedGroups.of(instants, _STEP, ["log_timestamp"])
+    rows = timeline.with_next("next", F.struct("log_timestamp", "ended")).rows
+    return rows.where("NOT ended AND next.ended IS NOT TRUE").selectExpr(
+        *_STEP, "log_timestamp AS started_at", "next.log_timestamp AS restarted_at"
+    )
+
+
 def approx_step_durations(audit_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The median and tail durations of each step and timed query, each off by at most 1 / `accuracy` in rank."""
     seconds = F.col("execution_time_seconds")
@@ -125,34 +145,46 @@ def _newest(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def run_job_success_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Each job's successes and failures as a share of all its log rows."""
     return job_success_rates(open_tables(spark, location)["audit_logs"])
 
 
 def run_ingestion_metrics(spark: SparkSession, location: str) -> DataFrame:
-    """The metrics of the last 24 hours that the log covers."""
+    """Records, mean duration and last activity of each step over the last 24 hours that the log covers."""
     audit_rows = open_tables(spark, location)["audit_logs"]
     return ingestion_metrics(audit_rows, latest_instant(audit_rows, "log_timestamp"))
 
 
 def run_volume_timeline(spark: SparkSession, location: str) -> DataFrame:
+    """Records and mean duration of successful steps, per day and job."""
     return volume_timeline(open_tables(spark, location)["audit_logs"])
 
 
 def run_error_log(spark: SparkSession, location: str) -> DataFrame:
+    """The 50 newest audit rows that failed or have an error message."""
     return error_log(open_tables(spark, location)["audit_logs"])
 
 
 def run_recent_captured_flows(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 newest captured flows, to verify that telemetry arrives."""
     return recent_captured_flows(open_tables(spark, location)["audit_logs"])
 
 
 def run_benchmark_throughput(spark: SparkSession, location: str) -> DataFrame:
+    """The records per second of every timed query."""
     return benchmark_throughput(open_tables(spark, location)["audit_logs"])
 
 
 def run_failure_recovery_times(spark: SparkSession, location: str) -> DataFrame:
+    """How long each failed step took to succeed again, and which failures are still open."""
     return failure_recovery_times(open_tables(spark, location)["audit_logs"])
 
 
+def run_unfinished_runs(spark: SparkSession, location: str) -> DataFrame:
+    """The steps that started and never logged an outcome."""
+    return unfinished_runs(open_tables(spark, location)["audit_logs"])
+
+
 def run_approx_step_durations(spark: SparkSession, location: str) -> DataFrame:
+    """The estimated median and tail duration of every step and timed query."""
     return approx_step_durations(open_tables(spark, location)["audit_logs"])

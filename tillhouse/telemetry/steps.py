@@ -54,5 +54,5 @@ def run_audit_append(spark: SparkSession, location: str) -> DataFrame:
     """Standardise the rows of a run log, append them to a new audit table, and return that with each row's user."""
     table = Warehouse.scratch(spark)["audit_logs"]
     table.create()
-    table.append(standard_rows(open_tables(spark, location)["audit_logs"]))
+    table.append(standard_rows(open_tables(spark, location).for_parsing("audit_logs")))
     return table.read().withColumn("user_id", F.get_json_object("metadata", "$.user"))

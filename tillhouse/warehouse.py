@@ -1,7 +1,11 @@
-"""The stored tables of one environment, at `<location>/<layer>/<table>`."""
+"""The stored tables of one environment, at `<location>/<layer>/<table>`, and what each of them holds."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.settings import Settings
@@ -10,47 +14,83 @@ from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import LogTable, SnapshotTable, StreamTable, Table
 from tillhouse.telemetry.audit import AuditTable
 
-LAYERS: dict[str, dict[str, type[Table]]] = {
+
+@dataclass(frozen=True)
+class TableSpec:
+    """How a table is stored, what it holds and what it is built from.
+
+    A `supporting` table is kept for the jobs' own use, for repairs or on request, and is no part of the data model.
+    """
+
+    kind: Callable[[SparkSession, object], Table]
+    description: str
+    inputs: Sequence[str] = ()
+    supporting: bool = False
+
+
+_supporting = partial(TableSpec, supporting=True)
+
+LAYERS: dict[str, dict[str, TableSpec]] = {
     "bronze": {
-        "bronze_transactions": StreamTable,
-        "bronze_stores": StreamTable,
-        "bronze_regions": StreamTable,
-        "bronze_calendar": StreamTable,
-        "bronze_returns": StreamTable,
-        "bronze_orders": StreamTable,
-        "bronze_inventory": StreamTable,
-        "bronze_customers": SnapshotTable,
-        "bronze_products": SnapshotTable,
-        "customers_exports": LogTable,
-        "products_exports": LogTable,
+        "bronze_transactions": TableSpec(StreamTable, "Till lines as delivered."),
+        "bronze_stores": TableSpec(StreamTable, "Every delivered row of the store master."),
+        "bronze_regions": TableSpec(StreamTable, "Sales districts and territories as delivered."),
+        "bronze_calendar": TableSpec(StreamTable, "Trading days as delivered."),
+        "bronze_returns": TableSpec(StreamTable, "Returned goods as delivered."),
+        "bronze_orders": TableSpec(StreamTable, "The messages of the order topic, unparsed."),
+        "bronze_inventory": TableSpec(StreamTable, "The messages of the inventory topic, unparsed."),
+        "bronze_customers": TableSpec(SnapshotTable, "The newest customer export, typed.", ["customers_exports"]),
+        "bronze_products": TableSpec(SnapshotTable, "The newest product export, typed.", ["products_exports"]),
+        "customers_exports": _supporting(LogTable, "Every export of the customer collection, as JSON."),
+        "products_exports": _supporting(LogTable, "Every export of the product collection, as JSON."),
+        "parsed_orders": _supporting(StreamTable, "Order payloads as typed columns.", ["bronze_orders"]),
+        "parsed_inventory": _supporting(StreamTable, "Shelf payloads as typed columns.", ["bronze_inventory"]),
+        "typed_transactions": _supporting(
+            SnapshotTable, "Till lines typed, with the cells that don't fit set aside.", ["bronze_transactions"]
+        ),
     },
     "silver": {
-        "silver_stores": SnapshotTable,
-        "silver_products": SnapshotTable,
-        "silver_orders": StreamTable,
-        "silver_inventory": StreamTable,
-        "silver_transactions": StreamTable,
-        "scd2_customers": SnapshotTable,
-        "scd2_products": SnapshotTable,
-        "scd2_stores": SnapshotTable,
-        "store_changes": LogTable,
-        "order_quarantine": StreamTable,
+        "silver_stores": TableSpec(
+            SnapshotTable, "Store rows with their district and territory.", ["bronze_stores", "bronze_regions"]
+        ),
+        "silver_products": TableSpec(SnapshotTable, "The products that sales are priced from.", ["bronze_products"]),
+        "silver_orders": TableSpec(
+            StreamTable, "Valid streamed order lines for known products.", ["bronze_orders", "silver_products"]
+        ),
+        "silver_inventory": TableSpec(StreamTable, "Shelf readings with a usable level.", ["bronze_inventory"]),
+        "silver_transactions": TableSpec(
+            StreamTable, "Valid till lines, priced when they arrived.", ["bronze_transactions", "silver_products"]
+        ),
+        "scd2_customers": TableSpec(SnapshotTable, "Every version of every customer.", ["customers_exports"]),
+        "scd2_products": TableSpec(SnapshotTable, "Every price, cost and brand of a product.", ["products_exports"]),
+        "scd2_stores": TableSpec(SnapshotTable, "Every version of every store.", ["bronze_stores"]),
+        "store_changes": _supporting(LogTable, "One row per store and load.", ["bronze_stores"]),
+        "customer_changes": _supporting(LogTable, "What each customer export changed.", ["customers_exports"]),
+        "order_quarantine": _supporting(
+            StreamTable, "Rejected order messages with their reasons.", ["bronze_orders", "silver_products"]
+        ),
     },
     "gold": {
-        "fact_sales": SnapshotTable,
-        "fact_inventory": SnapshotTable,
-        "dim_customers": SnapshotTable,
-        "dim_products": SnapshotTable,
-        "dim_stores": SnapshotTable,
-        "dim_calendar": SnapshotTable,
+        "fact_sales": TableSpec(
+            partial(SnapshotTable, sort_by="order_date"),
+            "Sales per store, product, customer and day.",
+            ["silver_transactions", "silver_orders"],
+        ),
+        "fact_inventory": TableSpec(SnapshotTable, "Summed readings per store and product.", ["silver_inventory"]),
+        "dim_customers": TableSpec(SnapshotTable, "The current customers.", ["scd2_customers"]),
+        "dim_products": TableSpec(SnapshotTable, "The current products.", ["scd2_products"]),
+        "dim_stores": TableSpec(SnapshotTable, "The current stores.", ["scd2_stores"]),
+        "dim_calendar": TableSpec(SnapshotTable, "The trading days.", ["bronze_calendar"]),
+        "customer_sketches": _supporting(SnapshotTable, "A sketch of each store's monthly customers.", ["fact_sales"]),
     },
     "audit": {
-        "audit_logs": AuditTable,
-        "flow_events": LogTable,
-        "user_region_mapping": SnapshotTable,
+        "audit_logs": TableSpec(AuditTable, "The starts, outcomes and failures of all jobs."),
+        "flow_events": TableSpec(LogTable, "What each refresh reported about each table."),
+        "user_region_mapping": TableSpec(SnapshotTable, "The territories that each user is limited to."),
     },
 }
 
+SPECS = {name: spec for tables in LAYERS.values() for name, spec in tables.items()}
 LAYER_OF = {name: layer for layer, tables in LAYERS.items() for name in tables}
 
 
@@ -60,9 +100,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: object) -> None:
         self.spark = spark
         self.folder = StoragePath(spark, location)
-        self._tables = {
-            name: LAYERS[layer][name](spark, self.folder / layer / name) for name, layer in LAYER_OF.items()
-        }
+        self._tables = {name: spec.kind(spark, self.folder / LAYER_OF[name] / name) for name, spec in SPECS.items()}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -74,6 +112,11 @@ class Warehouse:
         """The warehouse of an environment; a scratch one if its settings name no location."""
         return cls(spark, settings.location) if settings.location else cls.scratch(spark)
 
+    @classmethod
+    def beside(cls, spark: SparkSession, settings: Settings) -> Warehouse:
+        """Where tables go that are built by themselves, so that they never mix with those of the daily job."""
+        return cls(spark, f"{settings.location}/builds") if settings.location else cls.scratch(spark)
+
     def __getitem__(self, name: str):
         return self._tables[name]
 
