@@ -30,8 +30,8 @@ def _customer(customer_id, city="Ash", email=None, phone=None, **more) -> dict:
     return {"customer_id": customer_id, "customer_city": city, "customer_country": city and city[0]} | contact | more
 
 
-def _event_key(job: str, update: str, step: str) -> str:
-    return hashlib.sha256(f"{job}|{update}|{step}".encode()).hexdigest()
+def _captured(job: str, update: str, step: str, up_to: str) -> dict:
+    return {"event_key": hashlib.sha256(f"{job}|{update}|{step}".encode()).hexdigest(), "event_timestamp": up_to}
 
 
 def _link(event_id: int, output: str | None, inputs: list) -> tuple:
@@ -55,7 +55,9 @@ PRODUCTS = [
 ]
 
 CUSTOMERS = [
-    *_exports("c1", _customer("c1"), _customer("c1", "Birch"), _customer("c1"), _customer("c1", email="a@mail.example")),
+    *_exports(
+        "c1", _customer("c1"), _customer("c1", "Birch"), _customer("c1"), _customer("c1", email="a@mail.example")
+    ),
     *_exports("c2", _customer(2), None, _customer("2"), _customer(2, email=" A@MAIL.EXAMPLE ", phone="+999 1")),
     *_exports("c3", _customer(10, None), _customer(10, None), _customer(10, ""), _customer(10, phone=" +999 1")),
     *_exports("c4", _customer(4, total_children=2), _customer(4, total_children="2"), _customer(4), None),
@@ -67,7 +69,8 @@ CUSTOMERS = [
 
 TILL_LINES = [
     *[till_line()] * 3,
-    *(till_line(quantity=text) for text in (" 3 ", "+2", "0", "-1", "2.5", "two", "", None, "2147483648", "\t4", "4\n")),
+    *(till_line(quantity=text) for text in (" 3 ", "+2", "0", "-1", "2.5", "two", "", None)),
+    *(till_line(quantity=text) for text in ("2147483648", "\t4", "4\n")),
     *[till_line(product="2", quantity="2147483647", customer="bulk")] * 2,
     *(till_line(day) for day in (" 2024-02-29 ", "2023-02-29", "3/1/2024", "n/a", "", None, "2024", "2024-3-1")),
     *(till_line(day) for day in ("2024-03-01 23:59:59", "2024-03-01 24:00:00", "2024-03-01 12:00:00", "2023-12-31")),
@@ -99,7 +102,13 @@ STORES = [
     store_row(None, "2024-01-01"),
 ]
 
-_REGIONS = ("r1", "D1", "Coast"), ("r2", "D2", "Plains"), ("r2", "D2", "PLAINS"), ("r3", "D3", None), (None, "D4", "Coast")
+_REGIONS = [
+    ("r1", "D1", "Coast"),
+    ("r2", "D2", "Plains"),
+    ("r2", "D2", "PLAINS"),
+    ("r3", "D3", None),
+    (None, "D4", "Coast"),
+]
 _DAYS = "2023-12-31", "2024-01-01", "2024-01-08", " 2024-03-01 ", "2024-03-01 10:00:00", "2024-02-30", "3/2/2024", None
 _RETURNS = ("1", "2"), ("1", " 1"), ("1", "2.5"), ("1", "-1"), (None, "1"), ("never sold", "4")
 
@@ -144,14 +153,16 @@ _READINGS = [
 ]
 
 _RULE = {"name": "valid", "passed_records": 8, "failed_records": 2}
+_LONG_TRACE = {"error": {"message": "", "trace": "😀" * 3001}}
+_CUT_DETAILS = '{"flow_progress": {"status": "FAILED", "metrics"'
 
 FLOW_EVENTS = [
     flow_event(1, "2024-03-01 10:00:00.000900", progress(rows="12", expectations=[_RULE, _RULE])),
     flow_event(2, "2024-03-01 10:00:01.005100", progress(rows="unknown", expectations=[]), text="first of a tie"),
     flow_event(3, "2024-03-01 10:00:01.005100", progress(rows=2.5), text=None),
     flow_event(4, "2024-03-01 10:00:05", progress(rows=7, expectations=_RULE), flow="other.orders"),
-    flow_event(5, "2024-03-01 11:00:00", progress("FAILED") | {"error": {"message": "", "trace": "😀" * 3001}}, update=None),
-    flow_event(6, "2024-03-01 11:00:00", '{"flow_progress": {"status": "FAILED", "metrics"', flow="plain", text="failed"),
+    flow_event(5, "2024-03-01 11:00:00", progress("FAILED") | _LONG_TRACE, update=None),
+    flow_event(6, "2024-03-01 11:00:00", _CUT_DETAILS, flow="plain", text="failed"),
     flow_event(7, "2024-03-01 11:00:00", None, flow="ends.with.", text="Failed to start"),
     flow_event(8, "2024-03-01 11:00:00", {"error": "text"} | progress(expectations=[{"name": None}]), update="u2"),
     flow_event(9, "2024-03-01 11:00:00", progress(), flow="pipelines.flowTimeMetrics.missingFlowName"),
@@ -166,9 +177,10 @@ FLOW_EVENTS = [
     _link(33, "alone", []),
 ]
 
-_OLD_CAPTURE = {"event_key": _event_key("job-0002-b", "at the mark", "orders"), "event_timestamp": "2024-02-20T10:00:00"}
-_NEW_CAPTURE = {"event_key": _event_key("job-0002-b", "known", "orders"), "event_timestamp": "2024-02-20T11:00:00+02:00"}
-_METADATA = None, "user=ann", '["user"]', '{"user": null}', '{"user": "cut', '{"user": "x"} y', '{"z": [1, {"b": 1.5}], "a": "é"}'
+_OLD_CAPTURE = _captured("job-0002-b", "at the mark", "orders", "2024-02-20T10:00:00")
+_NEW_CAPTURE = _captured("job-0002-b", "known", "orders", "2024-02-20T11:00:00+02:00")
+_UNSORTED = '{"z": [1, {"b": 1.5}], "a": "é"}'
+_METADATA = None, "user=ann", '["user"]', '{"user": null}', '{"user": "cut', '{"user": "x"} y', _UNSORTED
 
 AUDIT_ROWS = [
     audit_row("2024-02-20 10:00:00", job="dlt_pipeline_job-0002", metadata=_OLD_CAPTURE),
@@ -206,7 +218,10 @@ TABLE_ROWS = {
     "pos_stores": STORES,
     "pos_regions": [(*region, "regions.csv", at("2024-01-01")) for region in _REGIONS],
     "pos_calendar": [(day, "calendar.csv", at("2024-01-01")) for day in _DAYS],
-    "pos_returns": [(None, product, "s1", units, f"_r{n % 3}: ü+%.csv", at("2024-03-03")) for n, (product, units) in enumerate(_RETURNS)],
+    "pos_returns": [
+        (None, product, "s1", units, f"_r{n % 3}: ü+%.csv", at("2024-03-03"))
+        for n, (product, units) in enumerate(_RETURNS)
+    ],
     "customer_docs": CUSTOMERS,
     "product_docs": PRODUCTS,
     "order_messages": [message(n + n // 7, body, n % 2) for n, body in enumerate(_ORDERS)],

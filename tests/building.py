@@ -101,7 +101,9 @@ def progress(status: str = "RUNNING", rows: object = None, expectations: object
     return {"flow_progress": {"status": status, "metrics": {"num_output_rows": rows}, "data_quality": quality}}
 
 
-def audit_row(time, status="SUCCESS", records=1, seconds=1.0, error="", metadata="{}", step="load", job="nightly", env="dev"):
+def audit_row(
+    time, status="SUCCESS", records=1, seconds=1.0, error="", metadata="{}", step="load", job="nightly", env="dev"
+):
     return at(time), env, job, step, status, records, seconds, error, _text(metadata)
 
 

@@ -25,12 +25,15 @@ def assert_is_quantile(value: float, values: list[float], share: float) -> None:
 @pytest.mark.parametrize("archive", ["small_archive", "awkward_archive"])
 def test_small_numbers_of_customers_are_counted_exactly(spark, request, archive):
     path = request.getfixturevalue(archive)
-    assert_matches_sql(estimates.run_approx_distinct_customers(spark, path), path, statement("exact_distinct_customers"))
+    estimated = estimates.run_approx_distinct_customers(spark, path)
+    assert_matches_sql(estimated, path, statement("exact_distinct_customers"))
 
 
 def test_customers_of_several_months_count_once_in_the_total(spark):
     facts = spark.range(300_000).selectExpr(
-        "'s1' AS store_id", "string(id % 150000) AS customer_id", "make_date(2024, 1 + int(id DIV 100000), 5) AS order_date"
+        "'s1' AS store_id",
+        "string(id % 150000) AS customer_id",
+        "make_date(2024, 1 + int(id DIV 100000), 5) AS order_date",
     )
     found = estimates.approx_distinct_customers(estimates.monthly_customer_sketches(facts)).orderBy("sales_month")
     assert [row.fact_rows for row in found.collect()] == [300_000, 100_000, 100_000, 100_000]
@@ -79,8 +82,9 @@ def test_the_profile_describes_the_exported_figures(spark, request, archive):
     assert [row.column_name for row in profile] == figures.column_names[1:]
     for row in profile:
         values = figures[row.column_name].drop_null().to_pylist()
-        exact = figures.num_rows, len(values), statistics.mean(values), statistics.stdev(values), min(values), max(values)
-        assert (row.row_count, row.value_count, row.mean, row.stddev, row.min_value, row.max_value) == pytest.approx(exact)
+        exact = statistics.mean(values), statistics.stdev(values), min(values), max(values)
+        assert (row.row_count, row.value_count) == (figures.num_rows, len(values))
+        assert (row.mean, row.stddev, row.min_value, row.max_value) == pytest.approx(exact)
         for value, share in ((row.p25, 0.25), (row.p50, 0.5), (row.p75, 0.75)):
             assert_is_quantile(round(value, 4), [round(other, 4) for other in values], share)
 

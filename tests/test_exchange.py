@@ -18,7 +18,8 @@ def payloads(messages) -> dict[int, dict]:
 def test_synthetic_messages_refer_to_real_keys_and_stay_in_range(spark, awkward_archive, many_tasks):
     keys = traffic.run_reference_keys(spark, awkward_archive)
     known, sales = set(listed(keys)), traffic.synthetic_sales(keys, count=600)
-    orders, readings = payloads(traffic.order_messages(sales)), payloads(traffic.inventory_messages(sales, at("2025-01-01")))
+    orders = payloads(traffic.order_messages(sales))
+    readings = payloads(traffic.inventory_messages(sales, at("2025-01-01")))
     assert orders.keys() == readings.keys() == set(range(600))
 
     used = set()

@@ -44,5 +44,6 @@ def test_the_classification_decides_what_is_masked(people):
 )
 def test_a_viewer_sees_each_fact_row_of_the_mapped_territories_once(spark, awkward_archive, user, groups, stores):
     facts = [(1, store) for store in ("s1", "s2", "s3", "s4", "s5", "", "unknown", None)]
-    seen = rows_for_viewer(frame(spark, "units int, store_id string", facts), open_tables(spark, awkward_archive), user, groups)
+    rows = frame(spark, "units int, store_id string", facts)
+    seen = rows_for_viewer(rows, open_tables(spark, awkward_archive), user, groups)
     assert bag(seen) == bag([fact for fact in facts if stores is None or fact[1] in stores])

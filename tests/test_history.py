@@ -35,7 +35,12 @@ def test_versions_start_on_a_tracked_change_or_a_return(spark):
     exports = product_exports(spark, ("Tea", 3), (None, 3.0), ("Tea", 4), None, ("Tea", 4), ("Tea", None))
     versions = history.history_of(exports, "products")
     assert bag(versions, "product_name", "product_retail_price", "start_at", "end_at") == bag(
-        [(None, 3.0, day(1), day(3)), ("Tea", 4.0, day(3), day(4)), ("Tea", 4.0, day(5), day(6)), ("Tea", None, day(6), None)]
+        [
+            (None, 3.0, day(1), day(3)),
+            ("Tea", 4.0, day(3), day(4)),
+            ("Tea", 4.0, day(5), day(6)),
+            ("Tea", None, day(6), None),
+        ]
     )
 
 

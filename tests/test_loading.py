@@ -74,7 +74,8 @@ def test_wildcards_in_file_names_do_not_repeat_a_file(warehouse, feed):
 def test_a_line_with_too_many_cells_keeps_its_whole_text(warehouse, feed):
     send(feed, "ragged.csv", REGION, ("1", "D1", "Coast"), ("2", "D2", "Plains", "extra"))
     bronze.ingest_csv_feeds([feed], warehouse, AuditLog(warehouse["audit_logs"]))
-    assert bag(warehouse.read("bronze_regions"), "region_id", MALFORMED) == bag([("1", None), ("2", "2,D2,Plains,extra")])
+    raw = warehouse.read("bronze_regions")
+    assert bag(raw, "region_id", MALFORMED) == bag([("1", None), ("2", "2,D2,Plains,extra")])
 
 
 def test_a_file_with_another_header_stops_the_load_and_is_audited(warehouse, feed):
@@ -135,7 +136,8 @@ def test_messages_land_unchanged_and_once(spark, tmp_path, warehouse):
 
 def test_an_empty_export_leaves_the_raw_table_alone(spark, warehouse):
     table = warehouse["bronze_products"]
-    for documents in ([document("a", "2024-01-01", {"product_id": 1})], [document("b", "2024-02-01", {"product_id": 2})], []):
+    first, second = document("a", "2024-01-01", {"product_id": 1}), document("b", "2024-02-01", {"product_id": 2})
+    for documents in ([first], [second], []):
         bronze.load_collection(frame(spark, "product_docs", documents), "products", table)
     assert listed(table.read(), "doc_id", "product_id") == [("b", "2")]
     assert "ingested_at" in table.read().columns
@@ -170,7 +172,9 @@ def test_broker_options_take_credentials_from_the_environment(monkeypatch):
 
 
 def test_connector_records_become_envelopes(spark):
-    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    columns = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     envelopes = topics.as_envelopes(frame(spark, columns, [message(7, b"x")[:-1]]))
     assert envelopes.dtypes == list(schemas.ENVELOPE.items())
     assert listed(envelopes.drop("ingested_at")) == [message(7, b"x")[:-1]]

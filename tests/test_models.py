@@ -56,7 +56,8 @@ def test_the_forecast_learns_the_week_and_never_sees_the_future(spark):
 
 def test_the_risk_beats_the_base_rate_on_the_held_out_week(spark, medium_archive):
     scored, outcomes = stock_risk.run_low_stock_risk(spark, medium_archive), statement("next_reading_outcomes")
-    assert_matches_sql(scored.drop("risk"), medium_archive, f"SELECT * EXCLUDE (is_test) FROM ({outcomes}) WHERE is_test")
+    held_out = f"SELECT * EXCLUDE (is_test) FROM ({outcomes}) WHERE is_test"
+    assert_matches_sql(scored.drop("risk"), medium_archive, held_out)
     training = duckdb_result(medium_archive, f"SELECT avg(next_is_low::INT) FROM ({outcomes}) WHERE NOT is_test")
     low, risk = np.array(listed(scored, "next_is_low", "risk"), dtype=float).T
     assert 0 <= risk.min() and risk.max() <= 1
@@ -118,7 +119,8 @@ def test_with_few_products_everything_not_yet_bought_is_suggested(spark, awkward
     tables = open_tables(spark, awkward_archive)
     current = {row.product_id for row in tables.current("products").collect()}
     bought = set(listed(tables.sales().dropna(subset="customer_id"), "customer_id", "product_id"))
-    offers = listed(recommendations.run_product_recommendations(spark, awkward_archive), "customer_id", "product_id", "rank")
+    suggested = recommendations.run_product_recommendations(spark, awkward_archive)
+    offers = listed(suggested, "customer_id", "product_id", "rank")
     assert {offer[:2] for offer in offers} == {(who, product) for who, _ in bought for product in current} - bought
     ranks = defaultdict(list)
     for who, _, rank in offers:

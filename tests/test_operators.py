@@ -36,7 +36,8 @@ def test_nothing_is_salvaged_from_text_that_is_not_one_whole_object(spark):
     whole = '{"id": "a}", "units": 2, "pack": {"size": 6, "tags": ["x", "y"]}, "price": 1.5}'
     # Made-up corruptions: the object cut at every position, and other things that nearly are one.
     broken = [whole[:length] for length in range(len(whole))]
-    broken += [whole + "}", whole + " x", whole * 2, f"[{whole}]", whole.replace("6", "six"), "{'id': 'a'}", "null", None]
+    broken += [whole + "}", whole + " x", whole * 2, f"[{whole}]", whole.replace("6", "six")]
+    broken += ["{'id': 'a'}", "null", None]
     assert set(listed(parsed(spark, broken), *FIELDS, READABLE)) == {(None, None, None, None, False)}
     assert listed(parsed(spark, [f" {whole}\n"]), "id", READABLE) == [("a}", True)]
 
@@ -53,9 +54,10 @@ def test_a_rule_that_comes_out_null_is_broken(spark):
 @pytest.mark.parametrize("limit", [10, 10_000])
 def test_a_lookup_gives_the_rows_of_a_plain_join_on_either_side_of_the_size_limit(spark, configure, how, limit):
     configure({BROADCAST_LIMIT: str(limit)})
-    rows = frame(spark, "key string, n int", [("hot", 1)] * 50 + [("twice", 2), (None, 3), ("unknown", 4)]).repartition(6)
+    keyed = [("hot", 1)] * 50 + [("twice", 2), (None, 3), ("unknown", 4)]
+    rows = frame(spark, "key string, n int", keyed).repartition(6)
     table = frame(spark, "key string, value string", [("hot", "a"), ("twice", "b"), ("twice", None), (None, "c")])
-    lookup = Lookup(table, "key")
+    lookup = Lookup(table, "key", sample=lambda: rows)
     assert lookup.fits_broadcast == (limit > 10)
     assert bag(lookup.join(rows, how)) == bag(rows.join(table, "key", how))
 
@@ -68,7 +70,8 @@ def test_a_large_lookup_spreads_identical_rows_over_tasks(spark, configure, many
 
 
 def test_the_latest_row_is_taken_whole_and_null_is_oldest(spark):
-    rows = frame(spark, "v string, key string, t int", [("old", "a", 1), (None, "a", 2), ("x", "a", None), ("y", None, None)])
+    versions = [("old", "a", 1), (None, "a", 2), ("x", "a", None), ("y", None, None)]
+    rows = frame(spark, "v string, key string, t int", versions)
     assert bag(latest_per_key(rows, ["key"], ["t"])) == bag([(None, "a", 2), ("y", None, None)])
 
 

@@ -32,11 +32,12 @@ def steps(rows: DataFrame, name: str) -> int:
 
 def test_the_sales_fact_takes_one_shuffle_and_parses_each_message_once(spark, small_archive):
     fact = open_tables(spark, small_archive)["fact_sales"]
-    assert (steps(fact, "Exchange"), steps(fact, "BroadcastHashJoin"), plan(fact).count("from_json(")) == (1, 2, 1)
+    assert (steps(fact, "Exchange"), steps(fact, "BroadcastHashJoin"), plan(fact).count("from_json(")) == (1, 1, 1)
 
 
 def test_a_report_reads_only_the_cells_that_it_needs(spark, small_archive):
-    assert "ReadSchema: struct<product_id:string,quantity:string>" in plan(sales.run_brand_breakdown(spark, small_archive))
+    brands = sales.run_brand_breakdown(spark, small_archive)
+    assert "ReadSchema: struct<product_id:string,quantity:string>" in plan(brands)
 
 
 def test_filters_on_time_reach_the_scan(spark, small_archive):
@@ -84,5 +85,5 @@ def test_a_best_seller_is_spread_over_tasks_when_the_catalog_is_too_large_to_bro
         "now() AS ingested_at",
     )
     priced = silver.transactions(lines, silver.catalog(products, lambda: lines.sample(0.01, seed=0)))
-    loads = [row.amount for row in priced.groupBy(F.spark_partition_id()).agg(F.sum("total_amount").alias("amount")).collect()]
+    loads = [amount for _, amount in priced.groupBy(F.spark_partition_id()).sum("total_amount").collect()]
     assert steps(priced, "SortMergeJoin") == 1 and sum(loads) == 480_000 and max(loads) < sum(loads) / 4

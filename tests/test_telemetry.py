@@ -74,7 +74,8 @@ def test_a_decorated_function_logs_its_failure_with_a_shortened_trace_and_raises
 
     with pytest.raises(ValueError):
         fail()
-    ((error, seconds),) = listed(audit.table.read().where("status = 'FAILED'"), "error_message", "execution_time_seconds")
+    failures = audit.table.read().where("status = 'FAILED'")
+    ((error, seconds),) = listed(failures, "error_message", "execution_time_seconds")
     message, trace = error.split(TRACE_SEPARATOR)
     assert message == text and trace.startswith("Traceback") and len(trace) == TRACE_LIMIT and seconds > 0
 
@@ -122,11 +123,16 @@ def test_a_failed_capture_appends_no_flow_and_says_so(spark, audit):
     broken = events.withColumn("details", F.expr("if(event_id = 4, raise_error('made-up fault'), details)"))
     with pytest.raises(Exception, match="made-up fault"):
         capture_flows(broken, audit)
-    assert bag(audit.table.read(), "step_name", "status") == bag([("capture_flows", "STARTED"), ("capture_flows", "FAILED")])
+    logged = bag(audit.table.read(), "step_name", "status")
+    assert logged == bag([("capture_flows", "STARTED"), ("capture_flows", "FAILED")])
 
 
 def test_the_error_log_can_leave_out_rows_with_an_empty_message(spark):
-    rows = [audit_row("2024-01-03"), audit_row("2024-01-02", "WARNING", error="slow"), audit_row("2024-01-01", "FAILED", error=None)]
+    rows = [
+        audit_row("2024-01-03"),
+        audit_row("2024-01-02", "WARNING", error="slow"),
+        audit_row("2024-01-01", "FAILED", error=None),
+    ]
     log = frame(spark, "audit_logs", rows)
     assert listed(health.error_log(log, limit=2), "error_message") == [("",), ("slow",)]
     assert listed(health.error_log(log, skip_empty_messages=True), "error_message") == [("slow",), (None,)]

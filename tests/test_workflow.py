@@ -59,7 +59,8 @@ def test_reports_give_the_same_answer_from_the_warehouse(spark, tmp_path, wareho
 def test_the_refresh_records_its_quality_results_and_its_lineage(warehouse, awkward_archive):
     events = warehouse.read("flow_events")
     rates = flows.expectation_drop_rates(flows.flow_summary(events)).drop("run_date", "report_count")
-    assert_matches_sql(rates.withColumnRenamed("step_name", "table_name"), awkward_archive, statement("expectation_metrics"))
+    per_table = rates.withColumnRenamed("step_name", "table_name")
+    assert_matches_sql(per_table, awkward_archive, statement("expectation_metrics"))
     assert ("bronze.bronze_products", "gold.fact_sales", 3) in bag(flows.dataset_lineage(events))
 
 
@@ -67,7 +68,9 @@ def test_published_tables_and_views_answer_sql_and_follow_the_warehouse(spark, w
     command(warehouse, "--environment", "qa", "publish")
     assert spark.table("qa_gold.fact_sales").count() == warehouse.read("fact_sales").count()
     assert spark.table("qa_silver.silver_orders").count() == warehouse.read("silver_orders").count()
-    timed = "SELECT step_name, total_records_processed FROM qa_audit.vw_pipeline_health_summary WHERE environment = 'qa'"
+    timed = """
+        SELECT step_name, total_records_processed FROM qa_audit.vw_pipeline_health_summary WHERE environment = 'qa'
+    """
     assert spark.sql(timed).isEmpty()
 
     command(warehouse, "--environment", "qa", "report", "profit_margins", "--timed")

@@ -77,7 +77,8 @@ def run_product_export_profile(spark: SparkSession, location: str, settings: Set
     tables = open_tables(spark, location, settings)
     export = CsvExport(spark, Warehouse.of(spark, settings).folder / "exports" / "product_figures")
     products = tables.current("products")
-    return column_profile(export_per_product(product_figures(products, tables.sales()), products, export), FIGURES)
+    figures = product_figures(products, tables.product_sales())
+    return column_profile(export_per_product(figures, products, export), FIGURES)
 
 
 def run_external_benchmarks(spark: SparkSession, location: str) -> DataFrame:

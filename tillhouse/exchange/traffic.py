@@ -1,4 +1,4 @@
-"""Synthetic orders and shelf readings that refer to real stores, customers and products, for load-testing the topics."""
+"""Synthetic orders and shelf readings for real stores, customers and products, to load-test the topics with."""
 
 from __future__ import annotations
 

@@ -27,7 +27,8 @@ def user_territories(mapping: DataFrame, audit_rows: DataFrame) -> DataFrame:
 
 def governance_scope(territories: DataFrame) -> DataFrame:
     """`user_territories` as they are shown to the users."""
-    return territories.select("logged_in_user", F.coalesce("territory", F.lit(UNRESTRICTED)).alias("active_governance_scope"))
+    scope = F.coalesce("territory", F.lit(UNRESTRICTED))
+    return territories.select("logged_in_user", scope.alias("active_governance_scope"))
 
 
 def rows_per_user(rows: DataFrame, region_column: str, territories: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def rows_per_user(rows: DataFrame, region_column: str, territories: DataFrame) -
     name that a territory could be given opens all rows.
     """
     readers = territories.selectExpr("logged_in_user", "territory IS NULL AS _to_all", "nvl(territory, '') AS _to")
-    addressed = rows.select("*", F.stack(F.lit(2), F.lit(False), region_column, F.lit(True), F.lit("")).alias("_to_all", "_to"))
+    addressed = rows.selectExpr("*", f"stack(2, false, {region_column}, true, '') AS (_to_all, _to)")
     return Lookup(readers, "_to_all", "_to").join(addressed).select("logged_in_user", *rows.columns)
 
 

@@ -28,8 +28,8 @@ def frequent_product_sets(
     basket_total = items.select(*BASKET).distinct().count()
     needed = max(min_baskets, math.ceil(basket_total * min_support))
 
-    frequent = materialize(items.groupBy("product_id").count().where(F.col("count") >= needed).drop("count"))
-    gathered = Lookup(frequent, "product_id").join(items).groupBy(*BASKET).agg(F.collect_list("product_id").alias("items"))
+    frequent = Lookup(items.groupBy("product_id").count().where(F.col("count") >= needed).drop("count"), "product_id")
+    gathered = frequent.join(items).groupBy(*BASKET).agg(F.collect_list("product_id").alias("items"))
     baskets = materialize(gathered.select("items").where("size(items) > 1"))
 
     # FP-growth takes a share of the baskets that it is given. Half a basket less keeps rounding from raising the bar.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,23 +22,28 @@ def fact_sales(transactions: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def sale_lines(transactions: DataFrame, orders: DataFrame) -> DataFrame:
-    """What each cleansed line adds to the sales fact. Every measure is a plain sum, so it can be added in any order."""
-    return transactions.unionByName(orders, allowMissingColumns=True).select(
+    """What each cleansed line of either channel adds to the sales fact."""
+    return line_measures(transactions.unionByName(orders, allowMissingColumns=True))
+
+
+def line_measures(lines: DataFrame, has_order_id: str = "order_id IS NOT NULL") -> DataFrame:
+    """The keys and measures of each line. Every measure is a plain sum, so lines can be added up in any order."""
+    return lines.select(
         "store_id",
         "product_id",
         "customer_id",
         utc_date("order_date").alias("order_date"),
         F.expr("total_amount AS daily_revenue"),
         F.expr("bigint(quantity) AS total_units_sold"),
-        F.expr("bigint(order_id IS NOT NULL) AS order_count"),
+        F.expr(f"bigint({has_order_id}) AS order_count"),
         F.expr("unit_price AS price_sum"),
         F.expr("bigint(unit_price IS NOT NULL) AS price_count"),
     )
 
 
-def add_up_sales(lines: DataFrame) -> DataFrame:
-    """Sale lines, or earlier results of this function, as one row per grain with the same columns."""
-    return lines.groupBy(*SALES_GRAIN).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+def add_up_sales(lines: DataFrame, grain: Sequence[str] = SALES_GRAIN) -> DataFrame:
+    """Sale lines, or earlier results of this function, as one row per grain with the same measures."""
+    return lines.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
 
 def sales_from_totals(totals: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.history import current_versions
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quality import meets
-from tillhouse.plans import bronze, gold, history, silver
+from tillhouse.plans import bronze, direct, gold, history, silver
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.archive import FEED_TABLES, Archive
 from tillhouse.sources.scratch import materialize
@@ -38,6 +38,10 @@ class Tables(ABC):
     def sales(self) -> DataFrame:
         """Rows with the keys and sums of `fact_sales`, perhaps several per key: enough for a report that adds up."""
 
+    def product_sales(self) -> DataFrame:
+        """Like `sales`, for a report that needs no other key than `product_id`."""
+        return self.sales()
+
     def for_parsing(self, name: str) -> DataFrame:
         """The rows of a raw table or a log, in enough tasks for a report that parses every one of them."""
         return self[name]
@@ -108,8 +112,13 @@ class DerivedTables(Tables):
 
     def sales(self) -> DataFrame:
         # The fact has nearly as many rows as there are lines, so grouping them first would be a shuffle for nothing.
-        lines = silver.transactions(self["bronze_transactions"], self.catalog)
-        return gold.sale_lines(lines.where(meets(self.settings.rules["silver_transactions"])), self["silver_orders"])
+        return self._sale_lines(self["bronze_transactions"])
+
+    def product_sales(self) -> DataFrame:
+        if not direct.applies_under(self.settings.rules):
+            return self.sales()
+        unpriced = direct.unpriced_sales(self["bronze_transactions"], self.for_parsing("bronze_orders"))
+        return direct.per_product(unpriced, direct.price_list(self["silver_products"]))
 
     def for_parsing(self, name: str) -> DataFrame:
         return self.archive.read_spread(FEED_TABLES.get(name.removeprefix("bronze_"), name))
@@ -123,6 +132,12 @@ class DerivedTables(Tables):
             return history.current_stores(self["bronze_stores"])
         return history.one_per_id(self[f"bronze_{entity}"], entity).select(*history.ENTITIES[entity].columns)
 
+    def _sale_lines(self, till_lines: DataFrame) -> DataFrame:
+        if not direct.applies_under(self.settings.rules):
+            return gold.sale_lines(self["silver_transactions"], self["silver_orders"])
+        prices = Lookup(direct.price_list(self["silver_products"]), "product_id", sample=self._sales_sample)
+        return direct.priced(prices.join(direct.unpriced_sales(till_lines, self.for_parsing("bronze_orders")), "left"))
+
     def _plan(self, name: str) -> DataFrame:
         match name.split("_"):
             case [collection, "exports"]:
@@ -142,7 +157,8 @@ class DerivedTables(Tables):
             case ["dim", entity]:
                 return current_versions(self[f"scd2_{entity}"])
             case ["fact", "sales"]:
-                return gold.fact_sales(self["silver_transactions"], self["silver_orders"])
+                lines = self._sale_lines(self.for_parsing("bronze_transactions"))
+                return gold.sales_from_totals(gold.add_up_sales(lines))
             case ["fact", "inventory"]:
                 return gold.fact_inventory(self["silver_inventory"])
         return self.archive.read(name)

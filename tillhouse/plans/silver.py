@@ -65,7 +65,7 @@ def transactions(till_lines: DataFrame, catalog: Lookup) -> DataFrame:
     """
     day = F.date_format(utc_date("order_date"), "yyyyMMdd")
     dash = F.lit("-")
-    return catalog.join(_typed_lines(till_lines), "left").select(
+    return catalog.join(typed_lines(till_lines), "left").select(
         F.concat(F.lit("TXN"), dash, "customer_id", dash, "product_id", dash, day).alias("order_id"),
         "customer_id",
         "store_id",
@@ -84,12 +84,12 @@ def transactions(till_lines: DataFrame, catalog: Lookup) -> DataFrame:
 
 def sold_lines(till_lines: DataFrame) -> DataFrame:
     """The till lines that sold some of a product, typed but not priced, so each appears exactly once."""
-    return _typed_lines(till_lines).where("quantity > 0 AND product_id IS NOT NULL")
+    return typed_lines(till_lines).where("quantity > 0 AND product_id IS NOT NULL")
 
 
 def orders(messages: DataFrame, catalog: Lookup) -> DataFrame:
     """Streamed order lines for known products, worth the price that was charged."""
-    return catalog.join(_order_lines(messages)).select(
+    return catalog.join(order_lines(messages)).select(
         "order_id",
         "customer_id",
         "store_id",
@@ -110,7 +110,7 @@ def rejected_orders(messages: DataFrame, unique_catalog: Lookup, rules: Rules) -
 
     A message is judged once, so a rule about its product is applied to the product's last catalog entry.
     """
-    lines = unique_catalog.join(_order_lines(messages), "left")
+    lines = unique_catalog.join(order_lines(messages), "left")
     faults = F.concat_ws(",", F.when(F.isnull("is_known"), "unknown_product"), broken_rules(rules))
     return lines.where(~(F.col("is_known") & meets(rules)).eqNullSafe(True)).select(
         "msg_partition",
@@ -128,13 +128,14 @@ def inventory(messages: DataFrame) -> DataFrame:
     )
 
 
-def _typed_lines(till_lines: DataFrame) -> DataFrame:
+def typed_lines(till_lines: DataFrame) -> DataFrame:
+    """Till lines with an `order_date` and a whole `quantity`, each null where its cell doesn't fit."""
     typed = {"order_date": cell_instant("transaction_date"), "quantity": whole_number("quantity")}
     return till_lines.withColumns(typed)
 
 
-def _order_lines(messages: DataFrame) -> DataFrame:
-    """An order counts at the till's time or, if that is unreadable, at the time it was sent or else received."""
+def order_lines(messages: DataFrame) -> DataFrame:
+    """Parsed order messages. Each counts at the till's time or, failing that, when it was sent or else received."""
     order_date = F.coalesce(till_instant("transaction_date"), "event_timestamp", "ingested_at")
     amount = F.expr("quantity * unit_price")
     return bronze.with_payload(messages, "orders").withColumns({"order_date": order_date, "total_amount": amount})

@@ -42,7 +42,8 @@ def redelivered_lines(raw_rows: DataFrame, cells: Sequence[str]) -> DataFrame:
     """
     delivery = "ingested_at", "source_file_name"
     copies = raw_rows.groupBy(*cells, *delivery).agg(F.count("*").alias("lines"))
-    seen_before = F.row_number().over(Window.partitionBy(*cells).orderBy(*delivery)) > 1
+    # The hash changes no window. It lets the sort tell most lines apart by comparing one number.
+    seen_before = F.row_number().over(Window.partitionBy(F.xxhash64(*cells), *cells).orderBy(*delivery)) > 1
     files = copies.withColumn("seen_before", seen_before).groupBy("source_file_name", "ingested_at").agg(
         F.expr("sum(lines) AS line_count"), F.expr("sum(if(seen_before, lines, 0)) AS redelivered_lines")
     )

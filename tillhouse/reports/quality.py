@@ -22,8 +22,8 @@ from tillhouse.sources.scratch import materialize
 
 def expectation_metrics(tables: Tables) -> DataFrame:
     """For each quality rule, how many of the rows put before it pass and fail. A row may fail several rules."""
-    rules = tables.settings.rules
-    counts = stack("table_name", {name: count_rules(tables.unchecked(name), rules[name]) for name in rules if rules[name]})
+    ruled = {name: rules for name, rules in tables.settings.rules.items() if rules}
+    counts = stack("table_name", {name: count_rules(tables.unchecked(name), rules) for name, rules in ruled.items()})
     passed, failed = F.col("passed_records"), F.col("failed_records")
     return counts.withColumn("drop_rate_pct", percent(failed, passed + failed))
 

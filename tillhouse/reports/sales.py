@@ -165,13 +165,13 @@ def run_yoy_growth(spark: SparkSession, location: str) -> DataFrame:
 def run_brand_breakdown(spark: SparkSession, location: str) -> DataFrame:
     """Revenue and units sold by brand."""
     tables = open_tables(spark, location)
-    return brand_breakdown(tables.sales(), tables.current("products"))
+    return brand_breakdown(tables.product_sales(), tables.current("products"))
 
 
 def run_return_rates(spark: SparkSession, location: str) -> DataFrame:
     """Units returned against units sold, per product."""
     tables = open_tables(spark, location)
-    return return_rates(tables.sales(), tables["bronze_returns"])
+    return return_rates(tables.product_sales(), tables["bronze_returns"])
 
 
 def run_sales_at_historic_prices(spark: SparkSession, location: str) -> DataFrame:

@@ -44,7 +44,8 @@ class Deliveries:
 
     def stream(self, feed: str) -> DataFrame:
         if feed in schemas.CSV_COLUMNS:
-            return read_csv_stream(self.spark, CsvFeed(feed, self.folder(feed), schemas.CSV_COLUMNS[feed]))
+            files = CsvFeed(feed, self.folder(feed), schemas.CSV_COLUMNS[feed], self.settings.line_breaks)
+            return read_csv_stream(self.spark, files)
         if self.settings.broker:
             return read_topic(self.spark, self.settings.broker, feed)
         reader = self.spark.readStream.schema(schemas.ddl(schemas.ENVELOPE)).options(**FILE_STREAM)

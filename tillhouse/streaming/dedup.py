@@ -28,26 +28,27 @@ class UniqueOrders:
 
     def follow(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start appending. The query drains what has arrived and stops, or with `every` keeps running."""
-        self.table.declare(self._distinct_payloads(no_rows(messages)).schema)
-        return self.table.feed(messages, self.append, every)
+        self.table.declare(self._payloads(no_rows(messages)).schema)
+        return self.table.feed(messages.select("msg_value"), self.append, every)
 
     def append(self, messages: DataFrame, batch_id: int) -> None:
         if self.table.holds(batch_id):
             return
-        payloads = self._distinct_payloads(messages).persist()
+        # A cache and not a stored copy, which a stream that never ends would leave behind with every batch.
+        payloads = self._payloads(messages).persist()
         try:
-            periods = [row[0] for row in payloads.select(PART).distinct().collect()]
+            periods = payloads.agg(F.collect_set(PART)).first()[0]
             seen = self.table.read().where(F.col(PART).isin(periods))
-            self.table.append(by_part(payloads.join(seen, "payload_sha256", "anti"), F.col(PART)), batch_id)
+            new = payloads.dropDuplicates(["payload_sha256"]).join(seen, "payload_sha256", "anti")
+            self.table.append(by_part(new, F.col(PART)), batch_id)
         finally:
             payloads.unpersist()
 
     def read(self) -> DataFrame:
         return self.table.read().drop(PART)
 
-    def _distinct_payloads(self, messages: DataFrame) -> DataFrame:
-        distinct = messages.select("msg_value").dropna().distinct()
+    def _payloads(self, messages: DataFrame) -> DataFrame:
         period = part_label(period_start(utc_date("event_timestamp"), self.period))
-        return bronze.with_payload(distinct, "orders").select(
+        return bronze.with_payload(messages.select("msg_value").dropna(), "orders").select(
             F.sha2("msg_value", 256).alias("payload_sha256"), *_FIELDS, period.alias(PART)
         )

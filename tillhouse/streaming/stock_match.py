@@ -34,7 +34,7 @@ def readings_after(orders: DataFrame, readings: DataFrame) -> DataFrame:
         readings.withColumn("slot", slots), [*SHELF, "slot"]
     )
     sold_at = F.col("event_timestamp")
-    return candidates.where(F.col("last_updated").between(sold_at, sold_at + MATCH_WINDOW)).select(*_ORDER_KEY, *_READING)
+    return candidates.where(F.col("last_updated").between(sold_at, sold_at + MATCH_WINDOW)).select(*_ORDER, *_READING)
 
 
 class StockMatches:
@@ -67,7 +67,9 @@ class StockMatches:
 
     def read(self) -> DataFrame:
         """One row per order and matching reading, and one with a null reading for an order that has none so far."""
-        return _orders(self.events.read()).join(self.matches.read(), list(_ORDER_KEY), "left")
+        matches = self.matches.read()
+        silent = _orders(self.events.read()).join(matches.select(*_ORDER_KEY).distinct(), list(_ORDER_KEY), "anti")
+        return matches.unionByName(silent, allowMissingColumns=True)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         if self.matches.holds(batch_id):

@@ -42,7 +42,7 @@ class AuditTable(LogTable):
         super().__init__(spark, path, partition_by=("environment", "status"))
 
     def create(self, starting_from: DataFrame | None = None) -> None:
-        """Create the table and the audit layer around it if they are missing, with a copy of an earlier log if given."""
+        """Create the audit layer and the table if they are missing, with a copy of an earlier log if one is given."""
         self.declare(StructType.fromDDL(schemas.ddl(schemas.AUDIT_ROW)))
         if starting_from is not None:
             self.append(starting_from, IMPORTED)
