@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.archive import TABLES
@@ -27,30 +28,37 @@ def duckdb_result(archive: object, query: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, archive: object, query: str, json_columns: tuple[str, ...] = ()) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by the order in which they were added."""
     actual, expected = result.toArrow(), duckdb_result(archive, query)
-    assert _shape(actual) == _shape(expected)
-    assert actual.num_rows == expected.num_rows
-    for ours, theirs in zip(_sorted_rows(actual, json_columns), _sorted_rows(expected, json_columns)):
-        assert all(map(_same, ours, theirs)), f"Spark gives {ours}, DuckDB {theirs}"
+    assert _shape(actual) == _shape(expected), f"Spark gives {actual.schema}, DuckDB {expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"Spark gives {actual.num_rows} rows, DuckDB {expected.num_rows}"
+    ours, theirs = _in_order(actual, json_columns), _in_order(expected, json_columns)
+    same = np.logical_and.reduce([_same(ours[name], theirs[name]) for name in ours.column_names])
+    first = np.flatnonzero(~same)[:1]
+    assert same.all(), f"Spark gives {ours.take(first).to_pylist()}, DuckDB {theirs.take(first).to_pylist()}"
 
 
 def _shape(table: pa.Table) -> list[tuple[str, int]]:
     return [(column.name, column.type.id) for column in table.schema]
 
 
-def _sorted_rows(table: pa.Table, json_columns: tuple[str, ...]) -> list[tuple]:
-    def values(name: str) -> list:
-        column = table[name]
-        listed = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        return [json.dumps(json.loads(text), sort_keys=True) for text in listed] if name in json_columns else listed
-
-    def order(row: tuple) -> tuple[str, list[float]]:
-        exact = [0.0 if isinstance(value, float) else value for value in row]
-        return repr(exact), [round(value, 6) for value in row if isinstance(value, float)]
-
-    return sorted(zip(*map(values, table.column_names)), key=order)
+def _in_order(table: pa.Table, json_columns: tuple[str, ...]) -> pa.Table:
+    """The rows with sortable columns, ordered by their exact values first and by their doubles last."""
 
-
-def _same(ours: object, theirs: object) -> bool:
-    if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-10, abs_tol=1e-9)
-    return ours == theirs
+    def sortable(name: str) -> pa.Array | pa.ChunkedArray:
+        column = table[name]
+        if name in json_columns:
+            return pa.array([json.dumps(json.loads(text), sort_keys=True) for text in column.to_pylist()], pa.string())
+        if pa.types.is_nested(column.type):
+            return pa.array([repr(value) for value in column.to_pylist()], pa.string())
+        return column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+
+    columns = {name: sortable(name) for name in table.column_names}
+    doubles = {name: pc.round(column, 6) for name, column in columns.items() if pa.types.is_floating(column.type)}
+    keys = {name: column for name, column in columns.items() if name not in doubles} | doubles
+    return pa.table(columns).take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
+def _same(ours: pa.ChunkedArray, theirs: pa.ChunkedArray) -> np.ndarray:
+    both_null = pc.and_(ours.is_null(), theirs.is_null()).to_numpy()
+    if pa.types.is_floating(ours.type):
+        return both_null | np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-10, atol=1e-9)
+    return both_null | pc.equal(ours, theirs).fill_null(False).to_numpy()
