@@ -30,6 +30,11 @@ def test_the_daily_job_refuses_to_run_without_a_location(capsys):
     assert "give --location" in capsys.readouterr().err
 
 
+def test_a_mistyped_location_is_named_in_the_error(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse or archive at .*lkae"):
+        command(spark, "--location", tmp_path / "lkae", "report", "top_stores")
+
+
 def test_a_report_runs_straight_on_an_archive(spark, tmp_path, awkward_archive):
     command(spark, "report", "top_stores", "--archive", awkward_archive, "--output", tmp_path / "out")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), awkward_archive, statement("top_stores"))

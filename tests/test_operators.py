@@ -110,7 +110,9 @@ def hops_from(start, links) -> dict:
     return found
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
+@pytest.mark.parametrize("rows_per_task", [50, 1000])
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr("tillhouse.operators.groups.ROWS_PER_TASK", rows_per_task)
     draw = random.Random(2)
     chain = draw.sample(range(150), 150)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(200, 300)), (500, 500)]

@@ -37,12 +37,12 @@ def shuffled_thirds(table: str) -> list[list[tuple]]:
 
 @pytest.mark.parametrize("settings", [DEFAULTS, BY_DAY], ids=lambda settings: settings.period)
 def test_merged_sales_equal_the_rebuilt_fact(spark, tmp_path, archive, settings):
-    catalog = DerivedTables(archive).catalog
+    tables = DerivedTables(archive)
     for lines, messages in zip(shuffled_thirds("pos_transactions"), shuffled_thirds("order_messages")):
         deliver(archive.folder, "pos_transactions", lines)
         deliver(archive.folder, "order_messages", messages)
         job = LiveSales(spark, tmp_path / "live", settings)
-        finish(job.follow(archive.stream("transactions"), archive.stream("orders"), catalog))
+        finish(job.follow(archive.stream("transactions"), archive.stream("orders"), tables))
         forget_last_commit(job.table)
     assert_matches_sql(job.read(), archive.folder, statement("fact_sales"))
 

@@ -9,6 +9,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests import awkward
 from tests.building import bag, deliver, frame, listed, message, order, till_line
@@ -16,7 +17,7 @@ from tests.comparing import assert_matches_sql
 from tests.restarting import forget_last_commit
 from tillhouse import cli
 from tillhouse.crosscheck import statement
-from tillhouse.plans.workflow import daily_workflow, run_daily_workflow, warehouse_contents
+from tillhouse.plans.workflow import daily_workflow, run_daily_workflow
 from tillhouse.settings import DEFAULTS
 from tillhouse.sources import schemas
 from tillhouse.sources.archive import Archive
@@ -28,18 +29,22 @@ STATED_TABLES = ["bronze_customers", "bronze_products", "order_quarantine", *MOD
 
 
 @pytest.fixture(scope="module")
-def warehouse(spark, tmp_path_factory, awkward_archive) -> Warehouse:
+def first_run(spark, tmp_path_factory, awkward_archive) -> tuple[Warehouse, DataFrame]:
     settings = replace(DEFAULTS, location=str(tmp_path_factory.mktemp("lake")))
-    run_daily_workflow(spark, awkward_archive, settings)
-    return Warehouse.of(spark, settings)
+    return Warehouse.of(spark, settings), run_daily_workflow(spark, awkward_archive, settings)
+
+
+@pytest.fixture
+def warehouse(first_run) -> Warehouse:
+    return first_run[0]
 
 
 def command(warehouse: Warehouse, *arguments: object) -> None:
     cli.main(["--location", str(warehouse.folder), *map(str, arguments)], warehouse.spark)
 
 
-def test_the_report_counts_what_was_written(warehouse, awkward_archive):
-    assert_matches_sql(warehouse_contents(warehouse), awkward_archive, statement("warehouse_contents"))
+def test_the_report_counts_what_was_written(first_run, awkward_archive):
+    assert_matches_sql(first_run[1], awkward_archive, statement("warehouse_contents"))
 
 
 @pytest.mark.parametrize("name", sorted(STATED_TABLES))

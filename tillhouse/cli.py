@@ -64,7 +64,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command is _list:
         _list()
     elif settings.location or (args.command in (_report, _build) and args.archive):
-        args.command(args, Warehouse.of(spark or build_session(), settings), settings)
+        try:
+            args.command(args, Warehouse.of(spark or build_session(), settings), settings)
+        except FileNotFoundError as missing:
+            raise SystemExit(f"{parser.prog}: {missing}") from None
     else:
         parser.error("give --location, or a settings file that has one")
 
@@ -112,7 +115,7 @@ def _follow(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
 
     match args.table:
         case "sales":
-            job, inputs = LiveSales(*place), (raw("transactions"), raw("orders"), tables.catalog)
+            job, inputs = LiveSales(*place), (raw("transactions"), raw("orders"), tables)
         case "order_velocity":
             job, inputs = LiveOrderVelocity(*place), (raw("orders"), tables.catalog)
         case "stock":

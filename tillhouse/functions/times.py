@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_US_DATE = r"\d\d?/\d\d?/\d{4}"
+_YEAR = r"(?!0000)\d{4}"
+_DATE = rf"{_YEAR}-\d\d-\d\d"
+_US_DATE = rf"\d\d?/\d\d?/{_YEAR}"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _FRACTION = r"(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"

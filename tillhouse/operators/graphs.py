@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import with_group_minimum
@@ -18,29 +18,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = links.columns
     downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(downward.where("node <> root").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    while (shape := _shape(edges)).tangled:
+        edges = materialize(_small_star(_large_star(edges, shape.degree), shape.degree))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point the larger neighbours of each node at the smallest node around it."""
-    around = edges.toDF("centre", "node").unionByName(edges.toDF("node", "centre"))
-    larger = with_group_minimum(around, ["centre"], "node", "lowest").where("node > centre")
-    return larger.select("node", F.least("lowest", "centre").alias("root"))
+def _large_star(edges: DataFrame, degree: int) -> DataFrame:
+    """Point the larger neighbours of each node at the smallest node around it. No node points at more than before."""
+    around = edges.selectExpr("stack(2, node, root, root, node) AS (centre, node)")
+    larger = with_group_minimum(around, ["centre"], "node", "lowest", degree).where("node > centre")
+    return larger.selectExpr("node", "least(lowest, centre) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, degree: int) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    smaller = with_group_minimum(edges, ["node"], "root", "lowest")
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return smaller.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    smaller = with_group_minimum(edges, ["node"], "root", "lowest", degree)
+    return smaller.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points somewhere has no other link."""
+def _shape(edges: DataFrame) -> Row:
+    """The greatest `degree` of any node, and `tangled` unless every node that points somewhere has no other link."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    return ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("count(*) AS links"), F.expr("bool_or(points) AS points"))
+    return nodes.selectExpr("max(links) AS degree", "bool_or(points AND links > 1) AS tangled").first()
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:

@@ -7,11 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
+
 _SHARES = 1024
 
 
-def with_group_minimum(rows: DataFrame, keys: Sequence[str], member: str, name: str) -> DataFrame:
-    """Add the smallest `member` of each row's group."""
+def with_group_minimum(
+    rows: DataFrame, keys: Sequence[str], member: str, name: str, largest_group: int | None = None
+) -> DataFrame:
+    """Add the smallest `member` of each row's group. Groups known to fit a task take one shuffle, not three."""
+    if largest_group is not None and largest_group <= ROWS_PER_TASK:
+        return rows.withColumn(name, F.min(member).over(Window.partitionBy(*keys)))
     return _with_group_figure(rows, keys, member, name, F.min(member), F.min)
 
 

@@ -10,7 +10,7 @@ from tillhouse.sources.schemas import Fields, ddl, quoted
 
 READABLE = "is_readable"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_suspect"}
 
 
 def with_json_fields(rows: DataFrame, text: Column | str, fields: Fields) -> DataFrame:
@@ -25,10 +25,11 @@ def with_json_fields(rows: DataFrame, text: Column | str, fields: Fields) -> Dat
     # from_json alone accepts trailing junk and salvages fields of some cut lines. Inside a wrapper, the parser
     # reaches the closing member only if the text was exactly one value.
     wrapped = F.concat(F.lit('{"_body":'), text, F.lit(',"_closed":true}'))
-    parsed = F.from_json(wrapped, f"_body struct<{body}>, _closed boolean", _STRICT)
+    parsed = F.from_json(wrapped, f"_body struct<{body}>, _closed boolean, _suspect string", _STRICT)
     # Filters cannot be pushed through a generator. Pushed down, each of them would parse the text again.
     opened = rows.select("*", F.inline(F.array(parsed)))
-    values = {name: f"if(_closed, _body.{quoted(name)}, NULL)" for name in fields}
+    # The parser reports a mistyped field and broken syntax inside a field alike. A second look tells them apart.
+    sound = "_closed IS TRUE AND _body IS NOT NULL AND (_suspect IS NULL OR try_parse_json(_suspect) IS NOT NULL)"
+    values = {name: f"if({READABLE}, _body.{quoted(name)}, NULL)" for name in fields}
     columns = {name: iso_instant(sql) if name in times else F.expr(sql) for name, sql in values.items()}
-    readable = F.expr("_closed IS TRUE AND _body IS NOT NULL")
-    return opened.withColumns({**columns, READABLE: readable}).drop("_body", "_closed")
+    return opened.withColumn(READABLE, F.expr(sound)).withColumns(columns).drop("_body", "_closed", "_suspect")

@@ -13,15 +13,18 @@ from tillhouse.operators.quality import meets
 from tillhouse.plans import bronze, direct, gold, history, silver
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.archive import FEED_TABLES, Archive
+from tillhouse.sources.files import StoragePath
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse import LAYERS, Warehouse
+from tillhouse.warehouse import Warehouse
 
 
 def open_tables(spark: SparkSession, location: object, settings: Settings = DEFAULTS) -> Tables:
     """The tables at a location, which may be a warehouse or an archive."""
-    warehouse = Warehouse(spark, location)
-    if any((warehouse.folder / layer).exists() for layer in LAYERS):
-        return StoredTables(warehouse, settings)
+    folder = StoragePath(spark, location)
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no warehouse or archive at {folder}")
+    if (folder / "bronze").exists() or (folder / "audit").exists():
+        return StoredTables(Warehouse(spark, location), settings)
     return DerivedTables(Archive(spark, location), settings)
 
 
@@ -79,6 +82,20 @@ class Tables(ABC):
                 return silver.transactions(self.for_parsing("bronze_transactions"), self.catalog)
         raise KeyError(name)
 
+    def sale_lines(self, till_lines: DataFrame, order_messages: DataFrame) -> DataFrame:
+        """What raw sales, as batches or as streams, add to the sales fact under the current catalog and rules."""
+        rules = self.settings.rules
+        if direct.applies_under(rules):
+            return direct.priced(self._prices.join(direct.unpriced_sales(till_lines, order_messages), "left"))
+        return gold.sale_lines(
+            silver.transactions(till_lines, self.catalog).where(meets(rules["silver_transactions"])),
+            silver.orders(order_messages, self.catalog).where(meets(rules["silver_orders"])),
+        )
+
+    @cached_property
+    def _prices(self) -> Lookup:
+        return Lookup(direct.price_list(self["silver_products"]), "product_id", sample=self._sales_sample)
+
     def _sales_sample(self) -> DataFrame:
         return silver.sales_sample(self["bronze_transactions"], self["bronze_orders"])
 
@@ -112,7 +129,7 @@ class DerivedTables(Tables):
 
     def sales(self) -> DataFrame:
         # The fact has nearly as many rows as there are lines, so grouping them first would be a shuffle for nothing.
-        return self._sale_lines(self["bronze_transactions"])
+        return self.sale_lines(self["bronze_transactions"], self.for_parsing("bronze_orders"))
 
     def product_sales(self) -> DataFrame:
         if not direct.applies_under(self.settings.rules):
@@ -132,12 +149,6 @@ class DerivedTables(Tables):
             return history.current_stores(self["bronze_stores"])
         return history.one_per_id(self[f"bronze_{entity}"], entity).select(*history.ENTITIES[entity].columns)
 
-    def _sale_lines(self, till_lines: DataFrame) -> DataFrame:
-        if not direct.applies_under(self.settings.rules):
-            return gold.sale_lines(self["silver_transactions"], self["silver_orders"])
-        prices = Lookup(direct.price_list(self["silver_products"]), "product_id", sample=self._sales_sample)
-        return direct.priced(prices.join(direct.unpriced_sales(till_lines, self.for_parsing("bronze_orders")), "left"))
-
     def _plan(self, name: str) -> DataFrame:
         match name.split("_"):
             case [collection, "exports"]:
@@ -157,7 +168,7 @@ class DerivedTables(Tables):
             case ["dim", entity]:
                 return current_versions(self[f"scd2_{entity}"])
             case ["fact", "sales"]:
-                lines = self._sale_lines(self.for_parsing("bronze_transactions"))
+                lines = self.sale_lines(self.for_parsing("bronze_transactions"), self.for_parsing("bronze_orders"))
                 return gold.sales_from_totals(gold.add_up_sales(lines))
             case ["fact", "inventory"]:
                 return gold.fact_inventory(self["silver_inventory"])

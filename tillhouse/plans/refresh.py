@@ -25,11 +25,12 @@ def refresh_all(feeds: Feeds, warehouse: Warehouse, settings: Settings = DEFAULT
 
     Only input that earlier updates haven't taken is cleansed, and it is priced with this update's catalog.
     """
-    with UpdateLog(warehouse["flow_events"], refresh_job_id(warehouse)) as log:
-        update = _Update(warehouse, settings, log)
-        update.bronze(feeds)
-        update.silver()
-        update.gold()
+    log = UpdateLog(warehouse["flow_events"], refresh_job_id(warehouse))
+    update = _Update(warehouse, settings, log)
+    for build_layer in (partial(update.bronze, feeds), update.silver, update.gold):
+        # Logged layer by layer, so that a run that is killed still leaves a record of those it finished.
+        with log:
+            build_layer()
 
 
 def refresh_job_id(warehouse: Warehouse) -> str:

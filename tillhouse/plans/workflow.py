@@ -33,26 +33,25 @@ def daily_workflow(
 
 
 def warehouse_contents(warehouse: Warehouse) -> DataFrame:
-    """The number of rows in each table of the three layers, and of the flows of other jobs that were captured."""
+    """The number of rows in each table of the three layers."""
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("count(*) AS row_count")
+    def counts(layer: str) -> DataFrame:
+        names = (name for name, spec in LAYERS[layer].items() if not spec.supporting)
+        return stack("table_name", {name: warehouse.read(name).selectExpr("count(*) AS row_count") for name in names})
 
-    layers = {
-        layer: {name: counted(warehouse.read(name)) for name, spec in LAYERS[layer].items() if not spec.supporting}
-        for layer in ("bronze", "silver", "gold")
-    }
-    of_other_jobs = F.col("pipeline_name") != job_name(F.lit(refresh_job_id(warehouse)))
-    layers["audit"] = {"telemetry_capture": counted(warehouse["audit_logs"].read_kind(CAPTURED).where(of_other_jobs))}
-    return stack("layer", {layer: stack("table_name", tables) for layer, tables in layers.items()})
+    return stack("layer", {layer: counts(layer) for layer in ("bronze", "silver", "gold")})
 
 
 def run_daily_workflow(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the daily job over archived feeds and logs, and report what each table then holds.
 
-    The tables go to the location in the settings or, without one, to a scratch warehouse.
+    The tables go to the location in the settings or, without one, to a scratch warehouse. A last row counts the flows
+    that were captured from the archived event log.
     """
     archive, warehouse = Archive(spark, archive_path), Warehouse.of(spark, settings)
-    warehouse["audit_logs"].create(starting_from=archive.read("audit_logs"))
+    audit_table = warehouse["audit_logs"]
+    audit_table.create(starting_from=archive.read("audit_logs"))
     daily_workflow(archive, warehouse, settings, other_events=archive.read_spread("flow_events"))
-    return warehouse_contents(warehouse)
+    own_job = job_name(F.lit(refresh_job_id(warehouse)))
+    captured = audit_table.read_kind(CAPTURED).where(F.col("pipeline_name") != own_job)
+    return warehouse_contents(warehouse).union(captured.selectExpr("'audit'", "'telemetry_capture'", "count(*)"))

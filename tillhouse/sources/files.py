@@ -32,9 +32,12 @@ class StoragePath:
     def __truediv__(self, child: str) -> StoragePath:
         return StoragePath(self.spark, f"{self._text}/{child}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return self._java("org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
     def _system(self):
@@ -59,7 +62,7 @@ class StoragePath:
 
     def row_groups(self) -> int:
         """The number of row groups in a Parquet file, from its footer."""
-        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
         return reader.readFooter(self._system.getConf(), self._path).getBlocks().size()
 
     def make_folder(self) -> None:

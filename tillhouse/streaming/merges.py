@@ -17,6 +17,7 @@ from tillhouse.functions.times import period_start, utc_date, utc_minute
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quality import meets
 from tillhouse.plans import gold, silver
+from tillhouse.plans.model import Tables
 from tillhouse.reports.operations import latest_readings, shelf_states
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.literal import no_rows
@@ -66,11 +67,10 @@ class LiveSales(MergedAggregate):
     """The daily sales fact. It stores the sum and count of prices, because means of batches cannot be merged."""
 
     def follow(
-        self, till_lines: DataFrame, order_messages: DataFrame, catalog: Lookup, every: str | None = None
+        self, till_lines: DataFrame, order_messages: DataFrame, tables: Tables, every: str | None = None
     ) -> StreamingQuery:
-        transactions = self._cleansed("silver_transactions", silver.transactions(till_lines, catalog))
-        orders = self._cleansed("silver_orders", silver.orders(order_messages, catalog))
-        return self._start(gold.sale_lines(transactions, orders), every)
+        """`tables` gives the catalog and the rules that the sales are cleansed with."""
+        return self._start(tables.sale_lines(till_lines, order_messages), every)
 
     def read(self) -> DataFrame:
         return gold.sales_from_totals(self.table.read())

@@ -30,7 +30,7 @@ def job_id(name: str) -> str:
 
 
 class UpdateLog:
-    """Gathers the events of one run of a job, from any thread, and appends them when the run ends, well or not."""
+    """Gathers the events of one run of a job, from any thread. Each `with` block appends its own, however it ends."""
 
     def __init__(self, table: LogTable, pipeline_id: str) -> None:
         self.table = table
@@ -42,7 +42,8 @@ class UpdateLog:
         return self
 
     def __exit__(self, *failure) -> None:
-        self.table.append(literal_rows(self.table.spark, self._events, schemas.FLOW_EVENT))
+        events, self._events = self._events, []
+        self.table.append(literal_rows(self.table.spark, events, schemas.FLOW_EVENT))
 
     def run_flow(self, dataset: str, inputs: Sequence[str], run: Callable[[], Outcome]) -> None:
         """Run the build of one table and record it. A failure is raised on."""
