@@ -16,6 +16,7 @@ from tillhouse.operators.lookup import BROADCAST_LIMIT
 from tillhouse.plans import silver
 from tillhouse.plans.model import open_tables
 from tillhouse.reports import ingestion, operations, quality, sales, stores
+from tillhouse.sources.archive import Archive
 from tillhouse.telemetry import flows, health
 from tillhouse.telemetry.audit import AuditTable
 
@@ -35,6 +36,14 @@ def test_the_sales_fact_takes_one_shuffle_and_parses_each_message_once(spark, sm
     assert (steps(fact, "Exchange"), steps(fact, "BroadcastHashJoin"), plan(fact).count("from_json(")) == (1, 1, 1)
 
 
+def test_rows_are_dealt_out_only_from_a_sizeable_file_with_few_row_groups(spark, tmp_path, large_archive):
+    archive, cores = Archive(spark, large_archive), spark.sparkContext.defaultParallelism
+    archive.read("order_messages").repartition(cores).write.parquet(str(tmp_path / "order_messages.parquet"))
+    assert steps(archive.read_spread("order_messages"), "Exchange") == (cores > 2)
+    assert steps(archive.read_spread("pos_regions"), "Exchange") == 0
+    assert steps(Archive(spark, tmp_path).read_spread("order_messages"), "Exchange") == 0
+
+
 def test_a_report_reads_only_the_cells_that_it_needs(spark, small_archive):
     brands = sales.run_brand_breakdown(spark, small_archive)
     assert "ReadSchema: struct<product_id:string,quantity:string>" in plan(brands)

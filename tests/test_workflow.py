@@ -17,6 +17,8 @@ from tests.comparing import assert_matches_sql
 from tests.restarting import forget_last_commit
 from tillhouse import cli
 from tillhouse.crosscheck import statement
+from tillhouse.operators.lookup import BROADCAST_LIMIT
+from tillhouse.plans.model import StoredTables
 from tillhouse.plans.workflow import daily_workflow, run_daily_workflow
 from tillhouse.settings import DEFAULTS
 from tillhouse.sources import schemas
@@ -123,6 +125,15 @@ def test_exports_are_written_beside_the_layers(spark, warehouse, capsys):
     assert lines == [warehouse.read("dim_products").count()] * 2
 
 
+def test_a_catalog_too_large_to_broadcast_gives_the_same_tables(spark, tmp_path, medium_archive, configure):
+    configure({BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = Warehouse(spark, tmp_path)
+    daily_workflow(Archive(spark, medium_archive), warehouse)
+    assert not StoredTables(warehouse).catalog.sample().isEmpty()
+    for name in ("fact_sales", "order_quarantine", "silver_stores"):
+        assert_matches_sql(warehouse.read(name), medium_archive, statement(name))
+
+
 def test_two_days_a_crash_and_an_idle_run_give_the_tables_of_one_run(spark, tmp_path):
     def day_of(table: str, number: int, row: tuple) -> int:
         # Sales are priced with the catalog of their day, so only with one catalog can two days equal one run.

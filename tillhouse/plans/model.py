@@ -113,6 +113,11 @@ class StoredTables(Tables):
     def sales(self) -> DataFrame:
         return self["fact_sales"]
 
+    def _sales_sample(self) -> DataFrame:
+        # An update cleanses only new rows, so older files needn't even be opened to see what sells.
+        recent = "_metadata.file_modification_time >= now() - INTERVAL 3 DAYS"
+        return silver.sales_sample(self["bronze_transactions"].where(recent), self["bronze_orders"].where(recent))
+
 
 class DerivedTables(Tables):
     """The tables as a first refresh would build them, but as plans, so a report computes only what it uses."""
@@ -129,7 +134,7 @@ class DerivedTables(Tables):
 
     def sales(self) -> DataFrame:
         # The fact has nearly as many rows as there are lines, so grouping them first would be a shuffle for nothing.
-        return self.sale_lines(self["bronze_transactions"], self.for_parsing("bronze_orders"))
+        return self.sale_lines(self.for_parsing("bronze_transactions"), self.for_parsing("bronze_orders"))
 
     def product_sales(self) -> DataFrame:
         if not direct.applies_under(self.settings.rules):
@@ -168,8 +173,7 @@ class DerivedTables(Tables):
             case ["dim", entity]:
                 return current_versions(self[f"scd2_{entity}"])
             case ["fact", "sales"]:
-                lines = self.sale_lines(self.for_parsing("bronze_transactions"), self.for_parsing("bronze_orders"))
-                return gold.sales_from_totals(gold.add_up_sales(lines))
+                return gold.sales_from_totals(gold.add_up_sales(self.sales()))
             case ["fact", "inventory"]:
                 return gold.fact_inventory(self["silver_inventory"])
         return self.archive.read(name)

@@ -177,7 +177,8 @@ def run_return_rates(spark: SparkSession, location: str) -> DataFrame:
 def run_sales_at_historic_prices(spark: SparkSession, location: str) -> DataFrame:
     """Till revenue and cost per month and brand, at the price and cost that held at each sale."""
     tables = open_tables(spark, location)
-    return sales_at_historic_prices(silver.sold_lines(tables["bronze_transactions"]), tables["scd2_products"])
+    lines = silver.sold_lines(tables.for_parsing("bronze_transactions"))
+    return sales_at_historic_prices(lines, tables["scd2_products"])
 
 
 def run_sales_by_customer_profile(spark: SparkSession, location: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from urllib.parse import unquote
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,36 +45,36 @@ class Archive:
 
     def read(self, table: str) -> DataFrame:
         """All rows of one of `TABLES`."""
-        path = self.folder / f"{table}.parquet"
-        return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(path.as_pattern())
+        return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self._path(table).as_pattern())
 
     def read_spread(self, table: str) -> DataFrame:
         """The same rows for work that parses each one: dealt out to all cores if the files would leave most idle."""
         rows = self.read(table)
-        return self._spread(rows) if self._has_few_splits(rows) else rows
+        return self._spread(rows) if self._has_few_splits(table) else rows
 
     def stream(self, feed: str) -> DataFrame:
         """The rows of a CSV feed or topic as a stream, which also picks up files that are added later."""
         table = FEED_TABLES[feed]
-        so_far = self.read(table)
         # A stream refuses the plain path of a file, but takes a pattern that matches a file or a folder.
         pattern = f"{self.folder.as_pattern()}/{{{table}.parquet}}"
-        rows = self.spark.readStream.schema(so_far.schema).options(**FILE_STREAM).parquet(pattern)
-        return self._spread(rows) if self._has_few_splits(so_far) else rows
+        rows = self.spark.readStream.schema(schemas.ddl(TABLES[table])).options(**FILE_STREAM).parquet(pattern)
+        return self._spread(rows) if self._has_few_splits(table) else rows
 
     def exports(self, collection: str) -> DataFrame:
         """Every export of a document collection."""
         return self.read_spread(EXPORT_TABLES[collection])
 
-    def _has_few_splits(self, rows: DataFrame) -> bool:
+    def _path(self, table: str) -> StoragePath:
+        return self.folder / f"{table}.parquet"
+
+    def _has_few_splits(self, table: str) -> bool:
         """Whether a scan would use under half the cores. A row group, however large, is read by one task."""
-        enough = self.spark.sparkContext.defaultParallelism / 2
-        uris = rows.inputFiles()
-        if len(uris) >= enough:
+        enough = math.ceil(self.spark.sparkContext.defaultParallelism / 2)
+        files = dict(islice(self._path(table).files(), enough))
+        if len(files) == enough or sum(files.values()) < _WORTH_SPREADING_BYTES:
             return False
-        files = [StoragePath(self.spark, unquote(uri)) for uri in uris]
-        splits = (min(file.row_groups(), math.ceil(file.size() / _SMALLEST_SPLIT_BYTES)) for file in files)
-        return sum(file.size() for file in files) >= _WORTH_SPREADING_BYTES and sum(splits) < enough
+        splits = (min(file.row_groups(), math.ceil(size / _SMALLEST_SPLIT_BYTES)) for file, size in files.items())
+        return sum(splits) < enough
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Neighbouring rows stay together, because they compress well and often add up to the same groups."""

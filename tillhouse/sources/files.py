@@ -18,6 +18,8 @@ FILE_STREAM = {
     "recursiveFileLookup": True,
 }
 
+_HIDDEN = ("_", ".")
+
 
 class StoragePath:
     """The few things that jobs do with folders and small files, through Hadoop's `FileSystem`."""
@@ -54,11 +56,18 @@ class StoragePath:
         """The sorted names in this folder, without those that Spark treats as hidden; none if it is missing."""
         listing = self._system.listStatus(self._path) if self.exists() else []
         names = (status.getPath().getName() for status in listing)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._system.getFileStatus(self._path).getLen()
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def files(self) -> Iterator[tuple[StoragePath, int]]:
+        """This file, or the files in this folder that aren't hidden or empty, each with its length in bytes."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is nothing at {self}")
+        listing = self._system.listFiles(self._path, False)
+        while listing.hasNext():
+            status = listing.next()
+            path, size = status.getPath(), status.getLen()
+            if size and not path.getName().startswith(_HIDDEN):
+                yield StoragePath(self.spark, path.toString()), size
 
     def row_groups(self) -> int:
         """The number of row groups in a Parquet file, from its footer."""
