@@ -134,6 +134,15 @@ def test_messages_land_unchanged_and_once(spark, tmp_path, warehouse):
     assert bag(warehouse.read("bronze_orders")) == bag(sum(batches, []))
 
 
+def test_an_archived_feed_may_be_partitioned_by_one_of_its_columns(spark, tmp_path, warehouse):
+    messages = [message(0, b"a"), message(0, b"b", partition=3)]
+    frame(spark, "order_messages", messages).write.parquet(
+        str(tmp_path / "order_messages.parquet"), partitionBy="msg_partition"
+    )
+    bronze.land_streams({"orders": Archive(spark, tmp_path).stream("orders")}, warehouse)
+    assert bag(warehouse.read("bronze_orders"), *schemas.ENVELOPE) == bag(messages)
+
+
 def test_an_empty_export_leaves_the_raw_table_alone(spark, warehouse):
     table = warehouse["bronze_products"]
     first, second = document("a", "2024-01-01", {"product_id": 1}), document("b", "2024-02-01", {"product_id": 2})

@@ -87,6 +87,13 @@ def test_equal_customers_share_a_segment_when_there_are_too_few_for_five(spark):
     assert found["a"] == found["b"] != found["c"] == found["d"]
 
 
+def test_five_distinct_points_give_five_segments_however_unequal_their_crowds(spark):
+    crowds = {0.0: 3000, 9000.0: 3000, 30.0: 30, 40.0: 1, 9001.0: 1}
+    habits = [(f"{revenue}-{n}", 0, 1, revenue) for revenue, size in crowds.items() for n in range(size)]
+    columns = "customer_id string, recency_days int, purchase_days bigint, revenue double"
+    assert segments.customer_segments(frame(spark, columns, habits)).select("segment").distinct().count() == 5
+
+
 def lift_over_best_sellers(known_sales, held_out_sales, products) -> float:
     """How many times more of the held-out purchases the suggestions find than the unbought best sellers do."""
     bought = recommendations.purchases(known_sales)

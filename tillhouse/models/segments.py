@@ -41,7 +41,11 @@ def customer_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
     point = F.array(*((log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)))
     points = habits.withColumn("features", array_to_vector(point))
     # Only the row solver copes with fewer distinct points than segments.
-    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, solver="row", seed=1).fit(points)
+    clustering = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, solver="row", seed=1)
+    model = clustering.fit(points)
+    if len(model.clusterCenters()) < segments:
+        # Where nearly all customers share a few points, the usual two draws of starting points can miss the others.
+        model = clustering.setInitSteps(4 * segments).fit(points)
     return model.transform(points).drop("features")
 
 

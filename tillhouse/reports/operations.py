@@ -47,7 +47,9 @@ def shelf_states(latest: DataFrame) -> DataFrame:
 def low_inventory_alerts(readings: DataFrame) -> DataFrame:
     """The shelves that are low now, emptiest first. A shelf that was low and has been refilled raises no alert."""
     low = latest_readings(readings.drop("event_id")).where(is_low())
-    return low.select(*SHELF, "stock_on_hand", "reorder_level", "restock_flag", "last_updated").orderBy("stock_on_hand")
+    # Sorted by the level alone, all empty shelves would go to one task.
+    emptiest_first = low.orderBy("stock_on_hand", *SHELF)
+    return emptiest_first.select(*SHELF, "stock_on_hand", "reorder_level", "restock_flag", "last_updated")
 
 
 def stock_cover_days(readings: DataFrame, sales: DataFrame) -> DataFrame:

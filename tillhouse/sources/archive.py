@@ -55,9 +55,12 @@ class Archive:
     def stream(self, feed: str) -> DataFrame:
         """The rows of a CSV feed or topic as a stream, which also picks up files that are added later."""
         table = FEED_TABLES[feed]
+        reader = self.spark.readStream.schema(schemas.ddl(TABLES[table])).options(**FILE_STREAM)
+        if not any(self._path(table).files()):
+            # The files lie in partition folders, whose values a recursive listing would not read.
+            return reader.option("recursiveFileLookup", False).parquet(self._path(table).as_pattern())
         # A stream refuses the plain path of a file, but takes a pattern that matches a file or a folder.
-        pattern = f"{self.folder.as_pattern()}/{{{table}.parquet}}"
-        rows = self.spark.readStream.schema(schemas.ddl(TABLES[table])).options(**FILE_STREAM).parquet(pattern)
+        rows = reader.parquet(f"{self.folder.as_pattern()}/{{{table}.parquet}}")
         return self._spread(rows) if self._has_few_splits(table) else rows
 
     def exports(self, collection: str) -> DataFrame:
