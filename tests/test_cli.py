@@ -40,6 +40,15 @@ def test_a_report_runs_straight_on_an_archive(spark, tmp_path, awkward_archive):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), awkward_archive, statement("top_stores"))
 
 
+def test_a_report_on_an_archive_follows_the_rules_of_the_settings(spark, tmp_path, awkward_archive):
+    (tmp_path / "settings.toml").write_text("[rules.silver_inventory]\nhas_store = 'store_id IS NOT NULL'\n")
+    report = "report", "latest_readings", "--archive", awkward_archive, "--output"
+    command(spark, *report, tmp_path / "default")
+    command(spark, "--settings", tmp_path / "settings.toml", *report, tmp_path / "strict")
+    stores = {name: set(bag(spark.read.parquet(str(tmp_path / name)), "store_id")) for name in ("default", "strict")}
+    assert stores == {"default": {("s1",), (None,)}, "strict": {("s1",)}}
+
+
 @pytest.mark.parametrize("name", ["silver_inventory", "fact_inventory"])
 def test_building_a_table_again_takes_in_what_is_new_and_doubles_nothing(spark, tmp_path, name):
     archive, messages = write_archive(tmp_path / "archive", {}), awkward.TABLE_ROWS["inventory_messages"]

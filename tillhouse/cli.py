@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -36,11 +35,11 @@ from tillhouse.telemetry.audit import AuditLog
 from tillhouse.telemetry.steps import time_query
 from tillhouse.warehouse import LAYER_OF, Warehouse
 
-Job = Callable[..., DataFrame]
+Job = Callable[[SparkSession, str, Settings], DataFrame]
 
 
 def _jobs(*modules: ModuleType) -> dict[str, Job]:
-    """The functions `run_<name>(spark, location)` of the modules, by name."""
+    """The functions `run_<name>(spark, location, settings)` of the modules, by name."""
     functions = (item for module in modules for item in vars(module).items())
     return {name.removeprefix("run_"): function for name, function in functions if name.startswith("run_")}
 
@@ -140,9 +139,7 @@ def _capture(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
 
 def _report(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Run a report or a model on the warehouse, or straight on an archive of feeds."""
-    report = partial(REPORTS[args.name], warehouse.spark, args.archive or settings.location)
-    if "settings" in inspect.signature(report).parameters:
-        report = partial(report, settings=settings)
+    report = partial(REPORTS[args.name], warehouse.spark, args.archive or settings.location, settings)
     _answer(report, args, _audit(warehouse, settings))
 
 

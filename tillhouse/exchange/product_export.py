@@ -81,6 +81,6 @@ def run_product_export_profile(spark: SparkSession, location: str, settings: Set
     return column_profile(export_per_product(figures, products, export), FIGURES)
 
 
-def run_external_benchmarks(spark: SparkSession, location: str) -> DataFrame:
+def run_external_benchmarks(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stand-in market figures for every current product."""
-    return market_benchmarks(open_tables(spark, location).current("products"))
+    return market_benchmarks(open_tables(spark, location, settings).current("products"))

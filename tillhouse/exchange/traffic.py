@@ -15,6 +15,7 @@ from tillhouse.operators.payloads import with_json_fields
 from tillhouse.operators.stacking import stack
 from tillhouse.plans import bronze
 from tillhouse.plans.model import Tables, open_tables
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.scratch import materialize
 
 # What the synthetic messages look like: the price of a product that has none, the reorder level of every shelf,
@@ -116,16 +117,16 @@ def _event_time(sent_at: datetime | None) -> Column:
     return (F.lit(sent_at) if sent_at else sold_at).alias("event_timestamp")
 
 
-def run_reference_keys(spark: SparkSession, location: str) -> DataFrame:
+def run_reference_keys(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The distinct store, date, customer and product keys of the raw master data."""
-    return reference_keys(open_tables(spark, location))
+    return reference_keys(open_tables(spark, location, settings))
 
 
-def run_generate_orders(spark: SparkSession, location: str) -> DataFrame:
+def run_generate_orders(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """As many synthetic order messages as there are customers."""
-    return order_messages(synthetic_sales(run_reference_keys(spark, location)))
+    return order_messages(synthetic_sales(run_reference_keys(spark, location, settings)))
 
 
-def run_generate_inventory(spark: SparkSession, location: str) -> DataFrame:
+def run_generate_inventory(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shelf readings that go with `run_generate_orders`."""
-    return inventory_messages(synthetic_sales(run_reference_keys(spark, location)))
+    return inventory_messages(synthetic_sales(run_reference_keys(spark, location, settings)))

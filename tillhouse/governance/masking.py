@@ -32,6 +32,6 @@ def mask_personal_data(rows: DataFrame, groups: Collection[str], settings: Setti
 
 def run_masked_customers(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customer history side by side as compliance and as a regional manager see it, to verify the policy."""
-    history = open_tables(spark, location)["scd2_customers"]
+    history = open_tables(spark, location, settings)["scd2_customers"]
     viewers = "data_compliance", "regional_manager"
     return stack("viewer_group", {group: mask_personal_data(history, [group], settings) for group in viewers})

@@ -12,6 +12,7 @@ from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.payloads import with_json_fields
 from tillhouse.plans.model import Tables, open_tables
 from tillhouse.reports.stores import regional_report, store_territories
+from tillhouse.settings import DEFAULTS, Settings
 
 # How the scope of a user without a territory is shown.
 UNRESTRICTED = "ALL_REGIONS (ADMIN)"
@@ -58,12 +59,12 @@ def _all_users(tables: Tables) -> DataFrame:
     return user_territories(tables["user_region_mapping"], tables.for_parsing("audit_logs"))
 
 
-def run_governance_scope(spark: SparkSession, location: str) -> DataFrame:
+def run_governance_scope(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The territories that each known user may see."""
-    return governance_scope(_all_users(open_tables(spark, location)))
+    return governance_scope(_all_users(open_tables(spark, location, settings)))
 
 
-def run_regional_sales_for_user(spark: SparkSession, location: str) -> DataFrame:
+def run_regional_sales_for_user(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The regional sales report as each known user sees it."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return rows_per_user(regional_report(tables), "store_region", _all_users(tables))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.model import open_tables
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.scratch import materialize
 
 BASKET = ("store_id", "customer_id", "order_date")
@@ -44,6 +45,6 @@ def frequent_product_sets(
     )
 
 
-def run_frequent_product_sets(spark: SparkSession, location: str) -> DataFrame:
+def run_frequent_product_sets(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sets of products that are often bought together."""
-    return frequent_product_sets(open_tables(spark, location).sales())
+    return frequent_product_sets(open_tables(spark, location, settings).sales())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import total
 from tillhouse.functions.times import utc_date
 from tillhouse.plans.model import open_tables
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.scratch import materialize
 
 HORIZON_DAYS = 28
@@ -77,6 +78,6 @@ def _damped_ratio(seen: float, expected: float) -> float:
     return (seen + CHAIN_EVIDENCE) / (expected + CHAIN_EVIDENCE)
 
 
-def run_store_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
+def run_store_demand_forecast(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each store's forecast till units for the latest four weeks, beside what it really sold."""
-    return backtest(open_tables(spark, location)["silver_transactions"])
+    return backtest(open_tables(spark, location, settings)["silver_transactions"])

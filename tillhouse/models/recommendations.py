@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans.model import open_tables
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.scratch import materialize
 
 SUGGESTIONS = 10
@@ -104,7 +105,7 @@ def _number(identifier: str) -> Column:
     return F.greatest(F.hash(identifier), F.lit(-(2**31) + 1))
 
 
-def run_product_recommendations(spark: SparkSession, location: str) -> DataFrame:
+def run_product_recommendations(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Ten current products to suggest to each customer, among those not yet bought."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return product_recommendations(purchases(tables.sales()), tables.current("products"))

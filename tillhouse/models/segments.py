@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.plans.model import open_tables
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.scratch import materialize
 
 HABITS = ("recency_days", "purchase_days", "revenue")
@@ -49,6 +50,6 @@ def customer_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
     return model.transform(points).drop("features")
 
 
-def run_customer_segments(spark: SparkSession, location: str) -> DataFrame:
+def run_customer_segments(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Five segments of customers by how recently, how often and how much they buy."""
-    return customer_segments(buying_habits(open_tables(spark, location).sales()))
+    return customer_segments(buying_habits(open_tables(spark, location, settings).sales()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.model import open_tables
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.telemetry.audit import SUCCEEDED
 
 MIN_RUNS = 5
@@ -40,6 +41,6 @@ def step_duration_model(audit_rows: DataFrame) -> DataFrame:
     )
 
 
-def run_step_duration_model(spark: SparkSession, location: str) -> DataFrame:
+def run_step_duration_model(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each step's duration grows with its rows, and how many runs were much slower than that."""
-    return step_duration_model(open_tables(spark, location)["audit_logs"])
+    return step_duration_model(open_tables(spark, location, settings)["audit_logs"])

@@ -13,6 +13,7 @@ from tillhouse.operators.latest import latest_instant
 from tillhouse.plans.gold import SHELF
 from tillhouse.plans.model import open_tables
 from tillhouse.reports.operations import shelf_timelines
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.scratch import materialize
 
 TEST_PERIOD = timedelta(days=7)
@@ -59,6 +60,6 @@ def _with_features(readings: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(columns)
 
 
-def run_low_stock_risk(spark: SparkSession, location: str) -> DataFrame:
+def run_low_stock_risk(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For the readings of the latest week, the predicted chance that the next one is low."""
-    return backtest(open_tables(spark, location).for_rereading("silver_inventory"))
+    return backtest(open_tables(spark, location, settings).for_rereading("silver_inventory"))

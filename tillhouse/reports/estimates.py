@@ -58,6 +58,6 @@ def run_approx_distinct_customers(spark: SparkSession, location: str, settings:
     return approx_distinct_customers(Warehouse.beside(spark, settings)["customer_sketches"].replace(sketches))
 
 
-def run_approx_best_sellers(spark: SparkSession, location: str) -> DataFrame:
+def run_approx_best_sellers(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The products with at least a thousandth of all till lines, and estimates of their lines."""
-    return approx_best_sellers(silver.sold_lines(open_tables(spark, location)["bronze_transactions"]))
+    return approx_best_sellers(silver.sold_lines(open_tables(spark, location, settings)["bronze_transactions"]))

@@ -13,6 +13,7 @@ from tillhouse.operators.payloads import READABLE
 from tillhouse.operators.stacking import stack
 from tillhouse.plans import bronze, silver
 from tillhouse.plans.model import Tables, open_tables
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources import schemas
 from tillhouse.sources.archive import EXPORT_TABLES, FEED_TABLES
 
@@ -102,29 +103,30 @@ def _offsets_with_successors(messages: DataFrame) -> DataFrame:
     return bitmaps.groupBy("msg_partition").agg(F.sum("values").alias("with_successors"))
 
 
-def run_table_row_counts(spark: SparkSession, location: str) -> DataFrame:
+def run_table_row_counts(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The size and freshness of every raw table."""
-    return table_row_counts(open_tables(spark, location))
+    return table_row_counts(open_tables(spark, location, settings))
 
 
-def run_ingest_file_profile(spark: SparkSession, location: str) -> DataFrame:
+def run_ingest_file_profile(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of till lines that each file brought in each load."""
-    return ingest_file_profile(open_tables(spark, location)["bronze_transactions"])
+    return ingest_file_profile(open_tables(spark, location, settings)["bronze_transactions"])
 
 
-def run_redelivered_lines(spark: SparkSession, location: str) -> DataFrame:
+def run_redelivered_lines(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of each till file had been delivered before, to find files that were sent twice."""
-    return redelivered_lines(open_tables(spark, location)["bronze_transactions"], schemas.CSV_COLUMNS["transactions"])
+    tables = open_tables(spark, location, settings)
+    return redelivered_lines(tables["bronze_transactions"], schemas.CSV_COLUMNS["transactions"])
 
 
-def run_arrival_delays(spark: SparkSession, location: str) -> DataFrame:
+def run_arrival_delays(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many days after a sale its line arrives, per channel."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return arrival_delays({channel: tables[f"silver_{feed}"] for feed, channel in silver.CHANNELS.items()})
 
 
-def run_message_offset_audit(spark: SparkSession, location: str) -> DataFrame:
+def run_message_offset_audit(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Volume, missing offsets and corrupt payloads of each partition of both topics."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     topics = {feed: tables.for_parsing(f"bronze_{feed}") for feed in schemas.PAYLOADS}
     return stack("feed", {feed: message_offset_audit(messages, feed) for feed, messages in topics.items()})

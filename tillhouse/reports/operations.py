@@ -12,6 +12,7 @@ from tillhouse.operators.latest import latest_instant, latest_per_key
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans.gold import SHELF
 from tillhouse.plans.model import open_tables
+from tillhouse.settings import DEFAULTS, Settings
 
 # Readings of a shelf are ordered by their own time and, where that ties or is missing, by their arrival.
 READING_ORDER = ("last_updated", "ingested_at", "msg_partition", "msg_offset")
@@ -94,28 +95,28 @@ def low_stock_episodes(readings: DataFrame) -> DataFrame:
     )
 
 
-def run_order_velocity(spark: SparkSession, location: str) -> DataFrame:
+def run_order_velocity(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Streamed orders and units per minute over the 24 hours up to the last message received."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return order_velocity(tables["silver_orders"], latest_instant(tables["bronze_orders"], "ingested_at"))
 
 
-def run_latest_readings(spark: SparkSession, location: str) -> DataFrame:
+def run_latest_readings(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What is on every shelf now, by its latest reading."""
-    return shelf_states(latest_readings(open_tables(spark, location)["silver_inventory"]))
+    return shelf_states(latest_readings(open_tables(spark, location, settings)["silver_inventory"]))
 
 
-def run_low_inventory_alerts(spark: SparkSession, location: str) -> DataFrame:
+def run_low_inventory_alerts(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shelves whose latest reading calls for restocking."""
-    return low_inventory_alerts(open_tables(spark, location)["silver_inventory"])
+    return low_inventory_alerts(open_tables(spark, location, settings)["silver_inventory"])
 
 
-def run_stock_cover_days(spark: SparkSession, location: str) -> DataFrame:
+def run_stock_cover_days(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many days the stock of each shelf lasts at its recent rate of sale."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return stock_cover_days(tables["silver_inventory"], tables.sales())
 
 
-def run_low_stock_episodes(spark: SparkSession, location: str) -> DataFrame:
+def run_low_stock_episodes(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each period in which a shelf stayed low, and when it was refilled."""
-    return low_stock_episodes(open_tables(spark, location).for_rereading("silver_inventory"))
+    return low_stock_episodes(open_tables(spark, location, settings).for_rereading("silver_inventory"))

@@ -104,13 +104,13 @@ def run_layer_reconciliation(spark: SparkSession, location: str, settings: Setti
     return layer_reconciliation(open_tables(spark, location, settings))
 
 
-def run_orphan_fact_keys(spark: SparkSession, location: str) -> DataFrame:
+def run_orphan_fact_keys(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids in the sales fact that no current dimension row explains, with their revenue."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     dimensions = {name: tables.current(f"{name}s") for name in ("store", "product", "customer")}
     return orphan_fact_keys(tables["fact_sales"], dimensions)
 
 
-def run_duplicate_customer_groups(spark: SparkSession, location: str) -> DataFrame:
+def run_duplicate_customer_groups(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The groups of accounts that share an email address or a phone number."""
-    return duplicate_customer_groups(open_tables(spark, location).current("customers"))
+    return duplicate_customer_groups(open_tables(spark, location, settings).current("customers"))

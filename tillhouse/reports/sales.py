@@ -14,6 +14,7 @@ from tillhouse.functions.times import midnight, utc_date, utc_month
 from tillhouse.operators.history import with_version_at
 from tillhouse.plans import silver
 from tillhouse.plans.model import open_tables
+from tillhouse.settings import DEFAULTS, Settings
 
 # What stands in for missing product data: the share of its price that a product is taken to cost, and its brand.
 ASSUMED_COST_SHARE = 0.6
@@ -151,43 +152,43 @@ def _brand() -> Column:
     return F.coalesce("product_brand", F.lit(NO_BRAND)).alias("product_brand")
 
 
-def run_profit_margins(spark: SparkSession, location: str) -> DataFrame:
+def run_profit_margins(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue, profit and margin of the whole chain."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return profit_margins(tables["fact_sales"], tables.current("products"))
 
 
-def run_yoy_growth(spark: SparkSession, location: str) -> DataFrame:
+def run_yoy_growth(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month's revenue against the same month a year before."""
-    return yoy_growth(open_tables(spark, location).sales())
+    return yoy_growth(open_tables(spark, location, settings).sales())
 
 
-def run_brand_breakdown(spark: SparkSession, location: str) -> DataFrame:
+def run_brand_breakdown(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue and units sold by brand."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return brand_breakdown(tables.product_sales(), tables.current("products"))
 
 
-def run_return_rates(spark: SparkSession, location: str) -> DataFrame:
+def run_return_rates(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Units returned against units sold, per product."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return return_rates(tables.product_sales(), tables["bronze_returns"])
 
 
-def run_sales_at_historic_prices(spark: SparkSession, location: str) -> DataFrame:
+def run_sales_at_historic_prices(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Till revenue and cost per month and brand, at the price and cost that held at each sale."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     lines = silver.sold_lines(tables.for_parsing("bronze_transactions"))
     return sales_at_historic_prices(lines, tables["scd2_products"])
 
 
-def run_sales_by_customer_profile(spark: SparkSession, location: str) -> DataFrame:
+def run_sales_by_customer_profile(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Yearly sales by the country, income band and education that customers had when they bought."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return sales_by_customer_profile(tables.sales(), tables["scd2_customers"])
 
 
-def run_price_change_effects(spark: SparkSession, location: str) -> DataFrame:
+def run_price_change_effects(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Units sold in the two weeks before and after each change of price."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return price_change_effects(tables.sales(), tables["scd2_products"])

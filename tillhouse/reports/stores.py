@@ -12,6 +12,7 @@ from tillhouse.functions.numbers import rounded, total
 from tillhouse.functions.times import cell_instant, utc_date
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.model import Tables, open_tables
+from tillhouse.settings import DEFAULTS, Settings
 
 LEADERBOARD_SIZE = 10
 
@@ -109,29 +110,29 @@ def _store_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy("store_id").agg(F.sum("daily_revenue").alias("revenue"), F.sum("order_count").alias("orders"))
 
 
-def run_regional_store_sales(spark: SparkSession, location: str) -> DataFrame:
+def run_regional_store_sales(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue and transactions of each store, with its territory."""
-    return regional_report(open_tables(spark, location))
+    return regional_report(open_tables(spark, location, settings))
 
 
-def run_top_stores(spark: SparkSession, location: str) -> DataFrame:
+def run_top_stores(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten stores with the highest revenue."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return top_stores(tables.sales(), tables.current("stores"))
 
 
-def run_top_stores_by_region(spark: SparkSession, location: str) -> DataFrame:
+def run_top_stores_by_region(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten stores with the highest revenue in each territory."""
-    return top_stores_by_region(run_regional_store_sales(spark, location))
+    return top_stores_by_region(run_regional_store_sales(spark, location, settings))
 
 
-def run_sales_rollup(spark: SparkSession, location: str) -> DataFrame:
+def run_sales_rollup(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sales and distinct customers of the chain and of each state, city and store."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return sales_rollup(tables.sales(), tables.current("stores"))
 
 
-def run_store_daily_trend(spark: SparkSession, location: str) -> DataFrame:
+def run_store_daily_trend(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every store's revenue on every calendar day, with seven-day and year-to-date totals."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return store_daily_trend(tables.sales(), tables.current("stores"), tables["dim_calendar"])

@@ -14,6 +14,7 @@ from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.payloads import with_json_fields
 from tillhouse.plans.model import open_tables
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sources.archive import Archive
 from tillhouse.telemetry.audit import CAPTURED, FAILED, IMPORTED, AuditLog, AuditTable, new_label
 from tillhouse.telemetry.flows import flow_summary, job_name
 from tillhouse.telemetry.views import replace_session_views
@@ -91,20 +92,24 @@ def _audit_rows(summaries: DataFrame, environment: str) -> DataFrame:
     )
 
 
-def run_capture_watermark(spark: SparkSession, location: str) -> DataFrame:
+def run_capture_watermark(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each job, the newest event time that the audit log has captured."""
-    return capture_watermark(open_tables(spark, location).for_parsing("audit_logs"))
+    return capture_watermark(open_tables(spark, location, settings).for_parsing("audit_logs"))
 
 
 def run_telemetry_capture(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, job_ids: Sequence[str] | None = None
+    spark: SparkSession,
+    archive_path: str,
+    settings: Settings = DEFAULTS,
+    job_ids: Sequence[str] | None = None,
+    replace_views: bool = False,
 ) -> DataFrame:
-    """Capture the event log at `location` into an audit table that starts as a copy of the run log there.
+    """Capture an archived event log into an audit table that starts as a copy of the archived run log.
 
     The table lies in the warehouse of the settings or, without one, in scratch space. Returns the appended rows.
     """
-    tables = open_tables(spark, location)
-    table = Warehouse.of(spark, settings)["audit_logs"]
-    table.create(starting_from=tables["audit_logs"])
-    appended = capture_flows(tables.for_parsing("flow_events"), AuditLog(table, settings.environment), job_ids)
+    archive, table = Archive(spark, archive_path), Warehouse.of(spark, settings)["audit_logs"]
+    table.create(starting_from=archive.read("audit_logs"))
+    audit = AuditLog(table, settings.environment)
+    appended = capture_flows(archive.read_spread("flow_events"), audit, job_ids, replace_views)
     return appended.select(F.get_json_object("metadata", "$.event_key").alias("event_key"), "*")

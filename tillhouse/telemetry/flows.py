@@ -12,7 +12,7 @@ from tillhouse.operators.graphs import shortest_paths
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.payloads import with_json_fields
 from tillhouse.plans.model import open_tables
-from tillhouse.settings import DEFAULTS
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.telemetry.audit import FAILED, SUCCESS, UNKNOWN_USER, failure_text
 from tillhouse.warehouse import Warehouse
 
@@ -145,30 +145,30 @@ def _progress_events(events: DataFrame) -> DataFrame:
     return of_a_job.where(F.col("origin.flow_name") != PLACEHOLDER_FLOW)
 
 
-def run_flow_summary(spark: SparkSession, location: str) -> DataFrame:
+def run_flow_summary(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per table and update with its outcome, rows, duration and quality results."""
-    return flow_summary(open_tables(spark, location).for_parsing("flow_events"))
+    return flow_summary(open_tables(spark, location, settings).for_parsing("flow_events"))
 
 
-def run_expectation_drop_rates(spark: SparkSession, location: str) -> DataFrame:
+def run_expectation_drop_rates(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily drop rate of each quality rule, from the results that the runs logged."""
-    return expectation_drop_rates(run_flow_summary(spark, location))
+    return expectation_drop_rates(run_flow_summary(spark, location, settings))
 
 
-def run_stale_captures(spark: SparkSession, location: str) -> DataFrame:
+def run_stale_captures(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The flows whose audit row was captured before they had ended."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location, settings)
     return stale_captures(flow_summary(tables.for_parsing("flow_events")), tables["audit_logs"])
 
 
-def run_dataset_lineage(spark: SparkSession, location: str) -> DataFrame:
+def run_dataset_lineage(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every table that a table feeds, directly or not, to show how far a failure reaches."""
-    return dataset_lineage(open_tables(spark, location)["flow_events"])
+    return dataset_lineage(open_tables(spark, location, settings)["flow_events"])
 
 
-def run_audit_failure_rows(spark: SparkSession, location: str) -> DataFrame:
+def run_audit_failure_rows(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the errors of the event log to a new audit table, and return its rows with their event ids."""
     table = Warehouse.scratch(spark)["audit_logs"]
-    table.append(failure_rows(open_tables(spark, location).for_parsing("flow_events"), DEFAULTS.environment))
+    table.append(failure_rows(open_tables(spark, location, settings).for_parsing("flow_events"), settings.environment))
     event_id = F.get_json_object("metadata", "$.event_id").cast("bigint").alias("event_id")
     return table.read().select(event_id, "*").drop("execution_time_seconds", "metadata")

@@ -12,6 +12,7 @@ from tillhouse.functions.times import since_day_before, utc_date
 from tillhouse.operators.latest import latest_instant
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans.model import open_tables
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources import schemas
 from tillhouse.telemetry.audit import BENCHMARK, FAILED, STARTED, SUCCEEDED, SUCCESS
 from tillhouse.telemetry.flows import JOB_PREFIX
@@ -144,47 +145,47 @@ def _newest(rows: DataFrame, limit: int) -> DataFrame:
     return rows.orderBy(F.desc("log_timestamp"), *others).limit(limit)
 
 
-def run_job_success_rates(spark: SparkSession, location: str) -> DataFrame:
+def run_job_success_rates(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job's successes and failures as a share of all its log rows."""
-    return job_success_rates(open_tables(spark, location)["audit_logs"])
+    return job_success_rates(open_tables(spark, location, settings)["audit_logs"])
 
 
-def run_ingestion_metrics(spark: SparkSession, location: str) -> DataFrame:
+def run_ingestion_metrics(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Records, mean duration and last activity of each step over the last 24 hours that the log covers."""
-    audit_rows = open_tables(spark, location)["audit_logs"]
+    audit_rows = open_tables(spark, location, settings)["audit_logs"]
     return ingestion_metrics(audit_rows, latest_instant(audit_rows, "log_timestamp"))
 
 
-def run_volume_timeline(spark: SparkSession, location: str) -> DataFrame:
+def run_volume_timeline(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Records and mean duration of successful steps, per day and job."""
-    return volume_timeline(open_tables(spark, location)["audit_logs"])
+    return volume_timeline(open_tables(spark, location, settings)["audit_logs"])
 
 
-def run_error_log(spark: SparkSession, location: str) -> DataFrame:
+def run_error_log(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 50 newest audit rows that failed or have an error message."""
-    return error_log(open_tables(spark, location)["audit_logs"])
+    return error_log(open_tables(spark, location, settings)["audit_logs"])
 
 
-def run_recent_captured_flows(spark: SparkSession, location: str) -> DataFrame:
+def run_recent_captured_flows(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 20 newest captured flows, to verify that telemetry arrives."""
-    return recent_captured_flows(open_tables(spark, location)["audit_logs"])
+    return recent_captured_flows(open_tables(spark, location, settings)["audit_logs"])
 
 
-def run_benchmark_throughput(spark: SparkSession, location: str) -> DataFrame:
+def run_benchmark_throughput(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The records per second of every timed query."""
-    return benchmark_throughput(open_tables(spark, location)["audit_logs"])
+    return benchmark_throughput(open_tables(spark, location, settings)["audit_logs"])
 
 
-def run_failure_recovery_times(spark: SparkSession, location: str) -> DataFrame:
+def run_failure_recovery_times(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each failed step took to succeed again, and which failures are still open."""
-    return failure_recovery_times(open_tables(spark, location)["audit_logs"])
+    return failure_recovery_times(open_tables(spark, location, settings)["audit_logs"])
 
 
-def run_unfinished_runs(spark: SparkSession, location: str) -> DataFrame:
+def run_unfinished_runs(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The steps that started and never logged an outcome."""
-    return unfinished_runs(open_tables(spark, location)["audit_logs"])
+    return unfinished_runs(open_tables(spark, location, settings)["audit_logs"])
 
 
-def run_approx_step_durations(spark: SparkSession, location: str) -> DataFrame:
+def run_approx_step_durations(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The estimated median and tail duration of every step and timed query."""
-    return approx_step_durations(open_tables(spark, location)["audit_logs"])
+    return approx_step_durations(open_tables(spark, location, settings)["audit_logs"])

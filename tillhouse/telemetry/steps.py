@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.model import open_tables
 from tillhouse.plans.writing import write_table
+from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import SnapshotTable, StreamTable
 from tillhouse.telemetry.audit import BENCHMARK, AuditLog, standard_rows
 from tillhouse.warehouse import Warehouse
@@ -50,9 +51,9 @@ def time_query(audit: AuditLog, name: str, build: Callable[[], DataFrame]) -> tu
     return rows, seconds
 
 
-def run_audit_append(spark: SparkSession, location: str) -> DataFrame:
+def run_audit_append(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Standardise the rows of a run log, append them to a new audit table, and return that with each row's user."""
     table = Warehouse.scratch(spark)["audit_logs"]
     table.create()
-    table.append(standard_rows(open_tables(spark, location).for_parsing("audit_logs")))
+    table.append(standard_rows(open_tables(spark, location, settings).for_parsing("audit_logs")))
     return table.read().withColumn("user_id", F.get_json_object("metadata", "$.user"))

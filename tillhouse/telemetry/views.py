@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.model import open_tables
+from tillhouse.settings import DEFAULTS, Settings
 
 HEALTH_VIEW = "vw_pipeline_health_summary"
 ERROR_VIEW = "vw_active_error_tracebacks"
@@ -49,13 +50,13 @@ def replace_session_views(audit_rows: DataFrame) -> None:
     replace_views(audit_rows.sparkSession, "vw_audit_rows")
 
 
-def run_health_summary(spark: SparkSession, location: str) -> DataFrame:
+def run_health_summary(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The health of every step, answered from its view."""
-    replace_session_views(open_tables(spark, location)["audit_logs"])
+    replace_session_views(open_tables(spark, location, settings)["audit_logs"])
     return spark.table(HEALTH_VIEW)
 
 
-def run_error_tracebacks(spark: SparkSession, location: str) -> DataFrame:
+def run_error_tracebacks(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every failed step, newest first, answered from its view."""
-    replace_session_views(open_tables(spark, location)["audit_logs"])
+    replace_session_views(open_tables(spark, location, settings)["audit_logs"])
     return spark.table(ERROR_VIEW)
