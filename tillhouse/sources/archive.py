@@ -31,8 +31,9 @@ FEED_TABLES = {
     "inventory": "inventory_messages",
 }
 
-# By default Spark cuts no file into pieces below 4 MiB. Under half a MiB, a shuffle costs more than it saves.
+# By default Spark cuts files into pieces of 4 to 128 MiB. Under half a MiB, a shuffle costs more than it saves.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_LARGEST_SPLIT_BYTES = 128 * 1024 * 1024
 _WORTH_SPREADING_BYTES = 512 * 1024
 
 
@@ -52,6 +53,12 @@ class Archive:
         rows = self.read(table)
         return self._spread(rows) if self._has_few_splits(table) else rows
 
+    def read_for_stretches(self, table: str, stretches: int) -> DataFrame:
+        """Like `read_spread`, for work on one stretch of the table at a time. Spark sizes its splits for the whole."""
+        rows, size = self.read(table), self._path(table).size()
+        worthwhile = _WORTH_SPREADING_BYTES <= size < stretches * self._enough_splits * _LARGEST_SPLIT_BYTES
+        return self._spread(rows) if worthwhile else rows
+
     def stream(self, feed: str) -> DataFrame:
         """The rows of a CSV feed or topic as a stream, which also picks up files that are added later."""
         table = FEED_TABLES[feed]
@@ -70,9 +77,13 @@ class Archive:
     def _path(self, table: str) -> StoragePath:
         return self.folder / f"{table}.parquet"
 
+    @property
+    def _enough_splits(self) -> int:
+        return math.ceil(self.spark.sparkContext.defaultParallelism / 2)
+
     def _has_few_splits(self, table: str) -> bool:
         """Whether a scan would use under half the cores. A row group, however large, is read by one task."""
-        enough = math.ceil(self.spark.sparkContext.defaultParallelism / 2)
+        enough = self._enough_splits
         files = dict(islice(self._path(table).files(), enough))
         if len(files) == enough or sum(files.values()) < _WORTH_SPREADING_BYTES:
             return False

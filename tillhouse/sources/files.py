@@ -69,6 +69,10 @@ class StoragePath:
             if size and not path.getName().startswith(_HIDDEN):
                 yield StoragePath(self.spark, path.toString()), size
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def row_groups(self) -> int:
         """The number of row groups in a Parquet file, from its footer."""
         reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
