@@ -80,6 +80,5 @@ def run_incremental_refresh(spark: SparkSession, archive_path: str, settings: Se
     """The sales fact with every line priced from the catalog of the update in which it arrived."""
     archive = Archive(spark, archive_path)
     backfill = SalesBackfill(spark, Warehouse.beside(spark, settings).folder / "backfill", settings)
-    updates = len(history.export_times(archive.read("product_docs"))) + 1
-    lines, messages = (archive.read_for_stretches(table, updates) for table in ("pos_transactions", "order_messages"))
+    lines, messages = (archive.read_spread(table) for table in ("pos_transactions", "order_messages"))
     return backfill.catch_up(lines, messages, archive.exports("products"))

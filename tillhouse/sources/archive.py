@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.sources import schemas
 from tillhouse.sources.files import FILE_STREAM, StoragePath
+from tillhouse.sources.spreading import spread
 
 EXPORT_TABLES = {"customers": "customer_docs", "products": "product_docs"}
 
@@ -31,11 +28,6 @@ FEED_TABLES = {
     "inventory": "inventory_messages",
 }
 
-# By default Spark cuts files into pieces of 4 to 128 MiB. Under half a MiB, a shuffle costs more than it saves.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_LARGEST_SPLIT_BYTES = 128 * 1024 * 1024
-_WORTH_SPREADING_BYTES = 512 * 1024
-
 
 class Archive:
     """Reads the archived feeds and logs with their declared schemas, as batches or as streams."""
@@ -50,14 +42,7 @@ class Archive:
 
     def read_spread(self, table: str) -> DataFrame:
         """The same rows for work that parses each one: dealt out to all cores if the files would leave most idle."""
-        rows = self.read(table)
-        return self._spread(rows) if self._has_few_splits(table) else rows
-
-    def read_for_stretches(self, table: str, stretches: int) -> DataFrame:
-        """Like `read_spread`, for work on one stretch of the table at a time. Spark sizes its splits for the whole."""
-        rows, size = self.read(table), self._path(table).size()
-        worthwhile = _WORTH_SPREADING_BYTES <= size < stretches * self._enough_splits * _LARGEST_SPLIT_BYTES
-        return self._spread(rows) if worthwhile else rows
+        return spread(self.read(table), self._path(table))
 
     def stream(self, feed: str) -> DataFrame:
         """The rows of a CSV feed or topic as a stream, which also picks up files that are added later."""
@@ -67,8 +52,7 @@ class Archive:
             # The files lie in partition folders, whose values a recursive listing would not read.
             return reader.option("recursiveFileLookup", False).parquet(self._path(table).as_pattern())
         # A stream refuses the plain path of a file, but takes a pattern that matches a file or a folder.
-        rows = reader.parquet(f"{self.folder.as_pattern()}/{{{table}.parquet}}")
-        return self._spread(rows) if self._has_few_splits(table) else rows
+        return spread(reader.parquet(f"{self.folder.as_pattern()}/{{{table}.parquet}}"), self._path(table))
 
     def exports(self, collection: str) -> DataFrame:
         """Every export of a document collection."""
@@ -76,21 +60,3 @@ class Archive:
 
     def _path(self, table: str) -> StoragePath:
         return self.folder / f"{table}.parquet"
-
-    @property
-    def _enough_splits(self) -> int:
-        return math.ceil(self.spark.sparkContext.defaultParallelism / 2)
-
-    def _has_few_splits(self, table: str) -> bool:
-        """Whether a scan would use under half the cores. A row group, however large, is read by one task."""
-        enough = self._enough_splits
-        files = dict(islice(self._path(table).files(), enough))
-        if len(files) == enough or sum(files.values()) < _WORTH_SPREADING_BYTES:
-            return False
-        splits = (min(file.row_groups(), math.ceil(size / _SMALLEST_SPLIT_BYTES)) for file, size in files.items())
-        return sum(splits) < enough
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Neighbouring rows stay together, because they compress well and often add up to the same groups."""
-        stretch = F.expr("int(_metadata.row_index DIV 1024)")
-        return rows.repartitionById(self.spark.sparkContext.defaultParallelism, stretch)
