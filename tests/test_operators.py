@@ -110,9 +110,10 @@ def hops_from(start, links) -> dict:
     return found
 
 
-@pytest.mark.parametrize("rows_per_task", [50, 1000])
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, monkeypatch, rows_per_task):
-    monkeypatch.setattr("tillhouse.operators.groups.ROWS_PER_TASK", rows_per_task)
+@pytest.mark.parametrize(("links_per_task", "limit"), [(50, 10), (1000, 100_000)])
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, monkeypatch, configure, links_per_task, limit):
+    monkeypatch.setattr("tillhouse.operators.graphs.LINKS_PER_TASK", links_per_task)
+    configure({BROADCAST_LIMIT: str(limit)})
     draw = random.Random(2)
     chain = draw.sample(range(150), 150)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(200, 300)), (500, 500)]

@@ -2,47 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Row
+import math
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.groups import with_group_minimum
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.lookup import Lookup
+from tillhouse.sources.scratch import keeps_only_result, materialize
+
+# The links are often a tiny part of the data that the session's shuffle partitions were chosen for.
+LINKS_PER_TASK = 50_000
 
 
+@keeps_only_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Map `node` to `root`, the smallest node connected to it, given undirected links in two columns.
 
-    Roots themselves have no row. This is the alternating algorithm of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014): no pass adds to the number of links, and each component ends as a star.
+    Roots themselves have no row. Each pass makes every node's smallest neighbour its parent, points the node at its
+    grandparent, and moves all other links up to the parents of their ends: connect, shortcut and alter in Liu and
+    Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). No pass adds to the number of
+    links, and the links of a hub are never brought together.
     """
     one, other = links.columns
-    downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(downward.where("node <> root").distinct())
-    while (shape := _shape(edges)).tangled:
-        edges = materialize(_small_star(_large_star(edges, shape.degree), shape.degree))
+    edges, count, moving = _stored(links.select(*_downward(one, other), F.lit(True).alias("moved")))
+    while moving:
+        tasks = math.ceil(count / LINKS_PER_TASK)
+        edges, count, moving = _stored(_moved_up(edges, tasks), tasks)
     return edges
 
 
-def _large_star(edges: DataFrame, degree: int) -> DataFrame:
-    """Point the larger neighbours of each node at the smallest node around it. No node points at more than before."""
-    around = edges.selectExpr("stack(2, node, root, root, node) AS (centre, node)")
-    larger = with_group_minimum(around, ["centre"], "node", "lowest", degree).where("node > centre")
-    return larger.selectExpr("node", "least(lowest, centre) AS root")
+def _downward(one: str, other: str) -> list[Column]:
+    return [F.greatest(one, other).alias("node"), F.least(one, other).alias("root")]
 
 
-def _small_star(edges: DataFrame, degree: int) -> DataFrame:
-    """Point each node and its smaller neighbours at the smallest of them."""
-    smaller = with_group_minimum(edges, ["node"], "root", "lowest", degree)
-    return smaller.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+def _moved_up(edges: DataFrame, tasks: int) -> DataFrame:
+    smallest = edges.groupBy(F.col("node").alias("child")).agg(F.min("root").alias("parent"))
+    parents = Lookup(smallest.coalesce(tasks), "child")
+    upper = parents.join(edges.withColumn("child", F.col("node"))).selectExpr(
+        "if(root = parent, node, parent) AS one", "root AS child", "root <> parent AS crossing"
+    )
+    both = parents.join(upper, "left").withColumn("other", F.coalesce("parent", "child"))
+    return both.select(*_downward("one", "other"), F.expr("crossing OR parent IS NOT NULL AS moved"))
 
 
-def _shape(edges: DataFrame) -> Row:
-    """The greatest `degree` of any node, and `tangled` unless every node that points somewhere has no other link."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    nodes = ends.groupBy("node").agg(F.expr("count(*) AS links"), F.expr("bool_or(points) AS points"))
-    return nodes.selectExpr("max(links) AS degree", "bool_or(points AND links > 1) AS tangled").first()
+def _stored(edges: DataFrame, tasks: int | None = None) -> tuple[DataFrame, int, bool]:
+    """The distinct edges without loops, their number, and whether any of them has `moved`."""
+    seen = Observation()
+    distinct = edges.where("node <> root").groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+    counted = distinct.observe(seen, F.count("*").alias("edges"), F.bool_or("moved").alias("moved")).drop("moved")
+    return materialize(counted.coalesce(tasks) if tasks else counted), seen.get["edges"], bool(seen.get["moved"])
 
 
+@keeps_only_result
 def shortest_paths(links: DataFrame) -> DataFrame:
     """The fewest `hops` from each `source` to every other `target` it reaches, given directed links in two columns.
 

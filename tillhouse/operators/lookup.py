@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tillhouse.sources.schemas import quoted
 from tillhouse.sources.scratch import materialize
 
 BROADCAST_LIMIT = "spark.tillhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Hot keys are looked for in this fraction of the rows, and split until each piece has about 1 / SHARES of them.
+# Hot keys are looked for in this fraction of the rows, and split until each piece has at most 1 / SHARES of them.
 SAMPLE_FRACTION = 0.01
 SHARES = 1000
 
@@ -26,15 +28,14 @@ class Lookup:
     """A table to look rows up in. It is computed and measured once, however many joins and batches use it.
 
     A table within `spark.tillhouse.broadcastLimitBytes` is broadcast, and the rows are not shuffled at all. A larger
-    one is joined in a shuffle in which the hot keys are salted. They are found in the batch that `sample` gives, which
-    a stream needs, or else in a sample of the rows themselves. A sample only decides which task a row goes to, never
-    what comes out, and a hot key that it misses is left to adaptive execution to split.
+    one is joined in a shuffle in which the hot keys are salted. They are found in a sample of the rows themselves, or
+    in the one that `sample` gives where that is cheaper to compute. A sample only decides which task a row goes to,
+    never what comes out, and a hot key that it misses is left to adaptive execution to split.
     """
 
     def __init__(self, table: DataFrame, *keys: str, sample: Sample | None = None) -> None:
-        row_bytes = F.octet_length(F.to_csv(F.struct("*"))) + _BYTES_PER_VALUE * len(table.columns)
         measured = Observation()
-        self.table = materialize(table.observe(measured, F.sum(row_bytes).alias("bytes")))
+        self.table = materialize(table.observe(measured, F.sum(_row_bytes(table)).alias("bytes")))
         self.size_in_bytes = measured.get["bytes"] or 0
         self.keys = list(keys)
         self.sample = sample
@@ -63,14 +64,31 @@ class Lookup:
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         if self.sample:
             return self._expected_hot_keys
-        return self._hot_keys_in(self.table.limit(0) if rows.isStreaming else rows.sample(SAMPLE_FRACTION, seed=0))
+        return hot_keys(self.table.limit(0) if rows.isStreaming else rows.sample(SAMPLE_FRACTION, seed=0), self.keys)
 
     @cached_property
     def _expected_hot_keys(self) -> DataFrame:
-        return self._hot_keys_in(self.sample())
+        return hot_keys(self.sample(), self.keys)
 
-    def _hot_keys_in(self, sample: DataFrame) -> DataFrame:
-        """The keys that need more than one copy. Each has over 1 / SHARES of the sample, so they are under SHARES."""
-        counts = sample.groupBy(*self.keys).count()
-        copies = F.ceil(F.col("count") * SHARES / counts.select(F.sum("count")).scalar())
-        return materialize(counts.select(*self.keys, copies.alias("_copies")).where("_copies > 1"))
+
+def hot_keys(sample: DataFrame, keys: Sequence[str], pieces: str = "_copies") -> DataFrame:
+    """The keys that hold more than one share of a sample, each with the number of `pieces` to split it into.
+
+    There are `SHARES` shares, or one per shuffle partition if those are more. That also bounds the rows of the result.
+    """
+    shares = max(SHARES, int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counts = sample.groupBy(*keys).count()
+    needed = F.ceil(F.col("count") * shares / counts.select(F.sum("count")).scalar())
+    return materialize(counts.select(*keys, needed.alias(pieces)).where(F.col(pieces) > 1))
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    size = F.lit(_BYTES_PER_VALUE * len(table.columns))
+    for field in table.schema:
+        value = F.col(quoted(field.name))
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(value))
+        elif not isinstance(field.dataType, AtomicType):
+            # A nested value takes at least three characters in print, and eight bytes besides its text in memory.
+            size += 3 * F.zeroifnull(F.octet_length(value.cast("string")))
+    return size

@@ -104,8 +104,11 @@ class StoragePath:
         draft.rename(self)
 
     def read_text(self) -> str:
-        with self.lines() as lines:
-            return "".join(lines)
+        stream = self._system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     @contextmanager
     def lines(self) -> Iterator[Iterator[str]]:

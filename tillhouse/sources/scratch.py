@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import StoragePath
 
+P = ParamSpec("P")
+
+_STEPS: ContextVar[list[StoragePath]] = ContextVar("steps")
+
 
 def scratch_folder(spark: SparkSession) -> StoragePath:
     """A new, empty folder under `spark.checkpoint.dir`, which is removed when the application ends."""
@@ -20,9 +28,29 @@ def scratch_folder(spark: SparkSession) -> StoragePath:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Unlike a checkpoint, Parquet keeps column pruning and true sizes."""
-    path = str(scratch_folder(rows.sparkSession) / "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession)
+    _STEPS.get([]).append(folder)
+    rows.write.parquet(str(folder / "rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder / "rows"))
+
+
+def keeps_only_result(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job of several steps store its result, and then remove whatever it materialized on the way."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        steps: list[StoragePath] = []
+        outer = _STEPS.set(steps)
+        try:
+            rows = job(*args, **kwargs)
+        finally:
+            _STEPS.reset(outer)
+        result = materialize(rows)
+        for folder in steps:
+            folder.remove()
+        return result
+
+    return run
 
 
 def _shared_folder(spark: SparkSession) -> str:
