@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql
 from tillhouse.crosscheck import statement
-from tillhouse.exchange import traffic
+from tillhouse.exchange import master_keys
 from tillhouse.governance import masking, territories
 from tillhouse.models import baskets, step_durations
 from tillhouse.plans import backfill, builds
@@ -84,7 +84,7 @@ JOBS = [
     health.run_unfinished_runs,
     baskets.run_frequent_product_sets,
     step_durations.run_step_duration_model,
-    traffic.run_reference_keys,
+    master_keys.run_reference_keys,
 ]
 
 

@@ -1,56 +1,11 @@
 from __future__ import annotations
 
-import json
-from datetime import date
-
 import pytest
 
-from tests.building import at, bag, frame, listed
-from tillhouse.exchange import product_export, traffic
+from tillhouse.exchange import product_export
 from tillhouse.sources.tables import CsvExport
 
 
-def payloads(messages) -> dict[int, dict]:
-    bodies = [json.loads(value) | {"key": key} for key, value in listed(messages)]
-    return {int((body.get("order_id") or body["event_id"])[4:]): body for body in bodies}
-
-
-def test_synthetic_messages_refer_to_real_keys_and_stay_in_range(spark, awkward_archive, many_tasks):
-    keys = traffic.run_reference_keys(spark, awkward_archive)
-    known, sales = set(listed(keys)), traffic.synthetic_sales(keys, count=600)
-    orders = payloads(traffic.order_messages(sales))
-    readings = payloads(traffic.inventory_messages(sales, at("2025-01-01")))
-    assert orders.keys() == readings.keys() == set(range(600))
-
-    used = set()
-    for number, sale in orders.items():
-        shelf, sold_at = readings[number], at(sale["transaction_date"])
-        used |= {("store", sale["store_id"], None), ("customer", sale["customer_id"], None)}
-        used.add(("product", sale["product_id"], sale["unit_price"]))
-        assert ("date", str(sold_at.date()), None) in known and 8 <= sold_at.hour <= 21
-        assert 1 <= (sold_at.date() - date.fromisoformat(sale["stock_date"])).days <= 5 and 1 <= sale["quantity"] <= 6
-        assert (at(sale["event_timestamp"]), at(shelf["event_timestamp"])) == (sold_at, at("2025-01-01"))
-        assert (sale["key"], shelf["key"]) == (sale["order_id"], f"{sale['store_id']}-{sale['product_id']}")
-        assert 5 <= shelf["stock_level"] <= 120 and shelf["restock_flag"] == (shelf["stock_level"] <= 20)
-    assert used == {key for key in known if key[0] != "date"}
-
-
-def test_synthetic_messages_do_not_depend_on_partitioning(spark, small_archive, configure):
-    first = bag(traffic.run_generate_orders(spark, small_archive))
-    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"})
-    assert bag(traffic.run_generate_orders(spark, small_archive)) == first
-    assert traffic.run_generate_inventory(spark, small_archive).count() == first.total() > 0
-
-
-def test_market_figures_are_in_range_and_follow_from_the_product_alone(spark, medium_archive):
-    figures = listed(product_export.run_external_benchmarks(spark, medium_archive))
-    for values, (low, high, places) in zip(list(zip(*figures))[1:], product_export.MARKET_FIGURES.values()):
-        assert all(low <= value <= high and value == round(value, places) for value in values)
-        assert max(values) - min(values) > 0.9 * (high - low)
-    alone = product_export.market_benchmarks(frame(spark, "product_id string", [figures[0][:1]]))
-    assert listed(alone) == figures[:1]
-
-
 def test_an_export_that_misses_a_product_is_an_error(spark, tmp_path):
     with pytest.raises(RuntimeError, match="2 lines for 3 products"):
         product_export.export_per_product(spark.range(2), spark.range(3), CsvExport(spark, tmp_path))

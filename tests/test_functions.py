@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame, listed
 from tillhouse.functions import sketches
-from tillhouse.functions.draws import whole_between
 from tillhouse.functions.json_text import json_object, with_default_field
 from tillhouse.functions.numbers import rounded, whole_number
 from tillhouse.functions.times import cell_instant, iso_instant, till_instant, utc_date, utc_minute
@@ -91,8 +90,3 @@ def test_an_estimate_depends_only_on_the_set_of_values(spark):
 
     values = spark.range(200_000)
     assert estimated(values, 1) == estimated(values.union(values).repartition(5), 7) == pytest.approx(200_000, rel=0.03)
-
-
-def test_draws_cover_their_range_evenly(spark):
-    counts = dict(spark.range(6000).groupBy(whole_between(F.col("id"), "die", 1, 6)).count().collect())
-    assert counts == pytest.approx(dict.fromkeys(range(1, 7), 1000), rel=0.15)

@@ -119,10 +119,10 @@ def test_live_tables_can_follow_the_raw_tables(spark, tmp_path, warehouse, table
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
-def test_exports_are_written_beside_the_layers(spark, warehouse, capsys):
+def test_the_export_is_written_beside_the_layers(spark, warehouse, capsys):
     command(warehouse, "export")
-    lines = [spark.read.csv(folder, header=True).count() for folder in capsys.readouterr().out.split()]
-    assert lines == [warehouse.read("dim_products").count()] * 2
+    (folder,) = capsys.readouterr().out.split()
+    assert spark.read.csv(folder, header=True).count() == warehouse.read("dim_products").count()
 
 
 def test_a_catalog_too_large_to_broadcast_gives_the_same_tables(spark, tmp_path, medium_archive, configure):

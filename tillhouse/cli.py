@@ -5,14 +5,13 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
 from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
-from tillhouse.exchange import product_export, traffic
+from tillhouse.exchange import master_keys, product_export
 from tillhouse.governance import masking, territories
 from tillhouse.models import baskets, demand, recommendations, segments, step_durations, stock_risk
 from tillhouse.plans import backfill, bronze, builds
@@ -21,7 +20,7 @@ from tillhouse.plans.workflow import daily_workflow, warehouse_contents
 from tillhouse.reports import estimates, ingestion, operations, quality, sales, stores
 from tillhouse.session import build_session
 from tillhouse.settings import DEFAULTS, Settings, load_settings
-from tillhouse.sources import schemas, topics
+from tillhouse.sources import schemas
 from tillhouse.sources.archive import FEED_TABLES, Archive
 from tillhouse.sources.csv_feeds import CsvFeed, load_evolving_feed
 from tillhouse.sources.feeds import Deliveries, Feeds
@@ -47,7 +46,7 @@ def _jobs(*modules: ModuleType) -> dict[str, Job]:
 BUILDS = _jobs(builds, backfill)
 REPORTS = {
     **_jobs(sales, stores, operations, ingestion, quality, estimates),
-    **_jobs(flows, health, views, masking, territories, product_export, traffic),
+    **_jobs(flows, health, views, masking, territories, product_export, master_keys),
     **_jobs(baskets, demand, recommendations, segments, step_durations, stock_risk),
     "capture_watermark": capture.run_capture_watermark,
 }
@@ -172,17 +171,11 @@ def _publish(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
 
 
 def _export(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
-    """Write the per-product CSV files and print where they are."""
+    """Write the per-product CSV file and print where it is."""
     tables = StoredTables(warehouse, settings)
-    products = tables.current("products")
-    files = {
-        "product_figures": product_export.product_figures(products, tables.sales()),
-        "market_benchmarks": product_export.market_benchmarks(products),
-    }
-    for name, rows in files.items():
-        export = CsvExport(warehouse.spark, warehouse.folder / "exports" / name)
-        product_export.export_per_product(rows, products, export)
-        print(*export.current_folders())
+    products, export = tables.current("products"), CsvExport(warehouse.spark, warehouse.folder / product_export.FOLDER)
+    product_export.export_per_product(product_export.product_figures(products, tables.sales()), products, export)
+    print(*export.current_folders())
 
 
 def _unused(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
@@ -193,15 +186,6 @@ def _unused(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
                 print(folder)
 
 
-def _traffic(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
-    """Send synthetic orders and shelf readings to the topics."""
-    if not settings.broker:
-        raise SystemExit("the settings name no broker")
-    sold = traffic.synthetic_sales(traffic.reference_keys(StoredTables(warehouse, settings)), args.count, args.seed)
-    topics.publish(traffic.order_messages(sold, datetime.now(UTC)), settings.broker, "orders")
-    topics.publish(traffic.inventory_messages(sold, datetime.now(UTC)), settings.broker, "inventory")
-
-
 def _feeds(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> Feeds:
     if args.archive:
         return Archive(warehouse.spark, args.archive)
@@ -276,7 +260,4 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish)
     command(_export)
     command(_unused)
-    sending = command(_traffic)
-    sending.add_argument("--count", type=int, help="how many sales, by default one per customer")
-    sending.add_argument("--seed", type=int, default=0)
     return parser

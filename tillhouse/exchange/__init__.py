@@ -1 +1 @@
-"""Data that leaves the lakehouse: exports for outside comparison and synthetic traffic for the topics."""
+"""Data that leaves the lakehouse: figures for outside comparison and the keys of the master data."""

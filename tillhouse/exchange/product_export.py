@@ -1,4 +1,4 @@
-"""Per-product CSV files for comparison with the market, each verified by reading it back."""
+"""A per-product CSV file for comparison with the market, verified by reading it back."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.draws import uniform
 from tillhouse.plans.model import open_tables
 from tillhouse.reports.sales import product_totals
 from tillhouse.settings import DEFAULTS, Settings
@@ -16,12 +15,8 @@ from tillhouse.warehouse import Warehouse
 
 FIGURES = ("product_retail_price", "product_cost", "revenue")
 
-# The stand-in market figures: lowest value, highest value and decimals of each.
-MARKET_FIGURES = {
-    "industry_benchmark_revenue": (350.0, 5200.0, 2),
-    "market_expected_growth_pct": (1.5, 9.8, 1),
-    "competitor_index": (0.75, 1.35, 2),
-}
+# Where the file goes within a warehouse.
+FOLDER = "exports/product_figures"
 
 
 def product_figures(products: DataFrame, sales: DataFrame) -> DataFrame:
@@ -30,18 +25,6 @@ def product_figures(products: DataFrame, sales: DataFrame) -> DataFrame:
     return with_sales.select("product_id", *FIGURES).fillna({"revenue": 0.0})
 
 
-def market_benchmarks(products: DataFrame, seed: int = 42) -> DataFrame:
-    """Stand-in market figures for every product, for building comparisons before real ones are bought.
-
-    A product gets the same figures in every environment, whatever other products there are.
-    """
-    figures = (
-        F.round(uniform(F.col("product_id"), f"{name}-{seed}", low, high), places).alias(name)
-        for name, (low, high, places) in MARKET_FIGURES.items()
-    )
-    return products.select("product_id", *figures)
-
-
 def export_per_product(rows: DataFrame, products: DataFrame, export: CsvExport) -> DataFrame:
     """Replace an export and return the file as read back. Raises unless it has one line for each product."""
     written = export.replace(rows)
@@ -75,12 +58,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_0
 def run_product_export_profile(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the chain's own figures, and profile the file as its recipient will read it."""
     tables = open_tables(spark, location, settings)
-    export = CsvExport(spark, Warehouse.of(spark, settings).folder / "exports" / "product_figures")
+    export = CsvExport(spark, Warehouse.of(spark, settings).folder / FOLDER)
     products = tables.current("products")
     figures = product_figures(products, tables.product_sales())
     return column_profile(export_per_product(figures, products, export), FIGURES)
-
-
-def run_external_benchmarks(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stand-in market figures for every current product."""
-    return market_benchmarks(open_tables(spark, location, settings).current("products"))

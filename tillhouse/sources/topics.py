@@ -51,12 +51,6 @@ def as_envelopes(records: DataFrame) -> DataFrame:
     return renamed.select(*schemas.ENVELOPE)
 
 
-def publish(messages: DataFrame, broker: Broker, feed: str) -> None:
-    """Send rows with `msg_key` and `msg_value` to a topic, from all executors at once."""
-    records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-    records.write.format("kafka").options(topic=broker.topics[feed], **connection_options(broker)).save()
-
-
 def _secret(variable: str | None) -> str:
     """The value of an environment variable as a quoted JAAS string."""
     if not variable or variable not in os.environ:
