@@ -10,6 +10,9 @@ from tests.building import at, audit_row, document, flow_event, message, order,
 
 EXPORTS = "2023-01-01", "2023-06-01 03:00:00", "2024-01-01", "2024-03-01 12:00:00"
 
+# Endings after which a whole object would still pass for part of a larger object or array.
+SPLICES = ',"x":1', "] junk", ',"_closed":true}', '],"x":[1', ',"_body":{}'
+
 
 def _exports(doc_id: str, *bodies: dict | str | None) -> list[tuple]:
     return [document(doc_id, time, body) for time, body in zip(EXPORTS, bodies, strict=True) if body is not None]
@@ -52,6 +55,7 @@ PRODUCTS = [
     *_exports("p9", None, None, None, json.dumps(_product(9, 2)) + " and more"),
     *_exports("p10", None, None, None, json.dumps([_product(10, 2)])),
     *_exports("p11", None, None, None, _product(5_000_000_000, 2)),
+    *(document(f"spliced{n}", EXPORTS[-1], json.dumps(_product(12, 2)) + end) for n, end in enumerate(SPLICES)),
 ]
 
 CUSTOMERS = [
@@ -65,6 +69,7 @@ CUSTOMERS = [
     *_exports("c5b", None, None, _customer(9, "Cedar"), None),
     *_exports("c6", None, None, None, _customer(6, email="+999 1", phone=" ", total_children=3_000_000_000)),
     *_exports("c7", _customer(None), "not JSON", "null", {"id": 77}),
+    *(document(f"spliced{n}", EXPORTS[-1], json.dumps(_customer(12)) + end) for n, end in enumerate(SPLICES)),
 ]
 
 TILL_LINES = [
@@ -134,6 +139,7 @@ _ORDERS = [
     order(transaction_date="pending", event_timestamp="just now"),
     order(event_timestamp="2024-03-01T10:00:30.250", coupon={"code": "ÉTÉ"}),
     *_CORRUPT,
+    *((json.dumps(order()) + end).encode() for end in SPLICES),
 ]
 
 _READINGS = [
@@ -150,6 +156,7 @@ _READINGS = [
     reading("2024-02-01T00:00:00Z", 1, product_id="3", reorder_threshold=None, restock_flag="true"),
     *[reading("just now", 1, store_id=None)] * 2,
     *_CORRUPT,
+    *((json.dumps(reading("2024-03-05T00:00:00Z", 7)) + end).encode() for end in SPLICES),
 ]
 
 _RULE = {"name": "valid", "passed_records": 8, "failed_records": 2}
@@ -181,6 +188,7 @@ _OLD_CAPTURE = _captured("job-0002-b", "at the mark", "orders", "2024-02-20T10:0
 _NEW_CAPTURE = _captured("job-0002-b", "known", "orders", "2024-02-20T11:00:00+02:00")
 _UNSORTED = '{"z": [1, {"b": 1.5}], "a": "é"}'
 _METADATA = None, "user=ann", '["user"]', '{"user": null}', '{"user": "cut', '{"user": "x"} y', _UNSORTED
+_METADATA += tuple('{"user": "x"}' + end for end in SPLICES)
 
 AUDIT_ROWS = [
     audit_row("2024-02-20 10:00:00", job="dlt_pipeline_job-0002", metadata=_OLD_CAPTURE),

@@ -7,6 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import SPLICES
 from tests.building import bag, frame, listed
 from tillhouse.operators.graphs import connected_components, shortest_paths
 from tillhouse.operators.groups import with_group_minimum, with_group_size
@@ -37,7 +38,8 @@ def test_nothing_is_salvaged_from_text_that_is_not_one_whole_object(spark):
     # Made-up corruptions: the object cut at every position, and other things that nearly are one.
     broken = [whole[:length] for length in range(len(whole))]
     broken += [whole + "}", whole + " x", whole * 2, f"[{whole}]", whole.replace("6", "six")]
-    broken += ["{'id': 'a'}", "null", None]
+    broken += ["{'id': 'a'}", "null", None, 'null,"_body":{"id":"a"}']
+    broken += [start + end for start in (whole, '{"id": "a"}') for end in SPLICES]
     assert set(listed(parsed(spark, broken), *FIELDS, READABLE)) == {(None, None, None, None, False)}
     assert listed(parsed(spark, [f" {whole}\n"]), "id", READABLE) == [("a}", True)]
 

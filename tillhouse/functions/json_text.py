@@ -13,10 +13,19 @@ def json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), _WRITING)
 
 
-def with_default_field(text: Column | str, name: str, value: str) -> Column:
+def is_one_value(column: str) -> str:
+    """SQL for whether a text is exactly one JSON value. Spark's parsers stop after the first and ignore the rest.
+
+    Inside a wrapper, what follows the first value has to close it. No text can close both an array and an object.
+    """
+    in_array, in_object = f"'[' || {column} || ']'", f"""'{{"":' || {column} || '}}'"""
+    return f"(json_array_length({in_array}) = 1 AND array_size(json_object_keys({in_object})) = 1) IS TRUE"
+
+
+def with_default_field(column: str, name: str, value: str) -> Column:
     """The object with its keys sorted and `name` added if it lacks it. Text that is no object counts as `{}`."""
     members = "map<string,variant>"
-    one_value = F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.try_parse_json(text))
+    one_value = F.when(F.expr(is_one_value(column)), F.try_parse_json(column))
     fields = F.coalesce(F.try_variant_get(one_value, "$", members), F.create_map().cast(members))
     default = F.create_map(F.lit(name), F.lit(value).cast("variant"))
     completed = F.when(F.map_contains_key(fields, name), fields).otherwise(F.map_concat(fields, default))

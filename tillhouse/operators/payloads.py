@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_text import is_one_value
 from tillhouse.functions.times import iso_instant
 from tillhouse.sources.schemas import Fields, ddl, quoted
 
@@ -12,6 +13,15 @@ READABLE = "is_readable"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_suspect"}
 
+# Most payloads have no closing brace but their last character. They cannot leave a wrapper, so one parse settles them.
+_IS_FLAT = "startswith(_text, '{') AND instr(_text, '}') = length(_text)"
+
+# The parser reports a mistyped field and broken syntax inside a field alike. A second look tells them apart.
+_IS_READABLE = f"""
+    _closed IS TRUE AND _body IS NOT NULL AND ({_IS_FLAT} OR {is_one_value("_text")})
+    AND (_suspect IS NULL OR try_parse_json(_suspect) IS NOT NULL)
+"""
+
 
 def with_json_fields(rows: DataFrame, text: Column | str, fields: Fields) -> DataFrame:
     """Add the declared top-level fields of a JSON object as columns, and `is_readable`.
@@ -20,16 +30,16 @@ def with_json_fields(rows: DataFrame, text: Column | str, fields: Fields) -> Dat
     their digits, and times are read from ISO 8601 text. Anything but one complete object is not readable and has
     only null fields.
     """
+    text = F.col(text) if isinstance(text, str) else text
     times = {name for name, sql_type in fields.items() if sql_type == "timestamp"}
     body = ddl({name: "string" if name in times else sql_type for name, sql_type in fields.items()})
-    # from_json alone accepts trailing junk and salvages fields of some cut lines. Inside a wrapper, the parser
-    # reaches the closing member only if the text was exactly one value.
-    wrapped = F.concat(F.lit('{"_body":'), text, F.lit(',"_closed":true}'))
+    # from_json alone accepts trailing junk and salvages fields of some cut lines. Inside a wrapper, neither lets
+    # the parser reach the closing member.
+    wrapped = F.concat(F.lit('{"_body":'), "_text", F.lit(',"_closed":true}'))
     parsed = F.from_json(wrapped, f"_body struct<{body}>, _closed boolean, _suspect string", _STRICT)
     # Filters cannot be pushed through a generator. Pushed down, each of them would parse the text again.
-    opened = rows.select("*", F.inline(F.array(parsed)))
-    # The parser reports a mistyped field and broken syntax inside a field alike. A second look tells them apart.
-    sound = "_closed IS TRUE AND _body IS NOT NULL AND (_suspect IS NULL OR try_parse_json(_suspect) IS NOT NULL)"
+    opened = rows.withColumn("_text", text).select("*", F.inline(F.array(parsed)))
     values = {name: f"if({READABLE}, _body.{quoted(name)}, NULL)" for name in fields}
     columns = {name: iso_instant(sql) if name in times else F.expr(sql) for name, sql in values.items()}
-    return opened.withColumn(READABLE, F.expr(sound)).withColumns(columns).drop("_body", "_closed", "_suspect")
+    judged = opened.withColumn(READABLE, F.expr(_IS_READABLE))
+    return judged.withColumns(columns).drop("_text", "_body", "_closed", "_suspect")

@@ -108,7 +108,7 @@ def new_label(kind: str) -> str:
 def standard_rows(requests: DataFrame) -> DataFrame:
     """Turn any number of log requests into rows like those of `AuditLog.log`, for one bulk append."""
     return requests.fillna({"execution_time_seconds": 0.0, "error_message": ""}).withColumns(
-        {"status": F.upper("status"), "metadata": with_default_field(F.col("metadata"), "user", UNKNOWN_USER)}
+        {"status": F.upper("status"), "metadata": with_default_field("metadata", "user", UNKNOWN_USER)}
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.json_text import is_one_value
 from tillhouse.plans.model import open_tables
 from tillhouse.settings import DEFAULTS, Settings
 
@@ -27,7 +28,7 @@ _STEP_HEALTH = """
 # Every failure with its whole trace. The user is taken only from metadata that is exactly one JSON value.
 _FAILURES = """
     SELECT log_timestamp AS failure_time_utc, environment, pipeline_name, step_name, error_message,
-           if(json_array_length('[' || metadata || ']') = 1, get_json_object(metadata, '$.user'), NULL) AS user_id,
+           if({metadata_is_whole}, get_json_object(metadata, '$.user'), NULL) AS user_id,
            metadata
     FROM {audit_log}
     WHERE status = 'FAILED'
@@ -41,7 +42,8 @@ def replace_views(spark: SparkSession, audit_log: str, schema: str | None = None
     """Create or replace both views over the table or view `audit_log`: in `schema`, or for this session only."""
     for name, query in VIEWS.items():
         view = f"VIEW {schema}.{name}" if schema else f"TEMPORARY VIEW {name}"
-        spark.sql(f"CREATE OR REPLACE {view} AS {query.format(audit_log=audit_log)}")
+        body = query.format(audit_log=audit_log, metadata_is_whole=is_one_value("metadata"))
+        spark.sql(f"CREATE OR REPLACE {view} AS {body}")
 
 
 def replace_session_views(audit_rows: DataFrame) -> None:
