@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -48,6 +50,12 @@ def bag(rows: DataFrame | Sequence[tuple], *columns: str) -> Counter:
     return Counter(listed(rows, *columns) if isinstance(rows, DataFrame) else rows)
 
 
+def plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def write_archive(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write an archive. Tables that aren't given are empty."""
     for name in TABLES:
@@ -61,7 +69,9 @@ def deliver(folder: object, table: str, rows: Sequence[tuple]) -> None:
     target = Path(str(folder), f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(pa.Table.from_pylist(records, schema), target / "_draft")
+    (target / "_draft").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def till_line(day="2024-03-01", product="1", customer="c1", store="s1", quantity="1", loaded="2024-03-03", stock=None):

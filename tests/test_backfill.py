@@ -1,10 +1,16 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.building import document, frame, listed, message, order, till_line
+from tests.building import deliver, document, listed, message, order, till_line, write_archive
+from tests.restarting import forget_last_commit
 from tillhouse.plans.backfill import SalesBackfill
+from tillhouse.sources.archive import Archive
+
+
+@pytest.fixture
+def archive(spark, tmp_path) -> Archive:
+    return Archive(spark, write_archive(tmp_path / "archive", {}))
 
 
 def export(day: str, prices: dict[str, float]) -> list[tuple]:
@@ -15,29 +21,46 @@ def revenue(fact) -> dict[str, float]:
     return dict(listed(fact, "product_id", "daily_revenue"))
 
 
-def test_an_update_prices_only_its_own_input(spark, tmp_path):
-    feeds = {"pos_transactions": [], "order_messages": [], "product_docs": []}
-
+def test_an_update_prices_only_its_own_input(spark, tmp_path, archive):
     def after(day: str, prices: dict, sold: str = "", ordered: str = "") -> dict:
-        feeds["pos_transactions"] += [till_line(product=product, loaded=day) for product in sold]
-        feeds["order_messages"] += [message(0, order(product_id=product), read=day) for product in ordered]
-        feeds["product_docs"] += export(day, prices)
-        return revenue(SalesBackfill(spark, tmp_path).catch_up(*(frame(spark, *feed) for feed in feeds.items())))
+        deliver(archive.folder, "pos_transactions", [till_line(product=product, loaded=day) for product in sold])
+        deliver(archive.folder, "order_messages", [message(0, order(product_id=own), read=day) for own in ordered])
+        deliver(archive.folder, "product_docs", export(day, prices))
+        return revenue(SalesBackfill(spark, tmp_path).catch_up(archive))
 
+    assert after("2024-03-01", {}) == {}
     assert after("2024-03-02", {"1": 10}, sold="12", ordered="2") == {"1": 10, "2": 0}
     assert after("2024-03-03", {"1": 100, "2": 7}) == {"1": 10, "2": 0}
+    assert SalesBackfill(spark, tmp_path).products.read().count() == 2
     assert after("2024-03-04", {}, sold="1", ordered="2") == {"1": 110, "2": 2}
     assert after("2024-03-05", {}) == {"1": 110, "2": 2}
 
 
-def test_a_stop_between_the_two_appends_doubles_nothing_even_if_more_has_arrived(spark, tmp_path):
-    products = frame(spark, "product_docs", export("2024-01-01", {"1": 10}))
-    lines, orders = [till_line(loaded="2024-03-02")], frame(spark, "order_messages", [message(0, order())])
-    unreadable = orders.repartition(1).withColumn("msg_value", F.expr("binary(raise_error('made-up fault'))"))
+def test_a_file_with_old_arrival_times_is_taken_and_priced_as_in_a_fresh_run(spark, tmp_path, archive):
+    deliver(archive.folder, "product_docs", export("2024-02-01", {"1": 1}) + export("2024-06-01", {"1": 2}))
+    deliver(archive.folder, "pos_transactions", [till_line(loaded="2024-03-02", quantity="100")])
+    first = SalesBackfill(spark, tmp_path)
+    assert revenue(first.catch_up(archive)) == {"1": 200}
+    forget_last_commit(first.totals)
+
+    late = [till_line(loaded="2024-01-15"), till_line(loaded="2024-03-02", quantity="10")]
+    deliver(archive.folder, "pos_transactions", late)
+    assert revenue(SalesBackfill(spark, tmp_path).catch_up(archive)) == {"1": 221}
+
+
+def test_a_stop_between_the_two_appends_doubles_nothing_even_if_more_has_arrived(spark, tmp_path, archive, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up fault")
+
+    deliver(archive.folder, "product_docs", export("2024-01-01", {"1": 10}))
+    deliver(archive.folder, "pos_transactions", [till_line(loaded="2024-03-02")])
+    deliver(archive.folder, "order_messages", [message(0, order())])
     stopped = SalesBackfill(spark, tmp_path)
+    monkeypatch.setattr(stopped.sales["silver_orders"], "append", fail)
     with pytest.raises(Exception, match="made-up fault"):
-        stopped.catch_up(frame(spark, "pos_transactions", lines), unreadable, products)
-    assert stopped.sales["silver_transactions"].read().count() == 1 and stopped.fact.read().isEmpty()
+        stopped.catch_up(archive)
+    assert stopped.sales["silver_transactions"].read().count() == 1 and stopped.totals.read().isEmpty()
 
-    more_lines = frame(spark, "pos_transactions", [*lines, till_line(loaded="2024-03-09", quantity="10")])
-    assert revenue(SalesBackfill(spark, tmp_path).catch_up(more_lines, orders, products)) == {"1": 112}
+    deliver(archive.folder, "product_docs", export("2024-03-05", {"1": 100}))
+    deliver(archive.folder, "pos_transactions", [till_line(loaded="2024-03-09")])
+    assert revenue(SalesBackfill(spark, tmp_path).catch_up(archive)) == {"1": 112}

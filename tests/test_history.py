@@ -9,11 +9,11 @@ from tests.building import at, bag, deliver, document, frame, store_row
 from tests.comparing import assert_matches_sql
 from tests.restarting import forget_last_commit
 from tillhouse.crosscheck import statement
-from tillhouse.plans import history
+from tillhouse.plans import bronze, history
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.tables import LogTable, SnapshotTable
+from tillhouse.sources.tables import LogTable
 from tillhouse.streaming.running import finish
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Warehouse, change_table, history_table
 
 
 def day(number: int):
@@ -31,6 +31,10 @@ def product_exports(spark, *states):
     return frame(spark, "product_docs", documents)
 
 
+def of_days(exports, days: str):
+    return exports.where(F.col("snapshot_at").isin([day(int(number)) for number in days]))
+
+
 def test_versions_start_on_a_tracked_change_or_a_return(spark):
     exports = product_exports(spark, ("Tea", 3), (None, 3.0), ("Tea", 4), None, ("Tea", 4), ("Tea", None))
     versions = history.history_of(exports, "products")
@@ -44,12 +48,12 @@ def test_versions_start_on_a_tracked_change_or_a_return(spark):
     )
 
 
-@pytest.mark.parametrize("runs", [[5], [1, 3, 3, 4, 5]], ids=["at once", "in steps"])
-def test_the_change_feed_also_reports_untracked_changes(spark, tmp_path, runs):
+@pytest.mark.parametrize("runs", ["12345", "1 123 123 1234 12345", "1245 12345"])
+def test_the_change_feed_also_reports_untracked_changes_whenever_the_exports_arrive(spark, tmp_path, runs):
     exports = product_exports(spark, ("Tea", 3), ("Tea", 3.0), (None, 4), None, ("Tea", 4))
-    for last in runs:
-        history.append_changes(exports.where(F.col("snapshot_at") <= day(last)), "products", LogTable(spark, tmp_path))
-    assert bag(LogTable(spark, tmp_path).read().drop("product_id")) == bag(
+    for days in runs.split():
+        history.append_changes(of_days(exports, days), "products", change_table(spark, tmp_path))
+    assert bag(change_table(spark, tmp_path).read().drop("product_id")) == bag(
         [
             (day(1), "insert", ""),
             (day(3), "update", "product_name,product_retail_price"),
@@ -62,17 +66,37 @@ def test_the_change_feed_also_reports_untracked_changes(spark, tmp_path, runs):
 @pytest.mark.parametrize("collection", ["customers", "products"])
 def test_merging_export_by_export_gives_the_whole_history(spark, tmp_path, awkward_archive, collection):
     exports = Archive(spark, awkward_archive).exports(collection)
-    for time in history.export_times(exports):
+    for time in bronze.export_times(exports):
         only_this = exports.where(F.unix_micros("snapshot_at") == time)
-        history.update_history(only_this, collection, SnapshotTable(spark, tmp_path))
+        history.update_history(only_this, collection, history_table(spark, tmp_path))
 
-    table = SnapshotTable(spark, tmp_path)
+    table = history_table(spark, tmp_path)
     written = table.current_folders()
     again = history.update_history(exports, collection, table)
     assert table.current_folders() == written
     assert_matches_sql(again, awkward_archive, statement(f"scd2_{collection}"))
 
 
+def test_a_late_export_is_landed_and_splits_the_history(spark, tmp_path):
+    exports, landed = product_exports(spark, ("Tea", 3), ("Tea", 4), ("Tea", 3)), LogTable(spark, tmp_path / "raw")
+    for days in ("13", "12"):
+        bronze.land_exports(of_days(exports, days), landed)
+        versions = history.update_history(landed.read(), "products", history_table(spark, tmp_path / "history"))
+    assert landed.read().count() == 3
+    assert bag(versions, "product_retail_price", "end_at") == bag([(3, day(2)), (4, day(3)), (3, None)])
+
+
+def test_closed_versions_stay_in_place_and_a_late_export_alone_is_refused(spark, tmp_path):
+    exports = product_exports(spark, ("Tea", 1), ("Tea", 3), ("Tea", 4), ("Chai", 4))
+    table = history_table(spark, tmp_path)
+    before = set(history.update_history(of_days(exports, "23"), "products", table).inputFiles())
+    after = set(history.update_history(of_days(exports, "4"), "products", table).inputFiles())
+    assert bag(spark.read.parquet(*before & after), "product_retail_price", "end_at") == bag([(3, day(3))])
+    with pytest.raises(LookupError, match="without those of 2024-01-02 00:00:00, 2024-01-03"):
+        history.update_history(of_days(exports, "14"), "products", table)
+    assert set(table.read().inputFiles()) == after
+
+
 def follow_stores(spark, folder, rows):
     deliver(folder, "pos_stores", rows)
     warehouse = Warehouse(spark, folder / "lake")

@@ -100,10 +100,16 @@ def test_a_load_can_keep_running(spark, warehouse, feed):
         query.stop()
 
 
+def test_a_file_without_a_header_stops_a_load_that_follows_headers(spark, tmp_path, feed):
+    send(feed, "bare.csv", ("1", "D1", "Coast"), ("2", "D2", "Plains"))
+    with pytest.raises(StreamingQueryException, match="bare.csv has none of the columns"):
+        finish(load_evolving_feed(feed, LogTable(spark, tmp_path / "raw")))
+
+
 def test_cells_follow_the_header_of_their_own_file(spark, tmp_path, feed):
     def load() -> LogTable:
         table = LogTable(spark, tmp_path / "raw")
-        finish(load_evolving_feed(feed, table))
+        finish(load_evolving_feed(CsvFeed("any", feed.folder), table))
         return table
 
     send(feed, "old.csv", ("id", "units"), ("1", "2"), (None, None))

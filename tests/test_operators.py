@@ -47,7 +47,7 @@ def test_nothing_is_salvaged_from_text_that_is_not_one_whole_object(spark):
 def test_a_rule_that_comes_out_null_is_broken(spark):
     rows = frame(spark, "n int, name string", [(1, "a"), (0, "b"), (None, None)])
     assert listed(rows.where(meets(RULES))) == [(1, "a")]
-    assert listed(rows.select(broken_rules(RULES))) == [([],), (["positive"],), (["positive", "named"],)]
+    assert listed(rows.select(broken_rules(RULES)).toDF(*RULES)) == [(None, None), ("positive", None), tuple(RULES)]
     assert bag(count_rules(rows, RULES)) == bag([("positive", 1, 2), ("named", 2, 1)])
     assert rows.where(meets({})).count() == 3
 
@@ -59,9 +59,9 @@ def test_a_lookup_gives_the_rows_of_a_plain_join_on_either_side_of_the_size_limi
     keyed = [("hot", 1)] * 50 + [("twice", 2), (None, 3), ("unknown", 4)]
     rows = frame(spark, "key string, n int", keyed).repartition(6)
     table = frame(spark, "key string, value string", [("hot", "a"), ("twice", "b"), ("twice", None), (None, "c")])
-    lookup = Lookup(table, "key", sample=lambda: rows)
+    lookup = Lookup(table, "key")
     assert lookup.fits_broadcast == (limit > 10)
-    assert bag(lookup.join(rows, how)) == bag(rows.join(table, "key", how))
+    assert bag(lookup.join(rows, how, sample=lambda: rows)) == bag(rows.join(table, "key", how))
 
 
 def test_a_large_lookup_spreads_identical_rows_over_tasks(spark, configure, many_tasks):

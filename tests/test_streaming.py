@@ -6,23 +6,35 @@ import hashlib
 import json
 import random
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
-from tests.building import at, bag, deliver, message, order, reading, write_archive
+from tests.building import at, bag, deliver, document, listed, message, order, reading, write_archive
 from tests.comparing import assert_matches_sql
 from tests.restarting import forget_last_commit
 from tillhouse.crosscheck import statement
 from tillhouse.plans.model import DerivedTables
 from tillhouse.settings import DEFAULTS
 from tillhouse.sources.archive import Archive
+from tillhouse.sources.tables import MergedTable
 from tillhouse.streaming.dedup import UniqueOrders
 from tillhouse.streaming.merges import LiveOrderVelocity, LiveSales, LiveStock
 from tillhouse.streaming.running import finish
 from tillhouse.streaming.stock_match import StockMatches
 
-BY_DAY = replace(DEFAULTS, period="day")
+BY_MONTH = replace(DEFAULTS, period="month")
+
+# The feeds that each job follows, and whether it needs the catalog.
+JOBS = {
+    LiveSales: (["transactions", "orders"], True),
+    LiveOrderVelocity: (["orders"], True),
+    LiveStock: (["inventory"], False),
+    UniqueOrders: (["orders"], False),
+    StockMatches: (["orders", "inventory"], False),
+}
 
 
 @pytest.fixture
@@ -30,12 +42,17 @@ def archive(spark, tmp_path) -> Archive:
     return Archive(spark, write_archive(tmp_path / "archive", {"product_docs": awkward.PRODUCTS}))
 
 
+def start(job, archive: Archive, every: str | None = None):
+    feeds, needs_catalog = JOBS[type(job)]
+    return job.follow(*map(archive.stream, feeds), *[DerivedTables(archive)] * needs_catalog, every=every)
+
+
 def shuffled_thirds(table: str) -> list[list[tuple]]:
     rows = random.Random(4).sample(awkward.TABLE_ROWS[table], len(awkward.TABLE_ROWS[table]))
     return [rows[start::3] for start in range(3)]
 
 
-@pytest.mark.parametrize("settings", [DEFAULTS, BY_DAY], ids=lambda settings: settings.period)
+@pytest.mark.parametrize("settings", [DEFAULTS, BY_MONTH], ids=lambda settings: settings.period)
 def test_merged_sales_equal_the_rebuilt_fact(spark, tmp_path, archive, settings):
     tables = DerivedTables(archive)
     for lines, messages in zip(shuffled_thirds("pos_transactions"), shuffled_thirds("order_messages")):
@@ -65,7 +82,7 @@ def test_an_order_seen_in_two_batches_counts_once_in_its_own_minute(spark, tmp_p
     for orders in deliveries:
         deliver(archive.folder, "order_messages", [message(n, body) for n, body in enumerate(orders)])
         job = LiveOrderVelocity(spark, tmp_path / "live")
-        finish(job.follow(archive.stream("orders"), DerivedTables(archive).catalog))
+        finish(job.follow(archive.stream("orders"), DerivedTables(archive)))
         forget_last_commit(job.table)
     assert bag(job.read()) == bag(
         [(at("2024-03-01 10:00"), 3, 5, 2), (at("2024-06-01 08:00"), 1, 1, 0), (at("2019-01-01"), 1, 1, 1)]
@@ -78,7 +95,7 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, tmp_path, arch
     deliveries = [line, line, b"junk", None], [other_line, line + b" "], [line, b"junk", other_line]
     for number, values in enumerate(deliveries):
         deliver(archive.folder, "order_messages", [message(n, value, number) for n, value in enumerate(values)])
-        job = UniqueOrders(spark, tmp_path / "live", BY_DAY)
+        job = UniqueOrders(spark, tmp_path / "live")
         finish(job.follow(archive.stream("orders")))
         forget_last_commit(job.table)
     expected = {line: "1", line + b" ": "1", other_line: "2", b"junk": None}
@@ -91,9 +108,9 @@ def test_orders_and_readings_match_whichever_arrives_first(spark, tmp_path, arch
     def after(orders: dict, readings: dict):
         deliver(archive.folder, "order_messages", [message(*item) for item in orders.items()])
         deliver(archive.folder, "inventory_messages", [message(*item) for item in readings.items()])
-        job = StockMatches(spark, tmp_path / "live", BY_DAY)
+        job = StockMatches(spark, tmp_path / "live")
         finish(job.follow(archive.stream("orders"), archive.stream("inventory")))
-        forget_last_commit(job.matches)
+        forget_last_commit(job.table)
         return bag(job.read(), "order_offset", "reading_offset")
 
     before_midnight = order("2024-02-29T23:59:30Z")
@@ -111,3 +128,48 @@ def test_orders_and_readings_match_whichever_arrives_first(spark, tmp_path, arch
 
     together = after({4: before_midnight, 5: order()}, {16: reading("2024-02-29T23:59:30Z", 5)})
     assert together == bag([(1, 12), (1, 16), (3, 10), (4, 12), (4, 16), (5, None)])
+
+
+@pytest.mark.parametrize(("kind", "units"), [(LiveSales, "total_units_sold"), (LiveOrderVelocity, "units_per_minute")])
+def test_a_running_stream_counts_the_orders_of_a_product_that_is_added_meanwhile(spark, tmp_path, archive, kind, units):
+    job = kind(spark, tmp_path / "live")
+    query = start(job, archive, every="200 milliseconds")
+    try:
+        deliver(archive.folder, "order_messages", [message(0, order())])
+        query.processAllAvailable()
+        new_product = document("n", "2024-04-01", {"product_id": "new", "product_retail_price": 1})
+        deliver(archive.folder, "product_docs", [new_product])
+        deliver(archive.folder, "order_messages", [message(1, order(product_id="new", quantity=10))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert listed(job.read().selectExpr(f"sum({units})")) == [(11,)]
+
+
+@pytest.mark.parametrize("kind", JOBS)
+def test_a_late_row_costs_the_same_after_the_history_has_grown_tenfold(spark, tmp_path, archive, monkeypatch, kind):
+    job, opened, read = kind(spark, tmp_path / "live"), [], MergedTable._read
+
+    def watched(table, schema, folders):
+        opened.extend(file for name in folders for file in Path(str(table.folder / name)).glob("*.parquet"))
+        return read(table, schema, folders)
+
+    def rows_touched_by(times: list[str]) -> int:
+        """Deliver an order and a reading of a new shelf for each time, and count the stored rows read or written."""
+        deliver(archive.folder, "order_messages", [message(hash(own), order(own, store_id=own)) for own in times])
+        deliver(archive.folder, "inventory_messages", [message(0, reading(own, 5, store_id=own)) for own in times])
+        before = set((tmp_path / "live").rglob("*.parquet"))
+        opened.clear()
+        finish(start(job, archive))
+        written = set((tmp_path / "live").rglob("*.parquet")) - before
+        return sum(pq.read_metadata(file).num_rows for file in [*opened, *written])
+
+    def of_days(days: range) -> list[str]:
+        return [f"2024-03-{day:02}T{minute // 60:02}:{minute % 60:02}:00Z" for day in days for minute in range(600)]
+
+    monkeypatch.setattr(MergedTable, "_read", watched)
+    rows_touched_by(of_days(range(1, 3)))
+    on_two_days = rows_touched_by(["2024-03-01T12:00:00Z"])
+    rows_touched_by(of_days(range(3, 21)))
+    assert 0 < rows_touched_by(["2024-03-02T12:00:00Z"]) <= on_two_days + 2
+    assert job.read().count() == 20 * 600 + 2

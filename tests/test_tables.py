@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import bag, frame, listed
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import keeps_only_result, materialize, scratch_folder
 from tillhouse.sources.tables import CsvExport, LogTable, MergedTable, SnapshotTable
+from tillhouse.threads import together
 
 
 def failing_late(spark):
@@ -73,23 +74,47 @@ def test_a_log_gains_columns_but_never_changes_their_type(spark, tmp_path):
         log.append(frame(spark, "a string", [("1",)]))
 
 
-def test_a_merge_rewrites_only_the_parts_it_touches_and_only_once(spark, tmp_path):
-    table = MergedTable(spark, tmp_path)
+def test_a_merge_leaves_other_parts_alone_and_keeps_the_folders_of_its_own_few(spark, tmp_path):
+    table = MergedTable(spark, tmp_path, F.col("day"), add_up)
 
     def merge(mark, *rows):
-        table.merge(frame(spark, "day int, n bigint", rows), F.col("day"), add_up, mark)
+        table.merge(frame(spark, "day int, n bigint", rows), mark)
 
     merge(0, (1, 10), (2, 20), (None, 30))
     untouched = [folder for folder in table.current_folders() if folder.endswith("part=1")]
-    for mark in (1, 1, 2, 3, 4, 5, 6):
+    for mark in range(1, 7):
         merge(mark, (2, 1), (None, 1))
     merge(7, (3, 5))
     merge(8)
     assert bag(table.read()) == bag([(1, 10), (2, 26), (None, 36), (3, 5)])
-    assert len(untouched) == 1 and untouched[0] in table.current_folders()
+    assert bag(table.read(["2", "none"])) == bag([(2, 26), (None, 36)])
+    assert len(untouched) == 1 and untouched[0] in table.current_folders() and len(table.current_folders()) <= 6
     assert not Path(untouched[0]).with_name("part=2").exists()
 
 
+def test_a_small_change_is_folded_into_a_large_part_only_once_that_is_quiet(spark, tmp_path):
+    table = MergedTable(spark, tmp_path, F.lit("all"), add_up)
+    table.QUIET_VERSIONS = 1
+    folders = []
+    for mark, days in enumerate([5000, 1, 0, 0]):
+        table.merge(spark.range(0, days, numPartitions=1).selectExpr("id AS day", "1L AS n"), mark)
+        folders.append(len(table.current_folders()))
+        assert listed(table.read().selectExpr("count(*)", "max(n)")) == [(5000, 1 + (mark > 0))]
+    assert folders == [1, 2, 2, 1]
+
+
+def test_a_job_keeps_its_result_and_nothing_else(spark):
+    steps = []
+
+    @keeps_only_result
+    def job():
+        steps.extend(together(spark, lambda: materialize(spark.range(3))))
+        return materialize(steps[0].where("id > 0"))
+
+    assert job().count() == 2
+    assert not any(Path(file.removeprefix("file:")).exists() for file in steps[0].inputFiles())
+
+
 def test_an_export_is_one_file_that_reads_back_exactly(spark, tmp_path):
     rows = [(' a, "b"\nc ', 0.1 + 0.2), ("back\\slash", None), ("#野", 1e-7)]
     export = CsvExport(spark, tmp_path)

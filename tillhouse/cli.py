@@ -24,7 +24,7 @@ from tillhouse.sources import schemas
 from tillhouse.sources.archive import FEED_TABLES, Archive
 from tillhouse.sources.csv_feeds import CsvFeed, load_evolving_feed
 from tillhouse.sources.feeds import Deliveries, Feeds
-from tillhouse.sources.tables import CsvExport, LogTable, VersionedTable
+from tillhouse.sources.tables import CsvExport, LogTable
 from tillhouse.streaming.dedup import UniqueOrders
 from tillhouse.streaming.merges import LiveOrderVelocity, LiveSales, LiveStock
 from tillhouse.streaming.running import finish
@@ -104,7 +104,7 @@ def _build(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -
 
 
 def _follow(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
-    """Bring a live table up to date with the raw tables, using the product catalog as it is at the start."""
+    """Bring a live table up to date with the raw tables. Each batch is cleansed with the newest catalog."""
     place = warehouse.spark, warehouse.folder / "live" / args.table, settings
     tables = StoredTables(warehouse, settings)
 
@@ -115,11 +115,11 @@ def _follow(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
         case "sales":
             job, inputs = LiveSales(*place), (raw("transactions"), raw("orders"), tables)
         case "order_velocity":
-            job, inputs = LiveOrderVelocity(*place), (raw("orders"), tables.catalog)
+            job, inputs = LiveOrderVelocity(*place), (raw("orders"), tables)
         case "stock":
             job, inputs = LiveStock(*place), (raw("inventory"),)
         case "unique_orders":
-            job, inputs = UniqueOrders(*place), (raw("orders"),)
+            job, inputs = UniqueOrders(*place[:2]), (raw("orders"),)
         case _:
             job, inputs = StockMatches(*place), (raw("orders"), raw("inventory"))
     finish(job.follow(*inputs, every=args.every))

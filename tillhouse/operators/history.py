@@ -23,29 +23,28 @@ class Entity:
 
 
 def apply_snapshots(
-    history: DataFrame | None, snapshots: DataFrame, times: Sequence[int], entity: Entity
+    still_open: DataFrame | None, snapshots: DataFrame, times: Sequence[int], entity: Entity
 ) -> DataFrame:
-    """The history after further full snapshots, any number of them in one shuffle.
+    """What becomes of the open versions, and the versions that follow, after any number of full snapshots.
 
     `snapshots` has one row per key and `snapshot_at`, and `times` lists the snapshots in order, as microseconds,
-    including any without a usable row. A key that is missing from a snapshot is closed by it. Closed versions pass
-    through untouched, and the window of a key holds no more rows than there are snapshots.
+    including any without a usable row. A key that is missing from a snapshot is closed by it. It takes one
+    shuffle, and the window of a key holds no more rows than there are snapshots.
     """
     sightings = snapshots.select(
         *entity.columns, F.col("snapshot_at").alias("_seen_at"), _position(times).alias("_position")
     )
-    if history is not None:
-        still_open = history.where("end_at IS NULL").drop("end_at").withColumnRenamed("start_at", "_seen_at")
-        sightings = sightings.unionByName(still_open.withColumn("_position", F.lit(0)))
+    if still_open is not None:
+        earlier = still_open.drop("end_at").withColumnRenamed("start_at", "_seen_at")
+        sightings = sightings.unionByName(earlier.withColumn("_position", F.lit(0)))
 
     in_order = Window.partitionBy(entity.key).orderBy("_position")
     state = F.struct(*entity.tracked)
     unbroken = F.lag("_position").over(in_order).eqNullSafe(F.col("_position") - 1)
     marked = sightings.withColumn("_starts", ~(unbroken & F.lag(state).over(in_order).eqNullSafe(state)))
-    versions = _last_of_each_version(marked, entity, "_position").select(
+    return _last_of_each_version(marked, entity, "_position").select(
         *entity.columns, "start_at", _time_at(times, F.col("_position") + 1).alias("end_at")
     )
-    return versions if history is None else history.where("end_at IS NOT NULL").unionByName(versions)
 
 
 def history_from_changes(changes: DataFrame, sequence: str, entity: Entity) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,24 +21,29 @@ SHARES = 1000
 
 _BYTES_PER_VALUE = 16
 
-Sample = Callable[[], DataFrame]
-
 
 class Lookup:
     """A table to look rows up in. It is computed and measured once, however many joins and batches use it.
 
     A table within `spark.tillhouse.broadcastLimitBytes` is broadcast, and the rows are not shuffled at all. A larger
-    one is joined in a shuffle in which the hot keys are salted. They are found in a sample of the rows themselves, or
-    in the one that `sample` gives where that is cheaper to compute. A sample only decides which task a row goes to,
-    never what comes out, and a hot key that it misses is left to adaptive execution to split.
+    one is joined in a shuffle in which the hot keys are salted. They are found in a sample of the rows being joined. A
+    sample only decides which task a row goes to, never what comes out, and a hot key that it misses is left to adaptive
+    execution to split.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, sample: Sample | None = None) -> None:
+    def __init__(self, table: DataFrame, *keys: str) -> None:
         measured = Observation()
         self.table = materialize(table.observe(measured, F.sum(_row_bytes(table)).alias("bytes")))
         self.size_in_bytes = measured.get["bytes"] or 0
         self.keys = list(keys)
-        self.sample = sample
+
+    def reduced_to(self, table: DataFrame, *keys: str) -> Lookup:
+        """A lookup in rows derived from this table that are no larger. If this one is small, they aren't stored."""
+        if not self.fits_broadcast:
+            return Lookup(table, *keys)
+        smaller = copy(self)
+        smaller.table, smaller.keys = table, list(keys)
+        return smaller
 
     @property
     def fits_broadcast(self) -> bool:
@@ -47,11 +52,14 @@ class Lookup:
         switched_off = conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         return not switched_off and self.size_in_bytes <= int(conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join of `rows`, which may be a stream, with the table."""
+    def join(self, rows: DataFrame, how: str = "inner", sample: Callable[[], DataFrame] | None = None) -> DataFrame:
+        """An inner, left, semi or anti join of `rows` with the table.
+
+        Where the rows are costly to compute, `sample` should compute them in the same way from `sampled` input.
+        """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(self._hot_keys(rows))
+        hot = F.broadcast(hot_keys(sample() if sample else sampled(rows), self.keys))
         copies = self.table.join(hot, self.keys, "left").withColumn(
             "_salt", F.expr("explode(sequence(0, coalesce(_copies, 1) - 1))")
         )
@@ -61,14 +69,10 @@ class Lookup:
         dealt = rows.join(hot, self.keys, "left").withColumn("_salt", F.spark_partition_id() % pieces)
         return dealt.drop("_copies").join(copies.drop("_copies"), [*self.keys, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        if self.sample:
-            return self._expected_hot_keys
-        return hot_keys(self.table.limit(0) if rows.isStreaming else rows.sample(SAMPLE_FRACTION, seed=0), self.keys)
 
-    @cached_property
-    def _expected_hot_keys(self) -> DataFrame:
-        return hot_keys(self.sample(), self.keys)
+def sampled(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to show their hot keys."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
 
 
 def hot_keys(sample: DataFrame, keys: Sequence[str], pieces: str = "_copies") -> DataFrame:

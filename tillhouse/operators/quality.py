@@ -18,16 +18,16 @@ def meets(rules: Rules) -> Column:
     return F.expr(" AND ".join(f"({condition})" for condition in rules.values()) or "true")
 
 
-def broken_rules(rules: Rules) -> Column:
-    """The names of the rules that a row breaks, in the order of `rules`."""
-    names = (F.when(F.expr(f"({condition}) IS NOT TRUE"), name) for name, condition in rules.items())
-    return F.array_compact(F.array(*names).cast("array<string>"))
+def broken_rules(rules: Rules) -> list[Column]:
+    """For each rule, its name where a row breaks it and otherwise null."""
+    return [F.when(F.expr(f"({condition}) IS NOT TRUE"), name) for name, condition in rules.items()]
 
 
-def rule_tallies(rules: Rules) -> list[Column]:
+def rule_tallies(rules: Rules, among: str = "true") -> list[Column]:
     """Aggregates for `agg` or `observe`: the rows judged, the rows kept, and under each rule's name its passes."""
-    passes = (F.count_if(F.expr(condition)).alias(name) for name, condition in rules.items())
-    return [F.count("*").alias(JUDGED), F.count_if(meets(rules)).alias(KEPT), *passes]
+    judged = F.expr(among)
+    passes = (F.count_if(judged & F.expr(condition)).alias(name) for name, condition in rules.items())
+    return [F.count_if(judged).alias(JUDGED), F.count_if(judged & meets(rules)).alias(KEPT), *passes]
 
 
 def rule_results(tallies: Mapping[str, int], rules: Rules) -> list[dict]:

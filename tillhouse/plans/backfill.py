@@ -7,26 +7,36 @@ per product export, and each takes only the input that had arrived by then.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import from_micros
+from tillhouse.functions.times import from_micros, month_start
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quality import meets
-from tillhouse.plans import bronze, gold, history, silver
+from tillhouse.operators.stacking import stack
+from tillhouse.plans import bronze, gold, silver
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.tables import LogTable, SnapshotTable
+from tillhouse.sources.scratch import temporary_steps
+from tillhouse.sources.tables import LogTable, MergedTable, SnapshotTable
+from tillhouse.streaming.running import finish
 from tillhouse.threads import together
 from tillhouse.warehouse import Warehouse
 
+_INPUTS = ("pos_transactions", "order_messages")
+
+# In place of an arrival time: whatever is left.
+_THE_REST = 2**63
+
 
 class SalesBackfill:
     """The product, silver and fact tables of a backfill, stored under `path`.
 
-    Every write is marked with the arrival time, in microseconds, up to which it covers the input. So the tables are
-    their own record of progress, and a backfill that was stopped at any point goes on without doubling a row.
+    A file stream hands out each input file once, in batches. So a file that is added later is taken whatever arrival
+    times it holds, and its rows are priced as in a fresh run. Every write is marked with its batch and the arrival
+    time up to which it covers that batch, so a backfill that was stopped at any point goes on without doubling a row.
     """
 
     def __init__(self, spark: SparkSession, path: object, settings: Settings = DEFAULTS) -> None:
@@ -34,51 +44,74 @@ class SalesBackfill:
         self.rules = settings.rules
         self.products = SnapshotTable(spark, f"{path}/silver_products")
         self.sales = {name: LogTable(spark, f"{path}/{name}") for name in ("silver_transactions", "silver_orders")}
-        self.fact = SnapshotTable(spark, f"{path}/fact_sales")
-
-    def catch_up(self, till_lines: DataFrame, order_messages: DataFrame, product_exports: DataFrame) -> DataFrame:
-        """Run the updates that are due, the last of them for what came after the newest export, and return the fact."""
-        exported = history.export_times(product_exports)
-        arrivals = till_lines.select("ingested_at").union(order_messages.select("ingested_at"))
-        last_arrival = arrivals.agg(F.unix_micros(F.max("ingested_at"))).first()[0] or 0
-        for export_time, up_to in [*zip(exported, exported), (max(exported, default=0), last_arrival)]:
-            export = product_exports.where(F.col("snapshot_at") == from_micros(export_time))
-            self.update(till_lines, order_messages, export, up_to)
-        return self.fact.read()
-
-    def update(self, till_lines: DataFrame, order_messages: DataFrame, product_export: DataFrame, up_to: int) -> None:
-        """Price the input that arrived by `up_to` and hasn't been taken yet with one export, and rebuild the fact.
+        month = month_start("order_date")
+        self.totals = MergedTable(spark, f"{path}/fact_sales", month, gold.add_up_sales, sort_by="order_date")
+
+    def catch_up(self, archive: Archive) -> DataFrame:
+        """Run the updates for the files that haven't been taken yet, and return the fact."""
+        exports = archive.exports("products")
+        exported = bronze.export_times(exports)
+        if not self.totals.exists():
+            self.totals.create(gold.totals_schema())
+        files = stack("input", {table: archive.new_files(table) for table in _INPUTS})
+        finish(self.totals.feed(files, partial(self._take, archive, exports, exported)))
+        if self.products.mark != (newest := max(exported, default=0)):
+            self.products.replace(self._products_of(exports, newest), mark=newest)
+        return gold.sales_from_totals(self.totals.read())
+
+    def _take(self, archive: Archive, exports: DataFrame, exported: list[int], files: DataFrame, batch: int) -> None:
+        """Run the updates into which the rows of some files fall. Rows after the newest export are priced with it."""
+        listed = files.collect()
+        raw = [archive.read_files(table, [own.path for own in listed if own.input == table]) for table in _INPUTS]
+        arrivals = raw[0].select("ingested_at").union(raw[1].select("ingested_at"))
+        at = F.unix_micros("ingested_at")
+        first, last, undated = arrivals.agg(F.min(at), F.max(at), F.count_if(at.isNull())).first()
+        if last is None and not undated:
+            return
+        last = _THE_REST if undated else last
+        earlier = [time for time in exported if first is not None and first <= time < last]
+        closing = next((time for time in exported if time >= last), max(exported, default=0))
+        for export_time, up_to in [*zip(earlier, earlier), (closing, _THE_REST)]:
+            if not self.totals.has_reached([batch, up_to]):
+                self._update(*raw, self._products_of(exports, export_time), export_time, [batch, up_to])
+
+    @temporary_steps()
+    def _update(
+        self, till_lines: DataFrame, order_messages: DataFrame, products: DataFrame, export_time: int, mark: list[int]
+    ) -> None:
+        """Price what a batch has up to a mark and hasn't been taken yet, and publish the fact with its totals added.
 
         Rows once appended keep their price, and an order dropped for an unknown product stays dropped.
         """
-        if self.fact.has_reached(up_to):
-            return
-        documents = silver.products(bronze.typed_documents(product_export, "products"))
-        products = documents.where(meets(self.rules["silver_products"]))
-        lines = self._not_yet_taken("silver_transactions", till_lines, up_to)
-        messages = self._not_yet_taken("silver_orders", order_messages, up_to)
-        catalog = silver.catalog(products, lambda: silver.sales_sample(lines, messages))
+        (batch, up_to), catalog = mark, silver.catalog(products)
 
         def appended(name: str, cleanse: Callable[[DataFrame, Lookup], DataFrame], raw: DataFrame) -> DataFrame:
-            self.sales[name].append(cleanse(raw, catalog).where(meets(self.rules[name])), label=up_to)
-            return self.sales[name].read()
+            table, prefix = self.sales[name], f"{batch}_"
+            if taken := [int(label.removeprefix(prefix)) for label in table.labels() if label.startswith(prefix)]:
+                raw = raw.where(~_arrived_by(max(taken)))
+            cleansed = cleanse(raw.where(_arrived_by(up_to)), catalog)
+            table.append(cleansed.where(meets(self.rules[name])), f"{prefix}{up_to}")
+            return table.read(f"{prefix}{up_to}")
 
         _, transactions, orders = together(
             self.spark,
-            lambda: self.products.replace(products),
-            lambda: appended("silver_transactions", silver.transactions, lines),
-            lambda: appended("silver_orders", silver.orders, messages),
+            lambda: self.products.replace(products, mark=export_time),
+            lambda: appended("silver_transactions", silver.transactions, till_lines),
+            lambda: appended("silver_orders", silver.orders, order_messages),
         )
-        self.fact.replace(gold.fact_sales(transactions, orders), mark=up_to)
+        self.totals.merge(gold.add_up_sales(gold.sale_lines(transactions, orders)), mark)
+
+    def _products_of(self, exports: DataFrame, export_time: int) -> DataFrame:
+        documents = bronze.typed_documents(exports.where(bronze.taken_at([export_time])), "products")
+        return silver.products(documents).where(meets(self.rules["silver_products"]))
+
 
-    def _not_yet_taken(self, name: str, raw: DataFrame, up_to: int) -> DataFrame:
-        arrived, taken = raw.where(F.col("ingested_at") <= from_micros(up_to)), self.sales[name].mark
-        return arrived if taken is None else arrived.where(F.col("ingested_at") > from_micros(taken))
+def _arrived_by(micros: int) -> Column:
+    arrival = F.col("ingested_at")
+    return F.lit(True) if micros == _THE_REST else arrival.isNotNull() & (arrival <= from_micros(micros))
 
 
 def run_incremental_refresh(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales fact with every line priced from the catalog of the update in which it arrived."""
-    archive = Archive(spark, archive_path)
     backfill = SalesBackfill(spark, Warehouse.beside(spark, settings).folder / "backfill", settings)
-    lines, messages = (archive.read_spread(table) for table in ("pos_transactions", "order_messages"))
-    return backfill.catch_up(lines, messages, archive.exports("products"))
+    return backfill.catch_up(Archive(spark, archive_path))

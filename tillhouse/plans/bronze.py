@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import whole_number
-from tillhouse.functions.times import cell_instant
+from tillhouse.functions.times import cell_instant, from_micros
 from tillhouse.operators.latest import latest_instant
 from tillhouse.operators.payloads import with_json_fields
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.writing import write_table
 from tillhouse.sources import schemas
 from tillhouse.sources.csv_feeds import CsvFeed, read_csv_stream
-from tillhouse.sources.tables import LogTable, SnapshotTable
+from tillhouse.sources.tables import Batches, LogTable, SnapshotTable
 from tillhouse.streaming.running import finish
 from tillhouse.telemetry.audit import AuditLog
 from tillhouse.telemetry.events import Outcome
@@ -29,7 +29,7 @@ CellParsers = Mapping[str, Callable[[str], Column]]
 TILL_CELLS: CellParsers = {"transaction_date": cell_instant, "stock_date": cell_instant, "quantity": whole_number}
 
 
-def land_streams(streams: Mapping[str, DataFrame], warehouse: Warehouse, every: str | None = None) -> None:
+def land_streams(streams: Mapping[str, DataFrame | Batches], warehouse: Warehouse, every: str | None = None) -> None:
     """Append each feed's stream unchanged to `bronze_<feed>`, all at once and each from where it last stopped.
 
     Returns when everything that has arrived is loaded, or with `every`, such as "1 minute", keeps loading.
@@ -79,15 +79,23 @@ def typed_documents(exports: DataFrame, collection: str) -> DataFrame:
     return with_json_fields(exports, "doc_json", fields).select("doc_id", *fields, "snapshot_at", source)
 
 
+def taken_at(times: Collection[int]) -> Column:
+    """True for the documents of the exports with these times, in microseconds."""
+    return F.col("snapshot_at").isin([from_micros(time) for time in times])
+
+
+def export_times(exports: DataFrame, besides: Collection[int] = ()) -> list[int]:
+    """When the exports were taken, oldest first, in microseconds."""
+    others = exports.where(~taken_at(besides))
+    return sorted(row[0] for row in others.select(F.unix_micros("snapshot_at")).distinct().collect())
+
+
 def land_exports(exports: DataFrame, table: LogTable) -> None:
-    """Append the exports that are newer than any in the table, so that the history can see every one of them."""
+    """Append the exports that the table doesn't have, however late they come, so that the history can see them all."""
     if not table.exists():
         table.append(exports)
-        return
-    if landed := latest_instant(table.read(), "snapshot_at"):
-        exports = exports.where(F.col("snapshot_at") > landed)
-    if not exports.isEmpty():
-        table.append(exports)
+    elif not (new := exports.where(~taken_at(export_times(table.read())))).isEmpty():
+        table.append(new)
 
 
 def load_collection(exports: DataFrame, collection: str, table: SnapshotTable) -> Outcome:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import bronze, history, silver
 from tillhouse.plans.model import DerivedTables
+from tillhouse.plans.orders import split_orders
 from tillhouse.plans.writing import write_table
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.archive import Archive
-from tillhouse.threads import together
+from tillhouse.sources.tables import Batches
 from tillhouse.warehouse import Warehouse
 
 
@@ -60,8 +61,7 @@ def run_silver_products(spark: SparkSession, archive_path: str, settings: Settin
 
 def run_silver_orders(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The order stream, cleansed and joined to the catalog."""
-    build = _Build(spark, archive_path, settings)
-    return build.write("silver_orders", silver.orders(build.archive.stream("orders"), build.tables.catalog))
+    return _Build(spark, archive_path, settings).split_orders("silver_orders")
 
 
 def run_silver_inventory(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,19 +74,12 @@ def run_silver_transactions(spark: SparkSession, archive_path: str, settings: Se
     """The stream of till lines, cleansed and priced from the catalog."""
     build = _Build(spark, archive_path, settings)
     lines = build.archive.stream("transactions")
-    return build.write("silver_transactions", silver.transactions(lines, build.tables.catalog))
+    return build.write("silver_transactions", silver.streamed_transactions(lines, build.tables.catalog))
 
 
 def run_order_quarantine(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the order stream into the cleansed table and the quarantine, and return the quarantine."""
-    build = _Build(spark, archive_path, settings)
-    tables, messages, rules = build.tables, build.archive.stream("orders"), settings.rules["silver_orders"]
-    _, quarantine = together(
-        spark,
-        lambda: build.write("silver_orders", silver.orders(messages, tables.catalog)),
-        lambda: build.write("order_quarantine", silver.rejected_orders(messages, tables.unique_catalog, rules)),
-    )
-    return quarantine
+    return _Build(spark, archive_path, settings).split_orders("order_quarantine")
 
 
 def run_scd2_customers(spark: SparkSession, archive_path: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -143,10 +136,15 @@ class _Build:
         self.tables = DerivedTables(self.archive, settings)
         self.warehouse = Warehouse.beside(spark, settings)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame | Batches) -> DataFrame:
         write_table(rows, self.warehouse[name], self.tables.settings.rules.get(name))
         return self.warehouse.read(name)
 
+    def split_orders(self, name: str) -> DataFrame:
+        rules = self.tables.settings.rules["silver_orders"]
+        split_orders(self.archive.stream("orders"), self.tables["silver_products"], rules, self.warehouse)
+        return self.warehouse.read(name)
+
     def replace(self, name: str) -> DataFrame:
         return self.warehouse[name].replace(self.tables[name])
 
@@ -157,7 +155,7 @@ class _Build:
 
     def merge_history(self, collection: str) -> DataFrame:
         exports, table = self.archive.exports(collection), self.warehouse[f"scd2_{collection}"]
-        times = history.export_times(exports)
+        times = bronze.export_times(exports)
         history.merge_exports(exports, times[:-1], collection, table)
         history.merge_exports(exports, times, collection, table)
         return table.read()

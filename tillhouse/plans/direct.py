@@ -12,9 +12,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import utc_month
 from tillhouse.operators.quality import meets
+from tillhouse.operators.stacking import stack
 from tillhouse.plans import gold, silver
 from tillhouse.settings import DEFAULT_RULES, Rules
+from tillhouse.sources.scratch import materialize
+
+# Keys are hashed into this many slots, which bounds a broadcast set of them.
+_KEY_SLOTS = 1 << 21
 
 # Each measure of a line, or of a sum of lines, once its product's row of the price list has been joined to it.
 _PRICED = {
@@ -39,15 +45,22 @@ def price_list(cleansed_products: DataFrame) -> DataFrame:
 
 def unpriced_sales(till_lines: DataFrame, order_messages: DataFrame) -> DataFrame:
     """What each valid raw line would add to the fact if its product had one catalog entry with a price of 1."""
-    tills = silver.typed_lines(till_lines).where(meets(DEFAULT_RULES["silver_transactions"])).selectExpr(
+    return _unpriced_lines(till_lines).unionByName(_unpriced_orders(order_messages))
+
+
+def _unpriced_lines(till_lines: DataFrame) -> DataFrame:
+    lines = silver.typed_lines(till_lines).where(meets(DEFAULT_RULES["silver_transactions"])).selectExpr(
         "*",
         "1D AS unit_price",
         "double(quantity) AS total_amount",
         "customer_id IS NOT NULL AND order_date IS NOT NULL AS has_order_id",
     )
+    return gold.line_measures(lines, has_order_id="has_order_id").selectExpr("*", "true AS is_till")
+
+
+def _unpriced_orders(order_messages: DataFrame) -> DataFrame:
     orders = silver.order_lines(order_messages).where(meets(DEFAULT_RULES["silver_orders"]))
-    of_tills = gold.line_measures(tills, has_order_id="has_order_id").selectExpr("*", "true AS is_till")
-    return of_tills.unionByName(gold.line_measures(orders).selectExpr("*", "false AS is_till"))
+    return gold.line_measures(orders).selectExpr("*", "false AS is_till")
 
 
 def priced(with_prices: DataFrame) -> DataFrame:
@@ -60,3 +73,60 @@ def priced(with_prices: DataFrame) -> DataFrame:
 def per_product(unpriced: DataFrame, prices: DataFrame) -> DataFrame:
     """The sums of each product and channel. A best seller reaches the join as two rows, so nothing needs salting."""
     return priced(gold.add_up_sales(unpriced, ["product_id", "is_till"]).join(prices, "product_id", "left"))
+
+
+def sales_with_revenue(till_lines: DataFrame, order_messages: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per product, the revenue and units of those rows of the fact that have a revenue.
+
+    A row lacks one only if all its lines are orders without a price. So lines keep their whole key through the shuffle
+    only if it hashes like that of such an order, and all others are added up by product before it.
+    """
+    orders = materialize(_unpriced_orders(order_messages))
+    slot = F.pmod(F.xxhash64(*gold.SALES_GRAIN), F.lit(_KEY_SLOTS))
+    doubtful = orders.where("daily_revenue IS NULL").select(slot.alias("slot")).distinct()
+    lines = _unpriced_lines(till_lines).unionByName(orders).join(F.broadcast(doubtful), slot == F.col("slot"), "left")
+    keys = (F.when(F.col("slot").isNotNull(), F.col(name)) for name in gold.SALES_GRAIN if name != "product_id")
+    rows = lines.groupBy("product_id", *keys).agg(
+        F.expr("sum(total_units_sold) FILTER (WHERE is_till) AS till_units"),
+        F.expr("sum(total_units_sold) FILTER (WHERE NOT is_till) AS order_units"),
+        F.expr("sum(daily_revenue) FILTER (WHERE NOT is_till) AS order_revenue"),
+    )
+    products = rows.where("till_units IS NOT NULL OR order_revenue IS NOT NULL").groupBy("product_id").agg(
+        *(F.sum(name).alias(name) for name in ("till_units", "order_units", "order_revenue"))
+    )
+    sold = products.join(prices, "product_id", "left").where("till_units IS NOT NULL OR entries IS NOT NULL")
+    return sold.fillna(0).selectExpr(
+        "product_id",
+        "till_units * price_total + order_revenue * entries AS daily_revenue",
+        "till_units * greatest(entries, 1) + order_units * entries AS total_units_sold",
+    )
+
+
+def reconciliation(till_lines: DataFrame, order_messages: DataFrame, prices: DataFrame) -> DataFrame:
+    """What cleansing makes of the raw rows of each channel and month of arrival, from one pass over them."""
+
+    def judged(lines: DataFrame, feed: str, amount: str) -> DataFrame:
+        valid, month = meets(DEFAULT_RULES[f"silver_{feed}"]).alias("is_valid"), utc_month("ingested_at")
+        return lines.select(month.alias("ingest_month"), "product_id", valid, "quantity", F.expr(f"{amount} AS amount"))
+
+    till, stream = silver.CHANNELS["transactions"], silver.CHANNELS["orders"]
+    channels = {
+        till: judged(silver.typed_lines(till_lines), "transactions", "double(quantity)"),
+        stream: judged(silver.order_lines(order_messages), "orders", "total_amount"),
+    }
+    sums = stack("order_channel", channels).groupBy("order_channel", "ingest_month", "product_id", "is_valid").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")
+    )
+    cleansed = sums.join(prices, "product_id", "left").selectExpr(
+        "*",
+        f"if(is_valid, coalesce(entries, int(order_channel = '{till}')), 0) AS copies",
+        f"if(is_valid, if(order_channel = '{till}', price_total, entries), 0) AS worth",
+    )
+    return cleansed.groupBy("order_channel", "ingest_month").agg(
+        F.expr("sum(lines) AS raw_rows"),
+        F.expr("sum(if(copies = 0, lines, 0)) AS dropped_rows"),
+        F.expr("sum(lines * greatest(copies - 1, 0)) AS extra_rows"),
+        F.expr("sum(lines * copies) AS silver_rows"),
+        F.expr("coalesce(sum(quantity * copies), 0) AS units"),
+        F.expr("coalesce(sum(amount * worth), 0) AS revenue"),
+    )

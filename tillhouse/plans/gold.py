@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import utc_date
 from tillhouse.sources import schemas
@@ -13,7 +14,13 @@ from tillhouse.sources import schemas
 SALES_GRAIN = ("store_id", "product_id", "customer_id", "order_date")
 SHELF = ("store_id", "product_id")
 
-_TOTALS = ("daily_revenue", "total_units_sold", "order_count", "price_sum", "price_count")
+_TOTALS = {
+    "daily_revenue": "double",
+    "total_units_sold": "bigint",
+    "order_count": "bigint",
+    "price_sum": "double",
+    "price_count": "bigint",
+}
 
 
 def fact_sales(transactions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -46,6 +53,11 @@ def add_up_sales(lines: DataFrame, grain: Sequence[str] = SALES_GRAIN) -> DataFr
     return lines.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
 
+def totals_schema() -> StructType:
+    """The columns that `add_up_sales` gives."""
+    return StructType.fromDDL(schemas.ddl(schemas.text_fields(*SALES_GRAIN) | {"order_date": "date"} | _TOTALS))
+
+
 def sales_from_totals(totals: DataFrame) -> DataFrame:
     """Turn the running sum and count of prices into their mean."""
     prices = "price_sum", "price_count"

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import from_micros
 from tillhouse.operators.history import Entity, apply_snapshots, history_from_changes, snapshot_changes
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans import bronze
 from tillhouse.sources import schemas
 from tillhouse.sources.literal import no_rows
-from tillhouse.sources.tables import LogTable, SnapshotTable
+from tillhouse.sources.tables import LogTable, MergedTable, SnapshotTable
+from tillhouse.warehouse import CLOSED, OPEN
 
 ENTITIES = {
     "customers": Entity(
@@ -50,46 +51,49 @@ _STORE_TIE_BREAK = ["source_file_name", *STORES.tracked, "store_format"]
 
 def history_of(exports: DataFrame, collection: str) -> DataFrame:
     """The whole history of "customers" or "products", from all their exports."""
-    return _merged(None, exports, export_times(exports), collection)
+    return _merged(None, exports, bronze.export_times(exports), collection)
 
 
-def update_history(exports: DataFrame, collection: str, table: SnapshotTable) -> DataFrame:
+def update_history(exports: DataFrame, collection: str, table: MergedTable) -> DataFrame:
     """Merge the exports that the stored history hasn't seen yet into it, and return it."""
-    merge_exports(exports, export_times(exports, after=table.mark), collection, table)
+    merge_exports(exports, bronze.export_times(exports, besides=table.mark or []), collection, table)
     return table.read()
 
 
-def merge_exports(exports: DataFrame, times: Sequence[int], collection: str, table: SnapshotTable) -> None:
-    """Merge the exports taken at `times` into the stored history in one write, skipping those it already has."""
-    reached = table.mark
-    pending = [time for time in times if reached is None or time > reached]
-    stored = table.read() if table.exists() else None
-    if pending or stored is None:
-        table.replace(_merged(stored, exports, pending, collection), mark=max(pending, default=None))
+def merge_exports(exports: DataFrame, times: Sequence[int], collection: str, table: MergedTable) -> None:
+    """Merge the exports taken at `times` into a `history_table` in one write, skipping those it already has.
+
+    Only open versions are read and rewritten. An export older than one that has been merged can split any version, so
+    the whole history is then retold, which fails unless `exports` still holds all the others.
+    """
+    taken = table.mark or []
+    new, everything = sorted({*times} - {*taken}), sorted({*times, *taken})
+    if taken + new != everything:
+        _require(exports, taken)
+        table.merge(_merged(None, exports, everything, collection), everything, replacing=[OPEN, CLOSED])
+    elif new or not table.exists():
+        still_open = table.read([OPEN]) if taken else None
+        table.merge(_merged(still_open, exports, new, collection), everything, replacing=[OPEN])
 
 
-def append_changes(exports: DataFrame, collection: str, table: LogTable) -> DataFrame:
-    """Append what each new export inserted, updated or deleted to a change table, and return the table.
+def append_changes(exports: DataFrame, collection: str, table: MergedTable) -> DataFrame:
+    """Add what each new export inserted, updated or deleted to a `change_table`, and return the table.
 
-    `exports` must still hold the last export that the table has seen, because the next one is compared with it.
+    After an export that comes late, the changes of the later ones are retold. It fails unless `exports` still holds
+    those, and the last one before the new ones.
     """
-    seen = table.mark
-    new = export_times(exports, after=seen)
-    compared = new if seen is None else [seen, *new]
-    changes = snapshot_changes(_snapshots(exports, compared, collection), compared, ENTITIES[collection])
-    table.declare(changes.schema)
-    if new:
-        table.append(changes.where(F.col("snapshot_at") >= from_micros(new[0])), label=new[-1])
+    taken = table.mark or []
+    new = bronze.export_times(exports, besides=taken)
+    if new or not table.exists():
+        everything = sorted(taken + new)
+        first = everything.index(new[0]) if new else 0
+        retold, compared = everything[first:], everything[max(first - 1, 0) :]
+        _require(exports, sorted({*compared} - {*new}))
+        changes = snapshot_changes(_snapshots(exports, compared, collection), compared, ENTITIES[collection])
+        table.merge(changes.where(bronze.taken_at(retold)), everything, replacing=[str(time) for time in retold])
     return table.read()
 
 
-def export_times(exports: DataFrame, after: int | None = None) -> list[int]:
-    """When the exports were taken, oldest first, in microseconds."""
-    if after is not None:
-        exports = exports.where(F.col("snapshot_at") > from_micros(after))
-    return sorted(row[0] for row in exports.select(F.unix_micros("snapshot_at")).distinct().collect())
-
-
 def one_per_id(documents: DataFrame, collection: str) -> DataFrame:
     """One typed document per business id and export. Of documents that share an id, the one created last counts."""
     entity = ENTITIES[collection]
@@ -130,13 +134,19 @@ def follow_store_changes(
     return table.feed(store_rows, merge, every)
 
 
-def _merged(history: DataFrame | None, exports: DataFrame, times: Sequence[int], collection: str) -> DataFrame:
-    return apply_snapshots(history, _snapshots(exports, times, collection), times, ENTITIES[collection])
+def _require(exports: DataFrame, times: Sequence[int]) -> None:
+    """Without an export, it would seem that every entity had vanished at its time."""
+    if times and (missing := {*times} - {*bronze.export_times(exports.where(bronze.taken_at(times)))}):
+        named = ", ".join(f"{datetime.fromtimestamp(time / 1e6, UTC):%Y-%m-%d %H:%M:%S}" for time in sorted(missing))
+        raise LookupError(f"the new exports cannot be merged without those of {named}")
+
+
+def _merged(still_open: DataFrame | None, exports: DataFrame, times: Sequence[int], collection: str) -> DataFrame:
+    return apply_snapshots(still_open, _snapshots(exports, times, collection), times, ENTITIES[collection])
 
 
 def _snapshots(exports: DataFrame, times: Sequence[int], collection: str) -> DataFrame:
-    taken = exports.where(F.col("snapshot_at").isin([from_micros(time) for time in times]))
-    return one_per_id(bronze.typed_documents(taken, collection), collection)
+    return one_per_id(bronze.typed_documents(exports.where(bronze.taken_at(times)), collection), collection)
 
 
 def _one_per_load(store_rows: DataFrame) -> DataFrame:

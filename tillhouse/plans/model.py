@@ -6,9 +6,11 @@ from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.history import current_versions
-from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.latest import latest_instant
+from tillhouse.operators.lookup import Lookup, sampled
 from tillhouse.operators.quality import meets
 from tillhouse.plans import bronze, direct, gold, history, silver
 from tillhouse.settings import DEFAULTS, Settings
@@ -33,6 +35,9 @@ class Tables(ABC):
 
     settings: Settings
 
+    # Whether the cleansed sales follow from the raw ones by `tillhouse.plans.direct`.
+    derives_sales_directly = False
+
     @abstractmethod
     def __getitem__(self, name: str) -> DataFrame:
         """The rows of one of the tables in `warehouse.LAYERS`."""
@@ -41,10 +46,22 @@ class Tables(ABC):
     def sales(self) -> DataFrame:
         """Rows with the keys and sums of `fact_sales`, perhaps several per key: enough for a report that adds up."""
 
+    @abstractmethod
+    def afresh(self) -> Tables:
+        """The same tables as they are now. This object keeps the catalog that it saw first."""
+
     def product_sales(self) -> DataFrame:
         """Like `sales`, for a report that needs no other key than `product_id`."""
         return self.sales()
 
+    def sales_with_revenue(self) -> DataFrame:
+        """Like `product_sales`, with the revenue and units of only those rows of the fact that have a revenue."""
+        return self["fact_sales"].where("daily_revenue IS NOT NULL")
+
+    def recent_sales(self) -> DataFrame:
+        """Those `sales` that are cheap to get and likely to be among the latest."""
+        return self.sales()
+
     def for_parsing(self, name: str) -> DataFrame:
         """The rows of a raw table or a log, in enough tasks for a report that parses every one of them."""
         return self[name]
@@ -60,12 +77,12 @@ class Tables(ABC):
     @cached_property
     def catalog(self) -> Lookup:
         """The cleansed products that sales are priced from."""
-        return silver.catalog(self["silver_products"], self._sales_sample)
+        return silver.catalog(self["silver_products"])
 
     @cached_property
     def unique_catalog(self) -> Lookup:
         """The same with one entry per product."""
-        return silver.unique_catalog(self["silver_products"], self._sales_sample)
+        return silver.unique_catalog(self["silver_products"])
 
     def unchecked(self, name: str) -> DataFrame:
         """The rows that a silver table would hold without its own quality rules."""
@@ -83,10 +100,11 @@ class Tables(ABC):
         raise KeyError(name)
 
     def sale_lines(self, till_lines: DataFrame, order_messages: DataFrame) -> DataFrame:
-        """What raw sales, as batches or as streams, add to the sales fact under the current catalog and rules."""
-        rules = self.settings.rules
+        """What raw sales add to the sales fact under the current catalog and rules."""
+        rules, raw = self.settings.rules, (till_lines, order_messages)
         if direct.applies_under(rules):
-            return direct.priced(self._prices.join(direct.unpriced_sales(till_lines, order_messages), "left"))
+            lines = direct.unpriced_sales(*raw)
+            return direct.priced(self._prices.join(lines, "left", lambda: direct.unpriced_sales(*map(sampled, raw))))
         return gold.sale_lines(
             silver.transactions(till_lines, self.catalog).where(meets(rules["silver_transactions"])),
             silver.orders(order_messages, self.catalog).where(meets(rules["silver_orders"])),
@@ -94,10 +112,7 @@ class Tables(ABC):
 
     @cached_property
     def _prices(self) -> Lookup:
-        return Lookup(direct.price_list(self["silver_products"]), "product_id", sample=self._sales_sample)
-
-    def _sales_sample(self) -> DataFrame:
-        return silver.sales_sample(self["bronze_transactions"], self["bronze_orders"])
+        return Lookup(direct.price_list(self["silver_products"]), "product_id")
 
 
 class StoredTables(Tables):
@@ -113,10 +128,8 @@ class StoredTables(Tables):
     def sales(self) -> DataFrame:
         return self["fact_sales"]
 
-    def _sales_sample(self) -> DataFrame:
-        # An update cleanses only new rows, so older files needn't even be opened to see what sells.
-        recent = "_metadata.file_modification_time >= now() - INTERVAL 3 DAYS"
-        return silver.sales_sample(self["bronze_transactions"].where(recent), self["bronze_orders"].where(recent))
+    def afresh(self) -> Tables:
+        return StoredTables(self.warehouse, self.settings)
 
 
 class DerivedTables(Tables):
@@ -125,6 +138,7 @@ class DerivedTables(Tables):
     def __init__(self, archive: Archive, settings: Settings = DEFAULTS) -> None:
         self.archive = archive
         self.settings = settings
+        self.derives_sales_directly = direct.applies_under(settings.rules)
         self._plans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -136,12 +150,26 @@ class DerivedTables(Tables):
         # The fact has nearly as many rows as there are lines, so grouping them first would be a shuffle for nothing.
         return self.sale_lines(self.for_parsing("bronze_transactions"), self.for_parsing("bronze_orders"))
 
+    def afresh(self) -> Tables:
+        return DerivedTables(self.archive, self.settings)
+
     def product_sales(self) -> DataFrame:
-        if not direct.applies_under(self.settings.rules):
+        if not self.derives_sales_directly:
             return self.sales()
         unpriced = direct.unpriced_sales(self["bronze_transactions"], self.for_parsing("bronze_orders"))
         return direct.per_product(unpriced, direct.price_list(self["silver_products"]))
 
+    def sales_with_revenue(self) -> DataFrame:
+        if not self.derives_sales_directly:
+            return super().sales_with_revenue()
+        raw = self.for_parsing("bronze_transactions"), self.for_parsing("bronze_orders")
+        return direct.sales_with_revenue(*raw, direct.price_list(self["silver_products"]))
+
+    def recent_sales(self) -> DataFrame:
+        lines = self["bronze_transactions"]
+        last_load = lines.where(F.col("ingested_at") == F.lit(latest_instant(lines, "ingested_at")))
+        return self.sale_lines(last_load, self["bronze_orders"].limit(0))
+
     def for_parsing(self, name: str) -> DataFrame:
         return self.archive.read_spread(FEED_TABLES.get(name.removeprefix("bronze_"), name))
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.history import current_versions
 from tillhouse.plans import bronze, gold, history, silver
-from tillhouse.plans.model import StoredTables
+from tillhouse.plans.orders import split_orders
 from tillhouse.plans.writing import write_table
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources import schemas
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.tables import Batches
 from tillhouse.streaming.running import finish
 from tillhouse.telemetry.events import Outcome, UpdateLog, job_id
 from tillhouse.threads import together
@@ -86,15 +87,24 @@ class _Update:
 
     def _products_and_sales(self) -> None:
         self._rebuild("silver_products", silver.products)
-        tables, rules = StoredTables(self.warehouse, self.settings), self.settings.rules["silver_orders"]
-        catalog = tables.catalog
         together(
             self.warehouse.spark,
-            lambda: self._append("silver_transactions", silver.transactions, catalog),
-            lambda: self._append("silver_orders", silver.orders, catalog),
-            lambda: self._append("order_quarantine", silver.rejected_orders, tables.unique_catalog, rules),
+            partial(self._write, "silver_transactions", self._priced_lines),
+            partial(self._flow, "silver_orders", self._split_orders),
         )
 
+    def _priced_lines(self) -> Batches:
+        return silver.streamed_transactions(
+            self.warehouse["bronze_transactions"].read_stream(), silver.catalog(self.warehouse.read("silver_products"))
+        )
+
+    def _split_orders(self) -> Outcome:
+        tables, rules = self.warehouse, self.settings.rules["silver_orders"]
+        messages, products = tables["bronze_orders"].read_stream(), tables.read("silver_products")
+        accepted, rejected = split_orders(messages, products, rules, tables)
+        self._flow("order_quarantine", lambda: rejected)
+        return accepted
+
     def _merge_exports(self, collection: str) -> None:
         name, landed = f"scd2_{collection}", self.warehouse[f"{collection}_exports"]
         table = self.warehouse[name]
@@ -109,9 +119,9 @@ class _Update:
 
         self._flow("scd2_stores", merge)
 
-    def _append(self, name: str, cleanse: Callable[..., DataFrame], *arguments: object) -> None:
+    def _append(self, name: str, cleanse: Callable[[DataFrame], DataFrame]) -> None:
         """Append to a table what `cleanse` makes of the new rows of its first input."""
-        self._write(name, lambda: cleanse(self.warehouse[SPECS[name].inputs[0]].read_stream(), *arguments))
+        self._write(name, lambda: cleanse(self.warehouse[SPECS[name].inputs[0]].read_stream()))
 
     def _rebuild(self, name: str, build: Callable[..., DataFrame]) -> None:
         """Replace a table with what `build` makes of all rows of its inputs."""

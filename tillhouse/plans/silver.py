@@ -1,6 +1,7 @@
 """The silver layer: typed and enriched rows, as they are put before the quality rules of their table.
 
-The functions take batches and streams alike. The rules come from the settings and are applied on writing.
+The rules come from the settings and are applied on writing. A stream of sales is cleansed batch by batch, so that the
+join with the catalog can see which products are hot in it.
 """
 
 from __future__ import annotations
@@ -11,17 +12,30 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import whole_number
 from tillhouse.functions.times import cell_instant, till_instant, utc_date
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.lookup import SAMPLE_FRACTION, Lookup, Sample
-from tillhouse.operators.payloads import READABLE
-from tillhouse.operators.quality import broken_rules, meets
+from tillhouse.operators.lookup import Lookup, sampled
 from tillhouse.plans import bronze
-from tillhouse.settings import Rules
 from tillhouse.sources import schemas
+from tillhouse.sources.tables import Batches
 
 # The `order_channel` of each of the two feeds that bring sales.
 CHANNELS = {"transactions": "POS_STORE", "orders": "STREAM"}
 
-_CATALOG_COLUMNS = ("product_name", "product_brand", "product_retail_price")
+CATALOG_COLUMNS = ("product_name", "product_brand", "product_retail_price")
+
+ORDER_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "store_id",
+    "product_id",
+    "quantity",
+    "unit_price",
+    "total_amount",
+    "order_date",
+    "stock_date",
+    "event_timestamp",
+    *CATALOG_COLUMNS,
+    "ingested_at",
+)
 
 
 def stores(store_rows: DataFrame, regions: DataFrame) -> DataFrame:
@@ -37,24 +51,14 @@ def products(typed_products: DataFrame) -> DataFrame:
     return typed_products.select("doc_id", *schemas.PRODUCT, "snapshot_at")
 
 
-def catalog(cleansed_products: DataFrame, sales_sample: Sample | None = None) -> Lookup:
-    """The cleansed products, ready for sales to be looked up in.
-
-    `sales_sample` shows which products sell most. It is called only if the catalog is too large to broadcast.
-    """
-    entries = cleansed_products.selectExpr("product_id", *_CATALOG_COLUMNS, "true AS is_known")
-    return Lookup(entries, "product_id", sample=sales_sample)
+def catalog(cleansed_products: DataFrame) -> Lookup:
+    """The cleansed products, ready for sales to be looked up in."""
+    return Lookup(cleansed_products.select("product_id", *CATALOG_COLUMNS), "product_id")
 
 
-def unique_catalog(cleansed_products: DataFrame, sales_sample: Sample | None = None) -> Lookup:
+def unique_catalog(cleansed_products: DataFrame) -> Lookup:
     """Like `catalog`, with only the last entry of a product that has several, so that no sale is doubled."""
-    return catalog(latest_per_key(cleansed_products, ["product_id"], ["doc_id"]), sales_sample)
-
-
-def sales_sample(till_lines: DataFrame, order_messages: DataFrame) -> DataFrame:
-    """The `product_id` of a few raw sales of both channels. Messages are sampled before they are parsed."""
-    lines, messages = (rows.sample(SAMPLE_FRACTION, seed=0) for rows in (till_lines, order_messages))
-    return lines.select("product_id").union(bronze.with_payload(messages, "orders").select("product_id"))
+    return catalog(latest_per_key(cleansed_products, ["product_id"], ["doc_id"]))
 
 
 def transactions(till_lines: DataFrame, catalog: Lookup) -> DataFrame:
@@ -82,6 +86,12 @@ def transactions(till_lines: DataFrame, catalog: Lookup) -> DataFrame:
     )
 
 
+def streamed_transactions(till_lines: DataFrame, catalog: Lookup) -> Batches:
+    """`transactions` for a stream."""
+    needed = till_lines.select(*schemas.CSV_COLUMNS["transactions"], "ingested_at")
+    return Batches(needed, lambda batch: transactions(batch, catalog))
+
+
 def sold_lines(till_lines: DataFrame) -> DataFrame:
     """The till lines that sold some of a product, typed but not priced, so each appears exactly once."""
     return typed_lines(till_lines).where("quantity > 0 AND product_id IS NOT NULL")
@@ -89,36 +99,7 @@ def sold_lines(till_lines: DataFrame) -> DataFrame:
 
 def orders(messages: DataFrame, catalog: Lookup) -> DataFrame:
     """Streamed order lines for known products, worth the price that was charged."""
-    return catalog.join(order_lines(messages)).select(
-        "order_id",
-        "customer_id",
-        "store_id",
-        "product_id",
-        "quantity",
-        "unit_price",
-        "total_amount",
-        "order_date",
-        "stock_date",
-        "event_timestamp",
-        *_CATALOG_COLUMNS,
-        "ingested_at",
-    )
-
-
-def rejected_orders(messages: DataFrame, unique_catalog: Lookup, rules: Rules) -> DataFrame:
-    """The order messages that cleansing turns away, with their bytes and all reasons, for repair and replay.
-
-    A message is judged once, so a rule about its product is applied to the product's last catalog entry.
-    """
-    lines = unique_catalog.join(order_lines(messages), "left")
-    faults = F.concat_ws(",", F.when(F.isnull("is_known"), "unknown_product"), broken_rules(rules))
-    return lines.where(~(F.col("is_known") & meets(rules)).eqNullSafe(True)).select(
-        "msg_partition",
-        "msg_offset",
-        "order_id",
-        F.when(F.col(READABLE), faults).otherwise("corrupt_payload").alias("reasons"),
-        "msg_value",
-    )
+    return catalog.join(order_lines(messages), sample=lambda: order_lines(sampled(messages))).select(*ORDER_COLUMNS)
 
 
 def inventory(messages: DataFrame) -> DataFrame:

@@ -3,26 +3,43 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 
 from tillhouse.operators.quality import KEPT, meets, rule_results, rule_tallies
 from tillhouse.settings import Rules
-from tillhouse.sources.tables import SnapshotTable, StreamTable
-from tillhouse.streaming.running import finish_observed
+from tillhouse.sources.literal import no_rows
+from tillhouse.sources.tables import Batches, LogTable, SnapshotTable, StreamTable
+from tillhouse.streaming.running import finish, finish_observed
 from tillhouse.telemetry.events import Outcome
 
 _TALLIES = "tallies"
 
 
-def write_table(rows: DataFrame, table: SnapshotTable | StreamTable, rules: Rules | None = None) -> Outcome:
+def write_table(
+    rows: DataFrame | Batches, table: SnapshotTable | StreamTable | LogTable, rules: Rules | None = None
+) -> Outcome:
     """Drop the rows that break a rule and store the rest: a stream is drained into the table, a batch replaces it."""
-    rules = rules or {}
-    if rows.isStreaming:
+    rules, tallies = rules or {}, Counter()
+
+    def write(batch: DataFrame, store: Callable[[DataFrame], object]) -> None:
+        seen = Observation()
+        store(batch.observe(seen, *rule_tallies(rules)).where(meets(rules)))
+        tallies.update(seen.get)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not table.holds(batch_id):
+            write(rows.rows_of(batch), partial(table.append, label=batch_id))
+
+    if isinstance(rows, Batches):
+        finish(table.feed(rows.stream, append))
+        if not table.exists():
+            table.declare(rows.rows_of(no_rows(rows.stream)).schema)
+    elif rows.isStreaming:
         kept = rows.observe(_TALLIES, *rule_tallies(rules)).where(meets(rules))
-        tallies = finish_observed(table.append_stream(kept), _TALLIES)
+        tallies.update(finish_observed(table.append_stream(kept), _TALLIES))
     else:
-        seen = Observation()
-        table.replace(rows.observe(seen, *rule_tallies(rules)).where(meets(rules)))
-        tallies = Counter(seen.get)
+        write(rows, table.replace)
     return Outcome(tallies[KEPT], rule_results(tallies, rules))

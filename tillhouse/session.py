@@ -13,10 +13,14 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these carry statistics, so that filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A write into a few partitions, such as accepted and rejected orders, then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # An isolated session has its own class loader, so every stream would compile its generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # A refresh has more generated classes than the default 100, and would evict each before its next use.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Otherwise the first `lower` or `upper` in each JVM spends many seconds on building ICU's case tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -49,7 +49,7 @@ class Settings:
     `location` is the folder of the stored tables and `landing` the folder that files are delivered to. `folders`
     gives the subfolder of `landing` for each feed or collection that isn't delivered under its own name.
     `line_breaks` says whether CSV cells may hold any; only without them can a large file be split among tasks.
-    `period`, "day" or "month", is how much of a table a streaming merge rewrites around a changed row.
+    `period`, "day" or "month", is the size of the parts that the live sales and order velocity are stored in.
     """
 
     environment: str = "dev"
@@ -58,7 +58,7 @@ class Settings:
     folders: Mapping[str, str] = field(default_factory=dict)
     line_breaks: bool = True
     broker: Broker | None = None
-    period: str = "month"
+    period: str = "day"
     rules: Mapping[str, Rules] = field(default_factory=lambda: DEFAULT_RULES)
     classifications: Mapping[str, str] = field(default_factory=lambda: DEFAULT_CLASSIFICATIONS)
     privileged_groups: Sequence[str] = ("admins", "data_compliance")

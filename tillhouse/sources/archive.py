@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import schemas
-from tillhouse.sources.files import FILE_STREAM, StoragePath
+from tillhouse.sources.files import FILE_STREAM, StoragePath, new_files
 from tillhouse.sources.spreading import spread
 
 EXPORT_TABLES = {"customers": "customer_docs", "products": "product_docs"}
@@ -51,8 +53,18 @@ class Archive:
         if not any(self._path(table).files()):
             # The files lie in partition folders, whose values a recursive listing would not read.
             return reader.option("recursiveFileLookup", False).parquet(self._path(table).as_pattern())
-        # A stream refuses the plain path of a file, but takes a pattern that matches a file or a folder.
-        return spread(reader.parquet(f"{self.folder.as_pattern()}/{{{table}.parquet}}"), self._path(table))
+        return spread(reader.parquet(self._pattern(table)), self._path(table))
+
+    def new_files(self, table: str) -> DataFrame:
+        """The `path` of each file of a table, as a stream."""
+        return new_files(self.spark, self._pattern(table))
+
+    def read_files(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """Like `read_spread`, for some of a table's files."""
+        reader = self.spark.read.schema(schemas.ddl(TABLES[table]))
+        if not any(self._path(table).files()):
+            reader = reader.option("basePath", str(self._path(table)))
+        return spread(reader.parquet(*(StoragePath(self.spark, own).as_pattern() for own in paths)), self._path(table))
 
     def exports(self, collection: str) -> DataFrame:
         """Every export of a document collection."""
@@ -60,3 +72,7 @@ class Archive:
 
     def _path(self, table: str) -> StoragePath:
         return self.folder / f"{table}.parquet"
+
+    def _pattern(self, table: str) -> str:
+        """A stream refuses the plain path of a file, but takes a pattern that matches a file or a folder."""
+        return f"{self.folder.as_pattern()}/{{{table}.parquet}}"

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources import schemas
-from tillhouse.sources.files import FILE_STREAM, StoragePath
-from tillhouse.sources.tables import LogTable
+from tillhouse.sources.files import FILE_STREAM, StoragePath, decoded_uri, new_files
+from tillhouse.sources.tables import Batches, LogTable
 
 # Holds the whole text of a line that has more or fewer cells than its header, and is null for any other line.
 MALFORMED = "malformed_line"
@@ -50,38 +50,37 @@ def standard_feeds(landing: object) -> list[CsvFeed]:
 def read_csv_stream(spark: SparkSession, feed: CsvFeed) -> DataFrame:
     """The lines of a feed with their origin. A header other than the declared one stops the stream.
 
-    Stopping is better than loading cells into the wrong columns; `load_evolving_feed` is for layouts that change.
+    Stopping is better than loading cells into the wrong columns; `read_evolving_feed` is for layouts that change.
     """
     reader = spark.readStream.schema(_text_schema(feed.columns)).options(**feed.dialect, **FILE_STREAM)
     return _with_origin(reader.option("enforceSchema", False).csv(feed.folder))
 
 
-def load_evolving_feed(feed: CsvFeed, table: LogTable, every: str | None = None) -> StreamingQuery:
-    """Start loading a feed whose files may add, drop or reorder columns.
+def read_evolving_feed(spark: SparkSession, feed: CsvFeed) -> Batches:
+    """The lines of a feed whose files may add, drop or reorder columns.
 
     The stream carries only the names of new files, a bounded number per batch. Files with the same header are then
-    read together, so every cell lands in the column that its own file names. The table gains new columns without
-    rewriting earlier rows.
+    read together, so every cell lands in the column that its own file names. Declared columns are always there. A file
+    that names none of them has no header or belongs to another feed, and stops the stream.
     """
-    spark = table.spark
-    new_files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(**FILE_STREAM)
-        .load(feed.folder)
-        .select(_decoded("_metadata.file_path").alias("path"))
-    )
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        layouts = _by_header([StoragePath(spark, row.path) for row in files.collect()])
-        parts = [
+    def lines_of(files: DataFrame) -> DataFrame:
+        layouts = {tuple(feed.columns): []} | _by_header([StoragePath(spark, row.path) for row in files.collect()])
+        for header, paths in layouts.items():
+            if feed.columns and not {*map(str.lower, header)} & {*map(str.lower, feed.columns)}:
+                raise ValueError(f"{paths[0]} has none of the columns of the feed {feed.name}")
+        parts = (
             _with_origin(spark.read.schema(_text_schema(header)).options(**feed.dialect).csv(paths))
             for header, paths in layouts.items()
-        ]
-        if parts:
-            table.append(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), batch_id)
+        )
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
-    return table.feed(new_files, load, every)
+    return Batches(new_files(spark, feed.folder), lines_of)
+
+
+def load_evolving_feed(feed: CsvFeed, table: LogTable, every: str | None = None) -> StreamingQuery:
+    """Start appending the lines of `read_evolving_feed`. The table gains new columns without rewriting earlier rows."""
+    return table.append_stream(read_evolving_feed(table.spark, feed), every)
 
 
 def _by_header(files: Sequence[StoragePath]) -> dict[tuple[str, ...], list[str]]:
@@ -106,12 +105,7 @@ def _text_schema(columns: Sequence[str]) -> str:
 def _with_origin(lines: DataFrame) -> DataFrame:
     return lines.select(
         "*",
-        _decoded("_metadata.file_name").alias("source_file_name"),
+        decoded_uri("_metadata.file_name").alias("source_file_name"),
         F.current_timestamp().alias("ingested_at"),
-        _decoded("_metadata.file_path").alias("source_file_path"),
+        decoded_uri("_metadata.file_path").alias("source_file_path"),
     )
-
-
-def _decoded(uri: str) -> Column:
-    """Spark reports files as URIs, where a space is %20 and, unlike in a web form, a plus is a plus."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

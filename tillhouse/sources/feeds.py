@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources import schemas
-from tillhouse.sources.csv_feeds import CsvFeed, read_csv_stream
+from tillhouse.sources.csv_feeds import CsvFeed, read_evolving_feed
 from tillhouse.sources.files import FILE_STREAM
+from tillhouse.sources.tables import Batches
 from tillhouse.sources.topics import read_topic
 
 
 class Feeds(Protocol):
     """Offered by `Deliveries` for live input and by `Archive` for input that is already in Parquet."""
 
-    def stream(self, feed: str) -> DataFrame:
+    def stream(self, feed: str) -> DataFrame | Batches:
         """The rows of a CSV feed or the envelopes of a topic."""
 
     def exports(self, collection: str) -> DataFrame:
@@ -27,7 +28,7 @@ class Feeds(Protocol):
 class Deliveries:
     """Input as the source systems deliver it to a landing folder.
 
-    - `<landing>/<feed>/` holds the CSV files of each till feed.
+    - `<landing>/<feed>/` holds the CSV files of each till feed. Each file's header says which columns it has.
     - `<landing>/<collection>/export=20240805T030000Z/` holds one full export as JSON lines. It must appear whole.
     - Topics come from the broker or, without one, from Parquet files of envelopes in `<landing>/<topic>/`.
 
@@ -42,10 +43,10 @@ class Deliveries:
     def folder(self, feed: str) -> str:
         return f"{self.landing}/{self.settings.folders.get(feed, feed)}"
 
-    def stream(self, feed: str) -> DataFrame:
+    def stream(self, feed: str) -> DataFrame | Batches:
         if feed in schemas.CSV_COLUMNS:
             files = CsvFeed(feed, self.folder(feed), schemas.CSV_COLUMNS[feed], self.settings.line_breaks)
-            return read_csv_stream(self.spark, files)
+            return read_evolving_feed(self.spark, files)
         if self.settings.broker:
             return read_topic(self.spark, self.settings.broker, feed)
         reader = self.spark.readStream.schema(schemas.ddl(schemas.ENVELOPE)).options(**FILE_STREAM)

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FILE_STREAM = {
     # By default a stream silently skips a new file that is a week older than the newest one. Deliveries can be later.
@@ -119,3 +120,15 @@ class StoragePath:
             yield (line + "\n" for line in iter(reader.readLine, None))
         finally:
             reader.close()
+
+
+def new_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The `path` of each file as a stream, a bounded number per batch. The files themselves aren't read."""
+    reader = spark.readStream.format("binaryFile").options(**FILE_STREAM)
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(pattern)
+    return files.select(decoded_uri("_metadata.file_path").alias("path"))
+
+
+def decoded_uri(uri: str) -> Column:
+    """Spark reports files as URIs, where a space is %20 and, unlike in a web form, a plus is a plus."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

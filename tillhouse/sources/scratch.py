@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
-from typing import ParamSpec
+from typing import NamedTuple, ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import StoragePath
 
 P = ParamSpec("P")
+T = TypeVar("T")
 
-_STEPS: ContextVar[list[StoragePath]] = ContextVar("steps")
+
+class _Step(NamedTuple):
+    folder: StoragePath
+    rows: DataFrame
+
+
+_STEPS: ContextVar[list[_Step]] = ContextVar("steps")
 
 
 def scratch_folder(spark: SparkSession) -> StoragePath:
@@ -29,25 +37,39 @@ def scratch_folder(spark: SparkSession) -> StoragePath:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Unlike a checkpoint, Parquet keeps column pruning and true sizes."""
     folder = scratch_folder(rows.sparkSession)
-    _STEPS.get([]).append(folder)
     rows.write.parquet(str(folder / "rows"))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder / "rows"))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").as_pattern())
+    _STEPS.get([]).append(_Step(folder, stored))
+    return stored
+
+
+@contextmanager
+def temporary_steps() -> Iterator[list[_Step]]:
+    """On leaving, remove what was materialized inside, so that a loop or a stream doesn't pile up its steps."""
+    steps: list[_Step] = []
+    outer = _STEPS.set(steps)
+    try:
+        yield steps
+    finally:
+        _STEPS.reset(outer)
+        for step in steps:
+            step.folder.remove()
+
 
+def keeps_only_result(job: Callable[P, T]) -> Callable[P, T]:
+    """Make a job of several steps store its result, and then remove whatever else it materialized on the way.
 
-def keeps_only_result(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Make a job of several steps store its result, and then remove whatever it materialized on the way."""
+    The result is a DataFrame, or an object such as a lookup that holds the job's last step.
+    """
 
     @wraps(job)
-    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        steps: list[StoragePath] = []
-        outer = _STEPS.set(steps)
-        try:
-            rows = job(*args, **kwargs)
-        finally:
-            _STEPS.reset(outer)
-        result = materialize(rows)
-        for folder in steps:
-            folder.remove()
+    def run(*args: P.args, **kwargs: P.kwargs) -> T:
+        with temporary_steps() as steps:
+            result = job(*args, **kwargs)
+            if isinstance(result, DataFrame) and not (steps and result is steps[-1].rows):
+                result = materialize(result)
+            kept = steps.pop()
+        _STEPS.get([]).append(kept)
         return result
 
     return run

@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict, deque
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -20,10 +20,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.sources.files import FILE_STREAM, StoragePath
+from tillhouse.sources.literal import no_rows
+from tillhouse.sources.scratch import temporary_steps
 
 BATCH = "batch"
 PART = "part"
 
+Mark = int | list[int]
+Transform = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Batches:
+    """A stream and what turns each of its batches into rows, for work that needs to look at the batch first."""
+
+    stream: DataFrame
+    rows_of: Transform
+
 
 class Table(ABC):
     """A folder of rows. The progress of the stream that feeds it lies inside, so the two are never separated."""
@@ -47,7 +60,7 @@ class Table(ABC):
 
         The query drains what has arrived and stops, or with `every`, such as "30 seconds", keeps running.
         """
-        return self._stream_writer(stream, every).foreachBatch(apply).start()
+        return self._stream_writer(stream, every).foreachBatch(temporary_steps()(apply)).start()
 
     def _stream_writer(self, stream: DataFrame, every: str | None) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", str(self.folder / "_checkpoint"))
@@ -84,14 +97,19 @@ class GrowingTable(Table):
 
     def declare(self, schema: StructType) -> None:
         """Create the table if it is missing, and add the columns that it doesn't have yet."""
-        known = {column.name: column for column in self.schema or ()}
+        known = {column.name.lower(): column for column in self.schema or ()}
         for column in schema:
-            if column.name in known and known[column.name].simpleString() != column.simpleString():
-                raise TypeError(f"{self.folder} holds {known[column.name].simpleString()}, not {column.simpleString()}")
-        if added := [StructField(column.name, column.dataType) for column in schema if column.name not in known]:
+            stored = known.get(column.name.lower(), column)
+            if stored.dataType.simpleString() != column.dataType.simpleString():
+                raise TypeError(f"{self.folder} holds {stored.simpleString()}, not {column.simpleString()}")
+        if added := [StructField(own.name, own.dataType) for own in schema if own.name.lower() not in known]:
             widened = StructType([*known.values(), *added])
             (self.folder / "_schema" / f"{len(widened):05}.json").write_text(widened.json())
 
+    def read_stream(self) -> DataFrame:
+        """The rows as a stream, from the first on."""
+        return self.spark.readStream.schema(self._declared_schema()).options(**FILE_STREAM).parquet(str(self.folder))
+
     def _declared_schema(self) -> StructType:
         if (schema := self.schema) is None:
             raise self._missing()
@@ -109,10 +127,6 @@ class StreamTable(GrowingTable):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._declared_schema()).parquet(str(self.folder))
 
-    def read_stream(self) -> DataFrame:
-        """The rows as a stream, from the first on."""
-        return self.spark.readStream.schema(self._declared_schema()).options(**FILE_STREAM).parquet(str(self.folder))
-
 
 class LogTable(GrowingTable):
     """An append-only table that any number of jobs may write at once, each append as one `batch=<label>` folder."""
@@ -128,40 +142,57 @@ class LogTable(GrowingTable):
             self.declare(rows.schema)
             (self.folder / self._write_new_folder("_staged", rows, self.partition_by)).rename(target)
 
+    def append_stream(self, source: DataFrame | Batches, every: str | None = None) -> StreamingQuery:
+        """Start appending each batch under its id. The query drains what has arrived, or with `every` keeps running."""
+        batches = source if isinstance(source, Batches) else Batches(source, lambda batch: batch)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            if not self.holds(batch_id):
+                self.append(batches.rows_of(batch), batch_id)
+
+        self.declare(batches.rows_of(no_rows(batches.stream)).schema)
+        return self.feed(batches.stream, append, every)
+
+    def adopt(self, written: StoragePath, label: object) -> None:
+        """Append a folder of finished Parquet files by moving it in, unless it has been moved or never existed."""
+        if written.exists():
+            written.rename(self.folder / f"{BATCH}={label}")
+
     def holds(self, label: object) -> bool:
         """Whether an append under this label has been finished."""
         return (self.folder / f"{BATCH}={label}").exists()
 
-    @property
-    def mark(self) -> int | None:
-        """The greatest label, for a table whose appends are labelled with how far into the input they reach."""
-        return max((int(name.removeprefix(f"{BATCH}=")) for name in self.folder.names()), default=None)
+    def labels(self) -> list[str]:
+        return [name.removeprefix(f"{BATCH}=") for name in self.folder.names()]
 
     def read(self, label: object | None = None) -> DataFrame:
         """All rows, or those of one append."""
-        rows = self.read_labelled()
-        return (rows if label is None else rows.where(F.col(BATCH) == str(label))).drop(BATCH)
+        return self._read(self.folder if label is None else self.folder / f"{BATCH}={label}").drop(BATCH)
 
     def read_labelled(self) -> DataFrame:
         """The rows with the label of their append, as text, in a further column `batch`."""
+        return self._read(self.folder)
+
+    def _read(self, folder: StoragePath) -> DataFrame:
         schema = self._declared_schema().add(BATCH, StringType())
-        return self.spark.read.schema(schema).parquet(self.folder.as_pattern()).to(schema)
+        reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
+        return reader.parquet(folder.as_pattern()).to(schema)
 
 
 @dataclass(frozen=True)
 class _Version:
-    """One state of a versioned table: the folder of each of its parts, relative to the table."""
+    """One state of a versioned table: its folders, oldest first, each with the number of the version that added it."""
 
     number: int = 0
-    mark: int | None = None
+    mark: Mark | None = None
     schema: dict | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, int] = field(default_factory=dict)
 
 
 class VersionedTable(Table):
     """A table whose newest file in `_versions` says which folders hold its rows, so that rows are never moved.
 
-    A write may carry a `mark`, a number that grows with the input, such as a batch id. It is published together
+    A write may carry a `mark` that says what input it covers, such as a batch id. It is published together
     with the rows, so a writer that was stopped can tell whether its last write happened. Of two writers that start
     from the same version, the slower one fails.
     """
@@ -169,8 +200,9 @@ class VersionedTable(Table):
     # A replaced folder is kept for this many further writes, for the readers that are still on it.
     GRACE_VERSIONS = 3
 
-    def __init__(self, spark: SparkSession, path: object) -> None:
+    def __init__(self, spark: SparkSession, path: object, sort_by: str | None = None) -> None:
         super().__init__(spark, path)
+        self.sort_by = sort_by
         self._own: set[str] = set()
         self._own_replaced: deque[set[str]] = deque()
 
@@ -178,49 +210,55 @@ class VersionedTable(Table):
         return bool((self.folder / "_versions").names())
 
     @property
-    def mark(self) -> int | None:
+    def mark(self) -> Mark | None:
         return self._newest().mark
 
-    def has_reached(self, mark: int) -> bool:
+    def has_reached(self, mark: Mark) -> bool:
         """Whether the write with this mark, or a later one, has been finished."""
         reached = self.mark
         return reached is not None and reached >= mark
 
     def read(self) -> DataFrame:
-        version = self._newest()
-        if version.schema is None:
-            raise self._missing()
-        return self._read(StructType.fromJson(version.schema), version.folders.values())
+        return self._read(*self._contents())
 
     def current_folders(self) -> list[str]:
         """Where the rows lie."""
-        return [str(self.folder / name) for name in self._newest().folders.values()]
+        return [str(self.folder / name) for name in self._newest().folders]
 
     def unused_folders(self) -> list[str]:
         """The folders of rows that have been replaced, for an operator to remove while no job is running."""
-        used = {name.partition("/")[0] for name in self._newest().folders.values()}
+        used = {name.partition("/")[0] for name in self._newest().folders}
         return [str(self.folder / name) for name in self.folder.names() if name not in used]
 
     def _newest(self) -> _Version:
         names = (self.folder / "_versions").names()
         return _Version(**json.loads((self.folder / "_versions" / names[-1]).read_text())) if names else _Version()
 
+    def _contents(self) -> tuple[StructType, list[str]]:
+        version = self._newest()
+        if version.schema is None:
+            raise self._missing()
+        return StructType.fromJson(version.schema), list(version.folders)
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
     def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         return self._reader().schema(schema).load([(self.folder / name).as_pattern() for name in folders])
 
-    def _publish(self, previous: _Version, schema: StructType, mark: int | None, written: dict[str, str]) -> None:
-        version = _Version(previous.number + 1, mark, schema.jsonValue(), previous.folders | written)
-        pointer = f"_versions/{version.number:010}.json"
+    def _publish(self, previous: _Version, schema: StructType, mark: Mark | None, folders: Sequence[str]) -> None:
+        number = previous.number + 1
+        added_in = {name: previous.folders.get(name, number) for name in folders}
+        version = _Version(number, mark, schema.jsonValue(), added_in)
+        pointer = f"_versions/{number:010}.json"
         (self.folder / pointer).write_text(json.dumps(asdict(version)))
-        self._expire_own({pointer, *written.values()}, still_used=set(version.folders.values()))
+        self._expire_own(still_used=set(folders))
+        self._own.add(pointer)
 
-    def _expire_own(self, written: set[str], still_used: set[str]) -> None:
+    def _expire_own(self, still_used: set[str]) -> None:
         """Remove what this object wrote and has since replaced. What earlier runs wrote is never touched."""
         self._own_replaced.append(self._own - still_used)
-        self._own = (self._own & still_used) | written
+        self._own &= still_used
         if len(self._own_replaced) > self.GRACE_VERSIONS:
             for name in self._own_replaced.popleft():
                 (self.folder / name).remove()
@@ -229,15 +267,12 @@ class VersionedTable(Table):
 class SnapshotTable(VersionedTable):
     """A table that is replaced as a whole. With `sort_by`, a filter on that column skips most pages of each file."""
 
-    def __init__(self, spark: SparkSession, path: object, sort_by: str | None = None) -> None:
-        super().__init__(spark, path)
-        self.sort_by = sort_by
-
-    def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Make `rows` the content of the table, and return the table as written."""
         previous = self._newest()
         written = self._write_new_folder("rows", rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows)
-        self._publish(previous, rows.schema, mark, {"all": written})
+        self._own.add(written)
+        self._publish(previous, rows.schema, mark, [written])
         return self._read(rows.schema, [written])
 
 
@@ -254,40 +289,77 @@ class CsvExport(SnapshotTable):
 
 
 class MergedTable(VersionedTable):
-    """A table in parts, such as months, of which a merge reads and rewrites only those that it touches."""
+    """A table in parts, such as days, which takes changes at a cost that follows their size and not its own.
 
-    def create(self, schema: StructType) -> None:
-        """Create the table without rows, so that it can be read before the first merge."""
-        self._publish(_Version(), schema, None, {})
+    `part` must follow from the key of a row and stay the same for the life of the table. `combine` takes stored and
+    changed rows together and gives one row per key, with the same columns.
 
-    def merge(self, changes: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame], mark: int) -> None:
-        """Fold `changes`, one row per key, into the table, unless it has reached `mark` already.
+    A merge stores its rows beside those of their parts, and a reader combines them. Stored rows are rewritten only
+    once as many newer ones have gathered, or their part has gone quiet. So a part has few folders, an old one has
+    one, and a row is rewritten a logarithmic number of times.
+    """
 
-        `part` must follow from the key of a row and stay the same for the life of the table. `combine` takes stored
-        and changed rows together and gives one row per key, with the same columns. The changes are written first:
-        their folders show which stored parts they touch, and a part that is new is finished with that.
-        """
-        if self.has_reached(mark):
-            return
-        previous = self._newest()
-        written = self._write_parts(changes, part)
-        if touched := sorted(written.keys() & previous.folders.keys()):
-            stored, incoming = [previous.folders[name] for name in touched], [written[name] for name in touched]
-            written |= self._write_parts(combine(self._read(changes.schema, stored + incoming)), part)
-            for name in incoming:
-                (self.folder / name).remove()
-        self._publish(previous, changes.schema, mark, written)
+    QUIET_VERSIONS = 100
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: object,
+        part: Column,
+        combine: Transform = lambda rows: rows,
+        sort_by: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, sort_by)
+        self.part = part_label(part)
+        self.combine = combine
 
-    def _write_parts(self, rows: DataFrame, part: Column) -> dict[str, str]:
-        folder = self._write_new_folder("rows", by_part(rows, part_label(part)), [PART])
-        return {name: f"{folder}/{name}" for name in (self.folder / folder).names()}
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows, so that it can be read before the first merge."""
+        self._publish(_Version(), schema, None, [])
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some parts without opening the others."""
+        schema, folders = self._contents()
+        chosen = [own for part, own in _by_part(folders).items() if parts is None or part in parts]
+        settled = self._read(schema, [own[0] for own in chosen if len(own) == 1])
+        layered = [name for own in chosen if len(own) > 1 for name in own]
+        return settled.unionByName(self.combine(self._read(schema, layered))) if layered else settled
+
+    def merge(self, changes: DataFrame, mark: Mark, replacing: Collection[str] = ()) -> None:
+        """Add `changes`, one row per key. The parts in `replacing` lose the rows that they had."""
+        previous = self._newest()
+        kept = [name for part, own in _by_part(previous.folders).items() if part not in replacing for name in own]
+        folders = kept + self._write_parts(changes)
+        if due := {name for own in _by_part(folders).values() if len(own) > 1 for name in self._due(own, previous)}:
+            folded = self._write_parts(self.combine(self._read(changes.schema, due)))
+            folders = [name for name in folders if name not in due] + folded
+        self._publish(previous, changes.schema, mark, folders)
+
+    def _due(self, folders: list[str], previous: _Version) -> list[str]:
+        """Those folders of a part that are now rewritten as one."""
+        if folders[-1] in previous.folders:
+            return folders if previous.number - previous.folders[folders[-1]] >= self.QUIET_VERSIONS else []
+        sizes = [(self.folder / name).size() for name in folders]
+        return next((folders[at:] for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), [])
+
+    def _write_parts(self, rows: DataFrame) -> list[str]:
+        rows = rows.withColumn(PART, self.part)
+        if self.sort_by:
+            # Few files for a small part, and many tasks for one that holds most rows.
+            rows = rows.hint("rebalance", PART).sortWithinPartitions(PART, self.sort_by)
+        folder = self._write_new_folder("rows", rows, [PART])
+        written = [f"{folder}/{name}" for name in (self.folder / folder).names()]
+        self._own.update(written)
+        return written
 
 
 def part_label(part: Column) -> Column:
-    """A day, month or bucket as the name of a folder."""
+    """A day, month or bucket as the name of a part."""
     return F.coalesce(part.cast("string"), F.lit("none"))
 
 
-def by_part(rows: DataFrame, label: Column) -> DataFrame:
-    """Rows ready to be written by `part`: few files for a small part, many tasks for one that holds most rows."""
-    return rows.withColumn(PART, label).hint("rebalance", PART)
+def _by_part(folders: Iterable[str]) -> dict[str, list[str]]:
+    parts = defaultdict(list)
+    for name in folders:
+        parts[name.partition(f"/{PART}=")[2]].append(name)
+    return parts

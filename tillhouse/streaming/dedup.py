@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import period_start, utc_date
+from tillhouse.operators.lookup import Lookup
 from tillhouse.plans import bronze
-from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sources.literal import no_rows
-from tillhouse.sources.tables import PART, LogTable, by_part, part_label
+from tillhouse.streaming.timeline import Timeline
 
 _FIELDS = ("order_id", "product_id", "customer_id", "store_id", "quantity", "unit_price", "event_timestamp")
 
@@ -18,37 +16,27 @@ _FIELDS = ("order_id", "product_id", "customer_id", "store_id", "quantity", "uni
 class UniqueOrders:
     """A table with each distinct order payload once, however far apart its copies arrive.
 
-    Copies have the same bytes and so the same event time. The table is partitioned by that time, and a batch is
-    checked only against the hashes of the periods that it mentions. No state grows in memory and none expires.
+    Copies have the same bytes and so the same event time. A batch is therefore checked only against the stored hashes
+    of the hours that it mentions, and unless the batch is large these aren't shuffled. No state grows in memory and
+    none expires.
     """
 
-    def __init__(self, spark: SparkSession, path: object, settings: Settings = DEFAULTS) -> None:
-        self.table = LogTable(spark, path, partition_by=[PART])
-        self.period = settings.period
+    def __init__(self, spark: SparkSession, path: object) -> None:
+        self.seen = Timeline(spark, path, "event_timestamp")
+        self.table = self.seen.table
 
     def follow(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start appending. The query drains what has arrived and stops, or with `every` keeps running."""
-        self.table.declare(self._payloads(no_rows(messages)).schema)
-        return self.table.feed(messages.select("msg_value"), self.append, every)
-
-    def append(self, messages: DataFrame, batch_id: int) -> None:
-        if self.table.holds(batch_id):
-            return
-        # A cache and not a stored copy, which a stream that never ends would leave behind with every batch.
-        payloads = self._payloads(messages).persist()
-        try:
-            periods = payloads.agg(F.collect_set(PART)).first()[0]
-            seen = self.table.read().where(F.col(PART).isin(periods))
-            new = payloads.dropDuplicates(["payload_sha256"]).join(seen, "payload_sha256", "anti")
-            self.table.append(by_part(new, F.col(PART)), batch_id)
-        finally:
-            payloads.unpersist()
+        parsed = bronze.with_payload(messages.select("msg_value").dropna(), "orders")
+        payloads = parsed.select(F.sha2("msg_value", 256).alias("payload_sha256"), *_FIELDS)
+        self.seen.create(like=payloads)
+        return self.table.feed(payloads, self._append, every)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(PART)
+        return self.seen.read()
 
-    def _payloads(self, messages: DataFrame) -> DataFrame:
-        period = part_label(period_start(utc_date("event_timestamp"), self.period))
-        return bronze.with_payload(messages.select("msg_value").dropna(), "orders").select(
-            F.sha2("msg_value", 256).alias("payload_sha256"), *_FIELDS, period.alias(PART)
-        )
+    def _append(self, payloads: DataFrame, batch_id: int) -> None:
+        if not self.table.has_reached(batch_id):
+            distinct = Lookup(payloads.distinct(), "payload_sha256")
+            stored = self.seen.around(distinct.table, F.col("event_timestamp")).select("payload_sha256")
+            self.seen.append(distinct.table.join(distinct.join(stored, "semi"), "payload_sha256", "anti"), batch_id)

@@ -1,7 +1,7 @@
 """Aggregates that are kept current by merging each batch of a stream into a stored table.
 
 The table itself is the state. A watermark would have to drop late rows to bound a state store; here a row of any
-age changes the part of the table that it belongs to, and the other parts are neither read nor written.
+age is added to the part of the table that it belongs to, at a cost that doesn't depend on what is stored.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.sketches import distinct_sketch, estimate, merged_sketches
 from tillhouse.functions.times import period_start, utc_date, utc_minute
-from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quality import meets
 from tillhouse.plans import gold, silver
 from tillhouse.plans.model import Tables
 from tillhouse.reports.operations import latest_readings, shelf_states
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sources import schemas
 from tillhouse.sources.literal import no_rows
-from tillhouse.sources.tables import MergedTable
+from tillhouse.sources.tables import MergedTable, Transform
 
 
 class MergedAggregate(ABC):
@@ -31,18 +31,16 @@ class MergedAggregate(ABC):
     stops, or with `every`, such as "30 seconds", keeps running.
     """
 
+    SORT_BY: str | None = None
+
     def __init__(self, spark: SparkSession, path: object, settings: Settings = DEFAULTS) -> None:
-        self.table = MergedTable(spark, path)
         self.settings = settings
+        self.table = MergedTable(spark, path, self._part(), self._combine, self.SORT_BY)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The aggregate over all batches so far."""
 
-    @abstractmethod
-    def _summarise(self, batch: DataFrame) -> DataFrame:
-        """A batch as rows of the table."""
-
     @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Stored and new rows of the table as one row per key."""
@@ -51,13 +49,16 @@ class MergedAggregate(ABC):
     def _part(self) -> Column:
         """The part of the table that a row belongs to."""
 
-    def _start(self, stream: DataFrame, every: str | None) -> StreamingQuery:
-        if not self.table.exists():
-            self.table.create(self._summarise(no_rows(stream)).schema)
-        return self.table.feed(stream, self._merge, every)
+    def _start(self, stream: DataFrame, summarise: Transform, every: str | None) -> StreamingQuery:
+        """`summarise` turns a batch into rows of the table."""
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(self._summarise(batch), self._part(), self._combine, mark=batch_id)
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            if not self.table.has_reached(batch_id):
+                self.table.merge(summarise(batch), batch_id)
+
+        if not self.table.exists():
+            self.table.create(summarise(no_rows(stream)).schema)
+        return self.table.feed(stream, merge, every)
 
     def _cleansed(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.where(meets(self.settings.rules[name]))
@@ -66,18 +67,23 @@ class MergedAggregate(ABC):
 class LiveSales(MergedAggregate):
     """The daily sales fact. It stores the sum and count of prices, because means of batches cannot be merged."""
 
+    SORT_BY = "order_date"
+
     def follow(
         self, till_lines: DataFrame, order_messages: DataFrame, tables: Tables, every: str | None = None
     ) -> StreamingQuery:
-        """`tables` gives the catalog and the rules that the sales are cleansed with."""
-        return self._start(tables.sale_lines(till_lines, order_messages), every)
+        """Each batch is cleansed with the rules of `tables` and with their catalog as it is at that moment."""
+
+        def summarise(batch: DataFrame) -> DataFrame:
+            return gold.add_up_sales(tables.afresh().sale_lines(batch.where("is_line"), batch.where("NOT is_line")))
+
+        lines = till_lines.selectExpr("true AS is_line", *schemas.CSV_COLUMNS["transactions"], "ingested_at")
+        messages = order_messages.selectExpr("false AS is_line", "msg_value", "ingested_at")
+        return self._start(lines.unionByName(messages, allowMissingColumns=True), summarise, every)
 
     def read(self) -> DataFrame:
         return gold.sales_from_totals(self.table.read())
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
-        return gold.add_up_sales(batch)
-
     def _combine(self, rows: DataFrame) -> DataFrame:
         return gold.add_up_sales(rows)
 
@@ -88,20 +94,24 @@ class LiveSales(MergedAggregate):
 class LiveOrderVelocity(MergedAggregate):
     """Lines, units and distinct orders per minute. The orders are kept as a sketch, so their number is an estimate."""
 
-    def follow(self, order_messages: DataFrame, catalog: Lookup, every: str | None = None) -> StreamingQuery:
-        orders = self._cleansed("silver_orders", silver.orders(order_messages, catalog))
-        return self._start(orders.select("order_id", "order_date", "quantity"), every)
+    SORT_BY = "streaming_minute"
+
+    def follow(self, order_messages: DataFrame, tables: Tables, every: str | None = None) -> StreamingQuery:
+        """Each batch is cleansed with the catalog of `tables` as it is at that moment."""
+
+        def summarise(batch: DataFrame) -> DataFrame:
+            orders = self._cleansed("silver_orders", silver.orders(batch, tables.afresh().catalog))
+            return orders.groupBy(utc_minute("order_date").alias("streaming_minute")).agg(
+                F.count("*").alias("line_count"),
+                F.sum("quantity").alias("units_per_minute"),
+                distinct_sketch("order_id").alias("orders"),
+            )
+
+        return self._start(order_messages.select("msg_value", "ingested_at"), summarise, every)
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("orders_per_minute", estimate("orders")).drop("orders")
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(utc_minute("order_date").alias("streaming_minute")).agg(
-            F.count("*").alias("line_count"),
-            F.sum("quantity").alias("units_per_minute"),
-            distinct_sketch("order_id").alias("orders"),
-        )
-
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("streaming_minute").agg(
             F.sum("line_count").alias("line_count"),
@@ -119,14 +129,12 @@ class LiveStock(MergedAggregate):
     STORE_BUCKETS = 8
 
     def follow(self, inventory_messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        return self._start(self._cleansed("silver_inventory", silver.inventory(inventory_messages)), every)
+        readings = self._cleansed("silver_inventory", silver.inventory(inventory_messages))
+        return self._start(readings, latest_readings, every)
 
     def read(self) -> DataFrame:
         return shelf_states(self.table.read())
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
-        return latest_readings(batch)
-
     def _combine(self, rows: DataFrame) -> DataFrame:
         return latest_readings(rows)
 

@@ -4,49 +4,43 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import period_start, utc_date
+from tillhouse.functions.times import utc_date
+from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quality import meets
 from tillhouse.plans import bronze, silver
 from tillhouse.plans.gold import SHELF
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.literal import no_rows
-from tillhouse.sources.tables import BATCH, PART, LogTable, by_part, part_label
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import MergedTable
+from tillhouse.streaming.timeline import Timeline
 
 MATCH_WINDOW = timedelta(seconds=60)
 
-_ORDER_KEY = ("order_partition", "order_offset")
+_ORDER_KEY = ["order_partition", "order_offset"]
 _ORDER = (*_ORDER_KEY, "order_id", *SHELF, "event_timestamp")
 _READING = ("reading_partition", "reading_offset", "last_updated", "stock_on_hand")
 
-
-def readings_after(orders: DataFrame, readings: DataFrame) -> DataFrame:
-    """Pair each order with the readings of its shelf within `MATCH_WINDOW` after it.
-
-    Time is cut into slots as long as the window, and the slot is part of the join key. A reading can only follow an
-    order of its own slot or the one before, so even the busiest shelf is compared a minute at a time.
-    """
-    slots = F.explode(F.array(_slot("last_updated"), _slot("last_updated") - 1))
-    candidates = orders.withColumn("slot", _slot("event_timestamp")).join(
-        readings.withColumn("slot", slots), [*SHELF, "slot"]
-    )
-    sold_at = F.col("event_timestamp")
-    return candidates.where(F.col("last_updated").between(sold_at, sold_at + MATCH_WINDOW)).select(*_ORDER, *_READING)
+# The columns of an event that those of an order and of a reading come from.
+_OF_ORDER = ("msg_partition", "msg_offset", "order_id", *SHELF, "at")
+_OF_READING = ("msg_partition", "msg_offset", "at", "stock_on_hand")
 
 
 class StockMatches:
     """The matches between two streams, stored under `path`.
 
     A watermarked join would lose the messages that arrive days late and hold back the last unmatched orders. Here
-    both sides are kept in a table partitioned by time, and a batch is joined with the periods around its own rows.
+    both sides are kept on a timeline, and a batch is joined with the hours around its own rows.
     """
 
     def __init__(self, spark: SparkSession, path: object, settings: Settings = DEFAULTS) -> None:
-        self.events = LogTable(spark, f"{path}/events", partition_by=[PART])
-        self.matches = LogTable(spark, f"{path}/matches")
+        self.events = Timeline(spark, f"{path}/events", "at")
+        day = utc_date("event_timestamp")
+        self.table = MergedTable(spark, f"{path}/matches", day, _without_broken_silence, sort_by="event_timestamp")
         self.settings = settings
 
     def follow(
@@ -59,43 +53,54 @@ class StockMatches:
         sales = orders.selectExpr("true AS is_order", *message, "event_timestamp AS at", "order_id")
         levels = readings.selectExpr("false AS is_order", *message, "last_updated AS at", "stock_on_hand")
         events = sales.unionByName(levels, allowMissingColumns=True).dropna(subset=[*SHELF, "at"])
-        if not self.matches.exists():
-            nothing = no_rows(events)
-            self.events.declare(nothing.withColumn(PART, self._period(F.col("at"))).schema)
-            self.matches.declare(readings_after(_orders(nothing), _readings(nothing)).schema)
-        return self.matches.feed(events, self._match, every)
+        self.events.create(like=events)
+        if not self.table.exists():
+            self.table.create(_new_rows(no_rows(events), no_rows(events)).schema)
+        return self.table.feed(events, self._match, every)
 
     def read(self) -> DataFrame:
         """One row per order and matching reading, and one with a null reading for an order that has none so far."""
-        matches = self.matches.read()
-        silent = _orders(self.events.read()).join(matches.select(*_ORDER_KEY).distinct(), list(_ORDER_KEY), "anti")
-        return matches.unionByName(silent, allowMissingColumns=True)
+        return self.table.read()
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        if self.matches.holds(batch_id):
+        """The events are stored last, so that a batch that comes again never meets itself among them."""
+        if self.events.table.has_reached(batch_id):
             return
-        at = F.col("at")
-        self.events.append(by_part(batch, self._period(at)), batch_id)
-        stored, is_new = self.events.read_labelled(), F.col(BATCH) == str(batch_id)
-        new = stored.where(is_new)
-        reach = F.array(self._period(at - MATCH_WINDOW), self._period(at + MATCH_WINDOW))
-        nearby = stored.where(F.col(PART).isin([row[0] for row in new.select(F.explode(reach)).distinct().collect()]))
-        for_new_orders = readings_after(_orders(new), _readings(nearby))
-        for_earlier_orders = readings_after(_orders(nearby.where(~is_new)), _readings(new))
-        self.matches.append(for_new_orders.unionByName(for_earlier_orders), batch_id)
+        new, at = materialize(batch), F.col("at")
+        if not self.table.has_reached(batch_id):
+            self.table.merge(_new_rows(new, self.events.around(new, at - MATCH_WINDOW, at + MATCH_WINDOW)), batch_id)
+        self.events.append(new, batch_id)
 
-    def _period(self, instant: Column) -> Column:
-        return part_label(period_start(utc_date(instant), self.settings.period))
 
+def _new_rows(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs that new events make with one another and with earlier ones, and the new orders that have none."""
+    orders = new.where("is_order")
+    pairs = materialize(_pairs(new, earlier.unionByName(orders)))
+    return _without_broken_silence(pairs.unionByName(orders.select(*_OF_ORDER).toDF(*_ORDER), allowMissingColumns=True))
 
-def _orders(events: DataFrame) -> DataFrame:
-    return events.where("is_order").select("msg_partition", "msg_offset", "order_id", *SHELF, "at").toDF(*_ORDER)
 
+def _pairs(few: DataFrame, many: DataFrame) -> DataFrame:
+    """Pair each order on either side with the other side's readings of its shelf within `MATCH_WINDOW` after it.
 
-def _readings(events: DataFrame) -> DataFrame:
-    levels = events.where("NOT is_order").select("msg_partition", "msg_offset", "at", "stock_on_hand", *SHELF)
-    return levels.toDF(*_READING, *SHELF)
+    Time is cut into slots as long as the window, and the slot is part of the join key. A reading can only follow an
+    order of its own slot or the one before, so even the busiest shelf is compared a minute at a time, and the lookup
+    shares a burst within one minute among tasks.
+    """
+    is_order, event = F.col("is_order"), F.struct("*")
+    slot = F.floor(F.unix_seconds("at") / MATCH_WINDOW.total_seconds())
+    partner_slots = F.explode(F.array(slot, slot + F.when(is_order, 1).otherwise(-1)))
+    seeking = few.select(*SHELF, (~is_order).alias("is_order"), partner_slots.alias("slot"), event.alias("seeker"))
+    found = many.select(*SHELF, is_order, slot.alias("slot"), event.alias("found"))
+    met = Lookup(seeking, *SHELF, "is_order", "slot").join(found).selectExpr(
+        "if(is_order, found, seeker) AS sale", "if(is_order, seeker, found) AS reading"
+    )
+    close = met.where(F.col("reading.at").between(F.col("sale.at"), F.col("sale.at") + MATCH_WINDOW))
+    columns = [f"sale.{name}" for name in _OF_ORDER] + [f"reading.{name}" for name in _OF_READING]
+    return close.select(*columns).toDF(*_ORDER, *_READING)
 
 
-def _slot(instant: str) -> Column:
-    return F.floor(F.unix_seconds(instant) / MATCH_WINDOW.total_seconds())
+def _without_broken_silence(rows: DataFrame) -> DataFrame:
+    """Drop the row without a reading of every order that also has a match."""
+    matched, silent = rows.where("last_updated IS NOT NULL"), rows.where("last_updated IS NULL")
+    order = [*_ORDER_KEY, *SHELF, "event_timestamp"]
+    return matched.unionByName(silent.join(matched.select(*order).distinct(), order, "anti"))

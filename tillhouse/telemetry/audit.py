@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.json_text import with_default_field
 from tillhouse.sources import schemas
+from tillhouse.sources.files import StoragePath
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.tables import BATCH, LogTable
 
@@ -52,9 +53,9 @@ class AuditTable(LogTable):
         checked = (_required(name) if name in REQUIRED else name for name in schemas.AUDIT_ROW)
         super().append(rows.selectExpr(*checked), new_label(LOGGED) if label is None else label)
 
-    def read_labelled(self) -> DataFrame:
+    def _read(self, folder: StoragePath) -> DataFrame:
         # Spark files an empty partition value under null. No null was let in, so it can only have been empty.
-        return super().read_labelled().fillna("", list(self.partition_by))
+        return super()._read(folder).fillna("", list(self.partition_by))
 
     def read_kind(self, kind: str) -> DataFrame:
         """The rows that were `IMPORTED` from an earlier log, `CAPTURED` from an event log or `LOGGED` by a job."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,6 @@ T = TypeVar("T")
 def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run the steps at once and return their results. All run to their end before the first failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        # Each thread gets its own copy of the caller's job group and other local properties.
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        # Each thread gets its own copy of the caller's context, job group and other local properties.
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

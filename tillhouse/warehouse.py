@@ -7,13 +7,17 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.settings import Settings
 from tillhouse.sources.files import StoragePath
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import LogTable, SnapshotTable, StreamTable, Table
+from tillhouse.sources.tables import LogTable, MergedTable, SnapshotTable, StreamTable, Table
 from tillhouse.telemetry.audit import AuditTable
 
+# The parts of a history table.
+OPEN, CLOSED = "open", "closed"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -28,15 +32,25 @@ class TableSpec:
     supporting: bool = False
 
 
+def history_table(spark: SparkSession, path: object) -> MergedTable:
+    """Closed versions never change, so they are kept apart from the open ones that each export replaces."""
+    return MergedTable(spark, path, F.when(F.isnull("end_at"), OPEN).otherwise(CLOSED))
+
+
+def change_table(spark: SparkSession, path: object) -> MergedTable:
+    """The changes of each export are a part, named for its time in microseconds."""
+    return MergedTable(spark, path, F.unix_micros("snapshot_at"))
+
+
 _supporting = partial(TableSpec, supporting=True)
 
 LAYERS: dict[str, dict[str, TableSpec]] = {
     "bronze": {
-        "bronze_transactions": TableSpec(StreamTable, "Till lines as delivered."),
-        "bronze_stores": TableSpec(StreamTable, "Every delivered row of the store master."),
-        "bronze_regions": TableSpec(StreamTable, "Sales districts and territories as delivered."),
-        "bronze_calendar": TableSpec(StreamTable, "Trading days as delivered."),
-        "bronze_returns": TableSpec(StreamTable, "Returned goods as delivered."),
+        "bronze_transactions": TableSpec(LogTable, "Till lines as delivered."),
+        "bronze_stores": TableSpec(LogTable, "Every delivered row of the store master."),
+        "bronze_regions": TableSpec(LogTable, "Sales districts and territories as delivered."),
+        "bronze_calendar": TableSpec(LogTable, "Trading days as delivered."),
+        "bronze_returns": TableSpec(LogTable, "Returned goods as delivered."),
         "bronze_orders": TableSpec(StreamTable, "The messages of the order topic, unparsed."),
         "bronze_inventory": TableSpec(StreamTable, "The messages of the inventory topic, unparsed."),
         "bronze_customers": TableSpec(SnapshotTable, "The newest customer export, typed.", ["customers_exports"]),
@@ -55,19 +69,19 @@ LAYERS: dict[str, dict[str, TableSpec]] = {
         ),
         "silver_products": TableSpec(SnapshotTable, "The products that sales are priced from.", ["bronze_products"]),
         "silver_orders": TableSpec(
-            StreamTable, "Valid streamed order lines for known products.", ["bronze_orders", "silver_products"]
+            LogTable, "Valid streamed order lines for known products.", ["bronze_orders", "silver_products"]
         ),
         "silver_inventory": TableSpec(StreamTable, "Shelf readings with a usable level.", ["bronze_inventory"]),
         "silver_transactions": TableSpec(
-            StreamTable, "Valid till lines, priced when they arrived.", ["bronze_transactions", "silver_products"]
+            LogTable, "Valid till lines, priced when they arrived.", ["bronze_transactions", "silver_products"]
         ),
-        "scd2_customers": TableSpec(SnapshotTable, "Every version of every customer.", ["customers_exports"]),
-        "scd2_products": TableSpec(SnapshotTable, "Every price, cost and brand of a product.", ["products_exports"]),
+        "scd2_customers": TableSpec(history_table, "Every version of every customer.", ["customers_exports"]),
+        "scd2_products": TableSpec(history_table, "Every price, cost and brand of a product.", ["products_exports"]),
         "scd2_stores": TableSpec(SnapshotTable, "Every version of every store.", ["bronze_stores"]),
         "store_changes": _supporting(LogTable, "One row per store and load.", ["bronze_stores"]),
-        "customer_changes": _supporting(LogTable, "What each customer export changed.", ["customers_exports"]),
+        "customer_changes": _supporting(change_table, "What each customer export changed.", ["customers_exports"]),
         "order_quarantine": _supporting(
-            StreamTable, "Rejected order messages with their reasons.", ["bronze_orders", "silver_products"]
+            LogTable, "Rejected order messages with their reasons.", ["bronze_orders", "silver_products"]
         ),
     },
     "gold": {
