@@ -1,16 +1,17 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.building import at, audit_row, bag, flow_event, frame, listed, progress
+from tests.building import at, audit_row, bag, deliver, flow_event, frame, listed, plan, progress
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.tables import SnapshotTable, StreamTable
-from tillhouse.telemetry import health, views
+from tillhouse.telemetry import capture, health, views
 from tillhouse.telemetry.audit import CAPTURED, IMPORTED, LOGGED, TRACE_LIMIT, TRACE_SEPARATOR, AuditLog, AuditTable
 from tillhouse.telemetry.capture import capture_flows
 from tillhouse.telemetry.flows import flow_summary
@@ -100,19 +101,19 @@ def test_a_capture_resumes_and_never_repeats_a_flow(spark, audit):
         flow_event(4, "2024-03-02", progress("FAILED", rows=4), update="u2", text="broke"),
     ]
 
-    def capture(known: int, **options):
+    def captured(known: int, **options):
         return capture_flows(frame(spark, "flow_events", events[:known]), audit, **options)
 
     audit.table.create(starting_from=frame(spark, "audit_logs", [audit_row("2024-01-01")]))
-    assert listed(capture(2, job_ids=["idle-job"]), "records_processed") == [(1,)]
-    assert listed(capture(2), "records_processed") == [(2,)]
-    appended = capture(4).orderBy("log_timestamp")
+    assert listed(captured(2, job_ids=["idle-job"]), "records_processed") == [(1,)]
+    assert listed(captured(2), "records_processed") == [(2,)]
+    appended = captured(4).orderBy("log_timestamp")
     assert listed(appended, "environment", "status", "error_message") == [
         ("staging", "SUCCESS", ""),
         ("staging", "FAILED", "broke"),
     ]
     assert at(json.loads(appended.first().metadata)["event_timestamp"]) == at("2024-03-01")
-    assert capture(4, replace_views=True).isEmpty()
+    assert captured(4, replace_views=True).isEmpty()
 
     assert [audit.table.read_kind(kind).count() for kind in (IMPORTED, CAPTURED, LOGGED)] == [1, 4, 8]
     assert listed(spark.table(views.ERROR_VIEW), "error_message") == [("broke",)]
@@ -127,6 +128,28 @@ def test_a_failed_capture_appends_no_flow_and_says_so(spark, audit):
     assert logged == bag([("capture_flows", "STARTED"), ("capture_flows", "FAILED")])
 
 
+def test_a_capture_whose_views_fail_is_logged_as_failed(spark, audit, monkeypatch):
+    monkeypatch.setitem(views.VIEWS, views.ERROR_VIEW, "SELECT no_such_column FROM {audit_log}")
+    with pytest.raises(Exception, match="no_such_column"):
+        capture_flows(frame(spark, "flow_events", []), audit, replace_views=True)
+    assert bag(audit.table.read(), "status") == bag([("STARTED",), ("FAILED",)])
+
+
+def test_marks_reach_the_scan_and_leave_out_no_job(spark, tmp_path, audit, monkeypatch):
+    def captured_after(days: list[tuple[str, int]]) -> list[int]:
+        logged = [flow_event(n, f"2024-03-{n:02}", progress(rows=n), update=str(n), job=job) for job, n in days]
+        deliver(tmp_path, "flow_events", logged)
+        appended = capture_flows(Archive(spark, tmp_path).read("flow_events"), audit)
+        return sorted(row.records_processed for row in appended.collect())
+
+    assert captured_after([("a", 10), ("b", 20)]) == [10, 20]
+    summarised = []
+    monkeypatch.setattr(capture, "_PUSHED_MARKS", 1)
+    monkeypatch.setattr(capture, "flow_summary", lambda events: summarised.append(events) or flow_summary(events))
+    assert captured_after([("a", 9), ("a", 11), ("b", 19), ("b", 21), ("unmarked", 1)]) == [1, 11, 21]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp", plan(summarised[0]))
+
+
 def test_the_error_log_can_leave_out_rows_with_an_empty_message(spark):
     rows = [
         audit_row("2024-01-03"),

@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import json_object
-from tillhouse.operators.latest import latest_instant
-from tillhouse.operators.lookup import Lookup
+from tillhouse.functions.times import SECONDS_PER_DAY, from_micros
 from tillhouse.operators.payloads import with_json_fields
 from tillhouse.plans.model import open_tables
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.archive import Archive
+from tillhouse.sources.literal import literal_rows
+from tillhouse.sources.tables import BATCH
 from tillhouse.telemetry.audit import CAPTURED, FAILED, IMPORTED, AuditLog, AuditTable, new_label
 from tillhouse.telemetry.flows import flow_summary, job_name
 from tillhouse.telemetry.views import replace_session_views
 from tillhouse.warehouse import Warehouse
 
 WORKFLOW = "daily_workflow"
-LOOK_BACK = timedelta(days=7)
+LOOK_BACK_MICROS = 7 * SECONDS_PER_DAY * 1_000_000
+
+# Jobs with similar marks share a condition in a filter, so that it has at most this many.
+_PUSHED_MARKS = 16
+
+
+class _Progress(NamedTuple):
+    """How far each job has been captured, by its id and by its name, and where an imported log ends, in µs."""
+
+    by_id: dict[str, int | None]
+    by_name: dict[str, int | None]
+    imported_up_to: int | None
 
 
 def capture_flows(
@@ -29,44 +44,80 @@ def capture_flows(
 ) -> DataFrame:
     """Append the flows that are new since the last capture, all together or not at all, and return their rows.
 
-    Without `job_ids`, every job in the event log is captured. The capture itself runs under audit. Its progress is
-    the captured rows themselves, so it cannot get ahead of them or fall behind.
+    Without `job_ids`, every job in the event log is captured, for which that one column is read in full. The capture
+    itself runs under audit. Its progress is the captured rows themselves, so it cannot get ahead or fall behind.
     """
     table, label = audit.table, new_label(CAPTURED)
     table.create()
     with audit.step(WORKFLOW, "capture_flows", job_ids=job_ids):
-        if job_ids is not None:
-            events = events.where(F.col("origin.pipeline_id").isin(list(job_ids)))
-        summaries = flow_summary(_since_last_capture(events, table.read()))
+        progress = _progress(events, table, job_ids)
+        summaries = flow_summary(_since_last_capture(events, progress))
         rows = _audit_rows(_first_per_key(summaries), audit.environment)
-        table.append(rows.join(_recorded_flows(table), ["pipeline_name", "event_key"], "anti"), label)
-    if replace_views:
-        replace_session_views(table.read())
+        table.append(rows.join(_recorded_flows(table, progress), ["pipeline_name", "event_key"], "anti"), label)
+        if replace_views:
+            replace_session_views(table.read())
     return table.read(label)
 
 
 def capture_watermark(audit_rows: DataFrame) -> DataFrame:
     """For each job in the audit log, the time of the newest event captured from it, if any."""
-    stamped = with_json_fields(audit_rows, "metadata", {"event_timestamp": "timestamp"})
+    stamped = _with_event_time(audit_rows)
     return stamped.groupBy("pipeline_name").agg(F.max("event_timestamp").alias("last_event_timestamp"))
 
 
-def _since_last_capture(events: DataFrame, audit_rows: DataFrame) -> DataFrame:
-    """Events at the mark are read again, because another flow may have ended at that same instant."""
-    of_jobs = audit_rows.where(F.col("pipeline_name").startswith(job_name(F.lit(""))))
-    marks = Lookup(capture_watermark(of_jobs), "pipeline_name")
-    named = events.withColumn("pipeline_name", job_name(F.col("origin.pipeline_id")))
-    return marks.join(named, "left").where("last_event_timestamp IS NULL OR event_timestamp >= last_event_timestamp")
+def _progress(events: DataFrame, table: AuditTable, job_ids: Sequence[str] | None) -> _Progress:
+    """One row per job is collected. Rows captured here are stamped with their event's time, so they aren't parsed."""
+    if job_ids is None:
+        ids = events.select("origin.pipeline_id").dropna()
+    else:
+        ids = literal_rows(table.spark, [[own] for own in job_ids], {"pipeline_id": "string"})
+    rows, label, name = table.read_labelled(), F.col(BATCH), F.col("pipeline_name")
+    others = rows.where(~label.startswith(CAPTURED) & name.startswith(job_name(F.lit(""))))
+    facts = (
+        ids.distinct().withColumn("pipeline_name", job_name(F.col("pipeline_id"))),
+        rows.where(label.startswith(CAPTURED)).select(name, F.unix_micros("log_timestamp").alias("mark")),
+        _with_event_time(others).select(name, F.unix_micros("event_timestamp").alias("mark")),
+        rows.where(label.startswith(IMPORTED)).select(F.unix_micros("log_timestamp").alias("imported")),
+    )
+    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), facts)
+    jobs = together.groupBy(name).agg(F.collect_set("pipeline_id"), F.max("mark"), F.max("imported")).collect()
+    return _Progress(
+        {own: mark for _, owned, mark, _ in jobs for own in owned},
+        {job: mark for job, owned, mark, _ in jobs if owned},
+        next((imported for job, _, _, imported in jobs if job is None), None),
+    )
+
+
+def _with_event_time(audit_rows: DataFrame) -> DataFrame:
+    return with_json_fields(audit_rows, "metadata", {"event_timestamp": "timestamp"})
 
 
-def _recorded_flows(table: AuditTable) -> DataFrame:
-    """The flows not to append again: all that were captured here, and those of an imported log's last week."""
-    rows, imported = table.read_kind(CAPTURED), table.read_kind(IMPORTED)
-    if log_end := latest_instant(imported, "log_timestamp"):
-        rows = rows.unionByName(imported.where(F.col("log_timestamp") >= log_end - LOOK_BACK))
+def _since_last_capture(events: DataFrame, progress: _Progress) -> DataFrame:
+    """Events at the mark are read again, because another flow may have ended at that same instant."""
+    recent = events.where(_from_marks("origin.pipeline_id", "event_timestamp", progress.by_id))
+    marks = literal_rows(events.sparkSession, list(progress.by_id.items()), {"job": "string", "mark": "bigint"})
+    return recent.join(marks, F.expr("origin.pipeline_id = job AND unix_micros(event_timestamp) < mark"), "anti")
+
+
+def _recorded_flows(table: AuditTable, progress: _Progress) -> DataFrame:
+    """The flows not to append again: those of the week before their job's mark, and of an imported log's last week."""
+    week_before = {job: mark - LOOK_BACK_MICROS for job, mark in progress.by_name.items() if mark is not None}
+    rows = table.read_kind(CAPTURED).where(_from_marks("pipeline_name", "log_timestamp", week_before))
+    if progress.imported_up_to is not None:
+        last_week = F.col("log_timestamp") >= from_micros(progress.imported_up_to - LOOK_BACK_MICROS)
+        rows = rows.unionByName(table.read_kind(IMPORTED).where(last_week))
     return with_json_fields(rows, "metadata", {"event_key": "string"}).select("pipeline_name", "event_key").distinct()
 
 
+def _from_marks(job: str, instant: str, marks: Mapping[str, int | None]) -> Column:
+    """True for a job from its mark on or a little earlier, and always if it has none. Its literals reach the scan."""
+    marked = sorted((own for own, mark in marks.items() if mark is not None), key=marks.get)
+    size = math.ceil(len(marked) / _PUSHED_MARKS) or 1
+    groups = (marked[start : start + size] for start in range(0, len(marked), size))
+    recent = (F.col(job).isin(group) & (F.col(instant) >= from_micros(marks[group[0]])) for group in groups)
+    return reduce(or_, recent, F.col(job).isin([own for own, mark in marks.items() if mark is None]))
+
+
 def _first_per_key(summaries: DataFrame) -> DataFrame:
     """Tables with the same name in two schemas share an event key. The one that ended first stands for both."""
     first = F.min_by(F.struct(*summaries.columns), F.struct("end_time", "flow_name"))
