@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import json
-import shutil
 from dataclasses import replace
 from datetime import date
 
@@ -74,11 +73,12 @@ def test_the_refresh_records_its_quality_results_and_its_lineage(warehouse, awkw
 def test_published_tables_and_views_answer_sql_and_follow_the_warehouse(spark, warehouse):
     command(warehouse, "--environment", "qa", "publish")
     assert spark.table("qa_gold.fact_sales").count() == warehouse.read("fact_sales").count()
-    assert spark.table("qa_silver.silver_orders").count() == warehouse.read("silver_orders").count()
+    for name in ("silver_orders", "silver_inventory", "scd2_products"):
+        assert bag(spark.table(f"qa_silver.{name}")) == bag(warehouse.read(name))
     timed = """
         SELECT step_name, total_records_processed FROM qa_audit.vw_pipeline_health_summary WHERE environment = 'qa'
     """
-    assert spark.sql(timed).isEmpty()
+    assert listed(spark.sql(timed)) == [("publish_tables", 0)]
 
     command(warehouse, "--environment", "qa", "report", "profit_margins", "--timed")
     calendar = warehouse["dim_calendar"]
@@ -97,13 +97,20 @@ def test_sql_runs_on_tables_that_describe_themselves(spark, tmp_path, warehouse)
     assert personal == ["customer_email", "customer_phone"]
 
 
-def test_replaced_versions_are_listed_for_removal(warehouse, capsys):
+def test_replaced_versions_are_listed_for_removal_once_no_published_table_reads_them(spark, tmp_path, capsys):
+    def unused() -> list[str]:
+        command(warehouse, "unused")
+        return capsys.readouterr().out.split()
+
+    warehouse = Warehouse(spark, tmp_path)
     stores = warehouse["dim_stores"]
-    (replaced,) = stores.current_folders()
-    stores.replace(stores.read())
-    command(warehouse, "unused")
-    unused = capsys.readouterr().out.split()
-    assert replaced in unused and stores.current_folders()[0] not in unused
+    stores.replace(spark.range(1))
+    published = stores.current_folders()
+    command(warehouse, "--environment", "tidy", "publish")
+    stores.replace(spark.range(5))
+    assert unused() == []
+    command(warehouse, "--environment", "tidy", "publish")
+    assert unused() == published
 
 
 def test_a_manager_is_shown_only_the_own_territory(spark, tmp_path, warehouse):
@@ -129,7 +136,7 @@ def test_a_catalog_too_large_to_broadcast_gives_the_same_tables(spark, tmp_path,
     configure({BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     warehouse = Warehouse(spark, tmp_path)
     daily_workflow(Archive(spark, medium_archive), warehouse)
-    assert not StoredTables(warehouse).catalog.sample().isEmpty()
+    assert not StoredTables(warehouse).catalog.fits_broadcast
     for name in ("fact_sales", "order_quarantine", "silver_stores"):
         assert_matches_sql(warehouse.read(name), medium_archive, statement(name))
 
@@ -152,7 +159,7 @@ def test_two_days_a_crash_and_an_idle_run_give_the_tables_of_one_run(spark, tmp_
         assert_matches_sql(warehouse.read(name), tmp_path, statement(name))
 
 
-def test_a_failed_refresh_is_captured_raised_and_can_be_resumed(spark, tmp_path):
+def test_a_failed_refresh_is_captured_and_resumed_and_sql_sees_the_next_day_with_its_new_column(spark, tmp_path):
     landing, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "lake")
     for feed, columns in schemas.CSV_COLUMNS.items():
         (landing / feed).mkdir(parents=True)
@@ -179,6 +186,8 @@ def test_a_failed_refresh_is_captured_raised_and_can_be_resumed(spark, tmp_path)
     assert listed(warehouse.read("fact_sales")) == [("s1", "1", "c1", date(2024, 3, 1), 12.0, 3, 2, 3.5)]
 
     export("products", {"product_id": 1, "product_retail_price": 50}, day="20240201")
-    shutil.copy(landing / "transactions" / "first.csv", landing / "transactions" / "second.csv")
+    wider = "coupon,Quantity,store_id,customer_id,product_id,transaction_date\nSPRING,2,s1,c1,1,2024-03-01\n"
+    (landing / "transactions" / "second.csv").write_text(wider)
     command(warehouse, "--landing", landing, "daily")
-    assert listed(warehouse.read("fact_sales"), "daily_revenue", "total_units_sold") == [(112.0, 5)]
+    assert listed(spark.sql("SELECT daily_revenue, total_units_sold FROM dev_gold.fact_sales")) == [(112.0, 5)]
+    assert bag(spark.table("dev_bronze.bronze_transactions"), "coupon") == bag([(None,), ("SPRING",)])

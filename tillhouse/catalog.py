@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.settings import Settings
+from tillhouse.sources.files import StoragePath
 from tillhouse.sources.schemas import quoted
-from tillhouse.sources.tables import SnapshotTable
+from tillhouse.sources.tables import MergedTable, SnapshotTable, VersionedTable
+from tillhouse.telemetry.audit import COLUMN_COMMENTS, AuditTable
 from tillhouse.telemetry.views import replace_views
 from tillhouse.warehouse import LAYER_OF, LAYERS, SPECS, Warehouse
 
@@ -14,8 +16,8 @@ from tillhouse.warehouse import LAYER_OF, LAYERS, SPECS, Warehouse
 def publish(warehouse: Warehouse, settings: Settings) -> None:
     """Register each written table as `<environment>_<layer>.<table>`, and the two audit views beside the audit log.
 
-    A table's comment is its description and a column's is its classification. The tables are external, so dropping
-    one never touches its files. Publishing again after a refresh points every replaced table at its new version.
+    A table's comment is its description and a column's is its meaning or classification. The tables are external, so
+    dropping one never touches its files. Publishing again points every replaced table at its new version.
     """
     spark = warehouse.spark
     for layer, tables in LAYERS.items():
@@ -28,20 +30,48 @@ def publish(warehouse: Warehouse, settings: Settings) -> None:
             replace_views(spark, f"{schema}.audit_logs", schema)
 
 
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The folders of replaced table versions that no published table, of any environment, still reads."""
+    spark, unused = warehouse.spark, []
+    schemas = [schema.name for schema in spark.catalog.listDatabases()]
+    for name, layer in LAYER_OF.items():
+        if isinstance(warehouse[name], VersionedTable) and (replaced := warehouse[name].unused_folders()):
+            names = (f"{quoted(schema)}.{name}" for schema in schemas if schema.endswith(f"_{layer}"))
+            files = (file for own in names if spark.catalog.tableExists(own) for file in spark.table(own).inputFiles())
+            in_use = {step for file in files for step in file.split("/")}
+            unused += [folder for folder in replaced if folder.rpartition("/")[2] not in in_use]
+    return unused
+
+
 def _register(warehouse: Warehouse, name: str, known_as: str, settings: Settings) -> None:
     spark, table = warehouse.spark, warehouse[name]
+    comments = {**(COLUMN_COMMENTS if isinstance(table, AuditTable) else {}), **settings.classifications}
+    columns = StructType([_commented(column, comments.get(column.name)) for column in table.read().schema])
+    about = f"COMMENT {_literal(SPECS[name].description)} TBLPROPERTIES (layer = {_literal(LAYER_OF[name])})"
+    if isinstance(table, MergedTable):
+        _register_view(table, known_as, columns, about)
+        return
     location = _literal(table.current_folders()[0] if isinstance(table, SnapshotTable) else table.folder)
-    columns = StructType([_classified(column, settings) for column in table.read().schema])
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {known_as} ({columns.toDDL()}) USING parquet LOCATION {location}
-        COMMENT {_literal(SPECS[name].description)} TBLPROPERTIES (layer = {_literal(LAYER_OF[name])})"""
-    )
+    # Only the audit log has columns whose values lie in the names of its folders.
+    source = f"parquet OPTIONS (recursiveFileLookup = {not isinstance(table, AuditTable)}) LOCATION {location}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {known_as} ({columns.toDDL()}) USING {source} {about}")
     spark.sql(f"ALTER TABLE {known_as} SET LOCATION {location}")
+    known = spark.table(known_as).columns
+    if added := [column for column in columns if column.name not in known]:
+        spark.sql(f"ALTER TABLE {known_as} ADD COLUMNS ({StructType(added).toDDL()})")
+
+
+def _register_view(table: MergedTable, known_as: str, columns: StructType, about: str) -> None:
+    """A table in the catalog has one location, so one that lies in several folders becomes a view over them."""
+    names = ", ".join(f"{quoted(own.name)} COMMENT {_literal(own.metadata.get('comment', ''))}" for own in columns)
+    nothing = ", ".join(f"CAST(NULL AS {own.dataType.simpleString()}) AS {quoted(own.name)}" for own in columns)
+    paths = (StoragePath(table.spark, folder).as_pattern() for folder in table.current_folders())
+    parts = [f"SELECT {nothing} WHERE false", *(f"SELECT * FROM parquet.{quoted(path)}" for path in paths)]
+    table.spark.sql(f"CREATE OR REPLACE VIEW {known_as} ({names}) {about} AS {' UNION ALL '.join(parts)}")
 
 
-def _classified(column: StructField, settings: Settings) -> StructField:
-    kind = settings.classifications.get(column.name)
-    return StructField(column.name, column.dataType, metadata=kind and {"comment": kind})
+def _commented(column: StructField, comment: str | None) -> StructField:
+    return StructField(column.name, column.dataType, metadata=comment and {"comment": comment})
 
 
 def _literal(text: object) -> str:

@@ -78,8 +78,12 @@ def _list() -> None:
 
 
 def _daily(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
-    """Refresh all layers, then capture telemetry."""
-    daily_workflow(_feeds(args, warehouse, settings), warehouse, settings)
+    """Refresh all layers, then capture telemetry and publish the tables, whatever came of the refresh."""
+    feeds = _feeds(args, warehouse, settings)
+    try:
+        daily_workflow(feeds, warehouse, settings)
+    finally:
+        _publish(args, warehouse, settings)
     warehouse_contents(warehouse).show(100, truncate=False)
 
 
@@ -133,7 +137,7 @@ def _capture(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
     appended = capture.capture_flows(events, _audit(warehouse, settings), args.job_id)
     print(f"captured {appended.count()} flows")
     if args.replace_views:
-        catalog.publish(warehouse, settings)
+        _publish(args, warehouse, settings)
 
 
 def _report(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
@@ -167,7 +171,8 @@ def _grant(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -
 
 def _publish(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Register the tables and the audit views in the session's catalog."""
-    catalog.publish(warehouse, settings)
+    with _audit(warehouse, settings).step(capture.WORKFLOW, "publish_tables"):
+        catalog.publish(warehouse, settings)
 
 
 def _export(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
@@ -180,10 +185,8 @@ def _export(args: argparse.Namespace, warehouse: Warehouse, settings: Settings)
 
 def _unused(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
     """Print the folders of replaced table versions, which may be removed while no job is running."""
-    for name in LAYER_OF:
-        if isinstance(warehouse[name], VersionedTable):
-            for folder in warehouse[name].unused_folders():
-                print(folder)
+    for folder in catalog.unused_folders(warehouse):
+        print(folder)
 
 
 def _feeds(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> Feeds:

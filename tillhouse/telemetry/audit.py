@@ -29,6 +29,18 @@ IMPORTED, CAPTURED, LOGGED = "imported", "captured", "logged"
 
 REQUIRED = ("log_timestamp", "environment", "pipeline_name", "step_name", "status", "records_processed")
 
+COLUMN_COMMENTS = {
+    "log_timestamp": "When the row was logged or, for a captured flow, when the flow ended.",
+    "environment": "The deployment that the job ran in.",
+    "pipeline_name": "The job.",
+    "step_name": "The step of the job, or the table that it built.",
+    "status": "STARTED, an outcome such as SUCCESS or FAILED, or BENCHMARK for a timed query.",
+    "records_processed": "The rows written; 0 if they weren't counted, and -1 for a stream.",
+    "execution_time_seconds": "How long the step took.",
+    "error_message": "The cause of a failure with the start of its trace; empty otherwise.",
+    "metadata": "A JSON object with the user and any further details.",
+}
+
 # A failure is stored as its message, this separator and at most so many characters of its trace.
 TRACE_SEPARATOR = " | Full Trace: "
 TRACE_LIMIT = 3000
