@@ -122,6 +122,12 @@ def test_suggestions_find_more_of_the_next_quarter_than_best_sellers_do(spark, m
     assert lift_over_best_sellers(sales.where(~later), sales.where(later), tables.current("products")) > 1
 
 
+def test_the_buyers_of_a_best_seller_are_dealt_to_several_items(spark):
+    bought = spark.range(3000).selectExpr("id AS customer_id", "id < 2950 AS product_id", "1D AS weight")
+    sizes = Counter(item for (item,) in listed(recommendations.ratings(bought, buyers_per_item=100), "item"))
+    assert (len(sizes), sizes.total()) == (31, 3000) and max(sizes.values()) < 150
+
+
 def test_with_few_products_everything_not_yet_bought_is_suggested(spark, awkward_archive):
     tables = open_tables(spark, awkward_archive)
     current = {row.product_id for row in tables.current("products").collect()}

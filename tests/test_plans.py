@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-import io
+import os
 import re
-from contextlib import redirect_stdout
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.building import frame
+from tests.building import frame, plan
 from tillhouse.operators.lookup import BROADCAST_LIMIT
 from tillhouse.plans import silver
 from tillhouse.plans.model import open_tables
+from tillhouse.plans.writing import write_table
 from tillhouse.reports import ingestion, operations, quality, sales, stores
 from tillhouse.sources.archive import Archive
+from tillhouse.sources.tables import LogTable
 from tillhouse.telemetry import flows, health
 from tillhouse.telemetry.audit import AuditTable
 
 
-def plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def steps(rows: DataFrame, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan(rows), re.MULTILINE))
 
@@ -44,6 +40,24 @@ def test_rows_are_dealt_out_only_from_a_sizeable_file_with_few_row_groups(spark,
     assert steps(Archive(spark, tmp_path).read_spread("order_messages"), "Exchange") == 0
 
 
+def test_an_archive_of_many_small_files_stays_spread_over_tasks(spark, tmp_path, medium_archive):
+    lines = Archive(spark, medium_archive).read("pos_transactions")
+    lines.write.option("maxRecordsPerFile", 500).parquet(str(tmp_path / "pos_transactions.parquet"))
+    files = [str(file) for file in tmp_path.glob("*/*.parquet")]
+    loads = Archive(spark, tmp_path).read_files("pos_transactions", files).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in loads.collect()) <= 1.5 * lines.count() / spark.sparkContext.defaultParallelism
+
+
+def test_margins_are_added_up_by_product_before_any_shuffle(spark, small_archive):
+    shuffles = re.findall(r"hashpartitioning\(.*", plan(sales.run_profit_margins(spark, small_archive)))
+    assert shuffles and not any("customer_id" in keys for keys in shuffles)
+
+
+def test_the_reconciliation_scans_each_feed_once(spark, small_archive):
+    reconciled = quality.run_layer_reconciliation(spark, small_archive)
+    assert (steps(reconciled, "Scan parquet"), plan(reconciled).count("from_json(")) == (3, 2)
+
+
 def test_a_report_reads_only_the_cells_that_it_needs(spark, small_archive):
     brands = sales.run_brand_breakdown(spark, small_archive)
     assert "ReadSchema: struct<product_id:string,quantity:string>" in plan(brands)
@@ -83,8 +97,9 @@ def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, small_archive, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas", plan(job(spark, small_archive)))
 
 
-def test_a_best_seller_is_spread_over_tasks_when_the_catalog_is_too_large_to_broadcast(spark, configure, many_tasks):
+def test_a_best_seller_in_old_files_is_spread_when_the_catalog_is_too_large(spark, tmp_path, configure, many_tasks):
     configure({BROADCAST_LIMIT: "1000", "spark.sql.autoBroadcastJoinThreshold": "1000"})
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
     products = spark.range(3000).selectExpr(
         "string(id) AS product_id", "'Tea' AS product_name", "'Acme' AS product_brand", "2.0D AS product_retail_price"
     )
@@ -93,6 +108,11 @@ def test_a_best_seller_is_spread_over_tasks_when_the_catalog_is_too_large_to_bro
         *(f"'1' AS {cell}" for cell in ("transaction_date", "stock_date", "customer_id", "store_id", "quantity")),
         "now() AS ingested_at",
     )
-    priced = silver.transactions(lines, silver.catalog(products, lambda: lines.sample(0.01, seed=0)))
-    loads = [amount for _, amount in priced.groupBy(F.spark_partition_id()).sum("total_amount").collect()]
-    assert steps(priced, "SortMergeJoin") == 1 and sum(loads) == 480_000 and max(loads) < sum(loads) / 4
+    raw = LogTable(spark, tmp_path / "raw")
+    raw.append(lines)
+    for file in tmp_path.rglob("*.parquet"):
+        os.utime(file, (0, 86_400))
+    priced = silver.streamed_transactions(raw.read_stream(), silver.catalog(products))
+    write_table(priced, LogTable(spark, tmp_path / "priced"))
+    loads = [pq.read_metadata(file).num_rows for file in (tmp_path / "priced").rglob("*.parquet")]
+    assert len(loads) == 8 and sum(loads) == 240_000 and max(loads) < sum(loads) / 4

@@ -23,6 +23,9 @@ from tillhouse.sources.scratch import materialize
 SUGGESTIONS = 10
 TASTE_GROUPS = 24
 
+# The factorisation brings all buyers of an item into one task, so a product with more becomes several items.
+BUYERS_PER_ITEM = 100_000
+
 _PURCHASES_PER_BLOCK = 10_000_000
 _PLACES_PER_ROW = 10_000
 
@@ -33,6 +36,14 @@ def purchases(sales: DataFrame) -> DataFrame:
     return bought.agg(F.log1p(F.sum("total_units_sold")).alias("weight"))
 
 
+def ratings(bought: DataFrame, buyers_per_item: int = BUYERS_PER_ITEM) -> DataFrame:
+    """Every purchase as a `user`, an `item` and a `rating`. The buyers of a best seller are dealt to several items."""
+    buyers = bought.groupBy("product_id").agg(F.ceil(F.count("*") / buyers_per_item).alias("items"))
+    dealt = Lookup(buyers.where("items > 1"), "product_id").join(bought, "left")
+    item = _number("product_id", F.pmod(F.xxhash64("customer_id", "product_id"), "items"))
+    return dealt.select(_number("customer_id"), item, "weight").toDF("user", "item", "rating")
+
+
 def taste_groups(bought: DataFrame) -> DataFrame:
     """Each customer's `taste_group`, number of `products_bought` and their `total_weight`.
 
@@ -44,8 +55,7 @@ def taste_groups(bought: DataFrame) -> DataFrame:
     if not (purchase_count := bought.count()):
         return customers.withColumn("taste_group", F.lit(0))
     blocks = max(bought.sparkSession.sparkContext.defaultParallelism, purchase_count // _PURCHASES_PER_BLOCK)
-    pairs = bought.select(_number("customer_id"), _number("product_id"), "weight").toDF("user", "item", "rating")
-    model = ALS(rank=10, maxIter=4, regParam=0.3, implicitPrefs=True, seed=1).setNumBlocks(blocks).fit(pairs)
+    model = ALS(rank=10, maxIter=4, regParam=0.3, implicitPrefs=True, seed=1).setNumBlocks(blocks).fit(ratings(bought))
     factors = model.userFactors.select("id", array_to_vector("features").alias("taste"))
     directions = Normalizer(inputCol="taste", outputCol="features").transform(materialize(factors))
     clusters = KMeans(k=TASTE_GROUPS, maxIter=8, solver="row", predictionCol="taste_group", seed=1).fit(directions)
@@ -100,9 +110,9 @@ def _with_places(customers: DataFrame) -> DataFrame:
     return spread.select("customer_id", "taste_group", F.explode(places).alias("place"))
 
 
-def _number(identifier: str) -> Column:
+def _number(*identifier: Column | str) -> Column:
     """The factorisation needs 32-bit ids. Two ids with the same hash share a taste, and nothing else."""
-    return F.greatest(F.hash(identifier), F.lit(-(2**31) + 1))
+    return F.greatest(F.hash(*identifier), F.lit(-(2**31) + 1))
 
 
 def run_product_recommendations(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:

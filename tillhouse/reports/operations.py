@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans.gold import SHELF
 from tillhouse.plans.model import open_tables
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sources.scratch import materialize
 
 # Readings of a shelf are ordered by their own time and, where that ties or is missing, by their arrival.
 READING_ORDER = ("last_updated", "ingested_at", "msg_partition", "msg_offset")
@@ -53,15 +54,20 @@ def low_inventory_alerts(readings: DataFrame) -> DataFrame:
     return emptiest_first.select(*SHELF, "stock_on_hand", "reorder_level", "restock_flag", "last_updated")
 
 
-def stock_cover_days(readings: DataFrame, sales: DataFrame) -> DataFrame:
-    """How many days the latest stock of each shelf lasts, at its rate of sale over the chain's last four weeks."""
+def stock_cover_days(readings: DataFrame, sales: DataFrame, day_with_sale: date | None = None) -> DataFrame:
+    """How many days the latest stock of each shelf lasts, at its rate of sale over the chain's last four weeks.
+
+    The sales are read once. Those over four weeks before `day_with_sale`, which may be any such day, aren't shuffled.
+    """
+
+    def in_period_to(day: Column) -> Column:
+        return F.col("order_date") > F.date_sub(day, COVER_PERIOD_DAYS)
+
     located = readings.dropna(subset=list(SHELF)).select(*SHELF, *READING_ORDER, "stock_on_hand")
-    last_day = F.lit(sales.agg(F.max("order_date")).first()[0]).cast("date")
-    sold = (
-        sales.where(F.col("order_date") > F.date_sub(last_day, COVER_PERIOD_DAYS))
-        .groupBy(*SHELF)
-        .agg(F.sum("total_units_sold").alias("units"))
-    )
+    recent = sales.where(in_period_to(F.lit(day_with_sale))) if day_with_sale else sales
+    daily = materialize(recent.groupBy(*SHELF, "order_date").agg(F.sum("total_units_sold").alias("units")))
+    last_day = daily.agg(F.max("order_date")).scalar()
+    sold = daily.where(in_period_to(last_day)).groupBy(*SHELF).agg(F.sum("units").alias("units"))
     cover = F.try_divide(F.col("stock_on_hand") * float(COVER_PERIOD_DAYS), "units")
     return (
         latest_readings(located)
@@ -114,7 +120,8 @@ def run_low_inventory_alerts(spark: SparkSession, location: str, settings: Setti
 def run_stock_cover_days(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many days the stock of each shelf lasts at its recent rate of sale."""
     tables = open_tables(spark, location, settings)
-    return stock_cover_days(tables["silver_inventory"], tables.sales())
+    day_with_sale = tables.recent_sales().agg(F.max("order_date")).first()[0]
+    return stock_cover_days(tables["silver_inventory"], tables.sales(), day_with_sale)
 
 
 def run_low_stock_episodes(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.operators.groups import with_group_minimum, with_group_size
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quality import count_rules, meets
 from tillhouse.operators.stacking import stack
-from tillhouse.plans import silver
+from tillhouse.plans import direct, silver
 from tillhouse.plans.model import Tables, open_tables
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.scratch import materialize
@@ -35,6 +35,9 @@ def layer_reconciliation(tables: Tables) -> DataFrame:
     `dropped_rows` is what today's rules and catalog turn away, and `silver_rows` is what the cleansed table holds,
     so a table that lost rows, or was priced with another catalog, shows in `extra_rows`.
     """
+    if tables.derives_sales_directly:
+        raw = tables["bronze_transactions"], tables.for_parsing("bronze_orders")
+        return direct.reconciliation(*raw, direct.price_list(tables["silver_products"]))
     cleansing = {"transactions": silver.transactions, "orders": silver.orders}
     channels = {silver.CHANNELS[feed]: _reconciled(tables, feed, cleanse) for feed, cleanse in cleansing.items()}
     return stack("order_channel", channels)

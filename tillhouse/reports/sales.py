@@ -6,12 +6,15 @@ Sales are added up per key before they meet a dimension, so no join here sees a
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import percent, rounded, total, whole_number
 from tillhouse.functions.times import midnight, utc_date, utc_month
 from tillhouse.operators.history import with_version_at
+from tillhouse.operators.latest import latest_instant
 from tillhouse.plans import silver
 from tillhouse.plans.model import open_tables
 from tillhouse.settings import DEFAULTS, Settings
@@ -23,14 +26,10 @@ NO_BRAND = "Unbranded"
 PRICE_EFFECT_DAYS = 14
 
 
-def profit_margins(fact_sales: DataFrame, products: DataFrame) -> DataFrame:
+def profit_margins(sales_with_revenue: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and margin of the whole chain. A sale of an unknown product adds revenue but no profit."""
-    per_product = fact_sales.groupBy("product_id").agg(
-        F.expr("sum(daily_revenue) AS revenue"),
-        F.expr("sum(total_units_sold) FILTER (WHERE daily_revenue IS NOT NULL) AS units"),
-    )
     revenue, profit = F.sum("revenue"), F.sum(F.col("revenue") - F.col("units") * _unit_cost())
-    return per_product.join(products, "product_id", "left").agg(
+    return product_totals(sales_with_revenue).join(products, "product_id", "left").agg(
         rounded(revenue).alias("total_revenue"),
         rounded(profit).alias("total_profit"),
         rounded(percent(profit, revenue)).alias("profit_margin_pct"),
@@ -120,11 +119,14 @@ def sales_by_customer_profile(sales: DataFrame, customer_history: DataFrame) ->
     )
 
 
-def price_change_effects(sales: DataFrame, product_history: DataFrame, days: int = PRICE_EFFECT_DAYS) -> DataFrame:
+def price_change_effects(
+    sales: DataFrame, product_history: DataFrame, as_of: datetime | None, days: int = PRICE_EFFECT_DAYS
+) -> DataFrame:
     """For each change of a product's price, the units sold in the `days` before and after the day of the change.
 
     `elasticity` is the relative change in units over the relative change in price. A product that comes back to the
-    catalog at another price has not changed it. A change that is not yet `days` old has only part of its sales after.
+    catalog at another price has not changed it. A change `is_complete` if its days after were over at `as_of`;
+    until then it has only part of its sales, and no elasticity.
     """
     in_order = Window.partitionBy("product_id").orderBy("start_at")
     follows_directly = F.lag("end_at").over(in_order) == F.col("start_at")
@@ -141,7 +143,8 @@ def price_change_effects(sales: DataFrame, product_history: DataFrame, days: int
         total(F.when(age.between(1, days), F.col("units"))).alias("units_after"),
     )
     elasticity = F.expr("try_divide(try_divide(units_after, units_before) - 1, new_price / old_price - 1)")
-    return around.withColumn("elasticity", elasticity)
+    is_complete = (F.datediff(utc_date(F.lit(as_of).cast("timestamp")), utc_date("changed_at")) > days).eqNullSafe(True)
+    return around.withColumns({"elasticity": F.when(is_complete, elasticity), "is_complete": is_complete})
 
 
 def _unit_cost() -> Column:
@@ -155,7 +158,7 @@ def _brand() -> Column:
 def run_profit_margins(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue, profit and margin of the whole chain."""
     tables = open_tables(spark, location, settings)
-    return profit_margins(tables["fact_sales"], tables.current("products"))
+    return profit_margins(tables.sales_with_revenue(), tables.current("products"))
 
 
 def run_yoy_growth(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -191,4 +194,5 @@ def run_sales_by_customer_profile(spark: SparkSession, location: str, settings:
 def run_price_change_effects(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Units sold in the two weeks before and after each change of price."""
     tables = open_tables(spark, location, settings)
-    return price_change_effects(tables.sales(), tables["scd2_products"])
+    last_load = latest_instant(tables["bronze_transactions"], "ingested_at")
+    return price_change_effects(tables.sales(), tables["scd2_products"], last_load)
