@@ -8,12 +8,12 @@ from collections import defaultdict
 
 import pytest
 
-from tests.building import listed
+from tests.building import audit_row, listed, till_line, write_archive
 from tests.comparing import assert_matches_sql, duckdb_result
 from tillhouse.crosscheck import statement
 from tillhouse.exchange.product_export import run_product_export_profile
 from tillhouse.reports import estimates
-from tillhouse.telemetry.health import approx_step_durations
+from tillhouse.telemetry.health import approx_step_durations, run_approx_step_durations
 
 
 def assert_is_quantile(value: float, values: list[float], share: float) -> None:
@@ -51,6 +51,19 @@ def test_best_sellers_are_found_among_far_more_products_than_the_sketch_holds(sp
     assert all(0 <= estimate - exact[name] <= 100 and total == 1_000_000 for name, estimate, total in found)
 
 
+def test_best_sellers_are_counted_over_the_lines_that_sold_something(spark, tmp_path):
+    lines = [till_line(product=product, quantity=units) for product, units in ["11", "15", "21", "30", (None, "1")]]
+    found = estimates.run_approx_best_sellers(spark, write_archive(tmp_path, {"pos_transactions": lines}))
+    assert sorted(listed(found)) == [("1", 2, 3), ("2", 1, 3)]
+
+
+def test_step_durations_are_taken_from_runs_that_succeeded(spark, tmp_path):
+    runs = [audit_row("2024-01-01", seconds=float(n)) for n in range(1, 101)]
+    runs.append(audit_row("2024-01-02", "FAILED", seconds=999.0))
+    found = run_approx_step_durations(spark, write_archive(tmp_path, {"audit_logs": runs}))
+    assert listed(found) == [("dev", "load", 100, 50, 95, 99, 100)]
+
+
 def test_there_are_no_best_sellers_without_sales(spark, empty_archive):
     assert estimates.run_approx_best_sellers(spark, empty_archive).collect() == []
 
