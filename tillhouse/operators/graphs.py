@@ -13,44 +13,60 @@ from tillhouse.sources.scratch import keeps_only_result, materialize
 # The links are often a tiny part of the data that the session's shuffle partitions were chosen for.
 LINKS_PER_TASK = 50_000
 
+# How many parents a pass climbs where each costs no shuffle.
+_BROADCAST_CLIMBS = 3
+
 
 @keeps_only_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Map `node` to `root`, the smallest node connected to it, given undirected links in two columns.
 
-    Roots themselves have no row. Each pass makes every node's smallest neighbour its parent, points the node at its
-    grandparent, and moves all other links up to the parents of their ends: connect, shortcut and alter in Liu and
-    Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). No pass adds to the number of
-    links, and the links of a hub are never brought together.
+    Roots themselves have no row. Each pass makes every node's smallest neighbour its parent, points the node at an
+    ancestor, and moves all other links up to ancestors of their ends: connect, shortcut and alter in Liu and Tarjan,
+    "Simple Concurrent Labeling Algorithms for Connected Components" (2019). No pass adds to the number of links, and
+    the links of a hub are never brought together.
     """
     one, other = links.columns
     edges, count, moving = _stored(links.select(*_downward(one, other), F.lit(True).alias("moved")))
     while moving:
         tasks = math.ceil(count / LINKS_PER_TASK)
         edges, count, moving = _stored(_moved_up(edges, tasks), tasks)
-    return edges
+    return edges.table
 
 
 def _downward(one: str, other: str) -> list[Column]:
     return [F.greatest(one, other).alias("node"), F.least(one, other).alias("root")]
 
 
-def _moved_up(edges: DataFrame, tasks: int) -> DataFrame:
-    smallest = edges.groupBy(F.col("node").alias("child")).agg(F.min("root").alias("parent"))
-    parents = Lookup(smallest.coalesce(tasks), "child")
-    upper = parents.join(edges.withColumn("child", F.col("node"))).selectExpr(
-        "if(root = parent, node, parent) AS one", "root AS child", "root <> parent AS crossing"
+def _moved_up(edges: Lookup, tasks: int) -> DataFrame:
+    """The edges after one pass. One that hasn't `moved` leads from its node to a root."""
+    smallest = edges.table.groupBy(F.col("node").alias("child")).agg(F.min("root").alias("parent"))
+    parents = edges.reduced_to(smallest.coalesce(tasks), "child")
+
+    def climbed(rows: DataFrame, times: int) -> DataFrame:
+        for _ in range(times):
+            rows = parents.join(rows, "left").selectExpr(
+                "coalesce(parent, child) AS child", "other", "crossing", "parent IS NOT NULL AS climbing"
+            )
+        return rows
+
+    climbs = _BROADCAST_CLIMBS if parents.fits_broadcast else 1
+    # Only an edge that crosses between two trees takes its upper end along. The one to the parent keeps its node.
+    upper = parents.join(edges.table.withColumn("child", F.col("node")), "left").selectExpr(
+        "parent AS child", "struct(node, root) AS other", "root <> parent AS crossing"
+    )
+    lower = climbed(upper, climbs - 1).selectExpr(
+        "other.root AS child", "if(crossing, child, other.node) AS other", "crossing"
     )
-    both = parents.join(upper, "left").withColumn("other", F.coalesce("parent", "child"))
-    return both.select(*_downward("one", "other"), F.expr("crossing OR parent IS NOT NULL AS moved"))
+    return climbed(lower, climbs).select(*_downward("child", "other"), F.expr("crossing OR climbing AS moved"))
 
 
-def _stored(edges: DataFrame, tasks: int | None = None) -> tuple[DataFrame, int, bool]:
+def _stored(edges: DataFrame, tasks: int | None = None) -> tuple[Lookup, int, bool]:
     """The distinct edges without loops, their number, and whether any of them has `moved`."""
     seen = Observation()
     distinct = edges.where("node <> root").groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
     counted = distinct.observe(seen, F.count("*").alias("edges"), F.bool_or("moved").alias("moved")).drop("moved")
-    return materialize(counted.coalesce(tasks) if tasks else counted), seen.get["edges"], bool(seen.get["moved"])
+    return Lookup(counted.coalesce(tasks) if tasks else counted, "node"), seen.get["edges"], bool(seen.get["moved"])
 
 
 @keeps_only_result
