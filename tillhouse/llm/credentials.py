@@ -105,16 +105,17 @@ def with_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     linked, and also if a strong one has the same span. A null or empty text has an empty list. Null ids, repeated rows,
     other columns and empty tables are treated as `tillhouse.llm.documents` describes.
     """
-    found = Lookup(_findings(docs, detectors, reach), *KEY).join(keyed(docs), "left")
+    found = _findings(docs, detectors, reach).join(keyed(docs), "left")
     return unpacked(found, secrets=F.coalesce("secrets", F.array().cast(_SPANS)))
 
 
 @corpus_job
-def _findings(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
+def _findings(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> Lookup:
     judged = _with_links(materialize(_parts(docs, detectors)), reach)
     span = F.struct("kind", "role", "start", "end", "weak", "linked").alias("span")
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", span)))
-    return judged.where("NOT weak OR (linked AND NOT shadowed)").groupBy(*KEY).agg(ordered["span"].alias("secrets"))
+    reported = judged.where("NOT weak OR (linked AND NOT shadowed)")
+    return Lookup(reported.groupBy(*KEY).agg(ordered["span"].alias("secrets")), *KEY)
 
 
 def _with_links(parts: DataFrame, reach: int) -> DataFrame:

@@ -12,8 +12,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import wraps
-from typing import Concatenate, ParamSpec
+from typing import Concatenate, ParamSpec, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tillhouse.sources.scratch import keeps_only_result
 from tillhouse.sources.spreading import spread
 
 P = ParamSpec("P")
+T = TypeVar("T")
 
 # These two columns identify a document inside the operators. They are never null, and sort as described above.
 KEY = ["doc", "variant"]
@@ -30,7 +32,13 @@ KEY = ["doc", "variant"]
 _LAST_ID = 2**63 - 1
 _SIGN_BIT = -(2**31)
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_JOB_SETTINGS = {
+    # Each step's shuffle files go as soon as the step is stored, instead of at the next garbage collection, so that
+    # the executors need disk for the largest step and not for the sum of all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Otherwise the first `lower` on each executor spends many seconds on building ICU's case tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
 
 
 def read_table(spark: SparkSession, folder: object, name: str) -> DataFrame:
@@ -69,21 +77,16 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
-def corpus_job(job: Callable[Concatenate[DataFrame, P], DataFrame]) -> Callable[Concatenate[DataFrame, P], DataFrame]:
-    """Run a job of several steps at once and store its result on shared storage.
-
-    Each step's shuffle files go as soon as the step is stored, instead of at the next garbage collection, so that the
-    executors need disk for the largest step and not for the sum of all.
-    """
+def corpus_job(job: Callable[Concatenate[DataFrame, P], T]) -> Callable[Concatenate[DataFrame, P], T]:
+    """Run a job of several steps at once, and keep only its result on shared storage."""
 
     @wraps(job)
-    def run(rows: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+    def run(rows: DataFrame, *args: P.args, **kwargs: P.kwargs) -> T:
         conf = rows.sparkSession.conf
-        before = conf.get(_SHUFFLE_CLEANUP)
-        conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with ExitStack() as afterwards:
+            for name, value in _JOB_SETTINGS.items():
+                afterwards.callback(conf.set, name, conf.get(name))
+                conf.set(name, value)
             return keeps_only_result(job)(rows, *args, **kwargs)
-        finally:
-            conf.set(_SHUFFLE_CLEANUP, before)
 
     return run

@@ -16,7 +16,7 @@ import math
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, corpus_job, keyed, unpacked
@@ -31,7 +31,9 @@ LINES_PER_TILE = 512
 
 _PLACE = [*KEY, "line_no"]
 _CONTENT = ["fingerprint", "digest"]
-_ENTRY = ["fingerprint", "n_words", *_PLACE]
+
+# Long lines are first compared in stretches of this many words.
+_STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,6 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     length are compared whole. Null ids, repeated rows, other columns and empty tables are treated as
     `tillhouse.llm.documents` describes: in particular, a repeated row does not take lines from itself.
     """
-    repeats = _repeated_lines(docs, match)
-    numbers = Lookup(repeats.groupBy(*KEY).agg(F.sort_array(F.collect_list("line_no")).alias("numbers")), *KEY)
     removed = F.coalesce("numbers", F.array().cast("array<int>"))
 
     def remaining(lines: Column) -> Column:
@@ -74,7 +74,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
     lines = F.split("text", "\n")
     return unpacked(
-        numbers.join(keyed(docs), "left"),
+        _repeated_lines(docs, match).join(keyed(docs), "left"),
         text=F.when(F.isnull("numbers"), F.col("row.text")).otherwise(let(lines, remaining)),
         n_lines=F.size(lines).cast("long"),
         n_removed=F.size(removed).cast("long"),
@@ -97,16 +97,16 @@ def block_masks(max_bits: int, n_lines: int) -> list[int]:
 
 
 @corpus_job
-def _repeated_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
-    """The place of every line that is not the first of its group."""
-    occurrences = materialize(_fingerprinted(docs))
-    place = F.struct(*_PLACE)
-    firsts = occurrences.groupBy(*_CONTENT, "n_words").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    distinct = materialize(firsts)
-    shared = Lookup(distinct.where("copies > 1").select(*_CONTENT, "first"), *_CONTENT)
-    identical = shared.join(occurrences).where(place != F.col("first"))
-    similar = _groups(distinct.select("fingerprint", "n_words", "first.*"), docs, match)
-    return identical.select(*_PLACE).unionByName(similar.select("node.*"))
+def _repeated_lines(docs: DataFrame, match: LineMatch) -> Lookup:
+    """By document, the `numbers` of its lines that are not the first of their group."""
+    occurrences, place, seen = materialize(_fingerprinted(docs)), F.struct(*_PLACE), Observation()
+    firsts = occurrences.groupBy(*_CONTENT, "n_words").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
+    distinct = materialize(firsts.observe(seen, F.count("*").alias("lines")))
+    shared = Lookup(distinct.where("copies > 1").select(*_CONTENT, "place"), *_CONTENT)
+    identical = shared.join(occurrences).where(place != F.col("place"))
+    candidates = materialize(_candidates(distinct, block_masks(match.max_bits, seen.get["lines"]), match))
+    repeats = identical.select(*_PLACE).unionByName(_later_in_groups(candidates, docs, match).select("node.*"))
+    return Lookup(repeats.groupBy(*KEY).agg(F.sort_array(F.collect_list("line_no")).alias("numbers")), *KEY)
 
 
 def _words(line: Column) -> Column:
@@ -117,45 +117,47 @@ def _fingerprinted(docs: DataFrame) -> DataFrame:
     """One row per line with words. Its `fingerprint` and `digest` together, 128 bits, stand for its words."""
     lines = keyed(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     described = lines.select(*_PLACE, _words(F.col("line")).alias("words")).selectExpr(
-        *_PLACE, "size(words) AS n_words", "xxhash64(words) AS digest", "array_distinct(words) AS features"
+        "*", "size(words) AS n_words", "xxhash64(words) AS digest"
     )
-    return fingerprints(described, [*_PLACE, "n_words", "digest"], F.col("features")).where("n_words > 0")
-
-
-def _groups(lines: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
-    """The place, as `node`, of every distinct line that is connected to an earlier one."""
-    crowded = materialize(_with_neighbours(_in_buckets(lines, block_masks(match.max_bits, lines.count())), match))
-    neighbours = crowded.where("previous IS NOT NULL").selectExpr("entry AS one", "previous AS other")
-    roots = connected_components(_verified(neighbours, docs, match))
-    unsettled = crowded.where("lines > 2").select("bucket", "entry", _place_of("entry").alias("node"))
-    grouped = Lookup(roots, "node").join(unsettled, "left").withColumn("group", F.coalesce("root", "node"))
-    bridges = _verified(_pairs_across_groups(grouped, match), docs, match)
-    return roots.unionByName(connected_components(bridges.select("one_group", "other_group"))).select("node")
-
+    return fingerprints(described, [*_PLACE, "n_words", "digest"], F.array_distinct("words"))
 
-def _place_of(entry: str) -> Column:
-    return F.struct(*(F.col(entry)[name].alias(name) for name in _PLACE))
 
+def _candidates(lines: DataFrame, masks: list[int], match: LineMatch) -> DataFrame:
+    """Each `entry` that may have a link in its `bucket`, with the `previous` one there if the two may be linked.
 
-def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
+    Nearly all buckets are ruled out by a count and an exclusive or, which for two fingerprints is their difference.
+    Large buckets are sorted in pieces, and all their entries stay.
+    """
     signed = (mask - (mask >> (BITS - 1) << BITS) for mask in masks)
     keys = ", ".join(f"fingerprint & {mask}L" for mask in signed)
-    return lines.selectExpr(f"explode(array({keys})) AS bucket", *_ENTRY)
+    entries = lines.selectExpr(f"explode(array({keys})) AS bucket", "fingerprint", "n_words", "place")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("lines"), F.bit_xor("fingerprint").alias("differing"))
+    crowded = buckets.where(f"lines > 2 OR (lines = 2 AND bit_count(differing) <= {match.max_bits})").drop("differing")
+    piece = F.expr(f"pmod(xxhash64(bucket, place), ceil(lines / {LINES_PER_TILE}))")
+    pieces = Lookup(crowded, "bucket").join(entries).groupBy("bucket", "lines", piece).agg(
+        F.expr("sort_array(collect_list(struct(fingerprint, n_words, place))) AS entries")
+    )
 
+    def has_partner(entry: Column) -> Column:
+        in_piece = F.exists("entries", lambda other: match.may_link(entry, other) & (entry != other))
+        return (F.col("lines") > LINES_PER_TILE) | in_piece
 
-def _with_neighbours(entries: DataFrame, match: LineMatch) -> DataFrame:
-    """Each `entry` of a bucket that may hold a link, with the `previous` one in it if the two may be linked.
+    def with_neighbours(kept: Column) -> Column:
+        return F.transform(kept, lambda entry, n: F.struct(entry.alias("entry"), F.get(kept, n - 1).alias("previous")))
 
-    Nearly all buckets are ruled out by a count and an exclusive or, which for two fingerprints is their difference.
-    Large buckets are sorted in pieces.
-    """
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("lines"), F.bit_xor("fingerprint").alias("differing"))
-    crowded = buckets.where(f"lines > 2 OR (lines = 2 AND bit_count(differing) <= {match.max_bits})").drop("differing")
-    piece = F.pmod(F.xxhash64("bucket", *_PLACE), F.ceil(F.col("lines") / LINES_PER_TILE))
-    dealt = Lookup(crowded, "bucket").join(entries).withColumns({"piece": piece, "entry": F.struct(*_ENTRY)})
-    placed = dealt.withColumn("previous", F.lag("entry").over(Window.partitionBy("bucket", "piece").orderBy("entry")))
-    previous = F.when(match.may_link(F.col("entry"), F.col("previous")), F.col("previous"))
-    return placed.select("bucket", "lines", "entry", previous.alias("previous"))
+    placed = pieces.select("bucket", "lines", F.inline(let(F.filter("entries", has_partner), with_neighbours)))
+    return placed.withColumn("previous", F.when(match.may_link(F.col("entry"), F.col("previous")), F.col("previous")))
+
+
+def _later_in_groups(candidates: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
+    """The place, as `node`, of every distinct line that is connected to an earlier one."""
+    spellings = _spellings(candidates.select("entry.place.*"), docs)
+    neighbours = candidates.where("previous IS NOT NULL").selectExpr("entry.place AS one", "previous.place AS other")
+    roots = connected_components(_verified(neighbours, spellings, match))
+    unsettled = candidates.where("lines > 2").selectExpr("bucket", "entry", "entry.place AS node")
+    grouped = Lookup(roots, "node").join(unsettled, "left").withColumn("group", F.coalesce("root", "node"))
+    bridges = _verified(_pairs_across_groups(grouped, match), spellings, match)
+    return roots.unionByName(connected_components(bridges.select("one_group", "other_group"))).select("node")
 
 
 def _pairs_across_groups(grouped: DataFrame, match: LineMatch) -> DataFrame:
@@ -180,29 +182,38 @@ def _pairs_across_groups(grouped: DataFrame, match: LineMatch) -> DataFrame:
 
     met = side(mixed.where("minor"), "one", True).join(side(mixed, "other", False), ["bucket", "tile"])
     once = met.where("NOT other_minor OR one_group < other_group")
-    return once.where(match.may_link(F.col("one"), F.col("other"))).select("one", "other", "one_group", "other_group")
+    near = once.where(match.may_link(F.col("one"), F.col("other")))
+    return near.selectExpr("one.place AS one", "other.place AS other", "one_group", "other_group")
 
 
-def _verified(candidates: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
-    """The distinct pairs that are similar enough, with places for entries. Only their lines are read again."""
-    pairs = materialize(candidates.withColumns({end: _place_of(end) for end in ("one", "other")}).distinct())
-    if pairs.isEmpty():
-        return pairs
-    places = pairs.select(F.inline(F.array("one", "other")))
+def _spellings(places: DataFrame, docs: DataFrame) -> Lookup:
+    """The `spelling` of the line at each `place`. No other line is read again."""
     wanted = Lookup(places.groupBy(*KEY).agg(F.collect_set("line_no").alias("numbers")), *KEY).join(keyed(docs))
 
     def picked(lines: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("line_no"), _spelling(lines[n]).alias("spelling")))
 
-    spelled = wanted.select(*KEY, F.inline(let(F.split("text", "\n"), picked)))
-    spellings = Lookup(spelled.select(F.struct(*_PLACE).alias("place"), "spelling"), "place")
-    compared = pairs
+    spelled = wanted.select(*KEY, F.inline(let(F.split("text", "\n"), picked))).distinct()
+    return Lookup(spelled.select(F.struct(*_PLACE).alias("place"), "spelling"), "place")
+
+
+def _verified(pairs: DataFrame, spellings: Lookup, match: LineMatch) -> DataFrame:
+    """The distinct pairs of places, `one` and `other`, whose lines are similar enough."""
+    compared = pairs.distinct()
     for end in ("one", "other"):
         compared = spellings.join(compared.withColumn("place", F.col(end)))
         compared = compared.withColumnRenamed("spelling", f"{end}_words")
-    allowed = match.edits_allowed(F.length("one_words"), F.length("other_words"))
-    edits = F.call_function("levenshtein", F.col("one_words"), F.col("other_words"), allowed)
-    return compared.where(edits >= 0).select(*pairs.columns)
+    one, other = F.col("one_words"), F.col("other_words")
+    allowed = match.edits_allowed(F.length(one), F.length(other))
+    within_reach = F.call_function("levenshtein", one, other, allowed) >= 0
+    return compared.where((_edits_by_stretch(one, other) <= allowed) | within_reach).select(*pairs.columns)
+
+
+def _edits_by_stretch(one: Column, other: Column) -> Column:
+    """An upper bound on the edit distance in linear time, which spares close copies of long lines the exact one."""
+    stretches = (F.regexp_extract_all(words, F.lit(f".{{1,{_STRETCH}}}"), 0) for words in (one, other))
+    edits = F.zip_with(*stretches, lambda ours, theirs: F.levenshtein(F.concat_ws("", ours), F.concat_ws("", theirs)))
+    return F.aggregate(edits, F.lit(0), lambda total, own: total + own)
 
 
 def _spelling(line: Column) -> Column:

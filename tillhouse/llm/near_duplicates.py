@@ -7,15 +7,17 @@ task passes on a spanning forest of the links it finds instead of the links them
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import limit_batches, list_bounds, owners, share
+from tillhouse.llm.batches import bounds_of, limit_batches, list_bounds, lists, owners, ranges, share, sliced_udf
 from tillhouse.llm.documents import KEY, corpus_job, id_of, keyed, unpacked
-from tillhouse.llm.expressions import ascii_lower, let, shingles_of, words_of
 from tillhouse.llm.pigeonhole import (
     BITS,
     Prober,
@@ -26,7 +28,7 @@ from tillhouse.llm.pigeonhole import (
     part_count,
     spanning_links,
 )
-from tillhouse.llm.simhash import fingerprints, tiled
+from tillhouse.llm.simhash import tiled
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.lookup import Lookup
 from tillhouse.sources.scratch import materialize
@@ -37,6 +39,7 @@ MAX_BITS = 4
 # A tile compares at most about this many probes with as many entries.
 FINGERPRINTS_PER_TILE = 4096
 
+_SEED = 42
 _QUERIES_AT_ONCE = 2048
 
 
@@ -51,7 +54,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     """
     return _groups(docs, shingle_words, max_bits).select(
         id_of(),
-        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.format_string("%016x", "fingerprint").alias("fingerprint"),
         id_of(F.col("first")).alias("component_id"),
         "group_size",
         (F.struct(*KEY) == F.col("first")).alias("is_first"),
@@ -70,11 +73,12 @@ def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     if shingle_words < 1 or not 0 <= max_bits <= 16:
         raise ValueError("shingle_words must be positive, and max_bits from 0 to 16")
 
-    def features(words: Column) -> Column:
-        is_short = F.size(words).between(1, shingle_words - 1)
-        return F.when(is_short, F.array(F.concat_ws(" ", words))).otherwise(shingles_of(words, shingle_words))
+    def fingerprint_texts(texts: pa.Array) -> pa.Array:
+        return pa.array(text_fingerprints(texts, shingle_words))
 
-    prints = materialize(fingerprints(keyed(docs), KEY, let(words_of(ascii_lower(F.col("text"))), features)))
+    limit_batches(docs.sparkSession)
+    fingerprint = sliced_udf(fingerprint_texts, "bigint")("text").alias("fingerprint")
+    prints = materialize(keyed(docs).select(*KEY, fingerprint).distinct())
     roots = fingerprint_components(prints.select("fingerprint"), max_bits).withColumnRenamed("node", "fingerprint")
     grouped = Lookup(roots, "fingerprint").join(prints, "left").withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = grouped.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("group_size"))
@@ -86,12 +90,34 @@ def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     )
 
 
+def text_fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """A bit is set if it is set in over half of the XXH64 hashes of a text's space-joined shingles."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    words, bounds = split.flatten().filter(is_word).cast(pa.binary()), bounds_of(is_word)[list_bounds(split)]
+    widths = np.minimum(np.diff(bounds), shingle_words)
+    counts = np.diff(bounds) - np.maximum(widths - 1, 0)
+    starts, widths = ranges(bounds[:-1], bounds[:-1] + counts), np.repeat(widths, counts)
+    shingles = pc.binary_join(lists(words.take(ranges(starts, starts + widths)), bounds_of(widths)), b" ")
+    hashed = map(xxhash.xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(_SEED))
+    ones = _bit_counts(np.fromiter(hashed, "<u8", len(shingles)), bounds_of(counts))
+    return np.packbits(2 * ones > counts[:, None], axis=1, bitorder="little").view("<i8")[:, 0]
+
+
+def _bit_counts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """By run and bit, the hashes in which it is set. In a piece of up to 255, each byte of a sum counts one bit."""
+    cuts = np.union1d(bounds, np.arange(0, len(hashes), 255))
+    sums = [np.add.reduceat(hashes >> bit & 0x0101_0101_0101_0101, cuts[:-1]) for bit in range(8)]
+    in_pieces = np.stack([own.view(np.uint8) for own in sums], axis=1).reshape(-1, BITS)
+    so_far = np.pad(in_pieces, [(1, 0), (0, 0)]).cumsum(axis=0, dtype=np.int64)
+    return np.diff(so_far[np.searchsorted(cuts, bounds)], axis=0)
+
+
 def fingerprint_components(prints: DataFrame, max_bits: int) -> DataFrame:
     """Map each `node` among the longs in `fingerprint` to the smallest `root` it is connected to, if it has one."""
-    limit_batches(prints.sparkSession)
-    distinct = materialize(prints.distinct())
-    total = distinct.count()
-    if not total:
+    seen = Observation()
+    distinct = materialize(prints.distinct().observe(seen, F.count("*").alias("total")))
+    if not (total := seen.get["total"]):
         return distinct.selectExpr("fingerprint AS node", "fingerprint AS root")
     agreement = _added_up(distinct, lambda values: bit_agreement(values).ravel(), BITS * BITS)
     parts = correlated_parts(agreement.reshape(BITS, BITS), total, part_count(total, max_bits))

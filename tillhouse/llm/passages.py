@@ -22,7 +22,7 @@ from tillhouse.llm.batches import binaries, limit_batches, list_bounds, lists, o
 from tillhouse.llm.compact_windows import PassageMatch, Shingles, candidate_runs, verify
 from tillhouse.llm.documents import KEY, corpus_job, id_of, keyed, unpacked
 from tillhouse.llm.words import CUT, SPANS, Words
-from tillhouse.operators.lookup import SAMPLE_FRACTION, Lookup, hot_keys
+from tillhouse.operators.lookup import Lookup, hot_keys, sampled
 from tillhouse.sources.scratch import materialize
 
 # Source documents hand out their shingles in cells of this many passages, so that each is tokenized only once.
@@ -46,15 +46,12 @@ def dedup_passages(docs: DataFrame, match: PassageMatch = PassageMatch()) -> Dat
     null id isn't listed.
     """
     limit_batches(docs.sparkSession)
-    found = _repeated_spans(docs, match).groupBy(*KEY).agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("source_id")).alias("ids")
-    )
 
     def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         words = Words(texts)
         return struct(**words.cut(*words.located(spans)))
 
-    joined = Lookup(found, *KEY).join(keyed(docs), "left")
+    joined = _repeated_spans(docs, match).join(keyed(docs), "left")
     return unpacked(
         joined.withColumn("cut", sliced_udf(cut_spans, f"struct<{CUT}>")("text", "spans")),
         text=F.coalesce("cut.remainder", "row.text"),
@@ -66,17 +63,20 @@ def dedup_passages(docs: DataFrame, match: PassageMatch = PassageMatch()) -> Dat
 
 
 @corpus_job
-def _repeated_spans(docs: DataFrame, match: PassageMatch) -> DataFrame:
-    """Spans of words, which may overlap, each with the `source_id` of an earlier document that has them."""
-    sampled = _windows(docs.sample(SAMPLE_FRACTION, seed=0), match)
-    repeated = _later_occurrences(_windows(docs, match), sampled, "centre", "start", "end")
+def _repeated_spans(docs: DataFrame, match: PassageMatch) -> Lookup:
+    """By document, its repeated `spans` of words, which may overlap, and the `ids` of earlier ones that have them."""
+    repeated = _later_occurrences(_windows(docs, match), _windows(sampled(docs), match), "centre", "start", "end")
     runs = materialize(_candidates(repeated, match))
     verified = materialize(_verified(runs, docs, match))
 
     left = verified.select(*KEY, F.inline("left"))
-    hidden = _later_occurrences(left, left.sample(SAMPLE_FRACTION, seed=0), "start").where("foreign")
+    hidden = _later_occurrences(left, sampled(left), "start").where("foreign")
     end = F.col("start") + match.min_words
-    return verified.select(*KEY, F.inline("spans")).union(hidden.select(*KEY, "start", end, id_of(F.col("first"))))
+    spans = verified.select(*KEY, F.inline("spans")).union(hidden.select(*KEY, "start", end, id_of(F.col("first"))))
+    found = spans.groupBy(*KEY).agg(
+        F.collect_list(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("source_id")).alias("ids")
+    )
+    return Lookup(found, *KEY)
 
 
 def _windows(docs: DataFrame, match: PassageMatch) -> DataFrame:

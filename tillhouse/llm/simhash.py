@@ -14,22 +14,45 @@ _HALF = BITS // 2
 _BOTH_HALVES = 1 | 1 << _HALF
 _GUARD = 30
 
+# Four bits count this far. Adding up a chunk of features within one row spares the aggregate most of its updates.
+_CHUNK = 15
+_EVERY_FOURTH_BIT = 0x1111_1111_1111_1111
+_HIGHEST = 2**63 - 1
+
 
 def fingerprints(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
-    """One `fingerprint` per key, from an array of strings. Without features it is zero.
+    """One `fingerprint` per key, from an array of strings. A key without features has no row.
 
     A bit is set if it is set in over half of the features' XXH64 hashes (seed 42). Repeated rows multiply all counts
     alike, so they don't change the fingerprint.
     """
-    exploded = rows.select(*keys, F.explode_outer(features).alias("feature"))
-    hashed = exploded.selectExpr(*keys, "if(feature IS NULL, 0, xxhash64(feature)) AS hashed")
-    sums = (F.expr(f"sum(shiftright(hashed, {bit}) & {_BOTH_HALVES}) AS ones{bit}") for bit in range(_HALF))
-    counted = hashed.groupBy(*keys).agg(F.expr(f"(count(*) DIV 2 + {1 << _GUARD}) * {_BOTH_HALVES} AS half"), *sums)
+    chunks = _chunk_counts(rows.select(*keys, features.alias("features")), keys)
+    counters = (f"shiftright(counts{bit % 4}, {bit - bit % 4}) & {_CHUNK * _BOTH_HALVES}" for bit in range(_HALF))
+    counted = chunks.groupBy(*keys).agg(
+        F.expr(f"(sum(size) DIV 2 + {1 << _GUARD}) * {_BOTH_HALVES} AS half"),
+        *(F.expr(f"sum({counter}) AS ones{bit}") for bit, counter in enumerate(counters)),
+    )
     # Taking a counter from half the features borrows from the guard bit exactly if the counter is a majority.
     votes = (f"shiftleft(shiftright(~(half - ones{bit}), {_GUARD}) & {_BOTH_HALVES}, {bit})" for bit in range(_HALF))
     return counted.selectExpr(*keys, f"{' | '.join(votes)} AS fingerprint")
 
 
+def _chunk_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row for each chunk of `size` features. The hex digits of `counts<n>` count the ones at bits n, n + 4, ..."""
+
+    def counts(bit: int) -> str:
+        # Counting down from the highest long leaves room for the top digit, where a sum would overflow.
+        ones = " - ".join(f"(shiftright(hash{n}, {bit}) & {_EVERY_FOURTH_BIT})" for n in range(_CHUNK))
+        return f"({_HIGHEST} - {ones}) ^ {_HIGHEST} AS counts{bit}"
+
+    starts = f"sequence(0, nullif(size(features), 0) - 1, {_CHUNK})"
+    taken = ", ".join(f"get(features, at + {n}) AS feature{n}" for n in range(_CHUNK))
+    chunks = f"inline(transform({starts}, at -> struct(least(size(features) - at, {_CHUNK}) AS size, {taken})))"
+    hashes = (f"if(size > {n}, xxhash64(feature{n}), 0) AS hash{n}" for n in range(_CHUNK))
+    hashed = rows.selectExpr(*keys, chunks).selectExpr(*keys, "size", *hashes)
+    return hashed.selectExpr(*keys, "size", *map(counts, range(4)))
+
+
 def distance(one: Column, other: Column) -> Column:
     return F.bit_count(one.bitwiseXOR(other))
 
