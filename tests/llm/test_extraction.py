@@ -12,7 +12,7 @@ from tests.building import bag, frame
 from tests.llm.corpora import Prose
 from tillhouse.llm.crf import Crf, pair_marginals
 from tillhouse.llm.extraction import extract_text, main_text, train_extractor
-from tillhouse.llm.html_blocks import Page
+from tillhouse.llm.html_blocks import Page, features
 
 SHELLS = [
     "<nav>{menu}</nav><article>{body}</article><aside><p>{aside}</p></aside><footer>{foot}</footer>",
@@ -53,6 +53,12 @@ def test_blocks_of_awkward_markup(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
+def test_ancestors_that_wrap_the_article_do_not_set_it_apart():
+    page = Page("<form><div class=has-sidebar><table><td><h1>Rain</h1><p>Today.<aside><p>More</aside><ul><li>Wet")
+    assert ["set_apart:True" in own for own in features(page)] == [False, False, True, False]
+    assert not any("in:table" in own for own in features(page))
+
+
 def test_a_missing_end_tag_does_not_leak_ancestors():
     page = Page('<nav><ul><li><a href="/">x<li>y</nav><p class="ad"><b>z<p>text')
     assert [(block.element.region, block.link_share) for block in page.blocks] == [

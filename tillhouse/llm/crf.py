@@ -43,7 +43,7 @@ class Crf:
         return labels[::-1]
 
 
-def fit(chains: Sequence[Chain], step_kinds: int, penalty: float = 0.1, passes: int = 120, min_chains: int = 3) -> Crf:
+def fit(chains: Sequence[Chain], step_kinds: int, penalty: float = 0.5, passes: int = 120, min_chains: int = 3) -> Crf:
     """Maximise the likelihood of the labels, less an L2 `penalty`, by Adam. Features of few chains are left out."""
     spread = Counter(name for chain in chains for name in {name for own in chain.features for name in own})
     names = sorted(name for name, count in spread.items() if count >= min_chains)

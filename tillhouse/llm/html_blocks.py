@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
 
 _TAG = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+>?
@@ -35,6 +36,9 @@ _BLOCKS = frozenset(
     """.split()
 )
 
+# Elements that group blocks within a text.
+_GROUPS = frozenset("blockquote dl figure ol ul".split())
+
 # Elements whose end tag may be left out, each with the open elements that it ends.
 _ENDS = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": ["td", "th"], "th": ["td", "th"]}
 _ENDS["tr"] = ["td", "th", "tr"]
@@ -54,6 +58,11 @@ _REGION_WORDS = {
 }
 _REGIONS = {word: region for region, words in _REGION_WORDS.items() for word in words.split()}
 _LONG_REGION_WORD = re.compile("|".join(word for word in _REGIONS if len(word) > 5 or word in ("nav", "menu")))
+_BOILERPLATE_MARKS = frozenset(f"region:{region}" for region in _REGION_WORDS if region != "content") | {"hidden"}
+
+# What a headline and a character of boilerplate are worth, in characters of prose.
+_HEADLINE_WORTH = 200
+_BOILERPLATE_WORTH = 0.1
 
 _WORD_BINS = (2, 4, 8, 16, 32, 64)
 _LINK_BINS = (0.01, 0.3, 0.6, 0.9)
@@ -90,7 +99,10 @@ class Block:
 
     @property
     def container(self) -> Element:
-        return _outer(self.element.block)
+        """The element around the block. The items of a plain list or quotation stand beside its neighbours."""
+        around = _outer(self.element.block)
+        is_plain = around.tag in _GROUPS and around.name_words == around.parent.name_words
+        return _outer(around) if is_plain else around
 
 
 def _outer(block: Element) -> Element:
@@ -146,7 +158,7 @@ class Page:
         marks = [f"region:{region}" for region in regions] + [f"in:{tag}"] * (tag in _BLOCKS) + ["hidden"] * hidden
         element.marks = parent.marks.union(marks) if marks else parent.marks
         element.region = regions[0] if regions else parent.region
-        element.name_words = words[:8] or parent.name_words
+        element.name_words = words[:8] if words or regions else parent.name_words
         self._open = element
         self._open_tags[tag] += 1
 
@@ -180,7 +192,8 @@ def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
 
 
 def _regions(words: list[str]) -> list[str]:
-    """A name such as "post-comments" or "article-footer" doesn't mean content."""
+    """A name such as "post-comments" doesn't mean content, and one such as "has-sidebar" doesn't mean a sidebar."""
+    words = [word for before, word in pairwise(["", *words]) if before not in ("has", "with", "no", "without")]
     parts = (part for word in words for part in ([word] if word in _REGIONS else _LONG_REGION_WORD.findall(word)))
     regions = [_REGIONS[part] for part in parts]
     return [region for region in regions if region != "content"] or regions
@@ -192,14 +205,23 @@ def separation(previous: Block, block: Block) -> int:
     return 0 if one is other else 1 if _outer(one) is other or _outer(other) is one else 2
 
 
-def features(page: Page) -> Iterator[list[str]]:
-    """The names of the features that each block has."""
-    blocks = page.blocks
+def _core(blocks: list[Block]) -> Element | None:
+    """The element whose children have the most prose. A headline counts for more, and boilerplate for far less."""
     prose: Counter[Element] = Counter()
     for block in blocks:
-        if block.element.region in ("", "content") and "region:comments" not in block.element.marks:
-            prose[block.container] += len(block.text) * (1 - block.link_share)
-    core = max(prose, key=prose.get, default=None)
+        if "region:comments" not in block.element.marks:
+            size = len(block.text) + _HEADLINE_WORTH * (block.element.block.tag == "h1")
+            worth = 1 if block.element.region in ("", "content") else _BOILERPLATE_WORTH
+            prose[block.container] += size * worth * (1 - block.link_share)
+    return max(prose, key=prose.get, default=None)
+
+
+def features(page: Page) -> Iterator[list[str]]:
+    """The names of the features that each block has.
+
+    Ancestors that a block shares with the core, such as a layout table or a form around the page, say nothing of it.
+    """
+    blocks, core = page.blocks, _core(page.blocks)
     headlines = [number for number, block in enumerate(blocks) if block.element.block.tag == "h1"]
     headline = min(headlines, key=lambda number: abs(number - core.first) if core else 0, default=None)
     page_marks = frozenset().union(*(block.element.marks for block in blocks))
@@ -209,10 +231,17 @@ def features(page: Page) -> Iterator[list[str]]:
         element, text = block.element, block.text
         tag, links = element.block.tag, bisect(_LINK_BINS, block.link_share)
         place = "none" if not core else "in" if core.holds(number) else "before" if number < core.first else "after"
+        marks = element.marks - core.marks if core else element.marks
+        set_apart = element.region not in ("", "content", core and core.region) or not marks.isdisjoint(_BOILERPLATE_MARKS)
         own = [
-            *element.marks,
+            *marks,
+            f"set_apart:{set_apart}",
+            f"set_apart:{set_apart}:{place}",
+            f"set_apart:{set_apart}:heading:{tag in ('h1', 'h2')}",
+            f"set_apart:{set_apart}:from:{core and core.region}",
+            f"set_apart:{set_apart}:{place}:{links > 2}",
             *(f"outside:{mark}" for mark in landmarks if mark not in element.marks),
-            *(f"name:{word}" for word in element.name_words),
+            *(f"name:{word}" for word in element.name_words if word not in _REGIONS),
             f"tag:{tag}",
             f"nearest:{element.region}",
             f"words:{bisect(_WORD_BINS, text.count(' ') + 1)}",
