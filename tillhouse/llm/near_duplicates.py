@@ -63,13 +63,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row, unchanged, of the first document in each of the `near_duplicate_groups`. Of repeated rows, any one."""
-    groups = _groups(docs, shingle_words, max_bits)
-    later = Lookup(groups.where(F.struct(*KEY) != F.col("first")).select(*KEY), *KEY)
-    return unpacked(later.join(keyed(docs).drop("text"), "anti").dropDuplicates(KEY))
+    groups = _groups(docs, shingle_words, max_bits).withColumn("is_first", F.struct(*KEY) == F.col("first"))
+    surplus = Lookup(groups.where("NOT is_first OR count > 1").select(*KEY, "is_first"), *KEY)
+    # Only the rows that are repeated have to be brought together.
+    repeated = surplus.reduced_to(surplus.table.where("is_first"), *KEY).join(keyed(docs), "semi")
+    return unpacked(surplus.join(keyed(docs), "anti").unionByName(repeated.dropDuplicates(KEY)))
 
 
 @corpus_job
 def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Each document's `fingerprint`, the `count` of its rows, the `first` of its group, and the `group_size`."""
     if shingle_words < 1 or not 0 <= max_bits <= 16:
         raise ValueError("shingle_words must be positive, and max_bits from 0 to 16")
 
@@ -78,13 +81,14 @@ def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
 
     limit_batches(docs.sparkSession)
     fingerprint = sliced_udf(fingerprint_texts, "bigint")("text").alias("fingerprint")
-    prints = materialize(keyed(docs).select(*KEY, fingerprint).distinct())
+    prints = materialize(keyed(docs).select(*KEY, fingerprint).groupBy(*KEY, "fingerprint").count())
     roots = fingerprint_components(prints.select("fingerprint"), max_bits).withColumnRenamed("node", "fingerprint")
     grouped = Lookup(roots, "fingerprint").join(prints, "left").withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = grouped.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("group_size"))
     return Lookup(firsts.where("group_size > 1"), "root").join(grouped, "left").select(
         *KEY,
         "fingerprint",
+        "count",
         F.coalesce("first", F.struct(*KEY)).alias("first"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
