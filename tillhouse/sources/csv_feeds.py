@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources import schemas
 from tillhouse.sources.files import FILE_STREAM, StoragePath, decoded_uri, new_files
+from tillhouse.sources.literal import no_rows
 from tillhouse.sources.tables import Batches, LogTable
 
 # Holds the whole text of a line that has more or fewer cells than its header, and is null for any other line.
@@ -64,16 +65,15 @@ def read_evolving_feed(spark: SparkSession, feed: CsvFeed) -> Batches:
     that names none of them has no header or belongs to another feed, and stops the stream.
     """
 
+    def read(header: Sequence[str], paths: list[str]) -> DataFrame:
+        if feed.columns and {*map(str.lower, header)}.isdisjoint(map(str.lower, feed.columns)):
+            raise ValueError(f"{paths[0]} has none of the columns of the feed {feed.name}")
+        return _with_origin(spark.read.schema(_text_schema(header)).options(**feed.dialect).csv(paths))
+
     def lines_of(files: DataFrame) -> DataFrame:
-        layouts = {tuple(feed.columns): []} | _by_header([StoragePath(spark, row.path) for row in files.collect()])
-        for header, paths in layouts.items():
-            if feed.columns and not {*map(str.lower, header)} & {*map(str.lower, feed.columns)}:
-                raise ValueError(f"{paths[0]} has none of the columns of the feed {feed.name}")
-        parts = (
-            _with_origin(spark.read.schema(_text_schema(header)).options(**feed.dialect).csv(paths))
-            for header, paths in layouts.items()
-        )
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        layouts = _by_header([StoragePath(spark, row.path) for row in files.collect()])
+        parts = (read(header, paths) for header, paths in layouts.items())
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, no_rows(read(feed.columns, [])))
 
     return Batches(new_files(spark, feed.folder), lines_of)
 
