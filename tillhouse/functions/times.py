@@ -79,13 +79,8 @@ def since_day_before(instant: str, as_of: datetime | None) -> Column:
     return F.col(instant) >= F.lit(as_of and as_of - timedelta(hours=24))
 
 
-def plain_instant(column: str) -> Column:
-    """Read `2024-07-05` or `2024-07-05 11:34:33` as UTC; anything else is null."""
-    return _read(column, _PLAIN_SPELLINGS)
-
-
 def cell_instant(column: str) -> Column:
-    """Read a CSV cell as a plain instant, whatever spaces stand around it."""
+    """Read a CSV cell such as `2024-07-05` or `2024-07-05 11:34:33` as UTC, whatever spaces stand around it."""
     return _read(f"trim({column})", _PLAIN_SPELLINGS)
 
 
@@ -95,7 +90,7 @@ def iso_instant(column: str) -> Column:
 
 
 def till_instant(column: str) -> Column:
-    """Read the time of a streamed order: `2024-07-05T11:34:33Z`, `7/5/2024T17:04:33+05:30` or a plain instant."""
+    """Read the time of a streamed order: `2024-07-05T11:34:33Z`, `7/5/2024T17:04:33+05:30` or as in a cell."""
     return _read(column, _TILL_SPELLINGS)
 
 
