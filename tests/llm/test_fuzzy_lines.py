@@ -85,4 +85,4 @@ def test_close_fingerprints_share_a_bucket_at_every_corpus_size(max_bits, n_line
 
 
 def test_keys_grow_with_the_corpus():
-    assert [min(mask.bit_count() for mask in block_masks(3, n)) for n in (10**6, 10**9, 10**12)] == [25, 31, 40]
+    assert [min(mask.bit_count() for mask in block_masks(3, n)) for n in (10**6, 10**9, 10**12)] == [16, 25, 36]

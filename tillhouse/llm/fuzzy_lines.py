@@ -16,7 +16,7 @@ import math
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, corpus_job, keyed, unpacked
@@ -29,6 +29,9 @@ from tillhouse.sources.scratch import materialize
 # A tile compares at most about this many lines with as many others.
 LINES_PER_TILE = 512
 
+# Comparing a fingerprint with this many unrelated ones costs less than filing it in a further table.
+_STRANGERS = 64
+
 _PLACE = [*KEY, "line_no"]
 _CONTENT = ["fingerprint", "digest"]
 
@@ -85,11 +88,11 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 def block_masks(max_bits: int, n_lines: int) -> list[int]:
     """The bits that key each table of buckets: every way to leave `max_bits` blocks out.
 
-    More blocks give more tables with longer keys. They are added until unrelated lines rarely share a bucket, or the
+    More blocks give more tables with longer keys. They are added until few unrelated lines share a bucket, or the
     tables would be too many. Any number of them finds the same links.
     """
-    agreeing = 2
-    while n_lines > 2 ** (BITS * agreeing / (agreeing + max_bits)) and math.comb(agreeing + max_bits, max_bits) < 56:
+    agreeing, buckets = 1, n_lines / _STRANGERS
+    while buckets > 2 ** (BITS * agreeing / (agreeing + max_bits)) and math.comb(agreeing + max_bits, max_bits) < 56:
         agreeing += 1
     count = agreeing + max_bits
     blocks = [sum(1 << bit for bit in range(block, BITS, count)) for block in range(count)]
@@ -125,28 +128,26 @@ def _fingerprinted(docs: DataFrame) -> DataFrame:
 def _candidates(lines: DataFrame, masks: list[int], match: LineMatch) -> DataFrame:
     """Each `entry` that may have a link in its `bucket`, with the `previous` one there if the two may be linked.
 
-    Nearly all buckets are ruled out by a count and an exclusive or, which for two fingerprints is their difference.
-    Large buckets are sorted in pieces, and all their entries stay.
+    A semi-join of each bucket with itself rules out nearly all lines, without listing any pairs. A large bucket is
+    dealt into pieces instead, and all its entries stay.
     """
     signed = (mask - (mask >> (BITS - 1) << BITS) for mask in masks)
     keys = ", ".join(f"fingerprint & {mask}L" for mask in signed)
-    entries = lines.selectExpr(f"explode(array({keys})) AS bucket", "fingerprint", "n_words", "place")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("lines"), F.bit_xor("fingerprint").alias("differing"))
-    crowded = buckets.where(f"lines > 2 OR (lines = 2 AND bit_count(differing) <= {match.max_bits})").drop("differing")
-    piece = F.expr(f"pmod(xxhash64(bucket, place), ceil(lines / {LINES_PER_TILE}))")
-    pieces = Lookup(crowded, "bucket").join(entries).groupBy("bucket", "lines", piece).agg(
-        F.expr("sort_array(collect_list(struct(fingerprint, n_words, place))) AS entries")
-    )
-
-    def has_partner(entry: Column) -> Column:
-        in_piece = F.exists("entries", lambda other: match.may_link(entry, other) & (entry != other))
-        return (F.col("lines") > LINES_PER_TILE) | in_piece
+    entries = lines.selectExpr(f"explode(array({keys})) AS bucket", "fingerprint", "n_words", "place.*")
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / LINES_PER_TILE).alias("pieces"))
+    piece = F.coalesce(F.pmod(F.xxhash64("bucket", *_PLACE), "pieces") + 1, F.lit(0))
+    dealt = Lookup(sizes.where("pieces > 1"), "bucket").join(entries, "left").withColumn("piece", piece).drop("pieces")
 
-    def with_neighbours(kept: Column) -> Column:
-        return F.transform(kept, lambda entry, n: F.struct(entry.alias("entry"), F.get(kept, n - 1).alias("previous")))
+    def entry(side: str) -> Column:
+        place = F.struct(*(f"{side}.{name}" for name in _PLACE))
+        return F.struct(f"{side}.fingerprint", f"{side}.n_words", place.alias("place"))
 
-    placed = pieces.select("bucket", "lines", F.inline(let(F.filter("entries", has_partner), with_neighbours)))
-    return placed.withColumn("previous", F.when(match.may_link(F.col("entry"), F.col("previous")), F.col("previous")))
+    is_partner = match.may_link(entry("own"), entry("other")) & (entry("own") != entry("other"))
+    met = F.expr("own.bucket = other.bucket AND own.piece = other.piece") & (F.expr("other.piece > 0") | is_partner)
+    kept = dealt.alias("own").join(dealt.alias("other").hint("merge"), met, "semi").withColumn("entry", entry("own"))
+    placed = kept.withColumn("previous", F.lag("entry").over(Window.partitionBy("bucket", "piece").orderBy("entry")))
+    previous = F.when(match.may_link(F.col("entry"), F.col("previous")), F.col("previous"))
+    return placed.select("bucket", "entry", previous.alias("previous"))
 
 
 def _later_in_groups(candidates: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
@@ -154,8 +155,8 @@ def _later_in_groups(candidates: DataFrame, docs: DataFrame, match: LineMatch) -
     spellings = _spellings(candidates.select("entry.place.*"), docs)
     neighbours = candidates.where("previous IS NOT NULL").selectExpr("entry.place AS one", "previous.place AS other")
     roots = connected_components(_verified(neighbours, spellings, match))
-    unsettled = candidates.where("lines > 2").selectExpr("bucket", "entry", "entry.place AS node")
-    grouped = Lookup(roots, "node").join(unsettled, "left").withColumn("group", F.coalesce("root", "node"))
+    entries = candidates.selectExpr("bucket", "entry", "entry.place AS node")
+    grouped = Lookup(roots, "node").join(entries, "left").withColumn("group", F.coalesce("root", "node"))
     bridges = _verified(_pairs_across_groups(grouped, match), spellings, match)
     return roots.unionByName(connected_components(bridges.select("one_group", "other_group"))).select("node")
 
