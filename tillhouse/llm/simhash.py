@@ -45,11 +45,9 @@ def _chunk_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         ones = " - ".join(f"(shiftright(hash{n}, {bit}) & {_EVERY_FOURTH_BIT})" for n in range(_CHUNK))
         return f"({_HIGHEST} - {ones}) ^ {_HIGHEST} AS counts{bit}"
 
-    starts = f"sequence(0, nullif(size(features), 0) - 1, {_CHUNK})"
-    taken = ", ".join(f"get(features, at + {n}) AS feature{n}" for n in range(_CHUNK))
-    chunks = f"inline(transform({starts}, at -> struct(least(size(features) - at, {_CHUNK}) AS size, {taken})))"
-    hashes = (f"if(size > {n}, xxhash64(feature{n}), 0) AS hash{n}" for n in range(_CHUNK))
-    hashed = rows.selectExpr(*keys, chunks).selectExpr(*keys, "size", *hashes)
+    starts = f"explode(sequence(0, nullif(size(features), 0) - 1, {_CHUNK})) AS at"
+    hashes = (f"if(at + {n} < size(features), xxhash64(get(features, at + {n})), 0) AS hash{n}" for n in range(_CHUNK))
+    hashed = rows.selectExpr("*", starts).selectExpr(*keys, f"least(size(features) - at, {_CHUNK}) AS size", *hashes)
     return hashed.selectExpr(*keys, "size", *map(counts, range(4)))
 
 
