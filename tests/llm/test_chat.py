@@ -50,7 +50,8 @@ def test_nulls_and_ties_in_a_log(spark):
 def test_the_mask_covers_exactly_the_assistants_text(spark):
     messages = [(1, 0, "user", "😀?"), (1, 1, "assistant", "a</s>"), (1, 1, "assistant", "a</s>"), (1, 2, None, None)]
     ((formatted, spans),) = listed(render(frame(spark, MESSAGE, messages)), "formatted", "loss_spans")
-    assert formatted.startswith("<|im_start|>user<|im_sep|>😀?<|im_end|><|im_start|>assistant<|im_sep|>a<\\/s><|im_end|>")
+    opening = "<|im_start|>user<|im_sep|>😀?<|im_end|><|im_start|>assistant<|im_sep|>a<\\/s><|im_end|>"
+    assert formatted.startswith(opening)
     assert [formatted[start:end] for start, end in spans] == ["a<\\/s>"] * 2 and spans[0] != spans[1]
 
 

@@ -9,7 +9,15 @@ import pytest
 from tests.building import bag, frame
 from tests.llm.corpora import Prose, ascii_lower, by_id, documents, simhash, smallest_connected, spaced_words
 from tillhouse.llm.near_duplicates import drop_near_duplicates, fingerprint_components, near_duplicate_groups
-from tillhouse.llm.pigeonhole import PROBE_COST, Prober, bit_agreement, cell_count, cells_of, correlated_parts, part_count
+from tillhouse.llm.pigeonhole import (
+    PROBE_COST,
+    Prober,
+    bit_agreement,
+    cell_count,
+    cells_of,
+    correlated_parts,
+    part_count,
+)
 
 
 def clustered(seed: int, count: int) -> np.ndarray:

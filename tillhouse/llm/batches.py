@@ -13,7 +13,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
@@ -55,12 +54,12 @@ def sliced_udf(function: Callable[..., pa.Array], returns: str, limit: int = SLI
     """
     arrow_type = arrow_type_of(returns)
 
-    def on_batch(*arrays):
+    def on_batch(*arrays: pa.Array) -> pa.Array:
         results = [function(*(array[rows] for array in arrays)) for rows in slices(arrays[0], limit)]
         return pa.chunked_array([result.cast(arrow_type) for result in results], arrow_type).combine_chunks()
 
     on_batch.__name__ = function.__name__
-    return F.arrow_udf(on_batch, returns, ArrowUDFType.SCALAR).asNondeterministic()
+    return F.arrow_udf(on_batch, returns).asNondeterministic()
 
 
 def share(spark: SparkSession, model: T) -> Broadcast[T]:

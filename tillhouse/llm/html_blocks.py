@@ -232,7 +232,7 @@ def features(page: Page) -> Iterator[list[str]]:
         tag, links = element.block.tag, bisect(_LINK_BINS, block.link_share)
         place = "none" if not core else "in" if core.holds(number) else "before" if number < core.first else "after"
         marks = element.marks - core.marks if core else element.marks
-        set_apart = element.region not in ("", "content", core and core.region) or not marks.isdisjoint(_BOILERPLATE_MARKS)
+        set_apart = element.region not in ("", "content", core and core.region) or bool(marks & _BOILERPLATE_MARKS)
         own = [
             *marks,
             f"set_apart:{set_apart}",

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import bounds_of, limit_batches, list_bounds, lists, share, sliced_udf, slices, struct
+from tillhouse.llm.batches import limit_batches, list_bounds, lists, share, sliced_udf, slices, struct
 from tillhouse.llm.documents import KEY, corpus_job, keyed, text_of, unpacked
 from tillhouse.operators.lookup import Lookup
 from tillhouse.sources.scratch import materialize
