@@ -7,6 +7,7 @@ other columns and empty tables are treated as `tillhouse.llm.documents` describe
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tillhouse.llm.fuzzy_lines import dedup_lines
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.quality import keep_good
 from tillhouse.llm.queries import round_trip
+from tillhouse.session import build_session
 from tillhouse.sources.scratch import materialize
 
 
@@ -74,3 +76,11 @@ def _with_new_text(rows: DataFrame) -> DataFrame:
     if "n_chars" in rows.schema["row"].dataType.names:
         changes["n_chars"] = F.when(text != F.col("row.text"), F.length(text)).otherwise(F.col("row.n_chars"))
     return unpacked(rows, text=text, **changes)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session("corpus_pipeline"), arguments.tables).write.parquet(arguments.output)
