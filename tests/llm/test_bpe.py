@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.building import frame, listed
 from tests.llm.corpora import Prose, by_id, documents
-from tillhouse.llm.bpe import SPLIT_PATTERN, Tokenizer, Vocabulary, ids_digest, load_vocabulary
+from tillhouse.llm.bpe import SPLIT_PATTERN, Tokenizer, Vocabulary, load_vocabulary
 from tillhouse.llm.documents import read_table
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -29,7 +29,9 @@ def vocabulary(spark) -> Vocabulary:
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True), st.lists(st.text("abc ", max_size=70), min_size=1))
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=5), unique=True), st.lists(st.text("abc ", max_size=70), min_size=1)
+)
 def test_any_ranks_merge_as_tiktoken_merges_them(tokens, texts):
     own = Vocabulary(BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)})
     assert own.encode(pa.array(texts)).to_pylist() == by_tiktoken(own, texts)
@@ -42,11 +44,13 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, small_archive,
     texts += ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(500)]
     texts += [None, "", "a" * 50_001, "".join(Prose(2).words(8000)), " " * 3000, Prose(3).text(150_000)]
     tokenizer = Tokenizer(spark, vocabulary)
-    rows = tokenizer.decode(tokenizer.encode(documents(spark, texts))).withColumn("digest", ids_digest("token_ids"))
-    assert by_id(rows, "token_ids", "n_tokens", "digest", "decoded") == [
-        (ids, len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), (text or "").encode())
+    docs, columns = documents(spark, texts), ("token_ids", "n_tokens", "decoded")
+    expected = [
+        (ids, len(ids), (text or "").encode(), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest())
         for text, ids in zip(texts, by_tiktoken(vocabulary, texts))
     ]
+    assert by_id(tokenizer.round_trip(docs), *columns, "ids_sha256") == expected
+    assert by_id(tokenizer.decode(tokenizer.encode(docs)), *columns) == [row[:3] for row in expected]
 
 
 def test_null_and_unknown_ids_decode_to_replacement_characters(spark):

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
@@ -31,9 +31,11 @@ from tillhouse.llm.batches import (
     share,
     sliced_udf,
     stretches,
+    struct,
 )
 from tillhouse.llm.documents import packed, text_of, unpacked
 from tillhouse.sources.files import StoragePath
+from tillhouse.sources.schemas import ddl
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,6 +45,8 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Ranks lie below this, which bounds the size of a vocabulary. It also marks "no token" and "no such pair".
 NONE = 1 << 21
 
+_ROUND_TRIP = {"token_ids": "array<int>", "n_tokens": "bigint", "ids_sha256": "string", "decoded": "binary"}
+
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _LEAVES_AT_ONCE = 1 << 17
 _FEW_PIECES = 12
@@ -205,12 +209,19 @@ class Tokenizer:
 
         return unpacked(packed(rows, decoded=sliced_udf(decode_ids, "binary")("token_ids")), decoded=F.col("decoded"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like `decode` after `encode`, but in one Python worker per task. Also adds `ids_sha256`.
 
-def ids_digest(token_ids: Column | str) -> Column:
-    """The SHA-256, in hex, of ids as little-endian unsigned 32-bit integers, which is how trainers store them."""
+        That is the digest, in hex, of the ids as little-endian unsigned 32-bit integers, as trainers store them.
+        """
+        vocabulary = self._vocabulary
 
-    def digest_ids(ids: pa.Array) -> pa.Array:
-        flat = ids.flatten().to_numpy().astype("<u4")
-        return pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in pairwise(list_bounds(ids))], pa.string())
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.value.encode(texts)
+            flat, bounds = ids.flatten().to_numpy().astype("<u4"), list_bounds(ids)
+            digests = pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in pairwise(bounds)], pa.string())
+            decoded = vocabulary.value.decode(ids)
+            return struct(token_ids=ids, n_tokens=np.diff(bounds), ids_sha256=digests, decoded=decoded)
 
-    return sliced_udf(digest_ids, "string")(token_ids)
+        trip = sliced_udf(encode_and_decode, f"struct<{ddl(_ROUND_TRIP)}>", _TEXT_BYTES_AT_ONCE)(text_of("text"))
+        return unpacked(packed(docs, trip=trip), **{name: F.col("trip")[name] for name in _ROUND_TRIP})

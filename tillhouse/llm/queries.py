@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bpe import Tokenizer, ids_digest, load_vocabulary
+from tillhouse.llm.bpe import Tokenizer, load_vocabulary
 from tillhouse.llm.credentials import DETECTORS, with_secrets
 from tillhouse.llm.decontamination import with_leaks
 from tillhouse.llm.documents import read_table
@@ -103,16 +103,11 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame) -> DataFrame:
-    """Add the `token_ids` of each text under the default vocabulary, `n_tokens`, and the bytes `decoded` from them."""
-    tokenizer = Tokenizer(docs.sparkSession, load_vocabulary(docs.sparkSession))
-    return tokenizer.decode(tokenizer.encode(docs))
+    """`Tokenizer.round_trip` under the default vocabulary."""
+    return Tokenizer(docs.sparkSession, load_vocabulary(docs.sparkSession)).round_trip(docs)
 
 
 def run_tokenization(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
-    return round_trip(read_table(spark, folder, "documents")).select(
-        "doc_id",
-        "n_tokens",
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    tokenized = round_trip(read_table(spark, folder, "documents"))
+    return tokenized.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
