@@ -72,7 +72,7 @@ def test_groups_are_named_for_their_smallest_id_that_is_not_null(spark, docs):
     assert near_duplicate_groups(docs.where("place < 0")).collect() == []
 
 
-@pytest.mark.parametrize(("number", "kept"), enumerate([6, 7, 4, 9, 9]))
+@pytest.mark.parametrize(("number", "kept"), list(enumerate([6, 7, 4, 9, 9])))
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, small_archive, docs, number, kept):
     _, stage = corpus_pipeline.STAGES[number]
     result, nothing = (stage(spark, rows, small_archive) for rows in (docs, docs.where("place < 0")))
