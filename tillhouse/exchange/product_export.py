@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans.model import open_tables
 from tillhouse.reports.sales import product_totals
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import CsvExport
 from tillhouse.warehouse import Warehouse
 
@@ -27,7 +28,8 @@ def product_figures(products: DataFrame, sales: DataFrame) -> DataFrame:
 
 def export_per_product(rows: DataFrame, products: DataFrame, export: CsvExport) -> DataFrame:
     """Replace an export and return the file as read back. Raises unless it has one line for each product."""
-    written = export.replace(rows)
+    # One task has to read the whole file, so it is read only once.
+    written = materialize(export.replace(rows))
     lines, expected = written.count(), products.count()
     if lines != expected:
         raise RuntimeError(f"{export.current_folders()[0]} has {lines} lines for {expected} products")
