@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import binaries, limit_batches, list_bounds, lists, owners, sliced_udf, slices, struct
-from tillhouse.llm.compact_windows import PassageMatch, Shingles, candidate_runs, verify
+from tillhouse.llm.compact_windows import PassageMatch, Shingles, candidate_runs, merged_spans, verify
 from tillhouse.llm.documents import KEY, corpus_job, id_of, keyed, unpacked
 from tillhouse.llm.words import CUT, SPANS, Words
 from tillhouse.operators.lookup import Lookup, hot_keys, sampled
@@ -64,7 +64,7 @@ def dedup_passages(docs: DataFrame, match: PassageMatch = PassageMatch()) -> Dat
 
 @corpus_job
 def _repeated_spans(docs: DataFrame, match: PassageMatch) -> Lookup:
-    """By document, its repeated `spans` of words, which may overlap, and the `ids` of earlier ones that have them."""
+    """By document, its repeated `spans` of words and the `ids` of the earlier documents that have them."""
     repeated = _later_occurrences(_windows(docs, match), _windows(sampled(docs), match), "centre", "start", "end")
     runs = materialize(_candidates(repeated, match))
     verified = materialize(_verified(runs, docs, match))
@@ -76,7 +76,7 @@ def _repeated_spans(docs: DataFrame, match: PassageMatch) -> Lookup:
     found = spans.groupBy(*KEY).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("source_id")).alias("ids")
     )
-    return Lookup(found, *KEY)
+    return Lookup(found.withColumn("spans", sliced_udf(merged_spans, SPANS)("spans")), *KEY)
 
 
 def _windows(docs: DataFrame, match: PassageMatch) -> DataFrame:
