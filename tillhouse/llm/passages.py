@@ -96,7 +96,8 @@ def _later_occurrences(rows: DataFrame, sample: DataFrame, *position: str) -> Da
     """
     place = F.struct(*KEY, *position)
     dealt = rows.join(F.broadcast(hot_keys(sample, ["key"], "pieces")), "key", "left")
-    dealt = dealt.withColumn("piece", F.spark_partition_id() % F.col("pieces")).drop("pieces")
+    # The position spreads a key that one long text repeats, and the partition one that many copies share.
+    dealt = dealt.withColumn("piece", F.pmod(F.hash(*position, F.spark_partition_id()), "pieces")).drop("pieces")
     earlier = Window.partitionBy("key", "piece").orderBy(*KEY, *position).rowsBetween(Window.unboundedPreceding, -1)
     marked = dealt.withColumn("first", F.nth_value(place, 1).over(earlier))
     kept = materialize(marked.where("first IS NOT NULL OR piece IS NOT NULL"))
