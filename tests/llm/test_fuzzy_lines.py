@@ -1,12 +1,11 @@
 from __future__ import annotations
 
-import random
-
 import pytest
 import regex
+import xxhash
 
-from tests.llm.corpora import Prose, by_id, documents, simhash, smallest_connected
-from tillhouse.llm.fuzzy_lines import LineMatch, block_masks, dedup_lines
+from tests.llm.corpora import Prose, by_id, documents, smallest_connected
+from tillhouse.llm.fuzzy_lines import LineMatch, dedup_lines
 from tillhouse.operators.lookup import BROADCAST_LIMIT
 
 
@@ -21,28 +20,27 @@ def edit_distance(one: list[str], other: list[str]) -> int:
 
 def removed_by_all_pairs(texts: list[str], match: LineMatch) -> list[list[int]]:
     lines = [
-        (doc, number, words, simhash(sorted(set(words))))
+        (doc, number, words)
         for doc, text in enumerate(texts)
         for number, line in enumerate(text.split("\n"))
         if (words := regex.findall(r"[\p{L}\p{Nd}\p{M}]+", line.lower()))
     ]
 
     def linked(a: int, b: int) -> bool:
-        (*_, one, one_print), (*_, other, other_print) = lines[a], lines[b]
-        near = (one_print ^ other_print).bit_count() <= match.max_bits
-        return near and 1 - edit_distance(one, other) / max(len(one), len(other)) >= match.min_similarity - 1e-9
+        (*_, one), (*_, other) = lines[a], lines[b]
+        return 1 - edit_distance(one, other) / max(len(one), len(other)) >= match.min_similarity - 1e-9
 
     later = [line for at, (line, root) in enumerate(zip(lines, smallest_connected(len(lines), linked))) if root != at]
     return [[number for own, number, *_ in later if own == doc] for doc in range(len(texts))]
 
 
-@pytest.mark.parametrize(("match", "limit"), [(LineMatch(), 1 << 20), (LineMatch(5, 0.95), 1)])
+@pytest.mark.parametrize(("match", "limit"), [(LineMatch(), 1 << 20), (LineMatch(min_similarity=0.95), 1)])
 def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, configure, match, limit):
     monkeypatch.setattr("tillhouse.llm.fuzzy_lines.LINES_PER_TILE", 8)
     configure({BROADCAST_LIMIT: str(limit)})
     prose = Prose(1)
     crowd, *others = (prose.text(60) for _ in range(20))
-    # Shuffled lines have the fingerprint of the original without being similar, so they stand between true neighbours.
+    # Shuffled lines have the words of the original without being similar, so they stand between true neighbours.
     shuffled = [" ".join(prose.sample(crowd.split(), 60)) for _ in range(12)]
     lines = [prose.edited(crowd, prose.randint(0, 4)) for _ in range(90)] + shuffled + others
     lines += [prose.edited(line, 1) for line in shuffled + others]
@@ -75,14 +73,24 @@ def test_the_first_occurrence_stays_and_so_does_layout(spark):
     ]
 
 
-@pytest.mark.parametrize("n_lines", [10, 10**8, 10**12])
-@pytest.mark.parametrize("max_bits", [0, 3, 6])
-def test_close_fingerprints_share_a_bucket_at_every_corpus_size(max_bits, n_lines):
-    draw, masks = random.Random(3), block_masks(max_bits, n_lines)
-    for _ in range(500):
-        difference = sum(1 << bit for bit in draw.sample(range(64), max_bits))
-        assert any(not difference & mask for mask in masks)
+@pytest.mark.parametrize("least", [0.8, 0.6, 0.45])
+def test_edit_similarity_alone_decides_at_every_length(spark, least):
+    prose, match = Prose(3), LineMatch(min_similarity=least)
+    lines = [" ".join(prose.choices(["ab", "cd", "ef", "gh"], k=prose.randint(1, 9))) for _ in range(60)]
+    for length in range(2, 42):
+        words = prose.words(length)
+        # Evenly spaced edits spoil the most shingles.
+        replaced = [prose.text(1) if at % 5 == 2 else word for at, word in enumerate(words)]
+        longer = [f"{word} {prose.text(1)}" if at % 4 == 1 else word for at, word in enumerate(words)]
+        lines += [*map(" ".join, [words, replaced, longer]), prose.edited(" ".join(words), length // 2)]
+    prose.shuffle(lines)
+    assert by_id(dedup_lines(documents(spark, lines), match), "removed_lines") == removed_by_all_pairs(lines, match)
 
 
-def test_keys_grow_with_the_corpus():
-    assert [min(mask.bit_count() for mask in block_masks(3, n)) for n in (10**6, 10**9, 10**12)] == [16, 25, 36]
+def test_words_that_share_part_of_their_hash_are_told_apart(spark):
+    seen = {}
+    for word in Prose(4).words(10_000):
+        if (twin := seen.setdefault(xxhash.xxh64_intdigest(word.encode(), 42) & 0xFFFFF, word)) != word:
+            break
+    texts = [f"{word} one two three four {twin}", f"{twin} one two three four {word}"]
+    assert by_id(dedup_lines(documents(spark, texts)), "n_removed") == [0, 0]

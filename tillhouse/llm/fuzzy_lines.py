@@ -1,39 +1,43 @@
 """Fuzzy line deduplication across a corpus, in DataFrame operations alone.
 
-A line is normalised to its lower-cased words (runs of letters and digits), and its distinct words are SimHashed. Two
-lines are linked if their fingerprints differ in at most `max_bits` bits and their edit similarity, one less the edit
-distance in words over the longer length, is at least `min_similarity`. Of each connected group, the first stays.
-
-Fingerprints that close agree in all but `max_bits` of any blocks they are cut into, so they meet in a bucket keyed by
-some choice of blocks (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). The groups are exact, yet the
-pairs inside a group are never listed: neighbours in each sorted bucket are linked first, and then only lines that are
-still in different groups are joined.
+A line is normalised to its lower-cased words (runs of letters and digits). Two lines are linked if their edit
+similarity, one less the edit distance in words over the longer length, is at least `min_similarity`. Of each connected
+group, the first stays.
+
+An edit spoils only the few shingles that it touches, so a line can have only so many that a linked one lacks. A line
+with more shingles of its own has no link. The others are filed under their rarest shingles, one more than they can
+lose, so linked lines always meet in the bucket of the rarest one they share (Chaudhuri et al., "A Primitive Operator
+for Similarity Joins in Data Cleaning", 2006). The groups are exact, yet the pairs inside a group are never listed:
+neighbours in each sorted bucket are linked first, and then only lines that are still in different groups are joined.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, corpus_job, keyed, unpacked
 from tillhouse.llm.expressions import let
-from tillhouse.llm.simhash import BITS, distance, fingerprints, tiled
+from tillhouse.llm.simhash import tiled
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.lookup import Lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import keeps_only_result, materialize
 
 # A tile compares at most about this many lines with as many others.
 LINES_PER_TILE = 512
 
-# Comparing a fingerprint with this many unrelated ones costs less than filing it in a further table.
-_STRANGERS = 64
+# The shingles of the corpus are counted a share at a time, so that only one share is on disk.
+_SHARES = 3
 
 _PLACE = [*KEY, "line_no"]
-_CONTENT = ["fingerprint", "digest"]
+_CONTENT = ["digest", "second_digest"]
+
+# Each word of a line sets one bit in these longs. A bit that only one of two lines has costs an edit.
+_SKETCH = [f"sketch{number}" for number in range(4)]
+_FACTS = [*_SKETCH, "n_words", "rarer"]
 
 # Long lines are first compared in stretches of this many words.
 _STRETCH = 256
@@ -41,24 +45,37 @@ _STRETCH = 256
 
 @dataclass(frozen=True)
 class LineMatch:
-    """When two lines count as copies. One changed word in fifty moves a fingerprint by four or five bits."""
+    """When two lines count as copies."""
 
-    max_bits: int = 3
     min_similarity: float = 0.8
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_bits <= 8 or not 0 < self.min_similarity <= 1:
-            raise ValueError("max_bits must be from 0 to 8, and min_similarity over 0 and at most 1")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be over 0 and at most 1")
+
+    @property
+    def shingle_words(self) -> int:
+        """Three, or fewer if the edits allowed could otherwise spoil every shingle of a line."""
+        return max(words for words in (1, 2, 3) if words * (1 - self.min_similarity) <= 1)
 
     def edits_allowed(self, one_length: Column, other_length: Column) -> Column:
         longer = F.greatest(one_length, other_length)
         return (longer - F.ceil(longer * self.min_similarity - 1e-9)).cast("int")
 
+    def shingles_to_lose(self, length: Column) -> Column:
+        """The most shingles of a line that a linked one lacks. A longer one has more edits, but its own spoil fewer."""
+        return F.floor(length * (self.shingle_words * (1 - self.min_similarity)) + 1e-6)
+
     def may_link(self, one: Column, other: Column) -> Column:
-        """What can be told about two entries without their words."""
-        lengths = one["n_words"], other["n_words"]
-        near = distance(one["fingerprint"], other["fingerprint"]) <= self.max_bits
-        return near & (F.abs(lengths[0] - lengths[1]) <= self.edits_allowed(*lengths))
+        """What can be told about two entries without their words, if they share no rarer shingle than this one."""
+        allowed = self.edits_allowed(one["n_words"], other["n_words"])
+
+        def fits(own: Column, partner: Column) -> Column:
+            added = F.greatest(partner["n_words"] - own["n_words"], F.lit(0))
+            lost = sum(F.bit_count(own[name].bitwiseAND(F.bitwise_not(partner[name]))) for name in _SKETCH)
+            return (lost + added <= allowed) & (own["rarer"] + added <= allowed * self.shingle_words)
+
+        return fits(one, other) & fits(other, one)
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -85,30 +102,16 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     )
 
 
-def block_masks(max_bits: int, n_lines: int) -> list[int]:
-    """The bits that key each table of buckets: every way to leave `max_bits` blocks out.
-
-    More blocks give more tables with longer keys. They are added until few unrelated lines share a bucket, or the
-    tables would be too many. Any number of them finds the same links.
-    """
-    agreeing, buckets = 1, n_lines / _STRANGERS
-    while buckets > 2 ** (BITS * agreeing / (agreeing + max_bits)) and math.comb(agreeing + max_bits, max_bits) < 56:
-        agreeing += 1
-    count = agreeing + max_bits
-    blocks = [sum(1 << bit for bit in range(block, BITS, count)) for block in range(count)]
-    return [sum(chosen) for chosen in combinations(blocks, agreeing)]
-
-
 @corpus_job
 def _repeated_lines(docs: DataFrame, match: LineMatch) -> Lookup:
     """By document, the `numbers` of its lines that are not the first of their group."""
-    occurrences, place, seen = materialize(_fingerprinted(docs)), F.struct(*_PLACE), Observation()
-    firsts = occurrences.groupBy(*_CONTENT, "n_words").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
-    distinct = materialize(firsts.observe(seen, F.count("*").alias("lines")))
-    shared = Lookup(distinct.where("copies > 1").select(*_CONTENT, "place"), *_CONTENT)
-    identical = shared.join(occurrences).where(place != F.col("place"))
-    candidates = materialize(_candidates(distinct, block_masks(match.max_bits, seen.get["lines"]), match))
-    repeats = identical.select(*_PLACE).unionByName(_later_in_groups(candidates, docs, match).select("node.*"))
+    occurrences, place = _unoriginal_lines(docs, match), F.struct(*_PLACE)
+    firsts = occurrences.groupBy(*_CONTENT).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    marked = Lookup(firsts.where("copies > 1").drop("copies"), *_CONTENT).join(occurrences, "left")
+    is_first = place == F.coalesce("first", place)
+    candidates = _candidates(marked.where(is_first), match)
+    similar = _later_in_groups(candidates, docs, match).select("node.*")
+    repeats = marked.where(~is_first).select(*_PLACE).unionByName(similar)
     return Lookup(repeats.groupBy(*KEY).agg(F.sort_array(F.collect_list("line_no")).alias("numbers")), *KEY)
 
 
@@ -116,86 +119,149 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{LD}\p{M}]+"), 0)
 
 
-def _fingerprinted(docs: DataFrame) -> DataFrame:
-    """One row per line with words. Its `fingerprint` and `digest` together, 128 bits, stand for its words."""
+def _hashed(docs: DataFrame) -> DataFrame:
+    """One numbered row per `line` with words, with their hashes as `tokens`. Two digests, 128 bits, stand for it."""
     lines = keyed(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    described = lines.select(*_PLACE, _words(F.col("line")).alias("words")).selectExpr(
-        "*", "size(words) AS n_words", "xxhash64(words) AS digest"
+    worded = lines.select(*_PLACE, F.explode(F.array(_words(F.col("line")))).alias("words")).where("size(words) > 0")
+    return worded.selectExpr(
+        *_PLACE,
+        "monotonically_increasing_id() AS line",
+        "size(words) AS n_words",
+        "xxhash64(words) AS digest",
+        "xxhash64(size(words), words) AS second_digest",
+        "transform(words, word -> hash(word)) AS tokens",
     )
-    return fingerprints(described, [*_PLACE, "n_words", "digest"], F.array_distinct("words"))
 
 
-def _candidates(lines: DataFrame, masks: list[int], match: LineMatch) -> DataFrame:
+def _shingles(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """The hash of every `shingle` of each line, including those that hang over its ends."""
+    starts = f"explode(sequence({1 - match.shingle_words}, n_words - 1)) AS at"
+    words = ", ".join(f"coalesce(get(tokens, at + {offset}), 0)" for offset in range(match.shingle_words))
+    # Forty bits shuffle more cheaply, and a collision only adds a candidate.
+    shingle = f"shiftrightunsigned(xxhash64({words}), 24) AS shingle"
+    return lines.selectExpr("*", starts).selectExpr("line", "n_words", shingle)
+
+
+@keeps_only_result
+def _unoriginal_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines that have few enough shingles of their own to have a copy, identical or not."""
+    lines = materialize(_hashed(docs))
+
+    def own_shingles(share: int) -> DataFrame:
+        shingles = _shingles(lines, match).where(F.col("shingle") % _SHARES == share)
+        holders = shingles.groupBy("shingle").agg(F.min("line").alias("line"), F.max("line").alias("last"))
+        return materialize(holders.where("line = last").groupBy("line").count())
+
+    own = reduce(DataFrame.union, map(own_shingles, range(_SHARES)))
+    balances = own.union(lines.select("line", -match.shingles_to_lose(F.col("n_words"))))
+    kept = balances.groupBy("line").agg(F.sum("count").alias("excess")).where("excess <= 0")
+    return Lookup(kept.select("line"), "line").join(lines, "semi")
+
+
+def _entries(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Each `line` in the `bucket`s of its rarest shingles, with how many are `rarer` and the one just `before`.
+
+    A bucket is left out if it has one line, or if all its lines have already met in the one before.
+    """
+    shingles = _shingles(lines, match)
+    counts = Lookup(shingles.groupBy("shingle").count().where("count > 2"), "shingle")
+    by_rarity = Window.partitionBy("line").orderBy(F.asc_nulls_first("count"), "shingle")
+    places = {"rarer": F.rank().over(by_rarity) - 1, "before": F.lag("shingle").over(by_rarity)}
+    ranked = counts.join(shingles, "left").withColumns(places).where("before IS DISTINCT FROM shingle")
+    rarest = ranked.where(F.col("rarer") <= match.shingles_to_lose(F.col("n_words")))
+    filed = materialize(rarest.selectExpr("shingle AS bucket", "line", "rarer", "before"))
+    has_strangers = F.expr("count(*) > 1 AND (count(before) < count(*) OR min(before) < max(before)) AS needed")
+    return Lookup(filed.groupBy("bucket").agg(has_strangers).where("needed").select("bucket"), "bucket").join(filed)
+
+
+def _sketch(number: int) -> Column:
+    bit = f"if(pmod(shiftright(token, 6), {len(_SKETCH)}) = {number}, shiftleft(1L, token & 63), 0L)"
+    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits | {bit})").alias(_SKETCH[number])
+
+
+@keeps_only_result
+def _candidates(distinct: DataFrame, match: LineMatch) -> DataFrame:
     """Each `entry` that may have a link in its `bucket`, with the `previous` one there if the two may be linked.
 
-    A semi-join of each bucket with itself rules out nearly all lines, without listing any pairs. A large bucket is
-    dealt into pieces instead, and all its entries stay.
+    A semi-join of each bucket with itself rules out most lines, without listing any pairs. A large bucket is dealt into
+    pieces instead, and all its entries stay.
     """
-    signed = (mask - (mask >> (BITS - 1) << BITS) for mask in masks)
-    keys = ", ".join(f"fingerprint & {mask}L" for mask in signed)
-    entries = lines.selectExpr(f"explode(array({keys})) AS bucket", "fingerprint", "n_words", "place.*")
+    lines = materialize(distinct.select(*_PLACE, "line", "n_words", "tokens", *map(_sketch, range(len(_SKETCH)))))
+    entries = materialize(_entries(lines, match).join(lines.drop("tokens").hint("merge"), "line"))
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / LINES_PER_TILE).alias("pieces"))
     piece = F.coalesce(F.pmod(F.xxhash64("bucket", *_PLACE), "pieces") + 1, F.lit(0))
     dealt = Lookup(sizes.where("pieces > 1"), "bucket").join(entries, "left").withColumn("piece", piece).drop("pieces")
 
     def entry(side: str) -> Column:
         place = F.struct(*(f"{side}.{name}" for name in _PLACE))
-        return F.struct(f"{side}.fingerprint", f"{side}.n_words", place.alias("place"))
+        return F.struct(*(f"{side}.{name}" for name in _FACTS), place.alias("place"))
 
-    is_partner = match.may_link(entry("own"), entry("other")) & (entry("own") != entry("other"))
+    is_partner = F.expr("own.line <> other.line") & match.may_link(entry("own"), entry("other"))
     met = F.expr("own.bucket = other.bucket AND own.piece = other.piece") & (F.expr("other.piece > 0") | is_partner)
     kept = dealt.alias("own").join(dealt.alias("other").hint("merge"), met, "semi").withColumn("entry", entry("own"))
     placed = kept.withColumn("previous", F.lag("entry").over(Window.partitionBy("bucket", "piece").orderBy("entry")))
-    previous = F.when(match.may_link(F.col("entry"), F.col("previous")), F.col("previous"))
-    return placed.select("bucket", "entry", previous.alias("previous"))
+    previous = F.when(match.may_link(F.col("entry"), F.col("previous")), F.col("previous.place"))
+    return placed.select("bucket", "before", "entry", previous.alias("previous"))
 
 
 def _later_in_groups(candidates: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     """The place, as `node`, of every distinct line that is connected to an earlier one."""
     spellings = _spellings(candidates.select("entry.place.*"), docs)
-    neighbours = candidates.where("previous IS NOT NULL").selectExpr("entry.place AS one", "previous.place AS other")
+    neighbours = candidates.where("previous IS NOT NULL").selectExpr("entry.place AS one", "previous AS other")
     roots = connected_components(_verified(neighbours, spellings, match))
-    entries = candidates.selectExpr("bucket", "entry", "entry.place AS node")
+    entries = candidates.selectExpr("bucket", "before", "entry", "entry.place AS node")
     grouped = Lookup(roots, "node").join(entries, "left").withColumn("group", F.coalesce("root", "node"))
-    bridges = _verified(_pairs_across_groups(grouped, match), spellings, match)
-    return roots.unionByName(connected_components(bridges.select("one_group", "other_group"))).select("node")
+    bridges = _links_across_groups(grouped, spellings, match)
+    return roots.unionByName(connected_components(bridges)).select("node")
 
 
-def _pairs_across_groups(grouped: DataFrame, match: LineMatch) -> DataFrame:
-    """The entries of one bucket that may be linked and aren't connected yet.
+def _links_across_groups(grouped: DataFrame, spellings: Lookup, match: LineMatch) -> DataFrame:
+    """The pairs of groups that have similar lines in one bucket.
 
-    The largest group of a bucket does no probing, so a bucket that is mostly one group costs time in proportion to it.
+    Lines of one group needn't be compared, nor need those that have met in the bucket before. The largest such `party`
+    of a bucket does no probing, so a bucket that is mostly one party costs time in proportion to it.
     """
-    sizes = grouped.groupBy("bucket", "group").count()
-    buckets = sizes.groupBy("bucket").agg(F.expr("max(struct(count, group)) AS top"), F.expr("sum(count) AS lines"))
-    grids = buckets.where("lines > top.count").selectExpr(
+    parties = F.array(
+        F.struct("group", F.lit(None).cast("long").alias("before")),
+        F.when(F.isnotnull("before"), F.struct(F.lit(None).alias("group"), "before")),
+    )
+    members = grouped.select("bucket", F.explode(parties).alias("party")).where("party IS NOT NULL")
+    buckets = members.groupBy("bucket", "party").count().groupBy("bucket")
+    sizes = buckets.agg(F.expr("max(struct(count, party)) AS top"), F.expr("sum(nvl2(party.group, count, 0)) AS lines"))
+    grids = sizes.where("lines > top.count").selectExpr(
         "bucket",
-        "top.group AS largest",
+        "top.party AS largest",
         f"ceil(lines / {LINES_PER_TILE}) AS across",
         f"ceil((lines - top.count) / {LINES_PER_TILE}) AS down",
     )
-    mixed = Lookup(grids, "bucket").join(grouped).withColumn("minor", F.col("group") != F.col("largest"))
+    minor = F.array_position(parties, F.col("largest")) == 0
+    mixed = Lookup(grids, "bucket").join(grouped).withColumn("minor", minor).withColumnRenamed("node", "place")
+    spelled = spellings.join(mixed)
+    tasks = int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def side(rows: DataFrame, name: str, is_probe: bool) -> DataFrame:
         tiles = tiled(rows, F.col("entry"), F.col("across"), F.col("down"), F.lit(is_probe))
-        own = [f"entry AS {name}", f"group AS {name}_group", f"minor AS {name}_minor"]
-        return tiles.selectExpr("bucket", "tile", *own)
+        own = (f"{column} AS {name}_{column}" for column in ("group", "minor", "before", "spellings"))
+        # Tiles are small for the work they make, so they mustn't be gathered into a few tasks by their size.
+        return tiles.selectExpr("bucket", "tile", f"entry AS {name}", *own).repartition(tasks, "bucket", "tile")
 
-    met = side(mixed.where("minor"), "one", True).join(side(mixed, "other", False), ["bucket", "tile"])
-    once = met.where("NOT other_minor OR one_group < other_group")
-    near = once.where(match.may_link(F.col("one"), F.col("other")))
-    return near.selectExpr("one.place AS one", "other.place AS other", "one_group", "other_group")
+    probes, entries = side(spelled.where("minor"), "one", True), side(spelled, "other", False)
+    met = probes.join(entries.hint("merge"), ["bucket", "tile"])
+    once = F.expr("if(other_minor, one_group < other_group, one_group <> other_group)")
+    near = F.expr("(one_before = other_before) IS NOT TRUE") & once & match.may_link(F.col("one"), F.col("other"))
+    return met.where(F.when(near, _are_similar(match))).select("one_group", "other_group")
 
 
 def _spellings(places: DataFrame, docs: DataFrame) -> Lookup:
-    """The `spelling` of the line at each `place`. No other line is read again."""
+    """Two independent `spellings` of the line at each `place`. No other line is read again."""
     wanted = Lookup(places.groupBy(*KEY).agg(F.collect_set("line_no").alias("numbers")), *KEY).join(keyed(docs))
 
     def picked(lines: Column) -> Column:
-        return F.transform("numbers", lambda n: F.struct(n.alias("line_no"), _spelling(lines[n]).alias("spelling")))
+        return F.transform("numbers", lambda n: F.struct(n.alias("line_no"), _words(lines[n]).alias("words")))
 
-    spelled = wanted.select(*KEY, F.inline(let(F.split("text", "\n"), picked))).distinct()
-    return Lookup(spelled.select(F.struct(*_PLACE).alias("place"), "spelling"), "place")
+    worded = wanted.select(*KEY, F.inline(let(F.split("text", "\n"), picked)))
+    both = F.array(*(_spelling(F.col("words"), shift) for shift in (0, 20)))
+    return Lookup(worded.select(F.struct(*_PLACE).alias("place"), both.alias("spellings")).distinct(), "place")
 
 
 def _verified(pairs: DataFrame, spellings: Lookup, match: LineMatch) -> DataFrame:
@@ -203,11 +269,20 @@ def _verified(pairs: DataFrame, spellings: Lookup, match: LineMatch) -> DataFram
     compared = pairs.distinct()
     for end in ("one", "other"):
         compared = spellings.join(compared.withColumn("place", F.col(end)))
-        compared = compared.withColumnRenamed("spelling", f"{end}_words")
-    one, other = F.col("one_words"), F.col("other_words")
-    allowed = match.edits_allowed(F.length(one), F.length(other))
-    within_reach = F.call_function("levenshtein", one, other, allowed) >= 0
-    return compared.where((_edits_by_stretch(one, other) <= allowed) | within_reach).select(*pairs.columns)
+        compared = compared.withColumnRenamed("spellings", f"{end}_spellings")
+    return compared.where(_are_similar(match)).select(*pairs.columns)
+
+
+def _are_similar(match: LineMatch) -> Column:
+    """Whether `one_spellings` are both close to `other_spellings`, since two words may look alike in one of them."""
+
+    def close(number: int) -> Column:
+        one, other = F.col("one_spellings")[number], F.col("other_spellings")[number]
+        allowed = match.edits_allowed(F.length(one), F.length(other))
+        plainly = (F.length(one) > _STRETCH) & (_edits_by_stretch(one, other) <= allowed)
+        return plainly | (F.call_function("levenshtein", one, other, allowed) >= 0)
+
+    return close(0) & close(1)
 
 
 def _edits_by_stretch(one: Column, other: Column) -> Column:
@@ -217,10 +292,10 @@ def _edits_by_stretch(one: Column, other: Column) -> Column:
     return F.aggregate(edits, F.lit(0), lambda total, own: total + own)
 
 
-def _spelling(line: Column) -> Column:
+def _spelling(words: Column, shift: int) -> Column:
     """One character per word, by its hash among the 2**20 supplementary code points, for an edit distance in words."""
 
     def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
+        return F.lpad(F.hex(F.shiftright(F.xxhash64(word), shift).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
 
-    return F.decode(F.unhex(F.concat_ws("", F.transform(_words(line), code_point))), "UTF-32")
+    return F.decode(F.unhex(F.concat_ws("", F.transform(words, code_point))), "UTF-32")
