@@ -71,6 +71,23 @@ def test_a_copy_is_found_when_all_its_shingles_first_occur_elsewhere(spark):
     assert by_id(result, "n_removed", "source_ids") == [(0, [])] * 125 + [(60, [124])]
 
 
+@pytest.mark.parametrize("first_tries", [0, 8])
+def test_a_near_copy_is_found_when_its_shingles_first_occur_elsewhere(spark, monkeypatch, first_tries):
+    monkeypatch.setattr("tillhouse.llm.passage_cells.FIRST_TRIES", first_tries)
+    prose, texts = Prose(6), []
+
+    def changed(words: list[str], *places: int) -> str:
+        return " ".join(prose.text(1) if at in places else word for at, word in enumerate(words))
+
+    for number in range(30):
+        passage = prose.words(55)
+        halves = [f"{prose.text(40)} {' '.join(half)} {prose.text(40)}" for half in (passage[:30], passage[25:])]
+        texts += [*(halves if number % 2 else [changed(passage, 15, 38)]), " ".join(passage), changed(passage, 27)]
+    similar = repeated_by_all_pairs(texts, 0.8)
+    assert sum(map(len, similar)) == 30 * 55
+    assert removed_words(dedup_passages(documents(spark, texts))) == similar
+
+
 def test_cuts_keep_the_rest_of_the_text_as_it_was(spark):
     prose = Prose(5)
     shared, own, long = prose.text(50), prose.text(70), prose.text(120_000)

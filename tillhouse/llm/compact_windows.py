@@ -122,7 +122,8 @@ def candidate_runs(windows: pa.Array, match: PassageMatch) -> pa.Array:
     """Join each document's repeated windows, which know the `first` window with their key, as intervals.
 
     `aligned` has the runs of passages to compare with a source document `shift` words further on. They come from the
-    windows that reach a passage with enough repeated hashes. `suspect` has the runs whose hashes are all repeats.
+    windows that reach a passage with enough repeated hashes. `suspect` has the runs whose hashes are all repeats, and
+    `likely` those with enough hashes from earlier documents.
     """
     flat, document = windows.flatten(), owners(list_bounds(windows))
     own = {name: flat.field(name).to_numpy().astype(np.int64) for name in ("centre", "start", "end")}
@@ -133,7 +134,8 @@ def candidate_runs(windows: pa.Array, match: PassageMatch) -> pa.Array:
 
     shift = first["centre"] - own["centre"]
     low, high = np.maximum(own["start"], first["start"] - shift), np.minimum(own["end"], first["end"] - shift)
-    chosen = np.flatnonzero(reaches & (low < high) & flat.field("foreign").to_numpy(zero_copy_only=False))
+    foreign = flat.field("foreign").to_numpy(zero_copy_only=False)
+    chosen = np.flatnonzero(reaches & (low < high) & foreign)
     diagonals = np.stack([shift, first["variant"], first["doc"], document])[:, chosen]
     order = np.lexsort(diagonals)
     chosen, opens = chosen[order], np.diff(diagonals[:, order], prepend=-1).any(axis=0)
@@ -145,9 +147,12 @@ def candidate_runs(windows: pa.Array, match: PassageMatch) -> pa.Array:
 
     all_starts, all_ends = covered(starts, ends, match.hashes)
     suspect = struct(start=all_starts % _GROUP, end=all_ends % _GROUP)
+    likely_starts, likely_ends = covered(starts[foreign], ends[foreign], match.min_shared)
+    likely = struct(start=likely_starts % _GROUP, end=likely_ends % _GROUP)
     return struct(
         aligned=_by_text(aligned, document[window], len(windows)),
         suspect=_by_text(suspect, all_starts // _GROUP, len(windows)),
+        likely=_by_text(likely, likely_starts // _GROUP, len(windows)),
     )
 
 
@@ -186,6 +191,18 @@ def merged_spans(spans: pa.Array) -> pa.Array:
     return _by_text(struct(start=starts % _GROUP, end=ends % _GROUP), starts // _GROUP, len(spans))
 
 
+def unsettled_runs(runs: pa.Array, spans: pa.Array, match: PassageMatch) -> pa.Array:
+    """For each text, the passages of its disjoint `runs` that have a word outside its merged `spans`."""
+
+    def placed(own: pa.Array, name: str) -> np.ndarray:
+        return owners(list_bounds(own)) * _GROUP + own.flatten().field(name).to_numpy()
+
+    # A range with its ends swapped counts as minus one.
+    rises = np.concatenate([placed(runs, "start"), placed(spans, "end") - match.min_words + 1])
+    starts, ends = covered(rises, np.concatenate([placed(runs, "end"), placed(spans, "start")]))
+    return _by_text(struct(start=starts % _GROUP, end=ends % _GROUP), starts // _GROUP, len(runs))
+
+
 def _are_similar(ours: np.ndarray, theirs: np.ndarray, at: np.ndarray, match: PassageMatch) -> np.ndarray:
     differences = bounds_of(ours != theirs)
     similar = differences[at + match.width] == differences[at]

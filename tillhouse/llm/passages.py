@@ -7,6 +7,8 @@
 4. Their exact Jaccard similarity decides.
 5. If every min-hash of a passage first occurs in some unrelated text, its true source is hidden. Its verbatim copies
    are then in the same position, so these few passages are matched with one another by a hash of all their words.
+6. The source of a near copy can be hidden likewise. So the passages that have enough repeated min-hashes and still have
+   words to lose are searched for among all windows of those min-hashes, in `tillhouse.llm.passage_cells`.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import binaries, limit_batches, list_bounds, lists, owners, sliced_udf, slices, struct
-from tillhouse.llm.compact_windows import PassageMatch, Shingles, candidate_runs, merged_spans, verify
+from tillhouse.llm.compact_windows import PassageMatch, Shingles, candidate_runs, merged_spans, unsettled_runs, verify
 from tillhouse.llm.documents import KEY, corpus_job, id_of, keyed, unpacked
+from tillhouse.llm.passage_cells import cells_of, similar_spans
 from tillhouse.llm.words import CUT, SPANS, Words
 from tillhouse.operators.lookup import Lookup, hot_keys, sampled
 from tillhouse.sources.scratch import materialize
@@ -29,7 +32,8 @@ from tillhouse.sources.scratch import materialize
 _CELL = 64
 
 _RUNS = f"""struct<
-    aligned: array<struct<source: struct<doc: long, variant: int>, shift: int, start: int, end: int>>, suspect: {SPANS}
+    aligned: array<struct<source: struct<doc: long, variant: int>, shift: int, start: int, end: int>>,
+    suspect: {SPANS}, likely: {SPANS}
 >"""
 _VERIFIED = """struct<
     spans: array<struct<start: int, end: int, source_id: long>>, left: array<struct<key: long, start: int>>
@@ -67,16 +71,41 @@ def _repeated_spans(docs: DataFrame, match: PassageMatch) -> Lookup:
     """By document, its repeated `spans` of words and the `ids` of the earlier documents that have them."""
     repeated = _later_occurrences(_windows(docs, match), _windows(sampled(docs), match), "centre", "start", "end")
     runs = materialize(_candidates(repeated, match))
-    verified = materialize(_verified(runs, docs, match))
+    verified = materialize(_verified(runs.where("size(aligned) + size(suspect) > 0"), docs, match))
 
     left = verified.select(*KEY, F.inline("left"))
     hidden = _later_occurrences(left, sampled(left), "start").where("foreign")
     end = F.col("start") + match.min_words
     spans = verified.select(*KEY, F.inline("spans")).union(hidden.select(*KEY, "start", end, id_of(F.col("first"))))
+    spans = materialize(spans)
+    cells = cells_of(_around_unsettled(runs, _by_document(spans), repeated, docs, match), match)
+    return Lookup(_by_document(spans.union(similar_spans(cells, match))), *KEY)
+
+
+def _by_document(spans: DataFrame) -> DataFrame:
     found = spans.groupBy(*KEY).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("source_id")).alias("ids")
     )
-    return Lookup(found.withColumn("spans", sliced_udf(merged_spans, SPANS)("spans")), *KEY)
+    return found.withColumn("spans", sliced_udf(merged_spans, SPANS)("spans"))
+
+
+def _around_unsettled(
+    runs: DataFrame, found: DataFrame, repeated: DataFrame, docs: DataFrame, match: PassageMatch
+) -> DataFrame:
+    """By document, its `text`, its likely passages that are `unsettled`, and its `windows` with a key of any such."""
+
+    def still_open(likely: pa.Array, spans: pa.Array) -> pa.Array:
+        return unsettled_runs(likely, spans, match)
+
+    judged = runs.select(*KEY, "likely").join(found.hint("merge"), KEY, "left")
+    remaining = judged.select(*KEY, sliced_udf(still_open, SPANS)("likely", "spans").alias("unsettled"))
+    unsettled = Lookup(remaining.where("size(unsettled) > 0"), *KEY)
+    reaches = F.exists("unsettled", lambda run: (run["start"] < F.col("end")) & (F.col("start") < run["end"]))
+    keys = Lookup(unsettled.join(repeated.where("foreign")).where(reaches).select("key").distinct(), "key")
+    both = keys.join(repeated).select("key", F.inline(F.array(F.struct(*KEY, "centre", "start", "end"), "first")))
+    windows = both.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", "key")).alias("windows"))
+    wanted = materialize(windows.join(unsettled.table.hint("merge"), KEY, "left"))
+    return _texts(wanted.select(*KEY), docs).join(wanted.hint("merge"), KEY)
 
 
 def _windows(docs: DataFrame, match: PassageMatch) -> DataFrame:
@@ -115,7 +144,7 @@ def _candidates(repeated: DataFrame, match: PassageMatch) -> DataFrame:
     of_documents = repeated.groupBy(*KEY).agg(F.collect_set(window).alias("windows"))
     promising = of_documents.where(F.size("windows") >= match.min_shared)
     runs = promising.select(*KEY, sliced_udf(join_intervals, _RUNS)("windows").alias("runs")).select(*KEY, "runs.*")
-    return runs.where("size(aligned) + size(suspect) > 0")
+    return runs.where("size(suspect) + size(likely) + size(aligned) > 0")
 
 
 def _verified(runs: DataFrame, docs: DataFrame, match: PassageMatch) -> DataFrame:
