@@ -80,6 +80,15 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
     ]
 
 
+def test_the_parts_of_a_url_may_have_any_length(spark):
+    logins = [("aws", "Z" * 129), ("aws", "Made.Up-" * 500), ("ann" * 100, "tiger")]
+    urls = [f"https://{user}:{password}@registry.example/v2" for user, password in logins]
+    *found, unfinished = found_in(spark, *urls, f"https://ann:{'Z:' * 200_000}")
+    host = ("url_host", "registry.example")
+    assert found == [[("url_user", user), ("url_password", password), host] for user, password in logins]
+    assert unfinished == []
+
+
 def test_null_empty_long_and_crowded_texts(spark):
     nothing, empty, long, crowded = found_in(spark, None, "", "0" * 1_000_000, "user=ann pwd=tiger " * 20_000)
     assert (nothing, empty, long) == ([], [], [("hex", "0" * 1_000_000)])

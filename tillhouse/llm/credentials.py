@@ -68,7 +68,7 @@ DETECTORS = (
         weak=True,
         clue="[:=]",
     ),
-    Detector("url_user", "identifier", r"[^\s:/@]{1,128}(?=:[^\s/@]{1,128}@)", "://", weak=True),
+    Detector("url_user", "identifier", r"[^\s:/@]++(?=:[^\s/@]++@)", "://", weak=True),
     Detector(
         "password",
         "secret",
@@ -78,7 +78,7 @@ DETECTORS = (
         weak=True,
         clue="[:=]",
     ),
-    Detector("url_password", "secret", r"[^\s/@]{1,128}(?=@)", r"://[^\s:/@]{0,128}:", weak=True),
+    Detector("url_password", "secret", r"[^\s/@]++(?=@)", r"://[^\s:/@]*+:", weak=True),
     Detector(
         "bare_key",
         "secret",
@@ -86,7 +86,7 @@ DETECTORS = (
         weak=True,
         clue="[0-9+/]",
     ),
-    Detector("url_host", "endpoint", r"[\w.-]*\w(?::\d{1,5})?", r"://(?:[^\s/@]{1,257}@)?", weak=True),
+    Detector("url_host", "endpoint", r"[\w.-]*\w(?::\d{1,5})?", r"://(?:[^\s/@]++@)?", weak=True),
     Detector("host", "endpoint", _ANY_VALUE, _WORD_START + _setting("host(?:name)?|server"), weak=True, clue="[:=]"),
     Detector("socket", "endpoint", r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}:\d{1,5}", weak=True, clue=r":\d"),
 )
