@@ -94,7 +94,9 @@ DETECTORS = (
 # A blank line, a [section] header or a --- separator.
 _SCOPE_BREAK = Detector("", "break", r"\n(?=[ \t\r]*+\n|\[[^\]\n]{1,80}\][ \t\r]*+\n|---)")
 
-_SPANS = "array<struct<kind: string, role: string, start: long, end: long, weak: boolean, linked: boolean>>"
+_SPANS = """array<struct<
+    kind: string, role: string, start: long, end: long, weak: boolean, linked: boolean, match_start: long
+>>"""
 
 
 def with_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> DataFrame:
@@ -104,6 +106,8 @@ def with_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     whether it is `linked` to a complementary part that doesn't overlap it. A weak match is left out unless it is
     linked, and also if a strong one has the same span. A null or empty text has an empty list. Null ids, repeated rows,
     other columns and empty tables are treated as `tillhouse.llm.documents` describes.
+
+    `start` is that of the value. The whole match, with a lead such as `token=`, begins at `match_start`.
     """
     found = _findings(docs, detectors, reach).join(keyed(docs), "left")
     return unpacked(found, secrets=F.coalesce("secrets", F.array().cast(_SPANS)))
@@ -112,7 +116,7 @@ def with_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
 @corpus_job
 def _findings(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> Lookup:
     judged = _with_links(materialize(_parts(docs, detectors)), reach)
-    span = F.struct("kind", "role", "start", "end", "weak", "linked").alias("span")
+    span = F.struct("kind", "role", "start", "end", "weak", "linked", "match_start").alias("span")
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", span)))
     reported = judged.where("NOT weak OR (linked AND NOT shadowed)")
     return Lookup(reported.groupBy(*KEY).agg(ordered["span"].alias("secrets")), *KEY)
@@ -145,24 +149,25 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     matches = matched.dropDuplicates(KEY).select(*KEY, F.inline("matches"))
 
     end = F.sum("advance").over(Window.partitionBy(*KEY, "rank").orderBy("number"))
-    placed = matches.withColumn("end", end).withColumn("start", F.expr("end - length")).where("length >= min_length")
+    starts = {"start": F.expr("end - length"), "match_start": F.expr("end - match_length")}
+    placed = matches.withColumn("end", end).withColumns(starts).where("length >= min_length")
     scope = F.count_if(F.col("role") == "break").over(Window.partitionBy(*KEY).orderBy("start"))
     shadowed = F.bool_or(~F.col("weak")).over(Window.partitionBy(*KEY, "start", "end"))
     scoped = placed.withColumns({"scope": scope, "shadowed": shadowed}).where("role <> 'break'")
-    return scoped.select(*KEY, "scope", "rank", "kind", "role", "weak", "shadowed", "start", "end")
+    return scoped.select(*KEY, "scope", "rank", "kind", "role", "weak", "shadowed", "match_start", "start", "end")
 
 
 def _matches(text: Column, detector: Detector, rank: int) -> Column:
     """Each match is taken together with the text since the last one, so that running lengths give the positions."""
-    up_to_match = F.lit(rf"\G(?s:.*?){detector.lead}({detector.value})")
+    up_to_match = F.lit(rf"\G(?s:.*?)({detector.lead}({detector.value}))")
     facts = {"rank": rank} | {name: getattr(detector, name) for name in ("kind", "role", "weak", "min_length")}
 
     def described(match: Column, number: Column) -> Column:
-        lengths = F.length(match["0"]).alias("advance"), F.length(match["1"]).alias("length")
+        lengths = (F.length(match[str(n)]).alias(name) for n, name in enumerate(["advance", "match_length", "length"]))
         return F.struct(number.alias("number"), *lengths, *(F.lit(fact).alias(name) for name, fact in facts.items()))
 
     def search(own: Column) -> Column:
-        return F.transform(F.arrays_zip(*(F.regexp_extract_all(own, up_to_match, n) for n in (0, 1))), described)
+        return F.transform(F.arrays_zip(*(F.regexp_extract_all(own, up_to_match, n) for n in range(3))), described)
 
     has_match = text.rlike(detector.clue) & text.rlike(f"{detector.lead}(?:{detector.value})")
     return let(F.when(has_match, text).otherwise(""), search)

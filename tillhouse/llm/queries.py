@@ -61,10 +61,19 @@ def run_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The spans of each document's secrets, with counts and a digest of those that need no other part."""
+    """The spans of each document's secrets, with counts and a digest of those that need no other part.
+
+    Those are given as whole matches, so an assignment begins at its name. Of a weak part only the value is given.
+    """
+    kinds = F.lit([detector.kind for detector in DETECTORS])
+
+    def placed(own: Column) -> Column:
+        start = F.when(own["weak"], own["start"]).otherwise(own["match_start"])
+        label = F.concat_ws(":", own["kind"], start, own["end"])
+        return F.struct(start.alias("start"), F.array_position(kinds, own["kind"]).alias("rank"), label.alias("label"))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])))
+        return F.concat_ws(",", F.sort_array(F.transform(spans, placed))["label"])
 
     def count_of(kind: str) -> Column:
         return count_where(F.col("secrets"), lambda own: own["kind"] == kind).cast("long").alias(f"n_{kind}")
