@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.building import frame, plan
+from tests.building import frame, listed, plan
 from tillhouse.operators.lookup import BROADCAST_LIMIT
+from tillhouse.operators.sizing import ROWS_PER_TASK
 from tillhouse.plans import silver
 from tillhouse.plans.model import open_tables
 from tillhouse.plans.writing import write_table
@@ -116,3 +117,16 @@ def test_a_best_seller_in_old_files_is_spread_when_the_catalog_is_too_large(spar
     write_table(priced, LogTable(spark, tmp_path / "priced"))
     loads = [pq.read_metadata(file).num_rows for file in (tmp_path / "priced").rglob("*.parquet")]
     assert len(loads) == 8 and sum(loads) == 240_000 and max(loads) < sum(loads) / 4
+
+
+@pytest.mark.parametrize("growth", [2, 4])
+def test_redelivered_lines_are_counted_in_more_tasks_as_they_grow(spark, configure, growth):
+    configure({ROWS_PER_TASK: "100"})
+    tasks = growth * spark.sparkContext.defaultParallelism
+    lines = spark.range(0, 100 * tasks, numPartitions=3).selectExpr(
+        "nullif(id % 25, 0) AS cell", "string(id % 2) AS source_file_name", "timestamp_seconds(0) AS ingested_at"
+    )
+    report = ingestion.redelivered_lines(lines, ["cell"])
+    assert re.findall(r"hashpartitioning\((?:cell|_hash)#.*, (\d+)\)", plan(report)) == [str(tasks)] * 2
+    counts = listed(report, "source_file_name", "line_count", "redelivered_lines")
+    assert counts == [("1", 50 * tasks, 50 * tasks), ("0", 50 * tasks, 0)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import percent, total
 from tillhouse.functions.times import utc_date
 from tillhouse.operators.payloads import READABLE
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.operators.stacking import stack
 from tillhouse.plans import bronze, silver
 from tillhouse.plans.model import Tables, open_tables
@@ -39,12 +40,16 @@ def redelivered_lines(raw_rows: DataFrame, cells: Sequence[str]) -> DataFrame:
     """Per file and load, how many of its lines an earlier one had already brought, the highest share first.
 
     Lines have no id, so a file that is sent again under a new name doubles its sales unnoticed. It stands out here.
-    The copies of a line are counted per file first, so the window of a line holds one row for each file that has it.
+
+    Nearly all lines differ, so they are dealt to tasks of a bounded size before they are counted. The copies of a line
+    are counted per file and input partition, so its window holds only one row for each of those.
     """
-    delivery = "ingested_at", "source_file_name"
-    copies = raw_rows.groupBy(*cells, *delivery).agg(F.count("*").alias("lines"))
+    delivery, tasks = ("ingested_at", "source_file_name"), tasks_for(raw_rows)
+    lines = raw_rows.select(*cells, *delivery).withColumn("_piece", F.spark_partition_id())
+    counted = lines.repartition(tasks, *cells, "_piece").groupBy(*lines.columns).agg(F.count("*").alias("lines"))
     # The hash changes no window. It lets the sort tell most lines apart by comparing one number.
-    seen_before = F.row_number().over(Window.partitionBy(F.xxhash64(*cells), *cells).orderBy(*delivery)) > 1
+    copies = counted.withColumn("_hash", F.xxhash64(*cells)).repartition(tasks, "_hash")
+    seen_before = F.rank().over(Window.partitionBy("_hash", *cells).orderBy(*delivery)) > 1
     files = copies.withColumn("seen_before", seen_before).groupBy("source_file_name", "ingested_at").agg(
         F.expr("sum(lines) AS line_count"), F.expr("sum(if(seen_before, lines, 0)) AS redelivered_lines")
     )
