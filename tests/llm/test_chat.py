@@ -52,7 +52,7 @@ def test_the_mask_covers_exactly_the_assistants_text(spark):
     ((formatted, spans),) = listed(render(frame(spark, MESSAGE, messages)), "formatted", "loss_spans")
     opening = "<|im_start|>user<|im_sep|>😀?<|im_end|><|im_start|>assistant<|im_sep|>a<\\/s><|im_end|>"
     assert formatted.startswith(opening)
-    assert [formatted[start:end] for start, end in spans] == ["a<\\/s>"] * 2 and spans[0] != spans[1]
+    assert [formatted[span["start"] : span["end"]] for span in spans] == ["a<\\/s>"] * 2 and spans[0] != spans[1]
 
 
 @pytest.mark.parametrize("template", [Template(), Template("<s>", "[INST]", "</s>", ("aa", "[/INST]"))])

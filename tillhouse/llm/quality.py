@@ -113,8 +113,8 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_symbols": _characters_in(text, "[#*$%&|<>]"),
+        "n_capitals": _characters_in(text, r"\p{Lu}"),
         "n_stop_words": count_where(words, lambda word: word.isin(spellings)),
         "n_repeat_words": let(shingles_of(words, REPEAT_WINDOW), _words_in_repeats),
         "n_lines": F.size(lines),
@@ -125,6 +125,10 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
+def _characters_in(text: Column, character_class: str) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, character_class, ""))
+
+
 def _trails_off(line: Column) -> Column:
     return line.endswith("...") | line.endswith("…")
 
