@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import random
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,10 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
-from tests.building import at, bag, deliver, document, listed, message, order, reading, write_archive
+from tests.building import at, bag, deliver, document, listed, message, order, plan, reading, till_line, write_archive
 from tests.comparing import assert_matches_sql
 from tests.restarting import forget_last_commit
 from tillhouse.crosscheck import statement
+from tillhouse.operators.sizing import ROWS_PER_TASK
 from tillhouse.plans.model import DerivedTables
 from tillhouse.settings import DEFAULTS
 from tillhouse.sources.archive import Archive
@@ -173,3 +175,19 @@ def test_a_late_row_costs_the_same_after_the_history_has_grown_tenfold(spark, tm
     rows_touched_by(of_days(range(3, 21)))
     assert 0 < rows_touched_by(["2024-03-02T12:00:00Z"]) <= on_two_days + 2
     assert job.read().count() == 20 * 600 + 2
+
+
+def test_a_large_batch_is_added_up_in_tasks_of_a_bounded_size(spark, tmp_path, archive, monkeypatch, configure):
+    configure({ROWS_PER_TASK: "5"})
+    job, tasks, plans = LiveSales(spark, tmp_path / "live"), 2 * spark.sparkContext.defaultParallelism, []
+    merge = job.table.merge
+
+    def watched(changes, mark):
+        plans.append(plan(changes))
+        merge(changes, mark)
+
+    monkeypatch.setattr(job.table, "merge", watched)
+    deliver(archive.folder, "pos_transactions", [till_line(customer=f"c{n % tasks}") for n in range(5 * tasks)])
+    finish(start(job, archive))
+    assert re.findall(r"hashpartitioning\(store_id#.*, (\d+)\), (\w+)", *plans) == [(str(tasks), "REPARTITION_BY_NUM")]
+    assert listed(job.read(), "total_units_sold") == [(5,)] * tasks

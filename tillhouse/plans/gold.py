@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import utc_date
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.sources import schemas
 
 SALES_GRAIN = ("store_id", "product_id", "customer_id", "order_date")
@@ -53,6 +54,14 @@ def add_up_sales(lines: DataFrame, grain: Sequence[str] = SALES_GRAIN) -> DataFr
     return lines.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
 
+def fact_totals(lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """`add_up_sales` at the grain of the fact, in tasks of a bounded size. Without `tasks`, the lines are counted.
+
+    The fact has nearly a row per line, so adding up before the shuffle would only hold a whole input split in memory.
+    """
+    return add_up_sales(lines.repartition(tasks or tasks_for(lines), *SALES_GRAIN))
+
+
 def totals_schema() -> StructType:
     """The columns that `add_up_sales` gives."""
     return StructType.fromDDL(schemas.ddl(schemas.text_fields(*SALES_GRAIN) | {"order_date": "date"} | _TOTALS))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.sketches import distinct_sketch, estimate, merged_sketches
 from tillhouse.functions.times import period_start, utc_date, utc_minute
 from tillhouse.operators.quality import meets
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.plans import gold, silver
 from tillhouse.plans.model import Tables
 from tillhouse.reports.operations import latest_readings, shelf_states
@@ -75,7 +76,8 @@ class LiveSales(MergedAggregate):
         """Each batch is cleansed with the rules of `tables` and with their catalog as it is at that moment."""
 
         def summarise(batch: DataFrame) -> DataFrame:
-            return gold.add_up_sales(tables.afresh().sale_lines(batch.where("is_line"), batch.where("NOT is_line")))
+            sales = tables.afresh().sale_lines(batch.where("is_line"), batch.where("NOT is_line"))
+            return gold.fact_totals(sales, tasks_for(batch))
 
         lines = till_lines.selectExpr("true AS is_line", *schemas.CSV_COLUMNS["transactions"], "ingested_at")
         messages = order_messages.selectExpr("false AS is_line", "msg_value", "ingested_at")
@@ -85,7 +87,7 @@ class LiveSales(MergedAggregate):
         return gold.sales_from_totals(self.table.read())
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return gold.add_up_sales(rows)
+        return gold.fact_totals(rows)
 
     def _part(self) -> Column:
         return period_start(F.col("order_date"), self.settings.period)
