@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import deliver, document, listed, message, order, till_line, write_archive
 from tests.restarting import forget_last_commit
+from tillhouse.plans import silver
 from tillhouse.plans.backfill import SalesBackfill
 from tillhouse.sources.archive import Archive
 
@@ -64,3 +66,20 @@ def test_a_stop_between_the_two_appends_doubles_nothing_even_if_more_has_arrived
     deliver(archive.folder, "product_docs", export("2024-03-05", {"1": 100}))
     deliver(archive.folder, "pos_transactions", [till_line(loaded="2024-03-09")])
     assert revenue(SalesBackfill(spark, tmp_path).catch_up(archive)) == {"1": 112}
+
+
+def test_an_update_opens_only_its_own_files_and_shares_them_among_the_cores(spark, tmp_path, archive, monkeypatch):
+    cleanse, files, largest = silver.transactions, [], []
+
+    def watched(lines, catalog):
+        files.append(len(lines.inputFiles()))
+        largest.append(lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return cleanse(lines, catalog)
+
+    monkeypatch.setattr(silver, "transactions", watched)
+    count = 1024 * spark.sparkContext.defaultParallelism
+    deliver(archive.folder, "product_docs", export("2024-02-01", {"1": 1}) + export("2024-06-01", {"1": 2}))
+    for day in ("2024-01-15", "2024-03-02"):
+        deliver(archive.folder, "pos_transactions", [till_line(loaded=day)] * count)
+    assert revenue(SalesBackfill(spark, tmp_path).catch_up(archive)) == {"1": 3 * count}
+    assert files == [1, 1] and max(largest) <= 2048

@@ -19,7 +19,9 @@ from tillhouse.operators.stacking import stack
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.archive import Archive
+from tillhouse.sources.files import decoded_uri
 from tillhouse.sources.scratch import temporary_steps
+from tillhouse.sources.spreading import spread_remainder
 from tillhouse.sources.tables import LogTable, MergedTable, SnapshotTable
 from tillhouse.streaming.running import finish
 from tillhouse.threads import together
@@ -31,6 +33,24 @@ _INPUTS = ("pos_transactions", "order_messages")
 _THE_REST = 2**63
 
 
+class _Arrivals:
+    """Some files of an archived table, with the `spans` from the first to the last arrival time in each."""
+
+    def __init__(self, archive: Archive, table: str, paths: list[str]) -> None:
+        self._read = partial(archive.read_files, table)
+        at = F.unix_micros("ingested_at")
+        files = self._read(paths).select("_metadata.file_path", "ingested_at").groupBy("file_path")
+        times = files.agg(F.min(at).alias("first"), F.when(F.every(at.isNotNull()), F.max(at)).alias("last"))
+        listed = times.select(decoded_uri("file_path"), "first", "last").collect()
+        self.spans = {path: [_THE_REST if time is None else time for time in span] for path, *span in listed}
+
+    def between(self, after: int | None, up_to: int) -> DataFrame:
+        """The rows of a stretch of time. Only the files that reach into it are read, so all cores get a share."""
+        paths = [own for own, (first, last) in self.spans.items() if first <= up_to and (after is None or after < last)]
+        rows = self._read(paths).where(_arrived_by(up_to))
+        return spread_remainder(rows if after is None else rows.where(~_arrived_by(after)))
+
+
 class SalesBackfill:
     """The product, silver and fact tables of a backfill, stored under `path`.
 
@@ -45,7 +65,7 @@ class SalesBackfill:
         self.products = SnapshotTable(spark, f"{path}/silver_products")
         self.sales = {name: LogTable(spark, f"{path}/{name}") for name in ("silver_transactions", "silver_orders")}
         month = month_start("order_date")
-        self.totals = MergedTable(spark, f"{path}/fact_sales", month, gold.add_up_sales, sort_by="order_date")
+        self.totals = MergedTable(spark, f"{path}/fact_sales", month, gold.fact_totals, sort_by="order_date")
 
     def catch_up(self, archive: Archive) -> DataFrame:
         """Run the updates for the files that haven't been taken yet, and return the fact."""
@@ -62,22 +82,20 @@ class SalesBackfill:
     def _take(self, archive: Archive, exports: DataFrame, exported: list[int], files: DataFrame, batch: int) -> None:
         """Run the updates into which the rows of some files fall. Rows after the newest export are priced with it."""
         listed = files.collect()
-        raw = [archive.read_files(table, [own.path for own in listed if own.input == table]) for table in _INPUTS]
-        arrivals = raw[0].select("ingested_at").union(raw[1].select("ingested_at"))
-        at = F.unix_micros("ingested_at")
-        first, last, undated = arrivals.agg(F.min(at), F.max(at), F.count_if(at.isNull())).first()
-        if last is None and not undated:
+        inputs = [_Arrivals(archive, table, [own.path for own in listed if own.input == table]) for table in _INPUTS]
+        times = [time for own in inputs for span in own.spans.values() for time in span]
+        if not times:
             return
-        last = _THE_REST if undated else last
-        earlier = [time for time in exported if first is not None and first <= time < last]
+        first, last = min(times), max(times)
+        earlier = [time for time in exported if first <= time < last]
         closing = next((time for time in exported if time >= last), max(exported, default=0))
         for export_time, up_to in [*zip(earlier, earlier), (closing, _THE_REST)]:
             if not self.totals.has_reached([batch, up_to]):
-                self._update(*raw, self._products_of(exports, export_time), export_time, [batch, up_to])
+                self._update(*inputs, self._products_of(exports, export_time), export_time, [batch, up_to])
 
     @temporary_steps()
     def _update(
-        self, till_lines: DataFrame, order_messages: DataFrame, products: DataFrame, export_time: int, mark: list[int]
+        self, till_lines: _Arrivals, order_messages: _Arrivals, products: DataFrame, export_time: int, mark: list[int]
     ) -> None:
         """Price what a batch has up to a mark and hasn't been taken yet, and publish the fact with its totals added.
 
@@ -85,11 +103,10 @@ class SalesBackfill:
         """
         (batch, up_to), catalog = mark, silver.catalog(products)
 
-        def appended(name: str, cleanse: Callable[[DataFrame, Lookup], DataFrame], raw: DataFrame) -> DataFrame:
+        def appended(name: str, cleanse: Callable[[DataFrame, Lookup], DataFrame], raw: _Arrivals) -> DataFrame:
             table, prefix = self.sales[name], f"{batch}_"
-            if taken := [int(label.removeprefix(prefix)) for label in table.labels() if label.startswith(prefix)]:
-                raw = raw.where(~_arrived_by(max(taken)))
-            cleansed = cleanse(raw.where(_arrived_by(up_to)), catalog)
+            taken = [int(label.removeprefix(prefix)) for label in table.labels() if label.startswith(prefix)]
+            cleansed = cleanse(raw.between(max(taken, default=None), up_to), catalog)
             table.append(cleansed.where(meets(self.rules[name])), f"{prefix}{up_to}")
             return table.read(f"{prefix}{up_to}")
 
@@ -99,7 +116,7 @@ class SalesBackfill:
             lambda: appended("silver_transactions", silver.transactions, till_lines),
             lambda: appended("silver_orders", silver.orders, order_messages),
         )
-        self.totals.merge(gold.add_up_sales(gold.sale_lines(transactions, orders)), mark)
+        self.totals.merge(gold.fact_totals(gold.sale_lines(transactions, orders)), mark)
 
     def _products_of(self, exports: DataFrame, export_time: int) -> DataFrame:
         documents = bronze.typed_documents(exports.where(bronze.taken_at([export_time])), "products")

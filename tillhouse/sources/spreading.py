@@ -23,6 +23,18 @@ def spread(scan: DataFrame, path: StoragePath, stretch: int = 1024) -> DataFrame
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if not _has_few_splits(path, math.ceil(cores / 2)):
         return scan
+    return _dealt(scan, cores, stretch)
+
+
+def spread_remainder(filtered: DataFrame, stretch: int = 1024) -> DataFrame:
+    """Like `spread`, for a scan whose filter may have left its rows in a few tasks. The rows are counted for it."""
+    cores = filtered.sparkSession.sparkContext.defaultParallelism
+    sizes = filtered.select().groupBy(F.spark_partition_id()).count()
+    largest, rows = sizes.agg(F.max("count"), F.sum("count")).first()
+    return _dealt(filtered, cores, stretch) if rows and largest > 2 * max(rows / cores, stretch) else filtered
+
+
+def _dealt(scan: DataFrame, cores: int, stretch: int) -> DataFrame:
     piece = F.expr(f"_metadata.row_index DIV {stretch}") + F.hash("_metadata.file_name")
     return scan.repartitionById(cores, F.pmod(piece, F.lit(cores)).cast("int"))
 
