@@ -5,7 +5,7 @@ import regex
 import xxhash
 
 from tests.llm.corpora import Prose, by_id, documents, smallest_connected
-from tillhouse.llm.fuzzy_lines import LineMatch, dedup_lines
+from tillhouse.llm.fuzzy_lines import LineMatch, _candidates, _hashed, dedup_lines
 from tillhouse.operators.lookup import BROADCAST_LIMIT
 
 
@@ -94,3 +94,10 @@ def test_words_that_share_part_of_their_hash_are_told_apart(spark):
             break
     texts = [f"{word} one two three four {twin}", f"{twin} one two three four {word}"]
     assert by_id(dedup_lines(documents(spark, texts)), "n_removed") == [0, 0]
+
+
+def test_a_line_and_its_near_copy_meet_in_one_bucket_only(spark):
+    prose = Prose(5)
+    originals = [prose.text(100) for _ in range(10)]
+    lines = _hashed(documents(spark, [*originals, *(prose.edited(line, 10) for line in originals)]))
+    assert _candidates(lines, LineMatch()).count() == 2 * len(originals)

@@ -39,6 +39,9 @@ _CONTENT = ["digest", "second_digest"]
 _SKETCH = [f"sketch{number}" for number in range(4)]
 _FACTS = [*_SKETCH, "n_words", "rarer"]
 
+# An entry names the shingles just before its own. Two lines that have one of them in common have already met.
+_BEFORE = ["before", "second_before", "third_before"]
+
 # Long lines are first compared in stretches of this many words.
 _STRETCH = 256
 
@@ -139,7 +142,7 @@ def _shingles(lines: DataFrame, match: LineMatch) -> DataFrame:
     words = ", ".join(f"coalesce(get(tokens, at + {offset}), 0)" for offset in range(match.shingle_words))
     # Forty bits shuffle more cheaply, and a collision only adds a candidate.
     shingle = f"shiftrightunsigned(xxhash64({words}), 24) AS shingle"
-    return lines.selectExpr("*", starts).selectExpr("line", "n_words", shingle)
+    return lines.selectExpr("*", starts).selectExpr("line", shingle)
 
 
 @keeps_only_result
@@ -158,22 +161,39 @@ def _unoriginal_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
     return Lookup(kept.select("line"), "line").join(lines, "semi")
 
 
+def _shared_shingles(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Each `line` with its repeated `shingle`s and their `count`. Most occur twice, and so need no join."""
+    shingles = _shingles(lines, match)
+    tallies = F.count("*").alias("count"), F.min("line").alias("first"), F.max("line").alias("last")
+    holders = materialize(shingles.groupBy("shingle").agg(*tallies).where("first < last"))
+    twice = holders.where("count = 2").selectExpr("shingle", "count", "explode(array(first, last)) AS line")
+    often = Lookup(holders.where("count > 2").select("shingle", "count"), "shingle")
+    return often.join(shingles).unionByName(twice)
+
+
 def _entries(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Each `line` in the `bucket`s of its rarest shingles, with how many are `rarer` and the one just `before`.
+    """Each `line` in the `bucket`s of its rarest shingles, with how many are `rarer` and the shared ones just `before`.
 
-    A bucket is left out if it has one line, or if all its lines have already met in the one before.
+    The shingles that no other line has come first, and are only counted. A bucket is left out if it has one line, or if
+    all its lines have already met in the one before.
     """
-    shingles = _shingles(lines, match)
-    counts = Lookup(shingles.groupBy("shingle").count().where("count > 2"), "shingle")
-    by_rarity = Window.partitionBy("line").orderBy(F.asc_nulls_first("count"), "shingle")
-    places = {"rarer": F.rank().over(by_rarity) - 1, "before": F.lag("shingle").over(by_rarity)}
-    ranked = counts.join(shingles, "left").withColumns(places).where("before IS DISTINCT FROM shingle")
-    rarest = ranked.where(F.col("rarer") <= match.shingles_to_lose(F.col("n_words")))
-    filed = materialize(rarest.selectExpr("shingle AS bucket", "line", "rarer", "before"))
+    commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "shingle")
+    places = {name: F.lead("shingle", steps).over(commonest_first) for steps, name in enumerate(_BEFORE, 1)}
+    ranked = _shared_shingles(lines, match).withColumns(places | {"rank": F.row_number().over(commonest_first)})
+    sized = ranked.where("before IS DISTINCT FROM shingle").join(lines.select("line", "n_words").hint("merge"), "line")
+    rarer = F.col("n_words") + (match.shingle_words - 1) - F.col("rank")
+    rarest = sized.withColumn("rarer", rarer).where(F.col("rarer") <= match.shingles_to_lose(F.col("n_words")))
+    filed = materialize(rarest.selectExpr("shingle AS bucket", "line", "rarer", *_BEFORE))
     has_strangers = F.expr("count(*) > 1 AND (count(before) < count(*) OR min(before) < max(before)) AS needed")
     return Lookup(filed.groupBy("bucket").agg(has_strangers).where("needed").select("bucket"), "bucket").join(filed)
 
 
+def _are_strangers(one: str, other: str) -> Column:
+    """Whether two entries, given by the prefixes of their columns, show no sign of having met in a rarer bucket."""
+    met = " OR ".join(f"{one}{ours} = {other}{theirs}" for ours in _BEFORE for theirs in _BEFORE)
+    return F.expr(f"({met}) IS NOT TRUE")
+
+
 def _sketch(number: int) -> Column:
     bit = f"if(pmod(shiftright(token, 6), {len(_SKETCH)}) = {number}, shiftleft(1L, token & 63), 0L)"
     return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits | {bit})").alias(_SKETCH[number])
@@ -196,12 +216,13 @@ def _candidates(distinct: DataFrame, match: LineMatch) -> DataFrame:
         place = F.struct(*(f"{side}.{name}" for name in _PLACE))
         return F.struct(*(f"{side}.{name}" for name in _FACTS), place.alias("place"))
 
-    is_partner = F.expr("own.line <> other.line") & match.may_link(entry("own"), entry("other"))
+    is_new = F.expr("own.line <> other.line") & _are_strangers("own.", "other.")
+    is_partner = is_new & match.may_link(entry("own"), entry("other"))
     met = F.expr("own.bucket = other.bucket AND own.piece = other.piece") & (F.expr("other.piece > 0") | is_partner)
     kept = dealt.alias("own").join(dealt.alias("other").hint("merge"), met, "semi").withColumn("entry", entry("own"))
     placed = kept.withColumn("previous", F.lag("entry").over(Window.partitionBy("bucket", "piece").orderBy("entry")))
     previous = F.when(match.may_link(F.col("entry"), F.col("previous")), F.col("previous.place"))
-    return placed.select("bucket", "before", "entry", previous.alias("previous"))
+    return placed.select("bucket", *_BEFORE, "entry", previous.alias("previous"))
 
 
 def _later_in_groups(candidates: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
@@ -209,7 +230,7 @@ def _later_in_groups(candidates: DataFrame, docs: DataFrame, match: LineMatch) -
     spellings = _spellings(candidates.select("entry.place.*"), docs)
     neighbours = candidates.where("previous IS NOT NULL").selectExpr("entry.place AS one", "previous AS other")
     roots = connected_components(_verified(neighbours, spellings, match))
-    entries = candidates.selectExpr("bucket", "before", "entry", "entry.place AS node")
+    entries = candidates.selectExpr("bucket", *_BEFORE, "entry", "entry.place AS node")
     grouped = Lookup(roots, "node").join(entries, "left").withColumn("group", F.coalesce("root", "node"))
     bridges = _links_across_groups(grouped, spellings, match)
     return roots.unionByName(connected_components(bridges)).select("node")
@@ -241,14 +262,14 @@ def _links_across_groups(grouped: DataFrame, spellings: Lookup, match: LineMatch
 
     def side(rows: DataFrame, name: str, is_probe: bool) -> DataFrame:
         tiles = tiled(rows, F.col("entry"), F.col("across"), F.col("down"), F.lit(is_probe))
-        own = (f"{column} AS {name}_{column}" for column in ("group", "minor", "before", "spellings"))
+        own = (f"{column} AS {name}_{column}" for column in ("group", "minor", *_BEFORE, "spellings"))
         # Tiles are small for the work they make, so they mustn't be gathered into a few tasks by their size.
         return tiles.selectExpr("bucket", "tile", f"entry AS {name}", *own).repartition(tasks, "bucket", "tile")
 
     probes, entries = side(spelled.where("minor"), "one", True), side(spelled, "other", False)
     met = probes.join(entries.hint("merge"), ["bucket", "tile"])
     once = F.expr("if(other_minor, one_group < other_group, one_group <> other_group)")
-    near = F.expr("(one_before = other_before) IS NOT TRUE") & once & match.may_link(F.col("one"), F.col("other"))
+    near = _are_strangers("one_", "other_") & once & match.may_link(F.col("one"), F.col("other"))
     return met.where(F.when(near, _are_similar(match))).select("one_group", "other_group")
 
 
