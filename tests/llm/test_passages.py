@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import Prose, by_id, documents, plain_words
+from tillhouse.llm.batches import grouped, map_groups, sliced_udf
 from tillhouse.llm.compact_windows import PassageMatch, Shingles
 from tillhouse.llm.passages import dedup_passages
 from tillhouse.operators.lookup import BROADCAST_LIMIT
@@ -102,3 +103,43 @@ def test_cuts_keep_the_rest_of_the_text_as_it_was(spark):
         (long, 120_000, 0, []),
         ("(", 120_000, 120_000, [5]),
     ]
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting_udf(function, returns):
+        def counted(*arrays):
+            compared.add(len(arrays[0]))
+            return function(*arrays)
+
+        return sliced_udf(counted if function.__name__ == "compare_cells" else function, returns)
+
+    monkeypatch.setattr("tillhouse.llm.passage_cells.sliced_udf", counting_udf)
+    monkeypatch.setattr("tillhouse.llm.passage_cells.FIRST_TRIES", 0)
+    prose = Prose(7)
+    passage = prose.words(50)
+
+    def changed(*places: int) -> str:
+        return " ".join(prose.text(1) + "0" if at in places else word for at, word in enumerate(passage))
+
+    # The only source comes after many looser variants, so the search has to go past the earliest holders.
+    looser = [changed(*prose.sample(range(4, 46, 5), 3)) for _ in range(80)]
+    copies = [changed(prose.randrange(4, 46)) for _ in range(1200)]
+    result = by_id(dedup_passages(documents(spark, [*looser, changed(), *copies])), "n_removed", "source_ids")
+    assert result[:81] == [(0, [])] * 81
+    assert result[81:].count((50, [80])) >= 0.98 * len(copies)
+    assert 0 < compared.value <= 350 * len(copies)
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 7, 1000])
+def test_groups_stay_whole_across_batches(spark, configure, rows_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)})
+
+    def sizes(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, bounds = grouped(batch, ["key"], ["id"])
+        return pa.record_batch({"key": rows["key"].take(bounds[:-1]), "size": np.diff(bounds)})
+
+    rows = spark.range(100).selectExpr("id", "floor(sqrt(id)) AS key")
+    counted = map_groups(rows.union(rows), ["key"], sizes, "struct<key: long, size: int>")
+    assert sorted(counted.collect()) == [(key, 2 * key + 1) for key in range(10)]

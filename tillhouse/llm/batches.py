@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
 
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -62,6 +62,45 @@ def sliced_udf(function: Callable[..., pa.Array], returns: str, limit: int = SLI
     return F.arrow_udf(on_batch, returns).asNondeterministic()
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str
+) -> DataFrame:
+    """Like `applyInArrow`, for groups too small to be worth a call each: the function gets many whole ones at a time.
+
+    Their rows come in the order of a further column `group`, which is a hash of the keys.
+    """
+    schema = pa.schema(arrow_type_of(returns))
+
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+        held = []
+        for batch in batches:
+            groups = batch["group"].to_numpy()
+            last = int(np.searchsorted(groups, groups[-1]))
+            if last or (held and held[-1]["group"][0] != batch["group"][0]):
+                yield [*held, batch[:last]]
+                held = []
+            held.append(batch[last:])
+        if held:
+            yield held
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (function(pa.concat_batches(some)).select(schema.names).cast(schema) for some in whole_groups(batches))
+
+    on_partition.__name__ = function.__name__
+    ordered = rows.repartition(*keys).withColumn("group", F.xxhash64(*keys)).sortWithinPartitions("group")
+    return ordered.mapInArrow(on_partition, returns)
+
+
+def grouped(batch: pa.RecordBatch, keys: Sequence[str], members: Sequence[str]) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One row for each value of these integer columns, sorted by them, and the offsets that bound equal `keys`."""
+    columns = np.stack([batch[name].to_numpy() for name in (*keys, *members)])
+    order = np.lexsort(columns[::-1])
+    differs = np.diff(columns[:, order], prepend=~columns[:, order[:1]]) != 0
+    distinct = differs.any(axis=0)
+    opens = differs[: len(keys)].any(axis=0)[distinct]
+    return batch.take(order[distinct]), np.flatnonzero(np.append(opens, True))
+
+
 def share(spark: SparkSession, model: T) -> Broadcast[T]:
     """Broadcast an object of bounded size together with the code of its class. Each worker unpacks it once."""
     return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(model)))

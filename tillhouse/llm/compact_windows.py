@@ -184,10 +184,10 @@ def verify(texts: pa.Array, compared: pa.Array, suspect: pa.Array, match: Passag
     return struct(spans=_by_text(spans, text, len(texts)), left=_by_text(hashed, holder, len(texts)))
 
 
-def merged_spans(spans: pa.Array) -> pa.Array:
-    """For each text, the fewest spans that cover the same words as the given ones."""
+def merged_spans(spans: pa.Array, depth: int = 1) -> pa.Array:
+    """For each text, the fewest spans that cover the words that lie in at least `depth` of the given ones."""
     flat, base = spans.flatten(), owners(list_bounds(spans)) * _GROUP
-    starts, ends = covered(base + flat.field("start").to_numpy(), base + flat.field("end").to_numpy())
+    starts, ends = covered(base + flat.field("start").to_numpy(), base + flat.field("end").to_numpy(), depth)
     return _by_text(struct(start=starts % _GROUP, end=ends % _GROUP), starts // _GROUP, len(spans))
 
 

@@ -1,7 +1,8 @@
 """An exact search for similar passages among cells, which are short runs of consecutive passages.
 
 A passage can lack only a few shingles of a similar one, so one of its rarest few leads to every such source. Around a
-widely shared text the rarest shingles are each document's own, and so its copies don't all meet one another.
+widely shared text the rarest shingles are each document's own, and so its copies don't all meet one another. Where a
+passage does lead to many holders, it meets them from the earliest on, and stops at its first source.
 
 Similar passages must line up, with some shingle at the same place in both. Otherwise a copy would match its source
 shifted by a few words, and lose the words beside it.
@@ -9,41 +10,67 @@ shifted by a few words, and lose the words beside it.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import bounds_of, covered, list_bounds, lists, owners, ranges, sliced_udf, struct
+from tillhouse.llm.batches import (
+    binaries,
+    bounds_of,
+    bytes_of,
+    grouped,
+    lists,
+    map_groups,
+    owners,
+    ranges,
+    sliced_udf,
+    slices,
+    struct,
+)
 from tillhouse.llm.compact_windows import PassageMatch, Shingles
 from tillhouse.llm.documents import KEY, id_of
-from tillhouse.operators.lookup import Lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.lookup import Lookup, sampled
+from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.sources.scratch import HASHES, keeps_only_result, materialize
 
-# A cell first tries about this many holders of a shingle. Only passages that none of them settles meet all holders.
+# A cell first tries about this many holders of a shingle. Only passages that none of them settles meet further ones.
 FIRST_TRIES = 8
 
+# Those come in waves: first the earliest few, then each time up to so many times as far.
+_FIRST_WAVE = 32
+_WAVE_GROWTH = 8
+
+# Pairs of cells are small for the work they make.
+_PAIRS_PER_TASK = 2000
+
 # The passages of a cell are the bits of a long.
 _PASSAGES = 64
 
 _PLACE = [*KEY, "start"]
-_CELLS = "array<struct<start: int, open: long, shingles: array<long>, sizes: array<int>>>"
-_PROBES = "array<struct<shingle: long, largest: int>>"
+_BUCKET = ["shingle", "size"]
+_CELLS = "array<struct<start: int, open: long, shingles: binary, sizes: binary>>"
+_HELD = "doc long, variant int, start int, shingle long, size int, passages long"
+_PROBES = "doc long, variant int, start int, shingle long, count long, largest int, passages long"
 
 
 def cells_of(rows: DataFrame, match: PassageMatch) -> DataFrame:
-    """Cut the passages of each `text` that lie in enough `windows` into cells, and mark the `unsettled` as `open`.
+    """Cut the `nearby` passages of each `text` into cells, and mark the `unsettled` as `open`.
 
-    Each of the `shingles` has one of the `sizes`: the fewest distinct shingles in a passage that holds it.
+    Each of the `shingles` has one of the `sizes`: the fewest distinct shingles in a passage that holds it. Both are
+    packed into bytes, which are stored and shuffled much faster than arrays.
     """
 
-    def cut_cells(texts: pa.Array, windows: pa.Array, unsettled: pa.Array) -> pa.Array:
+    def cut_cells(texts: pa.Array, nearby: pa.Array, unsettled: pa.Array) -> pa.Array:
         shingles = Shingles(texts, match)
         words = shingles.words
-        low, high = covered(*words.located(windows), match.min_shared)
+        low, high = words.located(nearby)
         counts = -((low - high) // _PASSAGES)
         run = owners(bounds_of(counts))
         starts = low[run] + ranges(np.zeros_like(counts), counts) * _PASSAGES
@@ -59,36 +86,33 @@ def cells_of(rows: DataFrame, match: PassageMatch) -> DataFrame:
         for a, b in pairwise(bounds):
             if len(set(hashes[a:b].tolist())) < b - a:
                 values, which = np.unique(hashes[a:b], return_inverse=True)
-                holds = _holds(hashes[a:b], values, match)
+                holds = _holds(sliding_window_view(which, match.width), len(values))
                 sizes[a:b] = np.where(holds, holds.sum(axis=1)[:, None], match.width).min(axis=0)[which]
-        own = {"shingles": lists(hashes, bounds), "sizes": lists(sizes, bounds)}
+        own = {"shingles": binaries(hashes, bounds * 8), "sizes": binaries(sizes, bounds * 4)}
         cells = struct(start=starts - words.bounds[text], open=masks, **own)
         return lists(cells, np.searchsorted(text, np.arange(len(texts) + 1)))
 
-    cut = rows.select(*KEY, sliced_udf(cut_cells, _CELLS)("text", "windows", "unsettled").alias("cells"))
+    cut = rows.select(*KEY, sliced_udf(cut_cells, _CELLS)("text", "nearby", "unsettled").alias("cells"))
     return cut.select(*KEY, F.inline("cells"))
 
 
 def similar_spans(cells: DataFrame, match: PassageMatch) -> DataFrame:
     """The `start` and `end` of each open passage that is similar to one of an earlier document, and a `source_id`."""
-    cells = _without_copies(materialize(cells))
-    held = cells.select(*_PLACE, F.inline(F.arrays_zip("shingles", "sizes")).alias("shingle", "size"))
-    shared = materialize(Lookup(held.groupBy("shingle").count().where("count > 1"), "shingle").join(held))
-    buckets = materialize(shared.groupBy("shingle", "size", "count").agg(F.min("doc").alias("earliest")))
-    counted = shared.groupBy(*_PLACE).agg(F.collect_list(F.struct("shingle", "count")).alias("counts"))
-    asking = materialize(cells.where("open <> 0").drop("sizes").join(counted.hint("merge"), _PLACE))
-
-    probes = materialize(_probes(asking, buckets, match))
+    cells = _without_copies(cells)
+    probes = _probes(cells, match)
+    probed = Lookup(probes.select("shingle", "count").distinct(), "shingle")
+    holders = probed.join(_held(cells, match), sample=lambda: _held(sampled(cells), match))
+    holders = materialize(holders.select(*_BUCKET, "count", F.struct(*_PLACE).alias("source")), HASHES)
+
     # A cell draws one lot for all its shingles, so the probes of an asking cell mostly try the same holders.
-    lot = F.pmod(F.xxhash64(*_PLACE), F.lit(1 << 40)) / (1 << 40)
-    some = shared.where(lot * F.col("count") < FIRST_TRIES)
-    early = materialize(_matches(probes, some, asking, cells, match))
+    lot = F.pmod(F.xxhash64("source"), F.lit(1 << 40)) / (1 << 40)
+    tries = probes.join(holders.where(lot * F.col("count") < FIRST_TRIES).hint("merge"), "shingle")
+    early = _matches(tries.where("size <= largest").withColumn("passages", F.lit(-1).cast("long")), cells, match)
 
-    settled = early.groupBy(*_PLACE).agg(F.bit_or("similar").alias("settled"))
-    crowded = asking.join(probes.where(F.col("count") > FIRST_TRIES), _PLACE, "semi").join(settled, _PLACE, "left")
-    left = materialize(crowded.withColumn("open", F.expr("open & ~coalesce(settled, 0)")).where("open <> 0"))
-    further = _probes(left, buckets.where(F.col("count") > FIRST_TRIES), match)
-    matches = early.union(_matches(further, shared, left, cells, match))
+    settled = Lookup(early.groupBy(*_PLACE).agg(F.bit_or("similar").alias("settled")), *_PLACE)
+    crowded = settled.join(probes.where(F.col("count") > FIRST_TRIES), "left")
+    left = materialize(_unsettled(crowded))
+    matches = reduce(DataFrame.union, _matches_in_waves(left, holders, cells, match), early)
 
     offsets = f"explode(filter(sequence(0, {_PASSAGES - 1}), bit -> bit_get(similar, bit) = 1)) AS offset"
     passages = matches.selectExpr("*", offsets).withColumn("start", F.expr("start + offset"))
@@ -97,82 +121,153 @@ def similar_spans(cells: DataFrame, match: PassageMatch) -> DataFrame:
     return firsts.select(*_PLACE, end.alias("end"), id_of(F.col("source")).alias("source_id"))
 
 
+@keeps_only_result
 def _without_copies(cells: DataFrame) -> DataFrame:
     """Drop the cells that an earlier document has verbatim. They have nothing open, and add nothing as a source."""
-    hashed, document = cells.withColumn("digest", F.xxhash64("shingles")), F.struct(*KEY)
+    hashed, document = materialize(cells.withColumn("digest", F.xxhash64("shingles")), HASHES), F.struct(*KEY)
     firsts = hashed.groupBy("digest").agg(F.min(document).alias("first"), F.count("*").alias("copies"))
     marked = Lookup(firsts.where("copies > 1").drop("copies"), "digest").join(hashed, "left")
-    return materialize(marked.where(document == F.coalesce("first", document)).select(*cells.columns))
+    return materialize(marked.where(document == F.coalesce("first", document)).select(*cells.columns), HASHES)
+
+
+def _held(cells: DataFrame, match: PassageMatch) -> DataFrame:
+    """Every `shingle` of each cell, with its `size` and the open `passages` that hold it at this place."""
+    reaches = (range(max(at - match.width + 1, 0), min(at + 1, _PASSAGES)) for at in range(_PASSAGES + match.width))
+    holding = np.array([sum(1 << bit for bit in bits) for bits in reaches], np.uint64).view(np.int64)
 
+    def unpack_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in slices(batch["shingles"])):
+            shingles, bounds = _unpacked(some["shingles"], np.int64)
+            cell = owners(bounds)
+            passages = some["open"].to_numpy()[cell] & holding[np.arange(len(cell)) - bounds[cell]]
+            own = {"shingle": shingles, "size": _unpacked(some["sizes"], np.int32)[0], "passages": passages}
+            yield pa.record_batch({name: some[name].take(cell) for name in _PLACE} | own)
 
-def _probes(asking: DataFrame, buckets: DataFrame, match: PassageMatch) -> DataFrame:
-    """The buckets, each a `shingle` and a `size`, among whose holders are all sources of a cell's open passages.
+    return cells.mapInArrow(unpack_cells, _HELD)
+
+
+@keeps_only_result
+def _probes(cells: DataFrame, match: PassageMatch) -> DataFrame:
+    """The rare `shingle`s of a cell, with their `count`, among whose holders are all sources of its open `passages`.
 
     A source that lacks the rarer shingles of a passage is similar only if it has at most `largest` distinct ones.
     """
 
-    def rarest_shingles(shingles: pa.Array, counts: pa.Array, masks: pa.Array) -> pa.Array:
-        known, times = (counts.flatten().field(name).to_numpy() for name in ("shingle", "count"))
-        chosen, limits = [], []
-        for own, (a, b), is_open in zip(_each(shingles), pairwise(list_bounds(counts)), _bits(masks)):
-            values = np.unique(own)
-            count = np.ones(len(values), np.int64)
-            count[np.searchsorted(values, known[a:b])] = times[a:b]
-            order = np.argsort(count, kind="stable")
-            holds = _holds(own, values, match)[np.flatnonzero(is_open)][:, order]
-            so_far = holds.cumsum(axis=1)
-            size = so_far[:, -1:]
-            common = size - so_far + 1
-            room = common / match.min_similarity - size + 1e-6
-            largest = np.where(holds & (room >= 0), common + room, 0).max(axis=0).astype(np.int32)
-            useful = (largest > 0) & (count[order] > 1)
-            chosen.append(values[order][useful])
-            limits.append(largest[useful])
-        probes = struct(shingle=np.concatenate(chosen), largest=np.concatenate(limits))
-        return lists(probes, bounds_of(np.array([len(own) for own in chosen])))
-
-    rarest = asking.select(*_PLACE, sliced_udf(rarest_shingles, _PROBES)("shingles", "counts", "open").alias("probes"))
-    met = rarest.select(*_PLACE, F.inline("probes")).join(buckets.hint("merge"), "shingle")
-    return met.where("size <= largest AND earliest <= doc").select(*_PLACE, "shingle", "size", "count")
-
-
-def _matches(probes: DataFrame, held: DataFrame, asking: DataFrame, cells: DataFrame, match: PassageMatch) -> DataFrame:
-    """For each asking cell and earlier `source` cell in a bucket it probes, the open passages that are `similar`."""
-
-    def compare_cells(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+    def rarest_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, bounds = grouped(batch, _PLACE, ["count", "shingle", "passages"])
+        cell, shingles = owners(bounds), rows["shingle"].to_numpy()
+        distinct = np.flatnonzero(np.append(True, (np.diff(cell) != 0) | (np.diff(shingles) != 0)))
+        passage, at = np.nonzero(_bits(np.bitwise_or.reduceat(rows["passages"].to_numpy(), distinct)).T)
+        at = distinct[at]
+        passage_bounds = np.flatnonzero(np.diff(cell[at] * _PASSAGES + passage, prepend=-1, append=-1))
+        own = owners(passage_bounds)
+        size, common = np.diff(passage_bounds)[own], passage_bounds[own + 1] - np.arange(len(at))
+        room = common / match.min_similarity - size + 1e-6
+        largest = np.minimum(common + room, match.width).astype(np.int64)
+        useful = (room >= 0) & (largest >= rows["smallest"].to_numpy()[at])
+        probes, which = np.unique(at[useful] << 32 | largest[useful], return_inverse=True)
+        passages = np.zeros(len(probes), np.int64)
+        np.bitwise_or.at(passages, which, 1 << passage[useful])
+        chosen = rows.drop_columns("passages").take(probes >> 32)
+        return chosen.append_column("largest", probes.astype(np.int32)).append_column("passages", passages)
+
+    def asked(some: DataFrame) -> DataFrame:
+        return _held(some.where("open <> 0"), match).where("passages <> 0")
+
+    tallies = _held(cells, match).groupBy("shingle").agg(
+        F.count("*").alias("count"),
+        F.min("size").alias("smallest"),
+        F.min("doc").alias("earliest"),
+        F.bool_or(F.col("passages") != 0).alias("asked"),
+    )
+    shared = Lookup(tallies.where("count > 1 AND asked").drop("asked"), "shingle")
+    counted = shared.join(asked(cells), "left", lambda: asked(sampled(cells))).selectExpr(
+        *_PLACE,
+        "shingle",
+        "passages",
+        "coalesce(count, 1) AS count",
+        f"if(earliest <= doc, smallest, {match.width + 1}) AS smallest",
+    )
+    return map_groups(counted, _PLACE, rarest_shingles, _PROBES)
+
+
+def _matches_in_waves(probes: DataFrame, holders: DataFrame, cells: DataFrame, match: PassageMatch) -> list[DataFrame]:
+    """`_matches` that include the earliest source of each of the probes' passages.
+
+    A passage leaves a bucket once the next holder there is no earlier than the passage itself or a source it has found.
+    So its comparisons follow the number of holders before its first source, however many come after it.
+    """
+    wanted = Lookup(probes.groupBy("shingle").agg(F.max("largest").alias("largest")), "shingle")
+    members = materialize(wanted.join(holders).where("size <= largest").select(*_BUCKET, "source").distinct())
+    queue = materialize(OrderedGroups.of(members, _BUCKET, ["source"]).with_row_number("rank").rows)
+    document, tried, waves = F.struct(*KEY), 0, []
+    heads = Lookup(queue.where("rank = 1"), "shingle").join(probes)
+    waiting = heads.where(F.expr("size <= largest") & (_source_document() < document))
+    while not (waiting := materialize(waiting.select(*_PLACE, *_BUCKET, "passages"))).isEmpty():
+        reach = max(tried * _WAVE_GROWTH, _FIRST_WAVE)
+        wave = Lookup(queue.where(F.col("rank").between(tried + 1, reach + 1)), *_BUCKET)
+        met = wave.join(waiting)
+        waves.append(_matches(met.where(F.col("rank") <= reach), cells, match))
+        found = reduce(DataFrame.union, waves).select(*_PLACE, "similar", _source_document().alias("found"))
+        ahead = met.where((F.col("rank") > reach) & (_source_document() < document)).join(found, _PLACE, "left")
+        settled = F.bit_or(F.when(F.col("found") <= _source_document(), F.col("similar")).otherwise(0))
+        waiting, tried = _unsettled(ahead.groupBy(*waiting.columns).agg(settled.alias("settled"))), reach
+    return waves
+
+
+def _unsettled(probes: DataFrame) -> DataFrame:
+    return probes.withColumn("passages", F.expr("passages & ~coalesce(settled, 0)")).where("passages <> 0")
+
+
+def _source_document() -> Column:
+    return F.struct(*(f"source.{name}" for name in KEY))
+
+
+@keeps_only_result
+def _matches(met: DataFrame, cells: DataFrame, match: PassageMatch) -> DataFrame:
+    """For each cell and earlier `source` cell that it has met, those of its open `passages` that are `similar`."""
+    spans = np.arange(_PASSAGES)[:, None] + np.arange(match.width)
+
+    def compare_cells(ours: pa.Array, theirs: pa.Array, masks: pa.Array) -> pa.Array:
         similar = np.zeros((len(ours), _PASSAGES), bool)
-        for row, pair in enumerate(zip(_each(ours), _each(theirs))):
-            values = np.unique(np.concatenate(pair))
-            one, other = (_holds(side, values, match).astype(np.float32) for side in pair)
+        for row, (own, partner, bits) in enumerate(zip(_each(ours), _each(theirs), _bits(masks.to_numpy()))):
+            values, which = np.unique(np.concatenate([own, partner]), return_inverse=True)
+            asked = np.flatnonzero(bits)
+            own, partner = which[spans[asked]], which[len(own) :][spans[: len(partner) - match.width + 1]]
+            one, other = (_holds(side, len(values)).astype(np.float32) for side in (own, partner))
             common = (one @ other.T).astype(np.float64)
             union = one.sum(axis=1)[:, None] + other.sum(axis=1) - common
-            close = np.nonzero(common >= match.min_similarity * union - 1e-9)
-            own, partner = (sliding_window_view(side, match.width)[at] for side, at in zip(pair, close))
-            similar[row, close[0][(own == partner).any(axis=1)]] = True
+            close, to = np.nonzero(common >= match.min_similarity * union - 1e-9)
+            similar[row, asked[close[(own[close] == partner[to]).any(axis=1)]]] = True
         return pa.array(np.packbits(similar, bitorder="little").view("<i8"))
 
-    source = F.struct(*_PLACE).alias("source")
-    met = Lookup(probes.drop("count"), "shingle", "size").join(held.select("shingle", "size", source))
-    earlier = F.struct(*(f"source.{name}" for name in KEY)) < F.struct(*KEY)
-    pairs = met.where(earlier).select(*_PLACE, "source").distinct()
-    pairs = pairs.join(cells.select(source, F.col("shingles").alias("theirs")).hint("merge"), "source")
-    pairs = pairs.join(asking.select(*_PLACE, "open", "shingles").hint("merge"), _PLACE)
-    similar = sliced_udf(compare_cells, "long")("shingles", "theirs").bitwiseAND(F.col("open"))
-    return pairs.select(*_PLACE, "source", similar.alias("similar")).where("similar <> 0")
-
-
-def _holds(shingles: np.ndarray, values: np.ndarray, match: PassageMatch) -> np.ndarray:
-    """For each passage of a cell, which of the sorted `values` are among its shingles."""
-    columns = sliding_window_view(np.searchsorted(values, shingles), match.width)
-    holds = np.zeros((len(columns), len(values)), bool)
-    holds[np.arange(len(columns))[:, None], columns] = True
+    earlier = met.where(_source_document() < F.struct(*KEY))
+    pairs = materialize(earlier.groupBy(*_PLACE, "source").agg(F.bit_or("passages").alias("passages")))
+    tasks = max(math.ceil(pairs.count() / _PAIRS_PER_TASK), 1)
+    places = pairs.select(F.inline(F.array(F.struct(*_PLACE), "source"))).distinct().coalesce(tasks)
+    needed = Lookup(places, *_PLACE).join(cells, "semi")
+    sources = needed.select(F.struct(*_PLACE).alias("source"), F.col("shingles").alias("theirs"))
+    compared = pairs.join(sources.hint("merge"), "source").join(needed.hint("merge"), _PLACE).coalesce(tasks)
+    similar = sliced_udf(compare_cells, "long")("shingles", "theirs", F.expr("open & passages"))
+    return compared.select(*_PLACE, "source", similar.alias("similar")).where("similar <> 0")
+
+
+def _holds(passages: np.ndarray, count: int) -> np.ndarray:
+    """For each passage, given as the numbers of its shingles, which of all `count` shingles it has."""
+    holds = np.zeros((len(passages), count), bool)
+    holds[np.arange(len(passages))[:, None], passages] = True
     return holds
 
 
-def _each(arrays: pa.Array) -> list[np.ndarray]:
-    flat = arrays.flatten().to_numpy()
-    return [flat[a:b] for a, b in pairwise(list_bounds(arrays))]
+def _unpacked(packed: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = bytes_of(packed)
+    return data.view(dtype), bounds // np.dtype(dtype).itemsize
+
+
+def _each(shingles: pa.Array) -> list[np.ndarray]:
+    flat, bounds = _unpacked(shingles, np.int64)
+    return [flat[a:b] for a, b in pairwise(bounds)]
 
 
-def _bits(masks: pa.Array) -> np.ndarray:
-    return np.unpackbits(masks.to_numpy().view(np.uint8), bitorder="little").reshape(-1, _PASSAGES)
+def _bits(masks: np.ndarray) -> np.ndarray:
+    return np.unpackbits(masks.view(np.uint8), bitorder="little").reshape(-1, _PASSAGES).view(bool)

@@ -17,21 +17,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import binaries, limit_batches, list_bounds, lists, owners, sliced_udf, slices, struct
+from tillhouse.llm.batches import (
+    binaries,
+    grouped,
+    limit_batches,
+    list_bounds,
+    lists,
+    map_groups,
+    owners,
+    sliced_udf,
+    slices,
+    struct,
+)
 from tillhouse.llm.compact_windows import PassageMatch, Shingles, candidate_runs, merged_spans, unsettled_runs, verify
 from tillhouse.llm.documents import KEY, corpus_job, id_of, keyed, unpacked
 from tillhouse.llm.passage_cells import cells_of, similar_spans
 from tillhouse.llm.words import CUT, SPANS, Words
 from tillhouse.operators.lookup import Lookup, hot_keys, sampled
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import HASHES, materialize
 
 # Source documents hand out their shingles in cells of this many passages, so that each is tokenized only once.
 _CELL = 64
 
 _RUNS = f"""struct<
+    doc: long, variant: int,
     aligned: array<struct<source: struct<doc: long, variant: int>, shift: int, start: int, end: int>>,
     suspect: {SPANS}, likely: {SPANS}
 >"""
@@ -71,7 +83,7 @@ def _repeated_spans(docs: DataFrame, match: PassageMatch) -> Lookup:
     """By document, its repeated `spans` of words and the `ids` of the earlier documents that have them."""
     repeated = _later_occurrences(_windows(docs, match), _windows(sampled(docs), match), "centre", "start", "end")
     runs = materialize(_candidates(repeated, match))
-    verified = materialize(_verified(runs.where("size(aligned) + size(suspect) > 0"), docs, match))
+    verified = materialize(_verified(runs.where("size(aligned) + size(suspect) > 0"), docs, match), HASHES)
 
     left = verified.select(*KEY, F.inline("left"))
     hidden = _later_occurrences(left, sampled(left), "start").where("foreign")
@@ -92,20 +104,25 @@ def _by_document(spans: DataFrame) -> DataFrame:
 def _around_unsettled(
     runs: DataFrame, found: DataFrame, repeated: DataFrame, docs: DataFrame, match: PassageMatch
 ) -> DataFrame:
-    """By document, its `text`, its likely passages that are `unsettled`, and its `windows` with a key of any such."""
+    """By document, its `text`, its likely passages that are `unsettled`, and those `nearby`, with enough such keys."""
 
     def still_open(likely: pa.Array, spans: pa.Array) -> pa.Array:
         return unsettled_runs(likely, spans, match)
 
+    def in_enough(windows: pa.Array) -> pa.Array:
+        return merged_spans(windows, match.min_shared)
+
     judged = runs.select(*KEY, "likely").join(found.hint("merge"), KEY, "left")
     remaining = judged.select(*KEY, sliced_udf(still_open, SPANS)("likely", "spans").alias("unsettled"))
     unsettled = Lookup(remaining.where("size(unsettled) > 0"), *KEY)
+    beside = unsettled.join(repeated.where("foreign").select(*KEY, "key", "start", "end"))
     reaches = F.exists("unsettled", lambda run: (run["start"] < F.col("end")) & (F.col("start") < run["end"]))
-    keys = Lookup(unsettled.join(repeated.where("foreign")).where(reaches).select("key").distinct(), "key")
+    keys = Lookup(beside.where(reaches).select("key").distinct(), "key")
     both = keys.join(repeated).select("key", F.inline(F.array(F.struct(*KEY, "centre", "start", "end"), "first")))
     windows = both.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", "key")).alias("windows"))
-    wanted = materialize(windows.join(unsettled.table.hint("merge"), KEY, "left"))
-    return _texts(wanted.select(*KEY), docs).join(wanted.hint("merge"), KEY)
+    promising = windows.where(F.size("windows") >= match.min_shared)
+    nearby = promising.select(*KEY, sliced_udf(in_enough, SPANS)("windows").alias("nearby")).where("size(nearby) > 0")
+    return _texts(nearby.join(unsettled.table.hint("merge"), KEY, "left"), docs)
 
 
 def _windows(docs: DataFrame, match: PassageMatch) -> DataFrame:
@@ -123,13 +140,23 @@ def _later_occurrences(rows: DataFrame, sample: DataFrame, *position: str) -> Da
 
     The keys that are hot in the sample are sorted in pieces, and only the firsts of the pieces are brought together.
     """
-    place = F.struct(*KEY, *position)
+    names, place = [*KEY, *position], F.struct(*KEY, *position)
+
+    def with_firsts(batch: pa.RecordBatch) -> pa.RecordBatch:
+        repeats = np.diff(batch["group"].to_numpy()) == 0
+        wanted = np.append(repeats, False) | np.append(False, repeats) | np.asarray(batch["piece"].is_valid())
+        some, bounds = grouped(batch.filter(wanted), ["key"], names)
+        first = bounds[owners(bounds)]
+        is_first = first == np.arange(len(some))
+        places = pa.StructArray.from_arrays(some.select(names).take(first).columns, names, mask=pa.array(is_first))
+        return some.append_column("first", places).filter(~is_first | np.asarray(some["piece"].is_valid()))
+
     dealt = rows.join(F.broadcast(hot_keys(sample, ["key"], "pieces")), "key", "left")
     # The position spreads a key that one long text repeats, and the partition one that many copies share.
     dealt = dealt.withColumn("piece", F.pmod(F.hash(*position, F.spark_partition_id()), "pieces")).drop("pieces")
-    earlier = Window.partitionBy("key", "piece").orderBy(*KEY, *position).rowsBetween(Window.unboundedPreceding, -1)
-    marked = dealt.withColumn("first", F.nth_value(place, 1).over(earlier))
-    kept = materialize(marked.where("first IS NOT NULL OR piece IS NOT NULL"))
+    fields = ", ".join(["doc: long", "variant: int", *(f"{name}: int" for name in position)])
+    returns = f"struct<key: long, {fields}, first: struct<{fields}>>"
+    kept = materialize(map_groups(dealt, ["key", "piece"], with_firsts, returns), HASHES)
     of_hot_keys = kept.where("first IS NULL").groupBy("key").agg(F.min(place).alias("overall"))
     settled = kept.join(F.broadcast(of_hot_keys), "key", "left").withColumn("first", F.coalesce("overall", "first"))
     foreign = F.struct(*KEY) != F.struct(*(f"first.{name}" for name in KEY))
@@ -137,13 +164,13 @@ def _later_occurrences(rows: DataFrame, sample: DataFrame, *position: str) -> Da
 
 
 def _candidates(repeated: DataFrame, match: PassageMatch) -> DataFrame:
-    def join_intervals(windows: pa.Array) -> pa.Array:
-        return candidate_runs(windows, match)
+    def join_intervals(batch: pa.RecordBatch) -> pa.RecordBatch:
+        windows, bounds = grouped(batch, KEY, ["centre", "key"])
+        runs = candidate_runs(lists(windows.to_struct_array(), bounds), match)
+        documents = windows.select(KEY).take(bounds[:-1])
+        return pa.record_batch([*documents.columns, *runs.flatten()], [*KEY, *runs.type.names])
 
-    window = F.struct("key", "centre", "start", "end", "first", "foreign")
-    of_documents = repeated.groupBy(*KEY).agg(F.collect_set(window).alias("windows"))
-    promising = of_documents.where(F.size("windows") >= match.min_shared)
-    runs = promising.select(*KEY, sliced_udf(join_intervals, _RUNS)("windows").alias("runs")).select(*KEY, "runs.*")
+    runs = map_groups(repeated.drop("overall"), KEY, join_intervals, _RUNS)
     return runs.where("size(suspect) + size(likely) + size(aligned) > 0")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -17,6 +17,9 @@ from tillhouse.sources.files import StoragePath
 P = ParamSpec("P")
 T = TypeVar("T")
 
+# Parquet options for rows that are mostly hashes. A dictionary of those is slow to build, and soon given up.
+HASHES = {"parquet.enable.dictionary": "false", "compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class _Step(NamedTuple):
     folder: StoragePath
@@ -34,10 +37,10 @@ def scratch_folder(spark: SparkSession) -> StoragePath:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once and cut their lineage. Unlike a checkpoint, Parquet keeps column pruning and true sizes."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(str(folder / "rows"))
+    rows.write.options(**(options or {})).parquet(str(folder / "rows"))
     stored = rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").as_pattern())
     _STEPS.get([]).append(_Step(folder, stored))
     return stored
