@@ -5,8 +5,9 @@ import regex
 import xxhash
 
 from tests.llm.corpora import Prose, by_id, documents, smallest_connected
-from tillhouse.llm.fuzzy_lines import LineMatch, _candidates, _hashed, dedup_lines
+from tillhouse.llm.fuzzy_lines import LineMatch, _candidates, _entries, _hashed, dedup_lines
 from tillhouse.operators.lookup import BROADCAST_LIMIT
+from tillhouse.sources.scratch import materialize, temporary_steps
 
 
 def edit_distance(one: list[str], other: list[str]) -> int:
@@ -101,3 +102,12 @@ def test_a_line_and_its_near_copy_meet_in_one_bucket_only(spark):
     originals = [prose.text(100) for _ in range(10)]
     lines = _hashed(documents(spark, [*originals, *(prose.edited(line, 10) for line in originals)]))
     assert _candidates(lines, LineMatch()).count() == 2 * len(originals)
+
+
+def test_filing_the_lines_leaves_only_its_result_on_disk(spark):
+    prose = Prose(6)
+    line = prose.text(50)
+    lines = materialize(_hashed(documents(spark, [line, prose.edited(line, 2)])))
+    with temporary_steps() as steps:
+        assert _entries(lines, LineMatch()).count() == 2
+        assert len(steps) == 1

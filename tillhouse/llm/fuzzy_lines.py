@@ -24,7 +24,7 @@ from tillhouse.llm.expressions import let
 from tillhouse.llm.simhash import tiled
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.lookup import Lookup
-from tillhouse.sources.scratch import keeps_only_result, materialize
+from tillhouse.sources.scratch import HASHES, keeps_only_result, materialize
 
 # A tile compares at most about this many lines with as many others.
 LINES_PER_TILE = 512
@@ -32,6 +32,9 @@ LINES_PER_TILE = 512
 # The shingles of the corpus are counted a share at a time, so that only one share is on disk.
 _SHARES = 3
 
+# Parquet options for lines with their tokens. Words repeat, so they are smallest in a dictionary with room for all.
+_TOKENS = {"compression": "zstd", "parquet.dictionary.page.size": str(8 << 20)}
+
 _PLACE = [*KEY, "line_no"]
 _CONTENT = ["digest", "second_digest"]
 
@@ -148,7 +151,7 @@ def _shingles(lines: DataFrame, match: LineMatch) -> DataFrame:
 @keeps_only_result
 def _unoriginal_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
     """The lines that have few enough shingles of their own to have a copy, identical or not."""
-    lines = materialize(_hashed(docs))
+    lines = materialize(_hashed(docs), _TOKENS)
 
     def own_shingles(share: int) -> DataFrame:
         shingles = _shingles(lines, match).where(F.col("shingle") % _SHARES == share)
@@ -158,19 +161,20 @@ def _unoriginal_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
     own = reduce(DataFrame.union, map(own_shingles, range(_SHARES)))
     balances = own.union(lines.select("line", -match.shingles_to_lose(F.col("n_words"))))
     kept = balances.groupBy("line").agg(F.sum("count").alias("excess")).where("excess <= 0")
-    return Lookup(kept.select("line"), "line").join(lines, "semi")
+    return materialize(Lookup(kept.select("line"), "line").join(lines, "semi"), _TOKENS)
 
 
 def _shared_shingles(lines: DataFrame, match: LineMatch) -> DataFrame:
     """Each `line` with its repeated `shingle`s and their `count`. Most occur twice, and so need no join."""
     shingles = _shingles(lines, match)
     tallies = F.count("*").alias("count"), F.min("line").alias("first"), F.max("line").alias("last")
-    holders = materialize(shingles.groupBy("shingle").agg(*tallies).where("first < last"))
+    holders = materialize(shingles.groupBy("shingle").agg(*tallies).where("first < last"), HASHES)
     twice = holders.where("count = 2").selectExpr("shingle", "count", "explode(array(first, last)) AS line")
     often = Lookup(holders.where("count > 2").select("shingle", "count"), "shingle")
     return often.join(shingles).unionByName(twice)
 
 
+@keeps_only_result
 def _entries(lines: DataFrame, match: LineMatch) -> DataFrame:
     """Each `line` in the `bucket`s of its rarest shingles, with how many are `rarer` and the shared ones just `before`.
 
@@ -183,9 +187,10 @@ def _entries(lines: DataFrame, match: LineMatch) -> DataFrame:
     sized = ranked.where("before IS DISTINCT FROM shingle").join(lines.select("line", "n_words").hint("merge"), "line")
     rarer = F.col("n_words") + (match.shingle_words - 1) - F.col("rank")
     rarest = sized.withColumn("rarer", rarer).where(F.col("rarer") <= match.shingles_to_lose(F.col("n_words")))
-    filed = materialize(rarest.selectExpr("shingle AS bucket", "line", "rarer", *_BEFORE))
+    filed = materialize(rarest.selectExpr("shingle AS bucket", "line", "rarer", *_BEFORE), HASHES)
     has_strangers = F.expr("count(*) > 1 AND (count(before) < count(*) OR min(before) < max(before)) AS needed")
-    return Lookup(filed.groupBy("bucket").agg(has_strangers).where("needed").select("bucket"), "bucket").join(filed)
+    needed = Lookup(filed.groupBy("bucket").agg(has_strangers).where("needed").select("bucket"), "bucket")
+    return materialize(needed.join(filed).join(lines.drop("tokens").hint("merge"), "line"), HASHES)
 
 
 def _are_strangers(one: str, other: str) -> Column:
@@ -206,8 +211,8 @@ def _candidates(distinct: DataFrame, match: LineMatch) -> DataFrame:
     A semi-join of each bucket with itself rules out most lines, without listing any pairs. A large bucket is dealt into
     pieces instead, and all its entries stay.
     """
-    lines = materialize(distinct.select(*_PLACE, "line", "n_words", "tokens", *map(_sketch, range(len(_SKETCH)))))
-    entries = materialize(_entries(lines, match).join(lines.drop("tokens").hint("merge"), "line"))
+    lines = distinct.select(*_PLACE, "line", "n_words", "tokens", *map(_sketch, range(len(_SKETCH))))
+    entries = _entries(materialize(lines, _TOKENS), match)
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / LINES_PER_TILE).alias("pieces"))
     piece = F.coalesce(F.pmod(F.xxhash64("bucket", *_PLACE), "pieces") + 1, F.lit(0))
     dealt = Lookup(sizes.where("pieces > 1"), "bucket").join(entries, "left").withColumn("piece", piece).drop("pieces")
