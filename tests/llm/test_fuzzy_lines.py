@@ -5,7 +5,7 @@ import regex
 import xxhash
 
 from tests.llm.corpora import Prose, by_id, documents, smallest_connected
-from tillhouse.llm.fuzzy_lines import LineMatch, _candidates, _entries, _hashed, dedup_lines
+from tillhouse.llm.fuzzy_lines import LineMatch, _candidates, _entries, _hashed, _sole_holders, dedup_lines
 from tillhouse.operators.lookup import BROADCAST_LIMIT
 from tillhouse.sources.scratch import materialize, temporary_steps
 
@@ -111,3 +111,11 @@ def test_filing_the_lines_leaves_only_its_result_on_disk(spark):
     with temporary_steps() as steps:
         assert _entries(lines, LineMatch()).count() == 2
         assert len(steps) == 1
+
+
+def test_one_shuffled_value_tells_whether_a_shingle_has_a_sole_holder(spark):
+    lines = spark.range(64).selectExpr("shiftleft(id DIV 16, 50) + id % 16 AS line")
+    pairs = lines.toDF("one").crossJoin(lines.toDF("other"))
+    sole = _sole_holders(pairs.selectExpr("xxhash64(one, other) AS shingle", "explode(array(one, other)) AS line"))
+    assert sorted(sole.collect()) == sorted(lines.collect())
+    assert sole._jdf.queryExecution().sparkPlan().toString().count("partial_") == 1

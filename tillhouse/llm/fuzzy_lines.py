@@ -148,6 +148,18 @@ def _shingles(lines: DataFrame, match: LineMatch) -> DataFrame:
     return lines.selectExpr("*", starts).selectExpr("line", shingle)
 
 
+def _sole_holders(shingles: DataFrame) -> DataFrame:
+    """The `line` of each `shingle` that no other line has, found by shuffling one value beside each shingle.
+
+    That is the line's number followed by the count of its zero bits (a Berger code). Or-ing different numbers leaves
+    fewer zeros, but never a smaller count, so the two agree only for a sole holder.
+    """
+    # In the high bits, a shingle's random bytes lie next to those of the number, and the rest of a row compresses well.
+    by_shingle = shingles.groupBy(F.shiftleft("shingle", 24))
+    marks = by_shingle.agg(F.expr("bit_or(line * 64 + 63 - bit_count(line)) AS mark"))
+    return marks.where("mark & 63 = 63 - bit_count(shiftright(mark, 6))").selectExpr("shiftright(mark, 6) AS line")
+
+
 @keeps_only_result
 def _unoriginal_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
     """The lines that have few enough shingles of their own to have a copy, identical or not."""
@@ -155,8 +167,7 @@ def _unoriginal_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
 
     def own_shingles(share: int) -> DataFrame:
         shingles = _shingles(lines, match).where(F.col("shingle") % _SHARES == share)
-        holders = shingles.groupBy("shingle").agg(F.min("line").alias("line"), F.max("line").alias("last"))
-        return materialize(holders.where("line = last").groupBy("line").count())
+        return materialize(_sole_holders(shingles).groupBy("line").count())
 
     own = reduce(DataFrame.union, map(own_shingles, range(_SHARES)))
     balances = own.union(lines.select("line", -match.shingles_to_lose(F.col("n_words"))))
