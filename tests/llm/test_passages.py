@@ -9,8 +9,10 @@ import pytest
 from tests.llm.corpora import Prose, by_id, documents, plain_words
 from tillhouse.llm.batches import grouped, map_groups, sliced_udf
 from tillhouse.llm.compact_windows import PassageMatch, Shingles
-from tillhouse.llm.passages import dedup_passages
+from tillhouse.llm.passage_cells import similar_spans
+from tillhouse.llm.passages import _against_first_windows, _later_occurrences, dedup_passages
 from tillhouse.operators.lookup import BROADCAST_LIMIT
+from tillhouse.sources.scratch import temporary_steps
 
 
 def repeated_by_all_pairs(texts: list[str], least: float) -> list[set[int]]:
@@ -132,6 +134,62 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert 0 < compared.value <= 350 * len(copies)
 
 
+def test_passages_without_a_source_meet_one_holder_of_each_kind(spark, monkeypatch):
+    handled = spark.sparkContext.accumulator(0)
+
+    def counting(function):
+        def counted(*arrays):
+            handled.add(len(arrays[0]))
+            return function(*arrays)
+
+        return counted if function.__name__.startswith("compare_") else function
+
+    monkeypatch.setattr("tillhouse.llm.passage_cells.sliced_udf", lambda own, kind: sliced_udf(counting(own), kind))
+    monkeypatch.setattr(
+        "tillhouse.llm.passage_cells.map_groups",
+        lambda rows, keys, own, kind: map_groups(rows, keys, counting(own), kind),
+    )
+    monkeypatch.setattr("tillhouse.llm.passage_cells.FIRST_TRIES", 0)
+    monkeypatch.setattr("tillhouse.llm.passage_cells._FIRST_WAVE", 2)
+    monkeypatch.setattr("tillhouse.llm.passage_cells._CELLS_PER_TILE", 4)
+
+    def cell(doc: int, shingles: list[int], asks: bool) -> tuple:
+        padded = np.array([*shingles, *range(1000 * (doc + 1), 1000 * (doc + 1) + 46 - len(shingles))], np.int64)
+        return doc, -1, 0, int(asks), padded.tobytes(), np.full(46, 46, np.int32).tobytes()
+
+    # Two crowds have half of an asking passage each. Only the last document has a source, the one just before it.
+    crowds = [cell(doc, [*range(100 * (doc % 2) + 1, 100 * (doc % 2) + 44)], False) for doc in range(1000)]
+    halves = [[*range(1 + 3 * n, 22 + 3 * n), *range(101 + 3 * m, 122 + 3 * m)] for n in range(7) for m in range(7)]
+    asking = [cell(doc, shingles, True) for doc, shingles in enumerate([*halves, halves[-1]], 1000)]
+    schema = "doc long, variant int, start int, open long, shingles binary, sizes binary"
+    spans = similar_spans(spark.createDataFrame(crowds + asking, schema), PassageMatch())
+    assert spans.select("doc", "start", "end", "source_id").collect() == [(1049, 0, 50, 1048)]
+    assert 0 < handled.value <= 100 * len(asking)
+
+
+def test_occurrences_are_shuffled_in_parcels_and_all_find_their_first(spark, monkeypatch):
+    shuffled = []
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr("tillhouse.llm.passages.map_groups", counting)
+    key = "xxhash64(if(id % 2 = 0, 0, id % 40000)) AS key"
+    rows = spark.range(60_000, numPartitions=3).selectExpr("id - 9 AS doc", "-7 AS variant", key, "int(id) AS start")
+    later = _later_occurrences(rows, lambda batches: batches, "start").select("start", "first.start", "first.doc")
+    firsts = {at: at % 40_000 if at % 2 else 0 for at in range(60_000)}
+    assert sorted(later.collect()) == [(at, first, first - 9) for at, first in firsts.items() if first < at]
+    assert shuffled[0] < 600
+
+
+def test_the_windows_leave_the_disk_before_the_wider_search(spark):
+    with temporary_steps() as steps:
+        first = _against_first_windows(documents(spark, [Prose(8).text(60)] * 2), PassageMatch())
+        assert first.collect() == [(1, first.first().variant, [(0, 60)], [0], None, None)]
+        assert len(steps) == 1
+
+
 @pytest.mark.parametrize("rows_per_batch", [1, 7, 1000])
 def test_groups_stay_whole_across_batches(spark, configure, rows_per_batch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)})

@@ -2,7 +2,8 @@
 
 A passage can lack only a few shingles of a similar one, so one of its rarest few leads to every such source. Around a
 widely shared text the rarest shingles are each document's own, and so its copies don't all meet one another. Where a
-passage does lead to many holders, it meets them from the earliest on, and stops at its first source.
+passage does lead to many holders, it meets them from the earliest on, and stops at its first source. Holders
+that differ only in rare shingles are all the same to it, so it meets only the first of each kind, and many at a time.
 
 Similar passages must line up, with some shingle at the same place in both. Otherwise a copy would match its source
 shifted by a few words, and lose the words beside it.
@@ -17,6 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ from tillhouse.llm.batches import (
 )
 from tillhouse.llm.compact_windows import PassageMatch, Shingles
 from tillhouse.llm.documents import KEY, id_of
+from tillhouse.llm.simhash import tiled
 from tillhouse.operators.lookup import Lookup, sampled
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.sources.scratch import HASHES, keeps_only_result, materialize
@@ -47,6 +50,9 @@ FIRST_TRIES = 8
 _FIRST_WAVE = 32
 _WAVE_GROWTH = 8
 
+# Later waves are compared in tiles of at most about this many asking cells and as many holders.
+_CELLS_PER_TILE = 256
+
 # Pairs of cells are small for the work they make.
 _PAIRS_PER_TASK = 2000
 
@@ -56,8 +62,10 @@ _PASSAGES = 64
 _PLACE = [*KEY, "start"]
 _BUCKET = ["shingle", "size"]
 _CELLS = "array<struct<start: int, open: long, shingles: binary, sizes: binary>>"
-_HELD = "doc long, variant int, start int, shingle long, size int, passages long"
+_HELD = "doc long, variant int, start int, at int, shingle long, size int, passages long"
 _PROBES = "doc long, variant int, start int, shingle long, count long, largest int, passages long"
+_KINDS = "doc long, variant int, start int, passage int, kind long"
+_MATCHES = "doc long, variant int, start int, source struct<doc: long, variant: int, start: int>, similar long"
 
 
 def cells_of(rows: DataFrame, match: PassageMatch) -> DataFrame:
@@ -99,7 +107,8 @@ def cells_of(rows: DataFrame, match: PassageMatch) -> DataFrame:
 def similar_spans(cells: DataFrame, match: PassageMatch) -> DataFrame:
     """The `start` and `end` of each open passage that is similar to one of an earlier document, and a `source_id`."""
     cells = _without_copies(cells)
-    probes = _probes(cells, match)
+    shared = _shared(cells, match)
+    probes = _probes(cells, shared, match)
     probed = Lookup(probes.select("shingle", "count").distinct(), "shingle")
     holders = probed.join(_held(cells, match), sample=lambda: _held(sampled(cells), match))
     holders = materialize(holders.select(*_BUCKET, "count", F.struct(*_PLACE).alias("source")), HASHES)
@@ -112,7 +121,7 @@ def similar_spans(cells: DataFrame, match: PassageMatch) -> DataFrame:
     settled = Lookup(early.groupBy(*_PLACE).agg(F.bit_or("similar").alias("settled")), *_PLACE)
     crowded = settled.join(probes.where(F.col("count") > FIRST_TRIES), "left")
     left = materialize(_unsettled(crowded))
-    matches = reduce(DataFrame.union, _matches_in_waves(left, holders, cells, match), early)
+    matches = reduce(DataFrame.union, _matches_in_waves(left, holders, cells, shared, match), early)
 
     offsets = f"explode(filter(sequence(0, {_PASSAGES - 1}), bit -> bit_get(similar, bit) = 1)) AS offset"
     passages = matches.selectExpr("*", offsets).withColumn("start", F.expr("start + offset"))
@@ -139,15 +148,27 @@ def _held(cells: DataFrame, match: PassageMatch) -> DataFrame:
         for some in (batch[rows] for batch in batches for rows in slices(batch["shingles"])):
             shingles, bounds = _unpacked(some["shingles"], np.int64)
             cell = owners(bounds)
-            passages = some["open"].to_numpy()[cell] & holding[np.arange(len(cell)) - bounds[cell]]
-            own = {"shingle": shingles, "size": _unpacked(some["sizes"], np.int32)[0], "passages": passages}
+            at = (np.arange(len(cell)) - bounds[cell]).astype(np.int32)
+            passages = some["open"].to_numpy()[cell] & holding[at]
+            own = {"at": at, "shingle": shingles, "size": _unpacked(some["sizes"], np.int32)[0], "passages": passages}
             yield pa.record_batch({name: some[name].take(cell) for name in _PLACE} | own)
 
     return cells.mapInArrow(unpack_cells, _HELD)
 
 
+def _shared(cells: DataFrame, match: PassageMatch) -> Lookup:
+    """The repeated `shingle`s of open passages, with their `count`, `smallest` size and `earliest` document."""
+    tallies = _held(cells, match).groupBy("shingle").agg(
+        F.count("*").alias("count"),
+        F.min("size").alias("smallest"),
+        F.min("doc").alias("earliest"),
+        F.bool_or(F.col("passages") != 0).alias("asked"),
+    )
+    return Lookup(tallies.where("count > 1 AND asked").drop("asked"), "shingle")
+
+
 @keeps_only_result
-def _probes(cells: DataFrame, match: PassageMatch) -> DataFrame:
+def _probes(cells: DataFrame, shared: Lookup, match: PassageMatch) -> DataFrame:
     """The rare `shingle`s of a cell, with their `count`, among whose holders are all sources of its open `passages`.
 
     A source that lacks the rarer shingles of a passage is similar only if it has at most `largest` distinct ones.
@@ -174,13 +195,6 @@ def _probes(cells: DataFrame, match: PassageMatch) -> DataFrame:
     def asked(some: DataFrame) -> DataFrame:
         return _held(some.where("open <> 0"), match).where("passages <> 0")
 
-    tallies = _held(cells, match).groupBy("shingle").agg(
-        F.count("*").alias("count"),
-        F.min("size").alias("smallest"),
-        F.min("doc").alias("earliest"),
-        F.bool_or(F.col("passages") != 0).alias("asked"),
-    )
-    shared = Lookup(tallies.where("count > 1 AND asked").drop("asked"), "shingle")
     counted = shared.join(asked(cells), "left", lambda: asked(sampled(cells))).selectExpr(
         *_PLACE,
         "shingle",
@@ -191,30 +205,115 @@ def _probes(cells: DataFrame, match: PassageMatch) -> DataFrame:
     return map_groups(counted, _PLACE, rarest_shingles, _PROBES)
 
 
-def _matches_in_waves(probes: DataFrame, holders: DataFrame, cells: DataFrame, match: PassageMatch) -> list[DataFrame]:
-    """`_matches` that include the earliest source of each of the probes' passages.
+def _matches_in_waves(
+    probes: DataFrame, holders: DataFrame, cells: DataFrame, shared: Lookup, match: PassageMatch
+) -> list[DataFrame]:
+    """Matches that include the earliest source of each of the probes' passages.
 
     A passage leaves a bucket once the next holder there is no earlier than the passage itself or a source it has found.
-    So its comparisons follow the number of holders before its first source, however many come after it.
+    So its comparisons follow the kinds of holders before its first source, however many come after it.
     """
+    if probes.isEmpty():
+        return []
     wanted = Lookup(probes.groupBy("shingle").agg(F.max("largest").alias("largest")), "shingle")
     members = materialize(wanted.join(holders).where("size <= largest").select(*_BUCKET, "source").distinct())
-    queue = materialize(OrderedGroups.of(members, _BUCKET, ["source"]).with_row_number("rank").rows)
+    places = members.select("source.*").union(probes.select(*_PLACE)).distinct()
+    cells = materialize(Lookup(places, *_PLACE).join(cells, "semi"), HASHES)
+    distinct = materialize(_first_of_their_kind(cells, shared, match).join(members))
+    queue = materialize(OrderedGroups.of(distinct, _BUCKET, ["source"]).with_row_number("rank").rows)
     document, tried, waves = F.struct(*KEY), 0, []
     heads = Lookup(queue.where("rank = 1"), "shingle").join(probes)
     waiting = heads.where(F.expr("size <= largest") & (_source_document() < document))
+    waiting = waiting.groupBy(*_PLACE, *_BUCKET).agg(F.bit_or("passages").alias("passages"))
     while not (waiting := materialize(waiting.select(*_PLACE, *_BUCKET, "passages"))).isEmpty():
         reach = max(tried * _WAVE_GROWTH, _FIRST_WAVE)
-        wave = Lookup(queue.where(F.col("rank").between(tried + 1, reach + 1)), *_BUCKET)
-        met = wave.join(waiting)
-        waves.append(_matches(met.where(F.col("rank") <= reach), cells, match))
+        wave = queue.where(F.col("rank").between(tried + 1, reach))
+        if tried:
+            waves.append(_matches_in_tiles(waiting, wave, cells, match))
+        else:
+            waves.append(_matches(Lookup(wave, *_BUCKET).join(waiting), cells, match))
         found = reduce(DataFrame.union, waves).select(*_PLACE, "similar", _source_document().alias("found"))
-        ahead = met.where((F.col("rank") > reach) & (_source_document() < document)).join(found, _PLACE, "left")
+        following = Lookup(queue.where(F.col("rank") == reach + 1), *_BUCKET).join(waiting)
+        ahead = following.where(_source_document() < document).join(found, _PLACE, "left")
         settled = F.bit_or(F.when(F.col("found") <= _source_document(), F.col("similar")).otherwise(0))
         waiting, tried = _unsettled(ahead.groupBy(*waiting.columns).agg(settled.alias("settled"))), reach
     return waves
 
 
+@keeps_only_result
+def _first_of_their_kind(cells: DataFrame, shared: Lookup, match: PassageMatch) -> Lookup:
+    """Each `source` cell with its `novel` passages, which alone can be the earliest source of one that is still open.
+
+    That one has tried all holders of its rare shingles in vain, so only frequent ones can link it to a source. Passages
+    are of one kind if they have the same frequent shingles at the same places, and equally many distinct ones in all.
+    """
+    weights = np.random.default_rng(0).integers(1 << 64, size=match.width, dtype=np.uint64) | np.uint64(1)
+
+    def passage_kinds(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, bounds = grouped(batch, _PLACE, ["at"])
+        starts = ranges(bounds[:-1], bounds[1:] - match.width + 1)
+        shingles = rows["shingle"].to_numpy().view(np.uint64)
+        frequent = np.where(np.asarray(rows["count"].is_valid()), shingles, np.uint64(0))
+        whole, outlines = (sliding_window_view(side, match.width)[starts] for side in (shingles, frequent))
+        sizes = _sizes(whole)
+        shareable = _sizes(outlines) - (outlines != whole).any(axis=1)
+        useful = np.flatnonzero(shareable >= match.min_similarity * sizes - 1e-9)
+        kinds, first = np.unique((outlines[useful] @ weights).view(np.int64) ^ sizes[useful], return_index=True)
+        chosen = rows.select([*_PLACE, "at"]).take(starts[useful[first]])
+        return chosen.rename_columns([*_PLACE, "passage"]).append_column("kind", kinds)
+
+    often = shared.reduced_to(shared.table.where(F.col("count") > FIRST_TRIES).select("shingle", "count"), "shingle")
+    held = often.join(_held(cells, match).select(*_PLACE, "at", "shingle"), "left")
+    kinds = map_groups(held, _PLACE, passage_kinds, _KINDS).groupBy("kind")
+    firsts = kinds.agg(F.min(F.struct(F.struct(*_PLACE).alias("source"), "passage")).alias("first")).select("first.*")
+    return Lookup(firsts.groupBy("source").agg(F.expr("bit_or(shiftleft(1L, passage)) AS novel")), "source")
+
+
+@keeps_only_result
+def _matches_in_tiles(waiting: DataFrame, wave: DataFrame, cells: DataFrame, match: PassageMatch) -> DataFrame:
+    """For each waiting cell, the passages that are `similar` to a `source` of the wave, the earliest in their tile.
+
+    The asking cells of a bucket are dealt to the rows of a grid and its holders to the columns, so no pairs are listed.
+    """
+
+    def compare_tiles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, bounds = grouped(batch, [*_BUCKET, "tile"], ["asks", *_PLACE])
+        shingles, cell_bounds = _unpacked(rows["shingles"], np.int64)
+        windows, asks = sliding_window_view(shingles, match.width), rows["asks"].to_numpy()
+        bits, found = _bits(rows["passages"].to_numpy()), [np.empty((3, 0), np.int64)]
+        document = np.unique(np.stack([rows[name].to_numpy() for name in KEY]), axis=1, return_inverse=True)[1].ravel()
+        for first, end in pairwise(bounds):
+            middle = end - asks[first:end].sum()
+            holder, offset = np.nonzero(bits[first:middle])
+            holder = holder + first
+            theirs = windows[cell_bounds[holder] + offset]
+            sizes = _sizes(theirs)
+            for cell in range(middle, end):
+                asked, earlier = np.flatnonzero(bits[cell]), slice(np.searchsorted(document[holder], document[cell]))
+                close, to = _similar_pairs(windows[cell_bounds[cell] + asked], theirs[earlier], sizes[earlier], match)
+                close, earliest = np.unique(close, return_index=True)
+                sources, which = np.unique(holder[to[earliest]], return_inverse=True)
+                similar = np.zeros(len(sources), np.int64)
+                np.bitwise_or.at(similar, which, 1 << asked[close])
+                found.append(np.stack([np.full(len(sources), cell), sources, similar]))
+        asking, sources, similar = np.concatenate(found, axis=1)
+        places = rows.select(_PLACE)
+        matched = places.take(asking).append_column("source", places.take(sources).to_struct_array())
+        return matched.append_column("similar", similar)
+
+    sides = waiting.selectExpr(*_BUCKET, *_PLACE, "passages", "1 AS asks").union(
+        wave.selectExpr(*_BUCKET, "source.*", "novel", "0")
+    )
+    grids = sides.groupBy(*_BUCKET).agg(
+        F.ceil(F.count_if(F.expr("asks = 0")) / _CELLS_PER_TILE).alias("across"),
+        F.ceil(F.sum("asks") / _CELLS_PER_TILE).alias("down"),
+    )
+    placed = Lookup(grids.where("across > 0 AND down > 0"), *_BUCKET).join(sides)
+    filled = placed.join(cells.select(*_PLACE, "shingles").hint("merge"), _PLACE)
+    tiles = tiled(filled, F.struct(*_PLACE), F.col("across"), F.col("down"), F.expr("asks = 1"))
+    return map_groups(tiles.drop("across", "down"), [*_BUCKET, "tile"], compare_tiles, _MATCHES)
+
+
 def _unsettled(probes: DataFrame) -> DataFrame:
     return probes.withColumn("passages", F.expr("passages & ~coalesce(settled, 0)")).where("passages <> 0")
 
@@ -252,6 +351,24 @@ def _matches(met: DataFrame, cells: DataFrame, match: PassageMatch) -> DataFrame
     return compared.select(*_PLACE, "source", similar.alias("similar")).where("similar <> 0")
 
 
+def _similar_pairs(ours: np.ndarray, theirs: np.ndarray, sizes: np.ndarray, match: PassageMatch) -> np.ndarray:
+    """The numbers of our passages and of theirs, which have these `sizes`, that are similar and line up, in order."""
+    values = np.unique(ours)
+    own = np.searchsorted(values, ours).astype(np.min_scalar_type(len(values)))
+    numbers = pc.index_in(theirs.ravel(), pa.array(values)).fill_null(len(values))
+    partner = numbers.to_numpy().astype(own.dtype).reshape(theirs.shape)
+    one, other = (_holds(side, len(values) + 1).astype(np.float32) for side in (own, partner))
+    common = (one @ other.T).astype(np.float64)
+    union = one.sum(axis=1)[:, None] + sizes - common
+    close = np.stack(np.nonzero(common >= match.min_similarity * union - 1e-9))
+    return close[:, (own[close[0]] == partner[close[1]]).any(axis=1)]
+
+
+def _sizes(passages: np.ndarray) -> np.ndarray:
+    """The number of distinct shingles in each passage."""
+    return 1 + np.count_nonzero(np.diff(np.sort(passages, axis=1), axis=1), axis=1)
+
+
 def _holds(passages: np.ndarray, count: int) -> np.ndarray:
     """For each passage, given as the numbers of its shingles, which of all `count` shingles it has."""
     holds = np.zeros((len(passages), count), bool)

@@ -13,10 +13,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +37,21 @@ from tillhouse.llm.batches import (
 )
 from tillhouse.llm.compact_windows import PassageMatch, Shingles, candidate_runs, merged_spans, unsettled_runs, verify
 from tillhouse.llm.documents import KEY, corpus_job, id_of, keyed, unpacked
+from tillhouse.llm.parcels import PARCELS, from_parcels, to_parcels
 from tillhouse.llm.passage_cells import cells_of, similar_spans
 from tillhouse.llm.words import CUT, SPANS, Words
-from tillhouse.operators.lookup import Lookup, hot_keys, sampled
-from tillhouse.sources.scratch import HASHES, materialize
+from tillhouse.operators.lookup import SAMPLE_FRACTION, Lookup, hot_keys, sampled
+from tillhouse.sources.scratch import HASHES, keeps_only_result, materialize
 
 # Source documents hand out their shingles in cells of this many passages, so that each is tokenized only once.
 _CELL = 64
 
+# Occurrences are matched a bucket of keys at a time. Several buckets to a task make the tasks about equal.
+_ROWS_PER_BUCKET = 100_000
+_BUCKETS_PER_TASK = 8
+
+_Occurrences = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _RUNS = f"""struct<
     doc: long, variant: int,
     aligned: array<struct<source: struct<doc: long, variant: int>, shift: int, start: int, end: int>>,
@@ -81,17 +91,30 @@ def dedup_passages(docs: DataFrame, match: PassageMatch = PassageMatch()) -> Dat
 @corpus_job
 def _repeated_spans(docs: DataFrame, match: PassageMatch) -> Lookup:
     """By document, its repeated `spans` of words and the `ids` of the earlier documents that have them."""
-    repeated = _later_occurrences(_windows(docs, match), _windows(sampled(docs), match), "centre", "start", "end")
+    first = _against_first_windows(docs, match)
+    cells = cells_of(_texts(first.where("nearby IS NOT NULL").select(*KEY, "nearby", "unsettled"), docs), match)
+    found = first.where("spans IS NOT NULL").select(*KEY, "spans", "ids")
+    both = found.union(_by_document(similar_spans(cells, match))).groupBy(*KEY)
+    spans, ids = (F.flatten(F.collect_list(name)) for name in ("spans", "ids"))
+    return Lookup(both.agg(spans.alias("spans"), F.sort_array(F.array_distinct(ids)).alias("ids")), *KEY)
+
+
+@keeps_only_result
+def _against_first_windows(docs: DataFrame, match: PassageMatch) -> DataFrame:
+    """By document, the `spans` and `ids` that first occurrences lead to, and the passages left for the wider search.
+
+    That search needs nothing else, so the windows leave the disk before it starts.
+    """
+    repeated = _later_occurrences(keyed(docs).select(*KEY, "text"), _windows(match), "centre", "start", "end")
     runs = materialize(_candidates(repeated, match))
     verified = materialize(_verified(runs.where("size(aligned) + size(suspect) > 0"), docs, match), HASHES)
 
     left = verified.select(*KEY, F.inline("left"))
-    hidden = _later_occurrences(left, sampled(left), "start").where("foreign")
+    hidden = _later_occurrences(left, lambda batches: batches, "start").where("foreign")
     end = F.col("start") + match.min_words
     spans = verified.select(*KEY, F.inline("spans")).union(hidden.select(*KEY, "start", end, id_of(F.col("first"))))
-    spans = materialize(spans)
-    cells = cells_of(_around_unsettled(runs, _by_document(spans), repeated, docs, match), match)
-    return Lookup(_by_document(spans.union(similar_spans(cells, match))), *KEY)
+    found = materialize(_by_document(spans))
+    return found.join(_around_unsettled(runs, found, repeated, match), KEY, "full")
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
@@ -101,10 +124,8 @@ def _by_document(spans: DataFrame) -> DataFrame:
     return found.withColumn("spans", sliced_udf(merged_spans, SPANS)("spans"))
 
 
-def _around_unsettled(
-    runs: DataFrame, found: DataFrame, repeated: DataFrame, docs: DataFrame, match: PassageMatch
-) -> DataFrame:
-    """By document, its `text`, its likely passages that are `unsettled`, and those `nearby`, with enough such keys."""
+def _around_unsettled(runs: DataFrame, found: DataFrame, repeated: DataFrame, match: PassageMatch) -> DataFrame:
+    """By document, its likely passages that are `unsettled`, and those `nearby`, with enough such keys."""
 
     def still_open(likely: pa.Array, spans: pa.Array) -> pa.Array:
         return unsettled_runs(likely, spans, match)
@@ -122,41 +143,59 @@ def _around_unsettled(
     windows = both.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", "key")).alias("windows"))
     promising = windows.where(F.size("windows") >= match.min_shared)
     nearby = promising.select(*KEY, sliced_udf(in_enough, SPANS)("windows").alias("nearby")).where("size(nearby) > 0")
-    return _texts(nearby.join(unsettled.table.hint("merge"), KEY, "left"), docs)
+    return nearby.join(unsettled.table.hint("merge"), KEY, "left")
 
 
-def _windows(docs: DataFrame, match: PassageMatch) -> DataFrame:
+def _windows(match: PassageMatch) -> _Occurrences:
     def compact_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             for text, fields in Shingles(some["text"], match).windows():
                 yield pa.record_batch({name: some[name].take(text) for name in KEY} | fields)
 
-    schema = "doc long, variant int, key long, centre int, start int, end int"
-    return keyed(docs).select(*KEY, "text").mapInArrow(compact_windows, schema)
+    return compact_windows
 
 
-def _later_occurrences(rows: DataFrame, sample: DataFrame, *position: str) -> DataFrame:
-    """The rows whose `key` occurs earlier, with its `first` place, and `foreign` if that is in another document.
+def _later_occurrences(rows: DataFrame, occurrences: _Occurrences, *position: str) -> DataFrame:
+    """The rows' occurrences whose `key` occurs earlier, with its `first` place, and `foreign` if in another document.
 
-    The keys that are hot in the sample are sorted in pieces, and only the firsts of the pieces are brought together.
+    The keys that are hot in a sample are sorted in pieces, and only the firsts of the pieces are brought together.
     """
     names, place = [*KEY, *position], F.struct(*KEY, *position)
+    numbers = ", ".join(f"{name}: int" for name in position)
+    layout = np.dtype([("key", "<i8"), ("doc", "<i8"), *((name, "<i4") for name in names[1:])])
+    schema = f"struct<doc: long, variant: int, key: long, {numbers}>"
+    sample = materialize(sampled(rows).mapInArrow(occurrences, schema).select("key"), HASHES)
+    hot, pieces = np.array(sorted(hot_keys(sample, ["key"]).collect()), np.int64).reshape(-1, 2).T
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(tasks * _BUCKETS_PER_TASK, math.ceil(sample.count() / SAMPLE_FRACTION / _ROWS_PER_BUCKET))
+
+    def is_hot(keys: pa.Array | np.ndarray) -> np.ndarray:
+        return np.asarray(pc.is_in(keys, pa.array(hot)))
+
+    def bucket_of(found: np.ndarray) -> np.ndarray:
+        bucket, at = found["key"] % buckets, np.flatnonzero(is_hot(found["key"]))
+        # These spread a key that many texts share, that one long text repeats, and that many copies of a text have.
+        lot = found["variant"][at].astype(np.int64) + found[position[0]][at] + TaskContext.get().partitionId()
+        bucket[at] = (bucket[at] + lot % pieces[np.searchsorted(hot, found["key"][at])]) % buckets
+        return bucket
+
+    def pack_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_parcels(occurrences(batches), layout, bucket_of)
 
     def with_firsts(batch: pa.RecordBatch) -> pa.RecordBatch:
-        repeats = np.diff(batch["group"].to_numpy()) == 0
-        wanted = np.append(repeats, False) | np.append(False, repeats) | np.asarray(batch["piece"].is_valid())
-        some, bounds = grouped(batch.filter(wanted), ["key"], names)
+        found = from_parcels(batch["parcel"], layout)
+        keys = pa.array(found["key"])
+        which = keys.dictionary_encode().indices.to_numpy()
+        wanted = np.flatnonzero((np.bincount(which) > 1)[which] | is_hot(keys))
+        some, bounds = grouped(pa.record_batch({name: found[name][wanted] for name in layout.names}), ["key"], names)
         first = bounds[owners(bounds)]
         is_first = first == np.arange(len(some))
         places = pa.StructArray.from_arrays(some.select(names).take(first).columns, names, mask=pa.array(is_first))
-        return some.append_column("first", places).filter(~is_first | np.asarray(some["piece"].is_valid()))
+        return some.append_column("first", places).filter(~is_first | is_hot(some["key"]))
 
-    dealt = rows.join(F.broadcast(hot_keys(sample, ["key"], "pieces")), "key", "left")
-    # The position spreads a key that one long text repeats, and the partition one that many copies share.
-    dealt = dealt.withColumn("piece", F.pmod(F.hash(*position, F.spark_partition_id()), "pieces")).drop("pieces")
-    fields = ", ".join(["doc: long", "variant: int", *(f"{name}: int" for name in position)])
+    fields = f"doc: long, variant: int, {numbers}"
     returns = f"struct<key: long, {fields}, first: struct<{fields}>>"
-    kept = materialize(map_groups(dealt, ["key", "piece"], with_firsts, returns), HASHES)
+    kept = materialize(map_groups(rows.mapInArrow(pack_occurrences, PARCELS), ["bucket"], with_firsts, returns), HASHES)
     of_hot_keys = kept.where("first IS NULL").groupBy("key").agg(F.min(place).alias("overall"))
     settled = kept.join(F.broadcast(of_hot_keys), "key", "left").withColumn("first", F.coalesce("overall", "first"))
     foreign = F.struct(*KEY) != F.struct(*(f"first.{name}" for name in KEY))
