@@ -119,3 +119,34 @@ def test_one_shuffled_value_tells_whether_a_shingle_has_a_sole_holder(spark):
     sole = _sole_holders(pairs.selectExpr("xxhash64(one, other) AS shingle", "explode(array(one, other)) AS line"))
     assert sorted(sole.collect()) == sorted(lines.collect())
     assert sole._jdf.queryExecution().sparkPlan().toString().count("partial_") == 1
+
+
+def test_only_lines_that_may_have_a_further_link_are_filed_in_buckets(spark, monkeypatch):
+    filed = []
+
+    def counting(lines, match):
+        filed.append(lines.count())
+        return _candidates(lines, match)
+
+    monkeypatch.setattr("tillhouse.llm.fuzzy_lines._candidates", counting)
+    prose = Prose(7)
+    originals = [prose.text(60) for _ in range(30)]
+    near_copies = [prose.edited(line, 5) for line in originals[:10]]
+    quoting = [f"{line} {prose.text(60)}" for line in originals[10:20]]
+    near_miss = " ".join(originals[-1].split()[:45] + prose.words(15))
+    texts = [*originals, *near_copies, *originals[20:25], *quoting, near_miss]
+    assert by_id(dedup_lines(documents(spark, texts)), "n_removed") == [0] * 30 + [1] * 15 + [0] * 11
+    assert filed == [2]
+
+
+def test_common_and_repeated_shingles_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.line_overlaps.sampled", lambda rows: rows)
+    monkeypatch.setattr("tillhouse.llm.line_overlaps.COMMON_FROM", 4000)
+    prose = Prose(8)
+    crowd = prose.text(20)
+    # Made-up stammering lines, which have few distinct shingles.
+    stammering = [" ".join(word for word in prose.words(2) for _ in range(length)) for length in range(4, 16)]
+    lines = [prose.edited(crowd, prose.randint(0, 7)) for _ in range(150)] + stammering
+    lines += [prose.edited(line, prose.randint(1, 5)) for line in stammering]
+    prose.shuffle(lines)
+    assert by_id(dedup_lines(documents(spark, lines)), "removed_lines") == removed_by_all_pairs(lines, LineMatch())

@@ -11,8 +11,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import wraps
 from typing import Concatenate, ParamSpec, TypeVar
 
@@ -77,16 +77,22 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session, and put them back on leaving."""
+    with ExitStack() as afterwards:
+        for name, value in settings.items():
+            afterwards.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 def corpus_job(job: Callable[Concatenate[DataFrame, P], T]) -> Callable[Concatenate[DataFrame, P], T]:
     """Run a job of several steps at once, and keep only its result on shared storage."""
 
     @wraps(job)
     def run(rows: DataFrame, *args: P.args, **kwargs: P.kwargs) -> T:
-        conf = rows.sparkSession.conf
-        with ExitStack() as afterwards:
-            for name, value in _JOB_SETTINGS.items():
-                afterwards.callback(conf.set, name, conf.get(name))
-                conf.set(name, value)
+        with session_settings(rows.sparkSession, _JOB_SETTINGS):
             return keeps_only_result(job)(rows, *args, **kwargs)
 
     return run

@@ -5,14 +5,18 @@ similarity, one less the edit distance in words over the longer length, is at le
 group, the first stays.
 
 An edit spoils only the few shingles that it touches, so a line can have only so many that a linked one lacks. A line
-with more shingles of its own has no link. The others are filed under their rarest shingles, one more than they can
-lose, so linked lines always meet in the bucket of the rarest one they share (Chaudhuri et al., "A Primitive Operator
-for Similarity Joins in Data Cleaning", 2006). The groups are exact, yet the pairs inside a group are never listed:
-neighbours in each sorted bucket are linked first, and then only lines that are still in different groups are joined.
+with more shingles of its own has no link. Each of the others is compared with one line that it overlaps, which finds
+most groups. By the same count, a line that shares too few shingles with other groups has no further link.
+
+The few lines left are filed under their rarest shingles, one more than they can lose, so linked lines always meet in
+the bucket of the rarest one they share (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning",
+2006). The groups are exact, yet the pairs inside a group are never listed: neighbours in each sorted bucket are linked
+first, and then only lines that are still in different groups are joined.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, corpus_job, keyed, unpacked
 from tillhouse.llm.expressions import let
+from tillhouse.llm.line_overlaps import overlaps, shingle_count, shingle_hashes
 from tillhouse.llm.simhash import tiled
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.lookup import Lookup
@@ -32,8 +37,8 @@ LINES_PER_TILE = 512
 # The shingles of the corpus are counted a share at a time, so that only one share is on disk.
 _SHARES = 3
 
-# Parquet options for lines with their tokens. Words repeat, so they are smallest in a dictionary with room for all.
-_TOKENS = {"compression": "zstd", "parquet.dictionary.page.size": str(8 << 20)}
+# Parquet options for lines with their tokens. Small row groups keep the tasks that read them small.
+_TOKENS = HASHES | {"parquet.block.size": str(8 << 20)}
 
 _PLACE = [*KEY, "line_no"]
 _CONTENT = ["digest", "second_digest"]
@@ -64,13 +69,25 @@ class LineMatch:
         """Three, or fewer if the edits allowed could otherwise spoil every shingle of a line."""
         return max(words for words in (1, 2, 3) if words * (1 - self.min_similarity) <= 1)
 
+    @property
+    def screening_shape(self) -> tuple[int, int]:
+        """The words and overhang of shingles that are seldom shared by chance, though a fifth outlast the edits."""
+        words = max((words for words in (2, 3, 4) if words * (1 - self.min_similarity) <= 0.8), default=1)
+        return words, min(1, words - 1)
+
     def edits_allowed(self, one_length: Column, other_length: Column) -> Column:
         longer = F.greatest(one_length, other_length)
         return (longer - F.ceil(longer * self.min_similarity - 1e-9)).cast("int")
 
-    def shingles_to_lose(self, length: Column) -> Column:
+    def shingles_to_lose(self, length: Column, words: int | None = None) -> Column:
         """The most shingles of a line that a linked one lacks. A longer one has more edits, but its own spoil fewer."""
-        return F.floor(length * (self.shingle_words * (1 - self.min_similarity)) + 1e-6)
+        return F.floor(length * ((words or self.shingle_words) * (1 - self.min_similarity)) + 1e-6)
+
+    def overlaps_enough(self) -> Column:
+        """Whether a line may have a link, given its `n_words` and its `shared` shingles and `repeats`, or nulls."""
+        words, overhang = self.screening_shape
+        own = shingle_count(words, overhang) - F.expr("if(shared > 0, shared + coalesce(repeats, 0), 0)")
+        return own <= self.shingles_to_lose(F.col("n_words"), words)
 
     def may_link(self, one: Column, other: Column) -> Column:
         """What can be told about two entries without their words, if they share no rarer shingle than this one."""
@@ -111,16 +128,34 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 @corpus_job
 def _repeated_lines(docs: DataFrame, match: LineMatch) -> Lookup:
     """By document, the `numbers` of its lines that are not the first of their group."""
-    occurrences, place = _unoriginal_lines(docs, match), F.struct(*_PLACE)
-    firsts = occurrences.groupBy(*_CONTENT).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    marked = Lookup(firsts.where("copies > 1").drop("copies"), *_CONTENT).join(occurrences, "left")
-    is_first = place == F.coalesce("first", place)
-    candidates = _candidates(marked.where(is_first), match)
-    similar = _later_in_groups(candidates, docs, match).select("node.*")
-    repeats = marked.where(~is_first).select(*_PLACE).unionByName(similar)
+    lines = materialize(_hashed(docs), _TOKENS)
+    repeated = Lookup(lines.groupBy("digest").count().where("count > 1").select("digest"), "digest")
+    copies = materialize(_later(repeated.join(lines.drop("tokens"), "semi"), *_CONTENT))
+    overlapping = _overlapping_lines(lines, Lookup(copies.select("line"), "line"), match)
+    shares = math.ceil(_SHARES * (_word_count(overlapping) + 1) / (_word_count(lines) + 1))
+    similar = _later(_grouped(overlapping.select("line", *_PLACE), _roots(overlapping, match, shares)), "group")
+    repeats = copies.select(*_PLACE).unionByName(similar.select(*_PLACE).distinct())
     return Lookup(repeats.groupBy(*KEY).agg(F.sort_array(F.collect_list("line_no")).alias("numbers")), *KEY)
 
 
+def _word_count(lines: DataFrame) -> int:
+    return lines.agg(F.sum("n_words")).first()[0] or 0
+
+
+def _later(lines: DataFrame, *keys: str) -> DataFrame:
+    """Each `line`, with its place, that comes after another with the same keys."""
+    place = F.struct(*_PLACE)
+    firsts = lines.groupBy(*keys).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    marked = Lookup(firsts.where("copies > 1").drop("copies"), *keys).join(lines)
+    return marked.where(place != F.col("first")).select("line", *_PLACE)
+
+
+def _grouped(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each `line` with its `group`, which is its root or else itself."""
+    rooted = Lookup(roots.withColumnRenamed("node", "line"), "line").join(lines, "left")
+    return rooted.withColumn("group", F.coalesce("root", "line")).drop("root")
+
+
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{LD}\p{M}]+"), 0)
 
@@ -135,17 +170,58 @@ def _hashed(docs: DataFrame) -> DataFrame:
         "size(words) AS n_words",
         "xxhash64(words) AS digest",
         "xxhash64(size(words), words) AS second_digest",
-        "transform(words, word -> hash(word)) AS tokens",
+        f"transform(words, word -> xxhash64(word) & {(1 << 40) - 1}) AS tokens",
     )
 
 
+@keeps_only_result
+def _overlapping_lines(lines: DataFrame, copies: Lookup, match: LineMatch) -> DataFrame:
+    """The lines, without their `copies`, that overlap others enough to have a link, with `repeats` and a `partner`."""
+    distinct = copies.join(lines, "anti")
+    if not copies.fits_broadcast:
+        distinct = materialize(distinct, _TOKENS)
+    counts = overlaps(distinct, *match.screening_shape, match.min_similarity, _SHARES).hint("merge")
+    kept = distinct.select("line", "n_words").join(counts, "line", "left").where(match.overlaps_enough())
+    found = Lookup(kept.select("line", "repeats", "partner"), "line")
+    return materialize(found.join(distinct.drop(*_CONTENT)), _TOKENS)
+
+
+@keeps_only_result
+def _roots(lines: DataFrame, match: LineMatch, shares: int) -> DataFrame:
+    """The connected components of all links between the lines, whose shingles are counted in so many `shares`."""
+    known = connected_components(_links_to_partners(lines, match))
+    unsettled = _unoriginal_lines(_unsettled_lines(lines, known, match, shares), match, shares)
+    return _completed(known, unsettled, match)
+
+
+def _links_to_partners(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Each `line` that is similar to its `partner`. If enough words are in the same places, no distance is needed."""
+    partners = lines.selectExpr("line AS partner", "tokens AS theirs", "partner AS their_partner").hint("merge")
+    ours, theirs = F.col("tokens"), F.col("theirs")
+    lengths = F.size(ours), F.size(theirs)
+    needed = F.greatest(*lengths) - match.edits_allowed(*lengths)
+    in_place = F.size(F.filter(ours, lambda token, at: token == F.get(theirs, at)))
+    by_distance = let(F.array(_spelled(ours), _spelled(theirs)), lambda both: _are_similar(both[0], both[1], match))
+    is_new = F.expr("line > partner OR line IS DISTINCT FROM their_partner")
+    may_link = (F.least(*lengths) >= needed) & (F.size(ours) - F.size(F.array_except(ours, theirs)) >= needed)
+    similar = F.when(is_new & may_link, (in_place >= needed) | by_distance)
+    return lines.join(partners, "partner").where(similar).select("line", "partner")
+
+
+@keeps_only_result
+def _unsettled_lines(lines: DataFrame, known: DataFrame, match: LineMatch, shares: int) -> DataFrame:
+    """The lines that may have a link beyond their `known` group, since that overlaps other groups enough."""
+    grouped = materialize(_grouped(lines.select("line", "n_words", "tokens", "repeats"), known), _TOKENS)
+    counts = overlaps(grouped.withColumn("line", F.col("group")), *match.screening_shape, match.min_similarity, shares)
+    counted = Lookup(counts.selectExpr("line AS group", "shared"), "group").join(grouped, "left")
+    return materialize(counted.where(match.overlaps_enough()).select("line", "n_words", "tokens"), _TOKENS)
+
+
 def _shingles(lines: DataFrame, match: LineMatch) -> DataFrame:
     """The hash of every `shingle` of each line, including those that hang over its ends."""
-    starts = f"explode(sequence({1 - match.shingle_words}, n_words - 1)) AS at"
-    words = ", ".join(f"coalesce(get(tokens, at + {offset}), 0)" for offset in range(match.shingle_words))
+    hashes = shingle_hashes(lines, match.shingle_words, match.shingle_words - 1)
     # Forty bits shuffle more cheaply, and a collision only adds a candidate.
-    shingle = f"shiftrightunsigned(xxhash64({words}), 24) AS shingle"
-    return lines.selectExpr("*", starts).selectExpr("line", shingle)
+    return hashes.selectExpr("line", "shiftrightunsigned(shingle, 24) AS shingle")
 
 
 def _sole_holders(shingles: DataFrame) -> DataFrame:
@@ -161,15 +237,14 @@ def _sole_holders(shingles: DataFrame) -> DataFrame:
 
 
 @keeps_only_result
-def _unoriginal_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines that have few enough shingles of their own to have a copy, identical or not."""
-    lines = materialize(_hashed(docs), _TOKENS)
+def _unoriginal_lines(lines: DataFrame, match: LineMatch, shares: int) -> DataFrame:
+    """The lines with few enough shingles of their own to have a link. Unlike screening, this tells for short lines."""
 
     def own_shingles(share: int) -> DataFrame:
-        shingles = _shingles(lines, match).where(F.col("shingle") % _SHARES == share)
+        shingles = _shingles(lines, match).where(F.col("shingle") % shares == share)
         return materialize(_sole_holders(shingles).groupBy("line").count())
 
-    own = reduce(DataFrame.union, map(own_shingles, range(_SHARES)))
+    own = reduce(DataFrame.union, map(own_shingles, range(shares)))
     balances = own.union(lines.select("line", -match.shingles_to_lose(F.col("n_words"))))
     kept = balances.groupBy("line").agg(F.sum("count").alias("excess")).where("excess <= 0")
     return materialize(Lookup(kept.select("line"), "line").join(lines, "semi"), _TOKENS)
@@ -222,34 +297,33 @@ def _candidates(distinct: DataFrame, match: LineMatch) -> DataFrame:
     A semi-join of each bucket with itself rules out most lines, without listing any pairs. A large bucket is dealt into
     pieces instead, and all its entries stay.
     """
-    lines = distinct.select(*_PLACE, "line", "n_words", "tokens", *map(_sketch, range(len(_SKETCH))))
+    lines = distinct.select("line", "n_words", "tokens", *map(_sketch, range(len(_SKETCH))))
     entries = _entries(materialize(lines, _TOKENS), match)
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / LINES_PER_TILE).alias("pieces"))
-    piece = F.coalesce(F.pmod(F.xxhash64("bucket", *_PLACE), "pieces") + 1, F.lit(0))
+    piece = F.coalesce(F.pmod(F.xxhash64("bucket", "line"), "pieces") + 1, F.lit(0))
     dealt = Lookup(sizes.where("pieces > 1"), "bucket").join(entries, "left").withColumn("piece", piece).drop("pieces")
 
     def entry(side: str) -> Column:
-        place = F.struct(*(f"{side}.{name}" for name in _PLACE))
-        return F.struct(*(f"{side}.{name}" for name in _FACTS), place.alias("place"))
+        return F.struct(*(f"{side}.{name}" for name in (*_FACTS, "line")))
 
     is_new = F.expr("own.line <> other.line") & _are_strangers("own.", "other.")
     is_partner = is_new & match.may_link(entry("own"), entry("other"))
     met = F.expr("own.bucket = other.bucket AND own.piece = other.piece") & (F.expr("other.piece > 0") | is_partner)
     kept = dealt.alias("own").join(dealt.alias("other").hint("merge"), met, "semi").withColumn("entry", entry("own"))
     placed = kept.withColumn("previous", F.lag("entry").over(Window.partitionBy("bucket", "piece").orderBy("entry")))
-    previous = F.when(match.may_link(F.col("entry"), F.col("previous")), F.col("previous.place"))
+    previous = F.when(match.may_link(F.col("entry"), F.col("previous")), F.col("previous.line"))
     return placed.select("bucket", *_BEFORE, "entry", previous.alias("previous"))
 
 
-def _later_in_groups(candidates: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
-    """The place, as `node`, of every distinct line that is connected to an earlier one."""
-    spellings = _spellings(candidates.select("entry.place.*"), docs)
-    neighbours = candidates.where("previous IS NOT NULL").selectExpr("entry.place AS one", "previous AS other")
-    roots = connected_components(_verified(neighbours, spellings, match))
-    entries = candidates.selectExpr("bucket", *_BEFORE, "entry", "entry.place AS node")
-    grouped = Lookup(roots, "node").join(entries, "left").withColumn("group", F.coalesce("root", "node"))
-    bridges = _links_across_groups(grouped, spellings, match)
-    return roots.unionByName(connected_components(bridges)).select("node")
+def _completed(known: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """The `known` components, joined by every link between these lines."""
+    candidates = _candidates(lines, match)
+    wanted = Lookup(candidates.select("entry.line").distinct(), "line").join(lines, "semi")
+    spellings = Lookup(wanted.select("line", _spelled(F.col("tokens")).alias("spellings")), "line")
+    neighbours = candidates.where("previous IS NOT NULL").selectExpr("entry.line AS one", "previous AS other")
+    roots = connected_components(known.union(_verified(neighbours, spellings, match)))
+    grouped = _grouped(candidates.select("bucket", *_BEFORE, "entry", "entry.line"), roots)
+    return connected_components(roots.union(_links_across_groups(grouped, spellings, match)))
 
 
 def _links_across_groups(grouped: DataFrame, spellings: Lookup, match: LineMatch) -> DataFrame:
@@ -272,7 +346,7 @@ def _links_across_groups(grouped: DataFrame, spellings: Lookup, match: LineMatch
         f"ceil((lines - top.count) / {LINES_PER_TILE}) AS down",
     )
     minor = F.array_position(parties, F.col("largest")) == 0
-    mixed = Lookup(grids, "bucket").join(grouped).withColumn("minor", minor).withColumnRenamed("node", "place")
+    mixed = Lookup(grids, "bucket").join(grouped).withColumn("minor", minor)
     spelled = spellings.join(mixed)
     tasks = int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -286,35 +360,24 @@ def _links_across_groups(grouped: DataFrame, spellings: Lookup, match: LineMatch
     met = probes.join(entries.hint("merge"), ["bucket", "tile"])
     once = F.expr("if(other_minor, one_group < other_group, one_group <> other_group)")
     near = _are_strangers("one_", "other_") & once & match.may_link(F.col("one"), F.col("other"))
-    return met.where(F.when(near, _are_similar(match))).select("one_group", "other_group")
-
-
-def _spellings(places: DataFrame, docs: DataFrame) -> Lookup:
-    """Two independent `spellings` of the line at each `place`. No other line is read again."""
-    wanted = Lookup(places.groupBy(*KEY).agg(F.collect_set("line_no").alias("numbers")), *KEY).join(keyed(docs))
-
-    def picked(lines: Column) -> Column:
-        return F.transform("numbers", lambda n: F.struct(n.alias("line_no"), _words(lines[n]).alias("words")))
-
-    worded = wanted.select(*KEY, F.inline(let(F.split("text", "\n"), picked)))
-    both = F.array(*(_spelling(F.col("words"), shift) for shift in (0, 20)))
-    return Lookup(worded.select(F.struct(*_PLACE).alias("place"), both.alias("spellings")).distinct(), "place")
+    similar = _are_similar(F.col("one_spellings"), F.col("other_spellings"), match)
+    return met.where(F.when(near, similar)).select("one_group", "other_group")
 
 
 def _verified(pairs: DataFrame, spellings: Lookup, match: LineMatch) -> DataFrame:
-    """The distinct pairs of places, `one` and `other`, whose lines are similar enough."""
+    """The distinct pairs of lines, `one` and `other`, that are similar enough."""
     compared = pairs.distinct()
     for end in ("one", "other"):
-        compared = spellings.join(compared.withColumn("place", F.col(end)))
+        compared = spellings.join(compared.withColumn("line", F.col(end)))
         compared = compared.withColumnRenamed("spellings", f"{end}_spellings")
-    return compared.where(_are_similar(match)).select(*pairs.columns)
+    return compared.where(_are_similar(F.col("one_spellings"), F.col("other_spellings"), match)).select(*pairs.columns)
 
 
-def _are_similar(match: LineMatch) -> Column:
-    """Whether `one_spellings` are both close to `other_spellings`, since two words may look alike in one of them."""
+def _are_similar(ours: Column, theirs: Column, match: LineMatch) -> Column:
+    """Whether two lines are close in both their spellings, since two words may look alike in one of them."""
 
     def close(number: int) -> Column:
-        one, other = F.col("one_spellings")[number], F.col("other_spellings")[number]
+        one, other = ours[number], theirs[number]
         allowed = match.edits_allowed(F.length(one), F.length(other))
         plainly = (F.length(one) > _STRETCH) & (_edits_by_stretch(one, other) <= allowed)
         return plainly | (F.call_function("levenshtein", one, other, allowed) >= 0)
@@ -329,10 +392,15 @@ def _edits_by_stretch(one: Column, other: Column) -> Column:
     return F.aggregate(edits, F.lit(0), lambda total, own: total + own)
 
 
-def _spelling(words: Column, shift: int) -> Column:
+def _spelled(tokens: Column) -> Column:
+    """Two independent spellings of a line."""
+    return F.array(_spelling(tokens, 0), _spelling(tokens, 20))
+
+
+def _spelling(tokens: Column, shift: int) -> Column:
     """One character per word, by its hash among the 2**20 supplementary code points, for an edit distance in words."""
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.shiftright(F.xxhash64(word), shift).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
+    def code_point(token: Column) -> Column:
+        return F.lpad(F.hex(F.shiftright(token, shift).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
 
-    return F.decode(F.unhex(F.concat_ws("", F.transform(words, code_point))), "UTF-32")
+    return F.decode(F.unhex(F.concat_ws("", F.transform(tokens, code_point))), "UTF-32")
